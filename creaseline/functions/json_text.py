@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,5 +24,10 @@ def is_well_formed(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & (second == seal), F.lit(False))
 
 
+def constant(value: object, ddl: str) -> Column:
+    """A list or mapping as one literal, rather than as an expression with a node per element."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def is_json_null(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\r")) == "null"

@@ -170,6 +170,14 @@ def delivery_count() -> Column:
     return F.when(F.col("reason").isNull(), balls).otherwise(0).cast("bigint")
 
 
+def with_ball_totals(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add each match's number of `deliveries` and their `runs`, 0 if it has none."""
+    totals = deliveries.groupBy("match_id").agg(
+        F.count("*").alias("deliveries"), F.sum("runs_total").alias("runs")
+    )
+    return matches.join(totals, "match_id", "left").fillna({"deliveries": 0, "runs": 0})
+
+
 def rejected_documents(parsed: DataFrame) -> DataFrame:
     return parsed.filter("reason IS NOT NULL").select(
         "match_id", "raw_ingested_at", "reason", F.col("rejected_content").alias("raw_content")

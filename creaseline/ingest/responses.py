@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creaseline.functions.json_text import is_json_null, is_well_formed
 from creaseline.functions.text import redact_url
@@ -84,7 +85,7 @@ def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
         appended, errors, _ = concurrently(
             lake.spark,
             [
-                lambda: pending.append(RESPONSES, landed),
+                lambda: pending.append(RESPONSES, landed.to(StructType.fromDDL(LOG_SCHEMA))),
                 lambda: pending.append(REFUSED_CAPTURES, refused),
                 lambda: pending.append(LANDING_COUNTS, per_source),
             ],

@@ -117,3 +117,13 @@ def _merge_neighbours(spans: DataFrame, group: Sequence[str], value: str) -> Dat
             F.sum("sightings").alias("sightings"),
         )
     )
+
+
+def top_rows(rows: DataFrame, order: Sequence[str], count: int, *, last: bool = False) -> DataFrame:
+    """The first, or `last`, `count` rows by `order`, with an ascending `position` from 1."""
+    kept = rows.orderBy(*order, ascending=not last).limit(count)
+    entry = F.struct(*order, F.struct(*rows.columns).alias("_row"))
+    in_order = kept.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return in_order.select(F.posexplode("entries").alias("index", "entry")).select(
+        (F.col("index") + 1).cast("bigint").alias("position"), "entry._row.*"
+    )

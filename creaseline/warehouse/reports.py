@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.percentages import percent
-from creaseline.operators.ordered import with_position
+from creaseline.operators.ordered import top_rows, with_position
 
 LISTED_COLUMNS = (
     "match_id",
@@ -53,12 +53,7 @@ def listing(facts: DataFrame) -> DataFrame:
 
 def latest(facts: DataFrame, count: int = 20) -> DataFrame:
     """The `count` latest facts, numbered from the oldest of them."""
-    newest = facts.orderBy(F.desc("match_date"), F.desc("match_id")).limit(count)
-    entry = F.struct("match_date", "match_id", F.struct(*LISTED_COLUMNS).alias("fact"))
-    oldest_first = newest.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return oldest_first.select(F.posexplode("entries").alias("index", "entry")).select(
-        (F.col("index") + 1).cast("bigint").alias("position"), "entry.fact.*"
-    )
+    return top_rows(facts.select(*LISTED_COLUMNS), ["match_date", "match_id"], count, last=True)
 
 
 def choice_lists(teams: DataFrame, facts: DataFrame, alias_entries: DataFrame) -> DataFrame:
