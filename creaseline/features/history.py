@@ -1,14 +1,12 @@
 """The timelines of teams, pairs, venues and seasons that match features are read from."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.timelines import recent_totals, running_totals
-from creaseline.runtime import concurrently
 from creaseline.sources.lake import Lake
 
 FORM_LENGTH = 5
@@ -79,12 +77,8 @@ class ScoringHistory:
         years = period_timeline(facts, F.year("match_date"))
         return cls(team_timeline(facts), pair_timeline(facts), venue_timeline(facts), years)
 
-    @classmethod
-    def load(cls, lake: Lake) -> "ScoringHistory":
-        return cls(*(lake.read(f"timelines.{part.name}") for part in fields(cls)))
-
-    def save(self, lake: Lake) -> None:
-        with lake.transaction() as pending:
-            parts = vars(self).items()
-            writes = (partial(pending.replace, f"timelines.{name}", rows) for name, rows in parts)
-            concurrently(lake.spark, writes)
+    def stored_in(self, lake: Lake) -> "ScoringHistory":
+        """Publish the timelines, and return a history that reads the published tables."""
+        tables = {f"timelines.{name}": rows for name, rows in vars(self).items()}
+        lake.replace_together(tables)
+        return ScoringHistory(*map(lake.read, tables))

@@ -134,7 +134,5 @@ def write_feature_matrix(lake: Lake, examples: DataFrame) -> DataFrame:
         "features",
     )
     names = local_table(lake.spark, enumerate(encoder.input_names), "position int, name string")
-    with lake.transaction() as pending:
-        pending.replace(FEATURE_MATRIX, matrix)
-        pending.replace(INPUT_NAMES, names.coalesce(1))
+    lake.replace_together({FEATURE_MATRIX: matrix, INPUT_NAMES: names.coalesce(1)})
     return lake.read(FEATURE_MATRIX)

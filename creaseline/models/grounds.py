@@ -88,7 +88,8 @@ def cluster_venues(
     profiles = ground_profiles(matches, deliveries, spellings, venues, split_rule)
     points = _with_points(checkpoint(profiles.repartition("ground").sortWithinPartitions("ground")))
     known = points.filter("train_matches > 0")
-    if len(known.select("ground").take(2)) < 2:
+    clusters = min(clusters, known.select("features").distinct().count())
+    if clusters < 2:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=SEED).fit(known).transform(points)

@@ -16,6 +16,7 @@ from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.functions.json_text import constant
 from creaseline.models.encoding import assemble, set_indicators
 from creaseline.models.scaling import fill_value
+from creaseline.runtime import checkpoint
 
 # The widest input that MLlib's Newton solver takes, less one for the intercept.
 MAX_NEWTON_INPUTS = 4095
@@ -50,7 +51,8 @@ def _fit_by_newton(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np
     regression = GeneralizedLinearRegression(
         family="binomial", featuresCol="design", weightCol="weight", fitIntercept=False, maxIter=100
     )
-    fitted = regression.fit(observed.select("label", "weight", "design").union(penalties))
+    design = checkpoint(observed.select("label", "weight", "design").union(penalties))
+    fitted = regression.fit(design)
     *weights, intercept = fitted.coefficients.toArray().tolist()
     return np.array(weights), intercept
 

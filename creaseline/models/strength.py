@@ -27,10 +27,10 @@ def team_strength(facts: DataFrame) -> DataFrame:
     loser = F.when(winner == home, away).otherwise(home)
     results = facts.filter((home != away) & ((winner == home) | (winner == away)))
     pairs = results.groupBy("season", "winner", loser.alias("loser")).count()
-    return pairs.groupBy("season").applyInPandas(_rate_season, _SCHEMA)
+    return pairs.groupBy("season").applyInPandas(rate_season, _SCHEMA)
 
 
-def _rate_season(pairs: pd.DataFrame) -> pd.DataFrame:
+def rate_season(pairs: pd.DataFrame) -> pd.DataFrame:
     codes, teams = pd.factorize(pd.concat([pairs["winner"], pairs["loser"]]))
     winners, losers = codes.reshape(2, -1)
     counts = pairs["count"].to_numpy(dtype=float)

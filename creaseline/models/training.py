@@ -46,9 +46,13 @@ class TrainingRun:
 
 
 def examples_of(match_set: DataFrame) -> DataFrame:
-    """The labelled rows and the columns that models read, computed once."""
+    """The labelled rows and the columns that models read, computed once.
+
+    Stored matches tend to be in date order. Hashing them gives every task a share of each split.
+    """
     columns = ["match_id", "match_date", "season", "split", "label"]
-    return checkpoint(labelled(match_set).select(*columns, *CATEGORICAL_FEATURES, *FEATURE_NAMES))
+    examples = labelled(match_set).select(*columns, *CATEGORICAL_FEATURES, *FEATURE_NAMES)
+    return checkpoint(examples.repartition("match_id"))
 
 
 def _evaluate_and_log(

@@ -23,7 +23,8 @@ from creaseline.functions.json_text import STRICT_JSON, is_well_formed
 
 _UNREADABLE = "_unreadable"
 
-# What a number, flag, list or object looks like once it has been read into a text field.
+# What a number, flag, list or object looks like once it has been read into a text field. None of
+# them starts with a capital, which spares most names the pattern.
 _MAYBE_NOT_TEXT = r'^(?:[\\[{"]|(?:true|false|-?[0-9.]+(?:[eE][-+]?[0-9]+)?)$)'
 
 
@@ -93,7 +94,7 @@ def _first_fault(
         inside = _first_fault(item, kind.elementType, f"{path}[]", exact=exact)
         fault = f"array_min(transform({value}, {item} -> {inside}))"
     elif isinstance(kind, StringType):
-        wrong = f"{value} RLIKE '{_MAYBE_NOT_TEXT}'"
+        wrong = f"({value} < 'A' OR {value} >= '[') AND {value} RLIKE '{_MAYBE_NOT_TEXT}'"
         if exact:
             missing = f"{missing} OR is_variant_null({value})"
             wrong = f"schema_of_variant({value}) != 'STRING'"

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.ingest import archives, bronze, matches
 from creaseline.sources.lake import Lake
-from creaseline.warehouse import gold
-
-FACT_MATCHES = "gold.fact_matches"
+from creaseline.warehouse.gold import FACT_MATCHES, fact_matches
 
 
 def backfill(
@@ -27,7 +25,7 @@ def backfill(
     bronze.load_bronze(lake, archives.extracted_match_files(lake))
     matches.load_matches(lake, lake.read(bronze.BRONZE_MATCHES))
     with lake.transaction() as pending:
-        pending.replace(FACT_MATCHES, gold.fact_matches(lake.read(matches.MATCHES), team_aliases))
+        pending.replace(FACT_MATCHES, fact_matches(lake.read(matches.MATCHES), team_aliases))
 
 
 def season_counts(lake: Lake) -> DataFrame:

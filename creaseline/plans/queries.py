@@ -5,30 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.features.queries import match_set
 from creaseline.ingest.stored import adopt_stored_tables
 from creaseline.plans.backfill import backfill, season_counts
-from creaseline.plans.refresh import RefreshInputs, refresh
-from creaseline.plans.warehouse import build_warehouse, row_counts
+from creaseline.plans.refresh import RefreshInputs, refresh, table_sizes
+from creaseline.plans.warehouse import build_warehouse
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
 from creaseline.warehouse import queries as warehouse
 from creaseline.warehouse import serving
 
-# The tables whose sizes sum up a refresh, and the names they are reported under.
-REFRESH_SUMMARY = {
-    "bronze.matches": "bronze_matches",
-    "bronze.responses": "responses",
-    "silver.matches": "matches",
-    "silver.deliveries": "deliveries",
-    "silver.venues": "venues",
-    "silver.fixtures": "fixtures",
-    "gold.fact_matches": "fact_matches",
-    "gold.fact_ball_by_ball": "fact_ball_by_ball",
-    "gold.dim_teams": "dim_teams",
-    "gold.dim_players": "dim_players",
-    "gold.dim_venues": "dim_venues",
-    "gold.upcoming_fixtures": "upcoming_fixtures",
-    "features.match_set": "match_set",
-}
-
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill history from the archives to the match facts, with counts per season."""
@@ -65,4 +48,4 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly refresh, and return the final size of its main tables."""
     lake = adopt_stored_tables(Lake.scratch(spark), data_dir)
     refresh(lake, RefreshInputs.from_folder(spark, data_dir), run_id="first")
-    return row_counts(lake, REFRESH_SUMMARY).drop("layer")
+    return table_sizes(lake)

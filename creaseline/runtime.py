@@ -16,14 +16,24 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+MAX_BROADCAST_BYTES = 32 << 20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The legacy default has no time zone for other readers and no statistics to skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a small cached batch would be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Jobs share many stages, whose generated code can then be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -89,6 +99,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure `rows`, and broadcast them if they are small; otherwise a join shuffles as usual.
+
+    This is for narrow columns of wide tables, whose size the planner overrates so much that it
+    would start to shuffle the other side before finding out.
+    """
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return rows.hint("broadcast") if size <= MAX_BROADCAST_BYTES else rows
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Parameters or settings as a DataFrame whose exact size the planner knows."""
     schema = StructType.fromDDL(ddl)

@@ -9,15 +9,17 @@ Nothing is ever deleted, and one application writes to a lake at a time.
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creaseline.operators.keyed import without_stale
-from creaseline.runtime import scratch_folder
+from creaseline.runtime import broadcast_if_small, concurrently, scratch_folder
 from creaseline.sources import filesystem
 
 
@@ -85,14 +87,24 @@ class Lake:
         with self._lock:
             self._publish(pending.changes)
 
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Write whole tables side by side and publish them in one step; returns their sizes."""
+        with self.transaction() as pending:
+            writes = (partial(pending.replace, name, rows) for name, rows in tables.items())
+            return dict(zip(tables, concurrently(self.spark, writes), strict=True))
+
+    def compact(self, name: str) -> int:
+        """Rewrite a table that many small writes have scattered into evenly sized files."""
+        return self.replace_together({name: self.read(name).hint("rebalance")})[name]
+
     def _publish(self, changes: dict) -> None:
         state = _with_changes(self._state, changes)
         commit = f"{self.root}/commits/{self._version + 1:012d}.json"
         filesystem.create_text(self.spark, commit, json.dumps(state))
         self._state, self._version = state, self._version + 1
 
-    def _scan(self, schema: str, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
 
 class Transaction(Lake):
@@ -109,16 +121,16 @@ class Transaction(Lake):
     def set_mark(self, name: str, value: str | int) -> None:
         self._set("marks", name, value)
 
-    def adopt(self, name: str, path: str, schema: str) -> None:
+    def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._set("tables", name, {"schema": schema, "paths": [path]})
+        self._set("tables", name, {"schema": schema.toNullable().jsonValue(), "paths": [path]})
 
     def drop(self, name: str) -> None:
         self._set("tables", name, None)
 
     def replace(self, name: str, rows: DataFrame) -> int:
         folder, count = self._write(name, rows)
-        self.adopt(name, folder, rows.schema.toNullable().toDDL())
+        self.adopt(name, folder, rows.schema)
         return count
 
     def append(self, name: str, rows: DataFrame) -> int:
@@ -153,16 +165,22 @@ class Transaction(Lake):
         if version:
             rows = without_stale(rows, stored, keys, version)
         folder, count = self._write(name, _shaped_like(stored, rows))
-        cleared = (self._scan(schema, [folder]) if replaces is None else replaces).select(*keys)
+        if count or replaces is not None:
+            cleared = self._scan(schema, [folder]) if replaces is None else replaces
+            paths = [*self._paths_without(name, cleared.select(*keys)), folder]
+            self._set("tables", name, {"schema": schema, "paths": paths})
+        return count
 
+    def _paths_without(self, name: str, cleared: DataFrame) -> list[str]:
+        """Paths that hold the table less the `cleared` keys: untouched files and rewritten ones."""
+        stored, keys, cleared = self.read(name), cleared.columns, broadcast_if_small(cleared)
         hits = stored.select(*keys, "_metadata.file_path").join(cleared, keys, "left_semi")
         touched = {_plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
-        paths = [*sorted(set(map(_plain_path, stored.inputFiles())) - touched), folder]
-        if touched:
-            survivors = self._scan(schema, sorted(touched)).join(cleared, keys, "left_anti")
-            paths.append(self._write(name, survivors)[0])
-        self._set("tables", name, {"schema": schema, "paths": paths})
-        return count
+        untouched = sorted(set(map(_plain_path, stored.inputFiles())) - touched)
+        if not touched:
+            return untouched
+        affected = self._scan(self._state["tables"][name]["schema"], sorted(touched))
+        return [*untouched, self._write(name, affected.join(cleared, keys, "left_anti"))[0]]
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
         folder, written = self.new_folder(name), Observation()

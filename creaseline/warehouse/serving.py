@@ -1,13 +1,12 @@
 """The serving copy: the few tables that reports read, apart from the warehouse."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.runtime import concurrently
 from creaseline.sources.lake import Lake
 
 SERVED_TABLES = (
@@ -28,8 +27,7 @@ def export_tables(tables: Mapping[str, DataFrame], copy: Lake) -> dict[str, int]
     with copy.transaction() as pending:
         for name in copy.tables():
             pending.drop(name)
-        writes = (partial(pending.replace, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, concurrently(copy.spark, writes), strict=True))
+        return pending.replace_together(tables)
 
 
 def table_profile(lake: Lake) -> DataFrame:

@@ -3,8 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from creaseline.features.maintenance import MATCH_SET
+from creaseline.features.queries import match_set
+from creaseline.models.bundle import Bundle, production_bundle
+from creaseline.models.training import publish_model
 from creaseline.runtime import build_session
 from creaseline.sources.lake import Lake
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +42,32 @@ def small_data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
+@pytest.fixture(params=["data_dir", "odd_data_dir"])
+def any_data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def published(spark, data_dir, tmp_path_factory) -> Lake:
+    """A lake with the training table and the production model, which tests only read."""
+    lake = Lake(spark, str(tmp_path_factory.mktemp("published")))
+    lake.replace_together({MATCH_SET: match_set(spark, data_dir)})
+    publish_model(lake, lake.read(MATCH_SET))
+    return lake
+
+
+@pytest.fixture(scope="session")
+def bundle(spark, published) -> Bundle:
+    return Bundle.load(spark, production_bundle(published))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "a lake"))

@@ -1,7 +1,9 @@
 """Comparing results, and reading the input tables without Spark."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -21,15 +23,25 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(record.values()) for record in records(chosen)), key=_sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def input_records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, **substitutes: pa.Table) -> pa.Table:
+    """Run `sql` in DuckDB over the input tables, or over `substitutes` for some of them."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+            if name in substitutes:
+                database.from_arrow(substitutes[name]).create_view(name)
+            else:
+                database.read_parquet(table_path(data_dir, name)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
