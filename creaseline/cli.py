@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from creaseline.features.history import ScoringHistory
-from creaseline.features.maintenance import MATCH_SET
+from creaseline.features.tables import MATCH_SET
 from creaseline.ingest import archives, bronze, fixtures, matches, responses, teams
 from creaseline.ingest.stored import adopt_stored_tables
 from creaseline.models import comparison, scoring, training
@@ -121,10 +121,10 @@ def _backfill(lake: Lake, args: Namespace) -> DataFrame:
 
 
 @_command("build", _STRICT)
-def _build(lake: Lake, args: Namespace) -> dict:
+def _build(lake: Lake, args: Namespace) -> DataFrame:
     """Build the gold and feature layers, and list the checks that failed."""
-    failures = warehouse.build_layers(lake, lake.read(teams.TEAM_ALIASES), strict=args.strict)
-    return {" ".join(check.label): count for check, count in failures.items() if count}
+    report = warehouse.build_layers(lake, lake.read(teams.TEAM_ALIASES), strict=args.strict)
+    return report.filter("failures > 0")
 
 
 @_command("train", {"model": {"choices": list(_TRAINERS)}})

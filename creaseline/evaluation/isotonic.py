@@ -29,11 +29,11 @@ def _pool(blocks: pd.DataFrame) -> pd.DataFrame:
     for row, (size, positives) in enumerate(zip(blocks["size"], blocks["positives"], strict=True)):
         start = row
         while stack and keys[stack[-1][0]] == keys[row]:
-            earlier_start, earlier_size, earlier_positives = stack[-1]
+            _, earlier_size, earlier_positives = stack[-1]
             if earlier_positives * size < positives * earlier_size:
                 break
-            stack.pop()
-            start, size, positives = earlier_start, size + earlier_size, positives + earlier_positives
+            start = stack.pop()[0]
+            size, positives = size + earlier_size, positives + earlier_positives
         stack.append((start, size, positives))
     starts, sizes, positives = np.array(stack, dtype=np.int64).reshape(-1, 3).T
     highs = np.maximum.reduceat(blocks["high"].to_numpy(), starts)

@@ -53,20 +53,28 @@ def classification_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(log_loss()).alias("log_loss"),
         F.sum(squared_error()).alias("squared_error"),
     )
-    tied = per_score.withColumn("ordered_pairs", 0.5 * F.col("positives") * F.col("negatives"))
-    per_slice = _merge_in_order(sliced(tied, keys, ["probability"]), [SLICE, *keys], "probability")
+    slices = sliced(_with_tied_pairs(per_score), keys, ["probability"])
+    per_slice = _merge_in_order(slices, [SLICE, *keys], "probability")
     count = F.col("positives") + F.col("negatives")
-    pairs = F.col("positives").cast("double") * F.col("negatives")
     return _merge_in_order(per_slice, keys, SLICE).select(
         *keys,
         count.alias("n_samples"),
         (F.col("correct") / count).alias("accuracy"),
         (F.col("log_loss") / count).alias("log_loss"),
         (F.col("squared_error") / count).alias("brier_score"),
-        F.try_divide("ordered_pairs", pairs).alias("roc_auc"),
+        _roc_auc(),
     )
 
 
+def _with_tied_pairs(per_score: DataFrame) -> DataFrame:
+    """Start the count of rightly ordered pairs: a positive and a negative that tie count half."""
+    return per_score.withColumn("ordered_pairs", F.expr("0.5D * positives * negatives"))
+
+
+def _roc_auc() -> Column:
+    return F.expr("try_divide(ordered_pairs, double(positives) * negatives) AS roc_auc")
+
+
 def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add up score ranges. Each positive also outranks the negatives of all lower ranges."""
     lower = sum_before("negatives", Window.partitionBy(*keys).orderBy(order)).cast("double")
@@ -86,29 +94,20 @@ def approximate_roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("size"),
         F.percentile_approx("probability", shares, _SKETCH_ACCURACY).alias("quantiles"),
     )
-    positive, negative = F.col("label") == 1, F.col("label") == 0
+    is_positive = F.col("label") == 1
     points = (
         per_class.withColumn("probability", F.explode("quantiles"))
-        .repartition(*keys or [F.lit(0)])
         .groupBy(*keys, "probability")
         .agg(
-            F.count_if(positive).alias("above"),
-            F.count_if(negative).alias("below"),
-            F.max(F.when(positive, F.col("size")).otherwise(0)).alias("positives"),
-            F.max(F.when(negative, F.col("size")).otherwise(0)).alias("negatives"),
+            F.sum(F.when(is_positive, F.col("size")).otherwise(0)).alias("positives"),
+            F.sum(F.when(~is_positive, F.col("size")).otherwise(0)).alias("negatives"),
         )
     )
-    beaten = sum_before("below", Window.partitionBy(*keys).orderBy("probability")) + F.col("below") / 2
-    totals = (
-        points.withColumn("ordered_pairs", F.col("above") * beaten)
-        .groupBy(*keys)
-        .agg(
-            F.max("positives").alias("positives"),
-            F.max("negatives").alias("negatives"),
-            F.try_divide(F.sum("ordered_pairs"), F.sum("above") * F.sum("below")).alias("roc_auc"),
-        )
+    return _merge_in_order(_with_tied_pairs(points), keys, "probability").select(
+        *keys,
+        *(F.expr(f"{name} DIV {_SKETCH_POINTS} AS {name}") for name in ("positives", "negatives")),
+        _roc_auc(),
     )
-    return totals
 
 
 def confidence_bands(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

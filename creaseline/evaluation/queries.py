@@ -80,6 +80,6 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each model's metrics as a run, and return the run log as read back."""
-    lake = Lake.scratch(spark)
-    run_log.log_runs(lake, prediction_metrics(spark, data_dir).withColumnRenamed("model", "run_name"))
+    lake, measured = Lake.scratch(spark), prediction_metrics(spark, data_dir)
+    run_log.log_runs(lake, measured.withColumnRenamed("model", "run_name"))
     return lake.read(run_log.RUN_METRICS).select("run_name", "split", "metric", "value")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creaseline.functions.probability import sigmoid
-from creaseline.runtime import cached, collect_bounded, local_table
+from creaseline.runtime import checkpoint, collect_bounded, local_table
 
 MAX_MODELS = 100_000
 MAX_PASSES = 100
@@ -48,13 +48,12 @@ class _Search:
         self.done = summary.reach == 0
 
     def advance(self, sums: Row) -> None:
+        """Go on from the trial point if it lowered the loss, or else fall back halfway."""
         if sums.loss > self.best_loss * (1 + 1e-12):
             self.trial = (self.trial + self.best) / 2
             return
-        hessian = np.array([[sums.h_ss, sums.h_si], [sums.h_si, sums.h_ii]])
         scale = np.array([1 / self.reach, 1.0])
-        gradient = np.array([sums.g_s, sums.g_i]) * scale
-        step = np.linalg.lstsq(hessian * scale * scale[:, None], gradient)[0]
+        step = np.linalg.lstsq(np.outer(scale, scale) * sums.hessian, scale * sums.gradient)[0]
         self.best, self.best_loss = self.trial, sums.loss
         self.trial = self.trial - step * scale
         self.done = np.abs(step).sum() < LAST_STEP
@@ -69,20 +68,20 @@ def fit_sigmoids(rows: DataFrame, key: str, score: str) -> dict[Hashable, Sigmoi
     per_score = rows.groupBy(F.col(key).alias("key"), F.col(score).alias("score")).agg(
         F.count("*").alias("size"), F.sum("label").alias("positives")
     )
-    with cached(per_score):
-        summaries = per_score.groupBy("key").agg(
-            F.sum("size").alias("size"),
-            F.sum("positives").alias("positives"),
-            (F.sum(F.col("score") * F.col("size")) / F.sum("size")).alias("center"),
-            (F.max("score") - F.min("score")).alias("reach"),
-        )
-        searches = {s.key: _Search(s) for s in collect_bounded(summaries, MAX_MODELS, "models")}
-        for _ in range(MAX_PASSES):
-            running = {name: search for name, search in searches.items() if not search.done}
-            if not running:
-                return {k: Sigmoid(s.center, *s.trial.tolist()) for k, s in searches.items()}
-            for sums in _newton_sums(per_score, running).collect():
-                running[sums.key].advance(sums)
+    per_score = checkpoint(per_score)
+    summaries = per_score.groupBy("key").agg(
+        F.sum("size").alias("size"),
+        F.sum("positives").alias("positives"),
+        F.expr("sum(score * size) / sum(size)").alias("center"),
+        F.expr("max(score) - min(score)").alias("reach"),
+    )
+    searches = {s.key: _Search(s) for s in collect_bounded(summaries, MAX_MODELS, "models")}
+    for _ in range(MAX_PASSES):
+        running = {name: search for name, search in searches.items() if not search.done}
+        if not running:
+            return {name: Sigmoid(s.center, *s.trial.tolist()) for name, s in searches.items()}
+        for sums in _newton_sums(per_score, running).collect():
+            running[sums.key].advance(sums)
     raise ArithmeticError(f"sigmoid calibration did not converge for {list(running)}")
 
 
@@ -101,17 +100,14 @@ def _newton_sums(per_score: DataFrame, searches: dict[Hashable, _Search]) -> Dat
         "1 / (1 + exp(-logit)) AS fitted",
         "positives * high + (size - positives) * low AS target",
         "size * fitted - target AS residual",
-        "size * fitted * (1 - fitted) AS weight",
+        "size * fitted * (1 - fitted) AS w",
+        "size * (greatest(logit, 0) + log1p(exp(-abs(logit)))) - target * logit AS loss",
+    )
+    return terms.groupBy("key").agg(
+        F.expr("sum(loss) AS loss"),
+        F.expr("array(sum(residual * x), sum(residual)) AS gradient"),
+        F.expr("array(array(sum(w * x * x), sum(w * x)), array(sum(w * x), sum(w))) AS hessian"),
     )
-    sums = {
-        "loss": "size * (greatest(logit, 0) + log1p(exp(-abs(logit)))) - target * logit",
-        "g_s": "residual * x",
-        "g_i": "residual",
-        "h_ss": "weight * x * x",
-        "h_si": "weight * x",
-        "h_ii": "weight",
-    }
-    return terms.groupBy("key").agg(*(F.expr(f"sum({term}) AS {n}") for n, term in sums.items()))
 
 
 def sigmoid_calibrated(fitting: DataFrame, applied: DataFrame, key: str) -> DataFrame:

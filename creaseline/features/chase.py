@@ -46,8 +46,8 @@ def chase_state(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
     in_over = Window.partitionBy("match_id", "over_number").orderBy("ball_in_over")
-    within = {t: sum_before(t, in_over) for t in _TALLIES}
-    states = balls.filter(chasing).withColumns(within).join(over_starts, ["match_id", "over_number"])
+    within = balls.filter(chasing).withColumns({t: sum_before(t, in_over) for t in _TALLIES})
+    states = within.join(over_starts, ["match_id", "over_number"])
     runs, wickets, legal = (F.col(f"earlier_{t}") + F.col(t) for t in _TALLIES)
     return states.select(
         "match_id",

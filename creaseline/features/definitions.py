@@ -26,24 +26,19 @@ FEATURE_NAMES = (
 TOLERANCE = 1e-12
 
 
-def played(state: str) -> Column:
-    return F.coalesce(f"{state}.events", F.lit(0))
-
-
 def form() -> dict[str, Column]:
     return {
-        f"team_{side}_form_5": F.col(f"{side}.wins") / F.col(f"{side}.events")
-        for side in ("home", "away")
+        "team_home_form_5": F.expr("home.wins / home.events"),
+        "team_away_form_5": F.expr("away.wins / away.events"),
     }
 
 
 def head_to_head() -> dict[str, Column]:
-    home_is_first = F.col("team_home") <= F.col("team_away")
-    wins = F.when(home_is_first, F.col("pair.first_wins")).otherwise(F.col("pair.second_wins"))
+    wins = "IF(team_home <= team_away, pair.first_wins, pair.second_wins)"
     return {
-        "h2h_matches_played": played("pair"),
-        "team_home_h2h_wins": F.coalesce(wins, F.lit(0)),
-        "team_home_h2h_win_rate": wins / F.col("pair.events"),
+        "h2h_matches_played": F.expr("coalesce(pair.events, 0)"),
+        "team_home_h2h_wins": F.expr(f"coalesce({wins}, 0)"),
+        "team_home_h2h_win_rate": F.expr(f"{wins} / pair.events"),
     }
 
 
@@ -51,8 +46,8 @@ def venue_effects(*, labelled_only: bool = False) -> dict[str, Column]:
     """A match without a label counts as lost by the side batting first, unless `labelled_only`."""
     counted = "ground.labelled" if labelled_only else "ground.events"
     return {
-        "venue_matches_played": played("ground"),
-        "venue_bat_first_win_rate": F.try_divide("ground.wins", counted),
+        "venue_matches_played": F.expr("coalesce(ground.events, 0)"),
+        "venue_bat_first_win_rate": F.expr(f"try_divide(ground.wins, {counted})"),
     }
 
 
@@ -60,10 +55,15 @@ def timing(day: Column) -> dict[str, Column]:
     return {
         "days_since_team_home_last_match": F.datediff(day, "home.last_day"),
         "days_since_team_away_last_match": F.datediff(day, "away.last_day"),
-        "match_number_in_season": played("period") + 1,
+        "match_number_in_season": F.expr("coalesce(period.events, 0) + 1"),
     }
 
 
+def all_features(day: Column, *, labelled_only: bool = False) -> list[Column]:
+    features = form() | head_to_head() | venue_effects(labelled_only=labelled_only) | timing(day)
+    return [features[name].alias(name) for name in FEATURE_NAMES]
+
+
 def differs(one: Column, other: Column) -> Column:
     """Whether two values of a feature disagree. Null agrees only with null."""
     return F.coalesce(F.abs(one - other) > TOLERANCE, one.isNull() != other.isNull())

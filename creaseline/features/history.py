@@ -14,17 +14,15 @@ FORM_LENGTH = 5
 
 def team_results(facts: DataFrame) -> DataFrame:
     """Each fact once per known `team` in it, with whether that team `won`."""
-    home, away = F.col("team_home"), F.col("team_away")
-    sides = F.array(home, F.when(~away.eqNullSafe(home), away))
-    played = facts.withColumn("team", F.explode(sides)).filter("team IS NOT NULL")
-    return played.withColumn("won", F.col("team").eqNullSafe(F.col("winner")))
+    sides = F.expr("explode(array(team_home, nullif(team_away, team_home)))")
+    played = facts.withColumn("team", sides).filter("team IS NOT NULL")
+    return played.withColumn("won", F.expr("team <=> winner"))
 
 
 def pair_key() -> Column:
     """The two teams in name order, whichever is at home; null if either is unknown."""
-    teams = ("team_home", "team_away")
-    pair = F.struct(F.least(*teams).alias("first"), F.greatest(*teams).alias("second"))
-    return F.when(F.isnotnull("team_home") & F.isnotnull("team_away"), pair)
+    pair = "struct(least(team_home, team_away) AS first, greatest(team_home, team_away) AS second)"
+    return F.expr(f"IF(team_home IS NULL OR team_away IS NULL, NULL, {pair})")
 
 
 def team_timeline(facts: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from creaseline.features import requests, tables
 from creaseline.features.definitions import FEATURE_NAMES, differs
 from creaseline.features.history import ScoringHistory
+from creaseline.features.tables import MATCH_SET
 from creaseline.runtime import checkpoint
 from creaseline.sources.lake import Lake
 
-MATCH_SET = "features.match_set"
-
 WATCHED_PERCENTS = (5, 25, 50, 75, 95)
 
 # A quantile's rank is off by at most one part in this many.
@@ -75,7 +74,9 @@ def serving_skew(facts: DataFrame) -> DataFrame:
     return compared.filter(differs(F.col("training_value"), F.col("serving_value")))
 
 
-def feature_quantiles(match_set: DataFrame, percents: Sequence[int] = WATCHED_PERCENTS) -> DataFrame:
+def feature_quantiles(
+    match_set: DataFrame, percents: Sequence[int] = WATCHED_PERCENTS
+) -> DataFrame:
     """Approximate quantiles of every feature per season, from one pass of mergeable sketches."""
     shares = [percent / 100 for percent in percents]
     summaries = (

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.features.definitions import played
 from creaseline.features.history import FORM_LENGTH
-from creaseline.operators.timelines import opening_states, recent_totals, running_totals, with_state
+from creaseline.operators.timelines import recent_totals, running_totals, with_prior_states
 from creaseline.runtime import checkpoint
 from creaseline.warehouse.gold import decided_matches, player_roles
 
@@ -27,19 +26,16 @@ def player_form(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
             F.count_if(on_strike).alias("balls"),
         )
     )
-    rows = appearances = _in_decided_matches(batting, matches)
+    appearances = _in_decided_matches(batting, matches)
     player, day = F.col("player_name"), F.col("match_date")
     scores = {"runs": F.col("runs"), "balls": F.col("balls")}
-    timelines = {
-        "career": running_totals(appearances, player, day),
-        "recent": recent_totals(appearances, player, day, F.col("match_id"), FORM_LENGTH, **scores),
-    }
-    for name, timeline in timelines.items():
-        rows = with_state(rows, opening_states(timeline), player, day, name)
-    return rows.select(
+    careers = running_totals(appearances, player, day)
+    recent = recent_totals(appearances, player, day, F.col("match_id"), FORM_LENGTH, **scores)
+    lookups = [(careers, {"career": player}), (recent, {"recent": player})]
+    return with_prior_states(appearances, day, lookups, own_events=True).select(
         "match_id",
         "player_name",
-        played("career").alias("prior_matches"),
+        F.coalesce("career.events", F.lit(0)).alias("prior_matches"),
         F.coalesce("recent.runs", F.lit(0)).alias("runs_last_5"),
         F.coalesce("recent.balls", F.lit(0)).alias("balls_last_5"),
         F.datediff(day, "career.last_day").alias("days_since_last_match"),
@@ -57,7 +53,7 @@ def lineup_strength(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     careers = running_totals(appearances, player, day, wins=F.col("team") == F.col("winner"))
     win_rate = F.col("career.wins") / F.col("career.events")
     return (
-        with_state(appearances, opening_states(careers), player, day, "career")
+        with_prior_states(appearances, day, [(careers, {"career": player})], own_events=True)
         .groupBy("match_id", "team")
         .agg(
             F.count("*").alias("players"),

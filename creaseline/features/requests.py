@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.features import definitions
-from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.features.history import ScoringHistory, pair_key
 from creaseline.functions.percentages import label, percent_label
-from creaseline.operators.timelines import opening_states, with_state
+from creaseline.operators.timelines import with_prior_states
 
 REQUEST_COLUMNS = ("request_id", "target_date", "team_home", "team_away", "venue")
 
@@ -34,13 +33,7 @@ def _with_states(requests: DataFrame, history: ScoringHistory) -> DataFrame:
         (history.venues, {"ground": F.col("venue")}),
         (history.years, {"period": F.year(day)}),
     ]
-    rows = requests
-    for timeline, keys in lookups:
-        probes = requests.select(F.explode(F.array(*keys.values())).alias("key"), day.alias("day"))
-        states = opening_states(timeline, probes)
-        for name, key in keys.items():
-            rows = with_state(rows, states, key, day, name)
-    return rows
+    return with_prior_states(requests, day, lookups)
 
 
 def with_features(requests: DataFrame, history: ScoringHistory) -> DataFrame:
@@ -49,14 +42,8 @@ def with_features(requests: DataFrame, history: ScoringHistory) -> DataFrame:
     Two of them differ from training. A request has no season, so matches are counted within the
     calendar year, and the venue's win rate passes over matches without a label.
     """
-    features = (
-        definitions.form()
-        | definitions.head_to_head()
-        | definitions.venue_effects(labelled_only=True)
-        | definitions.timing(F.col("target_date"))
-    )
-    values = (features[name].alias(name) for name in FEATURE_NAMES)
-    return _with_states(requests, history).select(*requests.columns, *values)
+    features = definitions.all_features(F.col("target_date"), labelled_only=True)
+    return _with_states(requests, history).select(*requests.columns, *features)
 
 
 def feature_cards(requests: DataFrame, history: ScoringHistory) -> DataFrame:

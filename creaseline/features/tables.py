@@ -1,5 +1,6 @@
 """The feature tables of decided matches, and the wide training table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.features import definitions, history
-from creaseline.features.definitions import FEATURE_NAMES
-from creaseline.operators.timelines import opening_states, with_state
+from creaseline.operators.timelines import Lookup, with_prior_states
+from creaseline.runtime import checkpoint
+
+MATCH_SET = "features.match_set"
 
 # The date of the newest match behind a feature row, which the leakage check audits.
 NEWEST_SOURCE = "newest_source_date"
@@ -50,70 +53,24 @@ class SplitRule:
 DEFAULT_SPLIT = SplitRule()
 
 
-def _look_up(rows: DataFrame, timeline: DataFrame, **keys: Column) -> DataFrame:
-    states = opening_states(timeline)
-    for name, key in keys.items():
-        rows = with_state(rows, states, key, F.col("match_date"), name)
-    return rows
-
-
-def _with_teams(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    timeline = history.team_timeline(facts)
-    return _look_up(rows, timeline, home=F.col("team_home"), away=F.col("team_away"))
-
-
-def _with_pair(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    return _look_up(rows, history.pair_timeline(facts), pair=history.pair_key())
-
-
-def _with_ground(rows: DataFrame, facts: DataFrame, venue: str = "venue") -> DataFrame:
-    return _look_up(rows, history.venue_timeline(facts, venue), ground=F.col(venue))
-
-
-def _with_season(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    season = F.col("season")
-    return _look_up(rows, history.period_timeline(facts, season), period=season)
-
-
-def _feature_table(
-    rows: DataFrame, context: list[str], features: dict[str, Column], states: list[str]
-) -> DataFrame:
-    newest = F.array_max(F.array(*(f"{state}.last_day" for state in states)))
-    values = (value.alias(name) for name, value in features.items())
-    return rows.select("match_id", "match_date", *context, *values, newest.alias(NEWEST_SOURCE))
-
-
 def team_form(facts: DataFrame) -> DataFrame:
     """Each side's win rate over its five latest matches, in either role and any season."""
-    rows = _with_teams(facts, facts)
-    return _feature_table(rows, ["team_home", "team_away"], definitions.form(), ["home", "away"])
+    return _team_form(_with_states(facts, _teams))
 
 
 def head_to_head(facts: DataFrame) -> DataFrame:
     """The earlier meetings of the two teams, and how many of them today's home side won."""
-    rows = _with_pair(facts, facts)
-    return _feature_table(rows, ["team_home", "team_away"], definitions.head_to_head(), ["pair"])
+    return _head_to_head(_with_states(facts, _pair))
 
 
 def venue_effects(facts: DataFrame) -> DataFrame:
     """How often the side batting first has won at the ground, as its name is spelt here."""
-    rows = _with_ground(facts, facts)
-    return _feature_table(rows, ["venue"], definitions.venue_effects(), ["ground"])
+    return _venue_effects(_with_states(facts, _ground))
 
 
 def temporal_features(facts: DataFrame) -> DataFrame:
     """Each side's rest days, and the match's number in its season; one day's matches share it."""
-    rows = _with_season(_with_teams(facts, facts), facts)
-    features = definitions.timing(F.col("match_date"))
-    return _feature_table(rows, [], features, ["home", "away", "period"])
-
-
-FEATURE_TABLES = {
-    "team_form": team_form,
-    "head_to_head": head_to_head,
-    "venue_effects": venue_effects,
-    "temporal_features": temporal_features,
-}
+    return _temporal_features(_with_states(facts, _teams, _season))
 
 
 def match_set(facts: DataFrame, split_rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
@@ -122,32 +79,80 @@ def match_set(facts: DataFrame, split_rule: SplitRule = DEFAULT_SPLIT) -> DataFr
     The states are looked up in one pass over the facts, rather than by joining the four feature
     tables, each of which is as long as the facts.
     """
-    rows = facts
-    for add_states in (_with_pair, _with_teams, _with_ground, _with_season):
-        rows = add_states(rows, facts)
-    features = (
-        definitions.form()
-        | definitions.head_to_head()
-        | definitions.venue_effects()
-        | definitions.timing(F.col("match_date"))
-    )
-    return rows.select(
-        *CONTEXT_COLUMNS,
-        *(features[name].alias(name) for name in FEATURE_NAMES),
-        "batting_first_won",
-        split_rule.split().alias("split"),
-    )
+    return _match_set(_with_states(facts, _pair, _teams, _ground, _season), split_rule)
+
+
+def feature_layer(facts: DataFrame, split_rule: SplitRule = DEFAULT_SPLIT) -> dict[str, DataFrame]:
+    """All five tables by name, as projections of one checkpointed pass over the facts."""
+    rows = checkpoint(_with_states(facts, _pair, _teams, _ground, _season))
+    return {
+        "features.team_form": _team_form(rows),
+        "features.head_to_head": _head_to_head(rows),
+        "features.venue_effects": _venue_effects(rows),
+        "features.temporal_features": _temporal_features(rows),
+        MATCH_SET: _match_set(rows, split_rule),
+    }
 
 
 def ground_effects(facts: DataFrame, venue_aliases: DataFrame) -> DataFrame:
     """Like `venue_effects`, but pooling all spellings of a ground under its page title."""
-    titles = venue_aliases.select(F.col("venue_alias").alias("venue"), "page_title")
-    titled = facts.join(titles, "venue", "left")
-    played, win_rate = definitions.venue_effects().values()
-    return _with_ground(titled, titled, "page_title").select(
+    titled = facts.join(venue_aliases, F.col("venue") == F.col("venue_alias"), "left")
+    return venue_effects(titled.withColumn("venue", F.col("page_title"))).selectExpr(
         "match_id",
         "match_date",
-        "page_title",
-        played.alias("ground_matches_played"),
-        win_rate.alias("ground_bat_first_win_rate"),
+        "venue AS page_title",
+        "venue_matches_played AS ground_matches_played",
+        "venue_bat_first_win_rate AS ground_bat_first_win_rate",
     )
+
+
+def _teams(facts: DataFrame) -> Lookup:
+    return history.team_timeline(facts), {"home": F.col("team_home"), "away": F.col("team_away")}
+
+
+def _pair(facts: DataFrame) -> Lookup:
+    return history.pair_timeline(facts), {"pair": history.pair_key()}
+
+
+def _ground(facts: DataFrame) -> Lookup:
+    return history.venue_timeline(facts), {"ground": F.col("venue")}
+
+
+def _season(facts: DataFrame) -> Lookup:
+    return history.period_timeline(facts, F.col("season")), {"period": F.col("season")}
+
+
+def _with_states(facts: DataFrame, *lookups: Callable[[DataFrame], Lookup]) -> DataFrame:
+    found = [lookup(facts) for lookup in lookups]
+    return with_prior_states(facts, F.col("match_date"), found, own_events=True)
+
+
+def _narrow_table(
+    rows: DataFrame, context: list[str], features: dict[str, Column], states: list[str]
+) -> DataFrame:
+    newest = F.array_max(F.array(*(f"{state}.last_day" for state in states)))
+    values = (value.alias(name) for name, value in features.items())
+    return rows.select("match_id", "match_date", *context, *values, newest.alias(NEWEST_SOURCE))
+
+
+def _team_form(rows: DataFrame) -> DataFrame:
+    return _narrow_table(rows, ["team_home", "team_away"], definitions.form(), ["home", "away"])
+
+
+def _head_to_head(rows: DataFrame) -> DataFrame:
+    return _narrow_table(rows, ["team_home", "team_away"], definitions.head_to_head(), ["pair"])
+
+
+def _venue_effects(rows: DataFrame) -> DataFrame:
+    return _narrow_table(rows, ["venue"], definitions.venue_effects(), ["ground"])
+
+
+def _temporal_features(rows: DataFrame) -> DataFrame:
+    features = definitions.timing(F.col("match_date"))
+    return _narrow_table(rows, [], features, ["home", "away", "period"])
+
+
+def _match_set(rows: DataFrame, split_rule: SplitRule) -> DataFrame:
+    features = definitions.all_features(F.col("match_date"))
+    split = split_rule.split().alias("split")
+    return rows.select(*CONTEXT_COLUMNS, *features, "batting_first_won", split)

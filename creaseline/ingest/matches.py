@@ -11,7 +11,7 @@ from creaseline.functions.times import iso_date, stamp
 from creaseline.operators.documents import parse_documents
 from creaseline.operators.keyed import latest_per_key, without_stale
 from creaseline.operators.ordered import with_position
-from creaseline.runtime import cached, concurrently
+from creaseline.runtime import broadcast_if_small, cached, checkpoint, concurrently
 from creaseline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ def _broken_rule(document: Column) -> Column:
 def win_margin(by: Column) -> list[Column]:
     """The margin's type and size. Runs take precedence if a document gives both."""
     kind = F.when(by["runs"].isNotNull(), "runs").when(by["wickets"].isNotNull(), "wickets")
-    return [kind.alias("win_margin_type"), F.coalesce(by["runs"], by["wickets"]).alias("win_margin")]
+    size = F.coalesce(by["runs"], by["wickets"])
+    return [kind.alias("win_margin_type"), size.alias("win_margin")]
 
 
 def officials_json(officials: Column) -> Column:
@@ -104,26 +105,25 @@ def parse_matches(documents: DataFrame) -> DataFrame:
     Take the result apart with `match_rows`, `delivery_rows` and `rejected_documents`.
     """
     parsed = parse_documents(documents, "raw_content", MATCH_SHAPE, _broken_rule, well_formed=True)
-    info = F.col("document.info")
-    return parsed.select(
+    return parsed.select("*", "document.info.*").select(
         "match_id",
-        info["season"].cast("string").alias("season"),
-        iso_date(F.get(info["dates"], 0)).alias("match_date"),
-        info["venue"].alias("venue"),
-        info["city"].alias("city"),
-        F.get(info["teams"], 0).alias("team_home"),
-        F.get(info["teams"], 1).alias("team_away"),
-        info["toss"]["winner"].alias("toss_winner"),
-        info["toss"]["decision"].alias("toss_decision"),
-        info["outcome"]["winner"].alias("winner"),
-        *win_margin(info["outcome"]["by"]),
-        info["outcome"]["method"].alias("method"),
-        F.get(info["player_of_match"], 0).alias("player_of_match"),
-        officials_json(info["officials"]).alias("officials"),
-        F.col("ingested_at").alias("raw_ingested_at"),
-        F.col("document.innings").alias("innings_list"),
+        F.expr("string(season) AS season"),
+        iso_date(F.get("dates", 0)).alias("match_date"),
+        "venue",
+        "city",
+        F.expr("get(teams, 0) AS team_home"),
+        F.expr("get(teams, 1) AS team_away"),
+        F.expr("toss.winner AS toss_winner"),
+        F.expr("toss.decision AS toss_decision"),
+        "outcome.winner",
+        *win_margin(F.col("outcome.by")),
+        "outcome.method",
+        F.expr("get(player_of_match, 0) AS player_of_match"),
+        officials_json(F.col("officials")).alias("officials"),
+        F.expr("ingested_at AS raw_ingested_at"),
+        F.expr("document.innings AS innings_list"),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("raw_content")).alias("rejected_content"),
+        F.expr("IF(reason IS NULL, NULL, raw_content) AS rejected_content"),
     )
 
 
@@ -200,14 +200,14 @@ def trial_parse(documents: DataFrame, count: int) -> DataFrame:
 
 
 def validate_documents(lake: Lake, documents: DataFrame) -> DataFrame:
-    """Judge every document without loading it, and quarantine the rejected ones."""
-    judged = parse_matches(documents).select(
+    """Validate every document without loading it, and quarantine the rejected ones."""
+    checked = parse_matches(documents).select(
         "match_id", "raw_ingested_at", "reason", "rejected_content"
     )
-    verdicts = judged.select("match_id", F.col("reason").isNull().alias("is_valid"), "reason")
-    with cached(judged), lake.transaction() as pending:
+    verdicts = checked.select("match_id", F.col("reason").isNull().alias("is_valid"), "reason")
+    with cached(checked), lake.transaction() as pending:
         pending.replace(VERDICTS, verdicts)
-        _quarantine(pending, judged)
+        _quarantine(pending, checked)
     return lake.read(VERDICTS)
 
 
@@ -230,17 +230,10 @@ def load_matches(
     parsed = parse_matches(documents)
     if not with_deliveries:
         parsed = parsed.drop("innings_list")
-    accepted = parsed.filter("reason IS NULL")
-    if newest_wins:
-        accepted = latest_per_key(accepted, ["match_id"], ["raw_ingested_at"])
-        if lake.has(MATCHES):
-            accepted = without_stale(
-                accepted, lake.read(MATCHES), ["match_id"], ["raw_ingested_at"]
-            )
-    matches = match_rows(accepted).withColumn("parsed_at", stamp(parsed_at))
-
     with cached(parsed), lake.transaction() as pending:
         report = {"errors": _quarantine(pending, parsed)}
+        accepted = _newest_versions(parsed, lake) if newest_wins else parsed
+        matches = match_rows(accepted).withColumn("parsed_at", stamp(parsed_at))
         writes = {"matches": lambda: pending.upsert(MATCHES, matches, ["match_id"])}
         if with_deliveries:
             writes["deliveries"] = lambda: pending.upsert(
@@ -251,6 +244,16 @@ def load_matches(
     return report
 
 
+def _newest_versions(parsed: DataFrame, lake: Lake) -> DataFrame:
+    """Each match's newest valid version, unless silver has one as new. Chosen by keys alone."""
+    key, version = ["match_id"], ["raw_ingested_at"]
+    chosen = latest_per_key(match_rows(parsed).select(key + version), key, version)
+    if lake.has(MATCHES):
+        chosen = without_stale(chosen, lake.read(MATCHES), key, version)
+    chosen = broadcast_if_small(checkpoint(chosen))
+    return parsed.join(chosen, key + version, "left_semi").select(parsed.columns)
+
+
 def _quarantine(lake: Lake, parsed: DataFrame) -> int:
     with lake.transaction() as pending:
         rejected = rejected_documents(parsed)

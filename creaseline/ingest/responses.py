@@ -64,15 +64,20 @@ def with_response_ids(captures: DataFrame, last_id: int) -> DataFrame:
     return numbered.select(*captures.columns, (F.col("position") + last_id).alias("response_id"))
 
 
+def _last_id(lake: Lake) -> int:
+    if not lake.has(RESPONSES):
+        return 0
+    return lake.read(RESPONSES).selectExpr("coalesce(max(response_id), 0)").first()[0]
+
+
 def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
     """Append the captures that have no error status to the log, repeated content included.
 
     Refused captures are listed without the query of their address, and the counts per source are
     appended to a table of their own. Returns the numbers `landed` and `refused`.
     """
-    last_id = lake.read(RESPONSES).agg(F.max("response_id")).first()[0] if lake.has(RESPONSES) else 0
     accepted = F.col("status_code") < FIRST_ERROR_STATUS
-    landed = normalize_captures(with_response_ids(captures.filter(accepted), last_id or 0))
+    landed = normalize_captures(with_response_ids(captures.filter(accepted), _last_id(lake)))
     refused = captures.filter(~accepted).select(
         "capture_id", "source", redact_url(F.col("url")).alias("log_url"), "status_code"
     )

@@ -1,6 +1,7 @@
 WITH latest AS (
     SELECT *,
-           [regexp_extract(t, '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d(?::\d\d(?:\.\d+)?)?)'
+           [regexp_extract(t, '^(\d{4}-\d\d-\d\d)'
+                              || '(?:[T ]((?:[01]\d|2[0-3]):\d\d(?::\d\d(?:\.\d+)?)?)'
                               || '(?:Z|([+-])(\d\d):(\d\d))?)?$',
                            ['day', 'clock', 'sign', 'hours', 'minutes'])
             FOR t IN json_extract_string(element, ['$.dateTimeGMT', '$.date'])] AS times

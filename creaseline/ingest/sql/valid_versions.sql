@@ -42,7 +42,8 @@ WITH verdicts AS (
     SELECT match_id, ingested_at,
            json_type(ball, ['$.batter', '$.non_striker', '$.bowler'])
                = ['VARCHAR', 'VARCHAR', 'VARCHAR']
-           AND len([n FOR n IN json_extract(ball, ['$.runs.batter', '$.runs.extras', '$.runs.total'])
+           AND len([n FOR n IN json_extract(ball, ['$.runs.batter', '$.runs.extras',
+                                                   '$.runs.total'])
                     IF json_type(n) LIKE '%BIGINT' AND try_cast(n AS SMALLINT) IS NOT NULL]) = 3
            AND coalesce(json_type(ball, '$.extras'), 'NULL') IN ('OBJECT', 'NULL')
            AND [n FOR n IN json_extract(ball, '$.extras.*')

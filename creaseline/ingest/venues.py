@@ -94,8 +94,8 @@ def load_venues_with_aliases(
         titles = summaries.filter("reason IS NULL").select("page_title")
         if lake.has(VENUES):
             titles = titles.union(lake.read(VENUES).select("page_title"))
-        unmatched = entries.filter("venue_alias IS NOT NULL").join(titles, "page_title", "left_anti")
-        orphans = pending.replace(ORPHAN_ALIASES, unmatched)
+        named = entries.filter("venue_alias IS NOT NULL")
+        orphans = pending.replace(ORPHAN_ALIASES, named.join(titles, "page_title", "left_anti"))
         if orphans:
             log.warning("%d venue aliases have no page; see %s", orphans, ORPHAN_ALIASES)
         if allow_orphans or not orphans:

@@ -1,8 +1,9 @@
 """Clusters of similar grounds, so that a venue unseen in training still gives a usable input.
 
-A ground is described by how it plays and where it lies, never by who won there, so its cluster
-gives no label away. The clusters are fitted on the grounds of the training split; each cluster
-therefore has training matches, and every other ground joins the nearest one.
+A ground is described by how freely each innings scores there, how often wickets fall and where it
+lies. Held-out matches never shape that description, so the clusters can be evaluated on them. The
+clusters are fitted on the grounds of the training split; each cluster therefore has training
+matches, and every other ground borrows the record of the cluster nearest to it.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -12,67 +13,22 @@ from pyspark.sql import functions as F
 
 from creaseline.features.tables import DEFAULT_SPLIT, SplitRule
 from creaseline.runtime import checkpoint
+from creaseline.warehouse.gold import batting_first
 
-DEFAULT_CLUSTERS = 6
+DEFAULT_CLUSTERS = 5
 SEED = 42
 
-# A ground's rates start from this many average balls, about two matches' worth, so that one odd
-# match does not put a new ground in a corner of its own.
-PRIOR_BALLS = 480
+# Each rate with the total and the balls it is made of, and its weight in the distance.
+RATES = {
+    "first_innings_rate": ("first_runs", "first_balls", 1.0),
+    "second_innings_rate": ("second_runs", "second_balls", 1.0),
+    "wicket_rate": ("wickets", "balls", 0.5),
+}
+POSITION_WEIGHT = 0.5
 
-_RATES = ("runs_per_ball", "boundary_rate", "dot_ball_rate", "wicket_rate")
-
-
-def ground_spellings(matches: DataFrame, venue_aliases: DataFrame) -> DataFrame:
-    """Each venue spelling with its `ground`: its page title, or else the tidied spelling.
-
-    A spelling that the alias list has only in another case or spacing still finds its page.
-    """
-
-    def tidied(name: str) -> Column:
-        return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " "))).alias("tidied")
-
-    exact = venue_aliases.select(F.col("venue_alias").alias("venue"), "page_title")
-    loose = venue_aliases.groupBy(tidied("venue_alias")).agg(F.min("page_title").alias("loose"))
-    spellings = matches.select("venue").dropna().distinct().select("venue", tidied("venue"))
-    return (
-        spellings.join(exact, "venue", "left")
-        .join(loose, "tidied", "left")
-        .select("venue", F.coalesce("page_title", "loose", "tidied").alias("ground"))
-    )
-
-
-def ground_profiles(
-    matches: DataFrame,
-    deliveries: DataFrame,
-    spellings: DataFrame,
-    venues: DataFrame,
-    split_rule: SplitRule = DEFAULT_SPLIT,
-) -> DataFrame:
-    """Per ground: its matches, balls, position and the totals behind each of its rates."""
-    per_ball = (
-        F.col("runs_total"),
-        F.col("runs_batter") >= 4,
-        F.col("runs_total") == 0,
-        F.isnotnull("wicket_kind"),
-    )
-    per_match = deliveries.groupBy("match_id").agg(
-        F.count("*").alias("balls"),
-        *(F.sum(x.cast("int")).alias(name) for name, x in zip(_RATES, per_ball, strict=True)),
-    )
-    is_trained_on = (split_rule.split() == "train") & F.isnotnull("winner")
-    positions = venues.select(F.col("page_title").alias("ground"), "latitude", "longitude")
-    totals = ("matches", "train_matches", "balls", *_RATES)
-    return (
-        matches.join(per_match, "match_id", "left")
-        .withColumns({"matches": F.lit(1), "train_matches": is_trained_on.cast("int")})
-        .groupBy("venue")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .join(spellings, "venue")
-        .groupBy("ground")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals))
-        .join(positions, "ground", "left")
-    )
+# Every rate starts from this many average balls, about two innings' worth, so that one odd match
+# does not put a new ground in a corner of its own.
+PRIOR_BALLS = 240
 
 
 def cluster_venues(
@@ -83,49 +39,102 @@ def cluster_venues(
     clusters: int = DEFAULT_CLUSTERS,
     split_rule: SplitRule = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """One row per venue spelling: its ground, that ground's profile and its `cluster`, from 1."""
-    spellings = ground_spellings(matches, venue_aliases)
-    profiles = ground_profiles(matches, deliveries, spellings, venues, split_rule)
-    points = _with_points(checkpoint(profiles.repartition("ground").sortWithinPartitions("ground")))
+    """One row per venue spelling: its ground, that ground's profile and its `cluster`, from 1.
+
+    `cluster_bat_first_win_rate` is the cluster's record in the training split.
+    """
+    spellings = checkpoint(_with_ground(_totals(matches, deliveries, split_rule), venue_aliases))
+    totals = (F.sum(name).alias(name) for name in spellings.drop("venue", "ground").columns)
+    positions = venues.select(F.col("page_title").alias("ground"), "latitude", "longitude")
+    grounds = spellings.groupBy("ground").agg(*totals).join(positions, "ground", "left")
+    points = _with_profile(checkpoint(grounds.repartition("ground").sortWithinPartitions("ground")))
+
     known = points.filter("train_matches > 0")
     clusters = min(clusters, known.select("features").distinct().count())
     if clusters < 2:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=SEED).fit(known).transform(points)
-    return spellings.join(assigned, "ground").select(
+    win_rate = F.try_divide(F.sum("train_wins"), F.sum("train_matches"))
+    records = assigned.groupBy("prediction").agg(win_rate.alias("cluster_bat_first_win_rate"))
+    clustered = spellings.select("venue", "ground").join(assigned, "ground")
+    return clustered.join(records, "prediction").select(
         "venue",
         "ground",
         (F.col("prediction") + 1).alias("cluster"),
         (F.col("train_matches") > 0).alias("seen_in_training"),
-        "matches",
+        "cluster_bat_first_win_rate",
         "balls",
-        *_RATES,
+        *RATES,
         "latitude",
         "longitude",
     )
 
 
-def _with_points(profiles: DataFrame) -> DataFrame:
-    """Turn the totals into rates, and add the standardised profile as `features`.
+def _totals(matches: DataFrame, deliveries: DataFrame, split_rule: SplitRule) -> DataFrame:
+    """Per spelling: its training record, and ball totals from outside the holdout split."""
+    first, second, runs = F.col("innings") == 1, F.col("innings") == 2, F.col("runs_total")
+    per_match = deliveries.groupBy("match_id").agg(
+        F.count("*").alias("balls"),
+        F.count("wicket_kind").alias("wickets"),
+        F.count_if(first).alias("first_balls"),
+        F.sum(F.when(first, runs)).alias("first_runs"),
+        F.count_if(second).alias("second_balls"),
+        F.sum(F.when(second, runs)).alias("second_runs"),
+    )
+    split = split_rule.split()
+    train_label = F.when(split == "train", batting_first() == F.col("winner"))
+    usable = (F.sum(F.when(split != "holdout", F.col(n))).alias(n) for n in per_match.columns[1:])
+    return (
+        matches.filter("venue IS NOT NULL")
+        .join(per_match, "match_id", "left")
+        .groupBy("venue")
+        .agg(
+            F.count(train_label).alias("train_matches"),
+            F.count_if(train_label).alias("train_wins"),
+            *usable,
+        )
+        .fillna(0)
+    )
+
+
+def _with_ground(spellings: DataFrame, venue_aliases: DataFrame) -> DataFrame:
+    """Add the spelling's page title, forgiving case and spacing, or else the tidied spelling."""
+
+    def tidied(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " "))).alias("tidied")
+
+    exact = venue_aliases.select(F.col("venue_alias").alias("venue"), "page_title")
+    loose = venue_aliases.groupBy(tidied("venue_alias")).agg(F.min("page_title").alias("loose"))
+    return (
+        spellings.select("*", tidied("venue"))
+        .join(exact, "venue", "left")
+        .join(loose, "tidied", "left")
+        .select(*spellings.columns, F.coalesce("page_title", "loose", "tidied").alias("ground"))
+    )
+
+
+def _with_profile(grounds: DataFrame) -> DataFrame:
+    """Add the rates, and as `features` the standardised rates and the place on the unit sphere.
 
-    The position is a point on the unit sphere, and weighs about as much as one of the rates. An
-    unknown value counts as average.
+    An unknown value counts as average.
     """
-    overall = profiles.agg(*(F.try_divide(F.sum(name), F.sum("balls")) for name in _RATES)).first()
-    rated = profiles.withColumns(
+    pooled = (F.try_divide(F.sum(total), F.sum(balls)) for total, balls, _ in RATES.values())
+    overall = dict(zip(RATES, grounds.agg(*pooled).first(), strict=True))
+    rated = grounds.withColumns(
         {
-            name: (F.col(name) + PRIOR_BALLS * (rate or 0.0)) / (F.col("balls") + PRIOR_BALLS)
-            for name, rate in zip(_RATES, overall, strict=True)
+            name: (F.col(total) + PRIOR_BALLS * (overall[name] or 0)) / (F.col(balls) + PRIOR_BALLS)
+            for name, (total, balls, _) in RATES.items()
         }
     )
     north, east = F.radians("latitude"), F.radians("longitude")
-    position = [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
-    axes = [*map(F.col, _RATES), *(F.nanvl(axis, F.lit(None)) for axis in position)]
-    spreads = [*map(F.stddev_pop, _RATES), *(F.lit(1.0) for _ in position)]
-    means, scales = rated.agg(F.array(*map(F.avg, axes)), F.array(*spreads)).first()
-    standardised = (
-        F.coalesce((axis - F.lit(mean)) / (scale or 1.0), F.lit(0.0))
-        for axis, mean, scale in zip(axes, means, scales, strict=True)
+    place = [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
+    axes = [*map(F.col, RATES), *(F.nanvl(axis, F.lit(None)) for axis in place)]
+    stretches = [F.try_divide(F.lit(weight), F.stddev_pop(n)) for n, (*_, weight) in RATES.items()]
+    stretches += [F.lit(POSITION_WEIGHT)] * len(place)
+    means, factors = rated.agg(F.array(*map(F.avg, axes)), F.array(*stretches)).first()
+    coordinates = (
+        F.coalesce((axis - F.lit(mean)) * F.lit(factor), F.lit(0.0))
+        for axis, mean, factor in zip(axes, means, factors, strict=True)
     )
-    return rated.withColumn("features", array_to_vector(F.array(*standardised)))
+    return rated.withColumn("features", array_to_vector(F.array(*coordinates)))

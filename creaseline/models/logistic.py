@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.functions.json_text import constant
 from creaseline.models.encoding import assemble, set_indicators
-from creaseline.models.scaling import fill_value
+from creaseline.models.scaling import fill_value, squared_deviations
 from creaseline.runtime import checkpoint
 
 # The widest input that MLlib's Newton solver takes, less one for the intercept.
@@ -58,7 +58,8 @@ def _fit_by_newton(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np
 
 
 def _fit_by_lbfgs(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np.ndarray, float]:
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(1 / scales), inputCol=inputs, outputCol="z")
+    factors = Vectors.dense(1 / scales)
+    scaler = ElementwiseProduct(scalingVec=factors, inputCol=inputs, outputCol="z")
     regression = LogisticRegression(
         featuresCol="z", regParam=1 / rows.count(), standardization=False, maxIter=1000, tol=1e-10
     )
@@ -79,7 +80,7 @@ class LinearScorer:
     weights: np.ndarray
     intercept: float
     centers: np.ndarray
-    scales: np.ndarray
+    deviations: np.ndarray
 
     def with_score(self, encoded: DataFrame, name: str) -> DataFrame:
         numeric = zip(FEATURE_NAMES, self.weights.tolist(), self.centers.tolist(), strict=False)
@@ -89,7 +90,7 @@ class LinearScorer:
 
     def standardised(self) -> tuple[np.ndarray, float]:
         """The weights and intercept of the same model over centred inputs of unit variance."""
-        return self.weights * self.scales, self.intercept + float(self.weights @ self.centers)
+        return self.weights * self.deviations, self.intercept + float(self.weights @ self.centers)
 
 
 @dataclass(frozen=True)
@@ -103,12 +104,12 @@ class Logistic:
     def fit(self, encoded: DataFrame) -> LinearScorer:
         count, means, squares, set_counts = encoded.agg(
             F.count("*"),
-            F.array(*(fill_value(name) for name in FEATURE_NAMES)),
-            F.array(*(F.expr(f"coalesce(var_pop({n}) * count({n}), 0)") for n in FEATURE_NAMES)),
+            F.array(*map(fill_value, FEATURE_NAMES)),
+            F.array(*map(squared_deviations, FEATURE_NAMES)),
             Summarizer.numNonZeros(F.col("indicators")),
         ).first()
         shares = set_counts.toArray() / count
         deviations = np.sqrt(np.concatenate([np.array(squares) / count, shares * (1 - shares)]))
         scales = np.where(deviations > 0, deviations, 1.0)
         weights, intercept = fit_weights(assemble(encoded, means), "features", scales)
-        return LinearScorer(weights, intercept, np.concatenate([means, shares]), scales)
+        return LinearScorer(weights, intercept, np.concatenate([means, shares]), deviations)

@@ -58,7 +58,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's centre and scale in training, and its scaled mean on the holdout split."""
-    return scaling.scaling_report(training.examples_of(match_set(spark, data_dir)))
+    examples = training.examples_of(match_set(spark, data_dir))
+    return scaling.scale_inputs(Lake.scratch(spark), examples)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.models.encoding import CATEGORICAL_FEATURES, in_split, vocabulary
-from creaseline.runtime import checkpoint, local_table
+from creaseline.runtime import local_table
+from creaseline.sources.lake import Lake
+
+SCALING = "models.scaling"
+SCALED_INPUTS = "models.scaled_inputs"
 
 
 def fill_value(name: str) -> Column:
@@ -18,6 +22,11 @@ def fill_value(name: str) -> Column:
     return F.expr(f"coalesce(IF(min({name}) = max({name}), min({name}), avg({name})), 0D)")
 
 
+def squared_deviations(name: str) -> Column:
+    """The known values' summed squared distance from their mean; exactly 0 if they are equal."""
+    return F.expr(f"IF(min({name}) < max({name}), var_pop({name}) * count({name}), 0D)")
+
+
 def _entries(examples: DataFrame) -> DataFrame:
     def entry(name: Column, value: Column) -> Column:
         return F.struct(name.alias("feature_name"), value.cast("double").alias("value"))
@@ -36,19 +45,19 @@ def fit_scaling(train: DataFrame) -> DataFrame:
         train.sparkSession, enumerate(FEATURE_NAMES), "position int, feature_name string"
     )
     inputs = numeric.unionByName(vocabulary(train).select(*numeric.columns))
-    value = F.col("value")
+    value, rows = F.col("value"), max(train.count(), 1)
     observed = (
         _entries(train)
         .groupBy("feature_name")
         .agg(
             F.count_if(value.isNull()).alias("missing_count"),
-            (F.count(value) / max(train.count(), 1)).alias("share"),
+            (F.count(value) / rows).alias("share"),
             fill_value("value").alias("mean"),
-            F.var_pop(value).alias("variance"),
+            (squared_deviations("value") / rows).alias("variance"),
         )
     )
     is_indicator, share = F.col("position") >= len(FEATURE_NAMES), F.col("share")
-    variance = share * F.when(is_indicator, 1 - share).otherwise(F.col("variance"))
+    variance = F.when(is_indicator, share * (1 - share)).otherwise(F.col("variance"))
     return (
         inputs.join(observed, "feature_name", "left")
         .fillna(0)
@@ -76,15 +85,19 @@ def scaled_entries(examples: DataFrame, scaling: DataFrame) -> DataFrame:
     return matched.select("match_id", "split", "position", scaled)
 
 
-def scaling_report(examples: DataFrame) -> DataFrame:
-    """The scaling fitted on train, with each input's mean over the scaled holdout rows.
+def scale_inputs(lake: Lake, examples: DataFrame) -> DataFrame:
+    """Publish the scaling fitted on train, and the scaled inputs of every split.
 
-    A mean far from 0 shows an input that has drifted since training.
+    Returns the scaling with each input's mean over the scaled holdout rows. A mean far from 0
+    shows an input that has drifted since training.
     """
-    scaling = checkpoint(fit_scaling(in_split(examples, "train")))
+    with lake.transaction() as pending:
+        pending.replace(SCALING, fit_scaling(in_split(examples, "train")))
+        scaling = pending.read(SCALING)
+        pending.replace(SCALED_INPUTS, scaled_entries(examples, scaling))
     rows = in_split(examples, "holdout").count()
     listed = (
-        in_split(scaled_entries(examples, scaling), "holdout")
+        in_split(lake.read(SCALED_INPUTS), "holdout")
         .groupBy("position")
         .agg(F.sum("scaled").alias("total"), F.count("*").alias("entries"))
     )

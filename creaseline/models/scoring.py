@@ -34,7 +34,8 @@ def with_predictions(requests: DataFrame, history: ScoringHistory, bundle: Bundl
     scored = bundle.model.transform(with_features(requests, history))
     probability = F.col("probability")
     values = (probability, 1 - probability, confidence_band(probability))
-    return scored.withColumns(dict(zip(PREDICTION_COLUMNS, values, strict=True))).drop("probability")
+    predictions = dict(zip(PREDICTION_COLUMNS, values, strict=True))
+    return scored.withColumns(predictions).drop("probability")
 
 
 def predict_requests(

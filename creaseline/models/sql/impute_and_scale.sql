@@ -12,7 +12,8 @@ WITH cells AS (
                      FROM one_hot_vocabulary) AS v
           FROM feature_matrix)
 ), filled AS (
-    SELECT *, coalesce(avg(value) FILTER (split = 'train') OVER (PARTITION BY position), 0) AS center
+    SELECT *,
+           coalesce(avg(value) FILTER (split = 'train') OVER (PARTITION BY position), 0) AS center
     FROM cells
 )
 SELECT position, feature_name, count(*) FILTER (split = 'train' AND value IS NULL) AS missing_count,

@@ -57,8 +57,8 @@ def parse_documents(
         F.when(F.col("_exact").isNotNull(), F.expr(_first_fault("_exact", schema, "", exact=True))),
         rules(F.col("document")) if rules else F.lit(None),
     ]
-    judged = _with_computed_once(parsed.withColumn("_exact", exact), "reason", F.coalesce(*reasons))
-    return judged.drop("_exact")
+    checked = _with_computed_once(parsed.withColumn("_exact", exact), "reason", F.coalesce(*reasons))
+    return checked.drop("_exact")
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -83,7 +83,7 @@ def _first_fault(
     missing, fault = f"{value} IS NULL", "NULL"
     if isinstance(kind, StructType):
         faults = (
-            _first_fault(f"{value}.`{f.name}`", f.dataType, f"{path}.{f.name}", not f.nullable, exact)
+            _first_fault(f"{value}.{f.name}", f.dataType, f"{path}.{f.name}", not f.nullable, exact)
             for f in kind
         )
         fault = f"coalesce({', '.join(faults)})"

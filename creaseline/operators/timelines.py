@@ -8,11 +8,16 @@ Events are reduced to their day before any window sees them. A window's partitio
 bounded by the calendar, however many events one key has.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.operators.keyed import latest_per_key
 
+# A timeline, and the keys to look up in it under the names that their states will have.
+Lookup = tuple[DataFrame, dict[str, Column]]
+
 
 def _dated(events: DataFrame, key: Column, day: Column, values: dict[str, Column]) -> DataFrame:
     named = (value.alias(name) for name, value in values.items())
@@ -58,30 +63,40 @@ def _state(*totals: Column) -> Column:
     return F.struct(F.col("day").alias("last_day"), *totals).alias("state")
 
 
-def opening_states(timeline: DataFrame, probes: DataFrame | None = None) -> DataFrame:
-    """Each key's state before a day begins, or null if it has no earlier events.
+def with_prior_states(
+    rows: DataFrame, day: Column, lookups: Iterable[Lookup], *, own_events: bool = False
+) -> DataFrame:
+    """Add a struct column per named key: its state before the row's `day`, or null without one.
+
+    Pass `own_events` if the timelines were made from these very rows. Every day asked for is then
+    in its timeline already, which saves a pass over the rows.
 
-    The days are those of the timeline itself, or any `key` and `day` pairs given as `probes`.
+    The day is part of each join key, so a hot key is spread over the calendar.
     """
+    found = rows
+    for timeline, keys in lookups:
+        if own_events:
+            states = _opening_states(timeline)
+        else:
+            probes = rows.select(F.explode(F.array(*keys.values())).alias("key"), day.alias("day"))
+            states = _states_before(timeline, probes.distinct())
+        for name, key in keys.items():
+            same_day = [key == F.col("_key"), day == F.col("_day")]
+            found = found.join(states.toDF("_key", "_day", name), same_day, "left")
+            found = found.drop("_key", "_day")
+    return found
+
+
+def _opening_states(timeline: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("day")
-    if probes is None:
-        return timeline.withColumn("state", F.lag("state").over(in_order))
-    asked = probes.select("key", "day").distinct()
-    mixed = timeline.unionByName(asked, allowMissingColumns=True)
-    mixed = mixed.withColumn("is_probe", F.col("state").isNull())
-    probes_first = in_order.orderBy("day", F.desc("is_probe"))
+    return timeline.withColumn("state", F.lag("state").over(in_order))
+
+
+def _states_before(timeline: DataFrame, probes: DataFrame) -> DataFrame:
+    """An as-of join: each probe sorts ahead of its day's state, and takes the last one it sees."""
+    mixed = timeline.unionByName(probes, allowMissingColumns=True)
+    mixed = mixed.withColumn("is_probe", F.isnull("state"))
+    probes_first = Window.partitionBy("key").orderBy("day", F.desc("is_probe"))
     so_far = probes_first.rowsBetween(Window.unboundedPreceding, 0)
     filled = mixed.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
     return filled.filter("is_probe").drop("is_probe")
-
-
-def with_state(
-    rows: DataFrame, states: DataFrame, key: Column, day: Column, name: str
-) -> DataFrame:
-    """Add the state that `states` holds for each row's key and day, as the struct column `name`.
-
-    The day in the join key spreads a hot key over the calendar.
-    """
-    lookup = states.select("key", "day", "state").toDF("_key", "_day", name)
-    matched = rows.join(lookup, (key == F.col("_key")) & (day == F.col("_day")), "left")
-    return matched.drop("_key", "_day")

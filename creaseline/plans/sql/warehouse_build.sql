@@ -18,5 +18,6 @@ WITH built(layer, table_name, row_count) AS (
 )
 SELECT layer, table_name, row_count, count(*) FILTER (failures > 0) AS failed_checks
 FROM built
-JOIN (FROM silver_checks UNION ALL FROM gold_checks UNION ALL FROM feature_checks) USING (table_name)
+JOIN (FROM silver_checks UNION ALL FROM gold_checks UNION ALL FROM feature_checks)
+     USING (table_name)
 GROUP BY ALL

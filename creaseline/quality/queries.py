@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.features import tables as features
+from creaseline.features.tables import feature_layer
 from creaseline.ingest.queries import current_fixtures, current_venues
 from creaseline.ingest.venues import alias_rows
-from creaseline.quality import audits, checks, suites
+from creaseline.quality import audits, checks
+from creaseline.quality.suites import SUITES
 from creaseline.runtime import checkpoint
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
 from creaseline.warehouse import queries as warehouse
 
 
-def _report(
-    spark: SparkSession, suite: str, tables: dict[str, DataFrame], expected: list[checks.Check]
-) -> DataFrame:
+def _report(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> DataFrame:
     lake = Lake.scratch(spark)
-    checks.run_checks(lake, suite, tables, expected)
-    return lake.read(checks.report_table(suite))
+    checks.run_checks(lake, layer, tables, SUITES[layer])
+    return lake.read(checks.report_table(layer))
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver.fixtures": current_fixtures(spark, data_dir),
         "silver.venues": current_venues(spark, data_dir),
     }
-    return _report(spark, "silver", tables, suites.SILVER_CHECKS)
+    return _report(spark, "silver", tables)
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +41,20 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold.dim_venues": warehouse.dim_venues(spark, data_dir),
         "gold.upcoming_fixtures": warehouse.upcoming_fixtures(spark, data_dir),
     }
-    return _report(spark, "gold", tables, suites.GOLD_CHECKS)
+    return _report(spark, "gold", tables)
 
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per check of the feature tables."""
-    facts = checkpoint(warehouse.fact_matches(spark, data_dir))
-    builders = {**features.FEATURE_TABLES, "match_set": features.match_set}
-    tables = {f"features.{name}": build(facts) for name, build in builders.items()}
-    return _report(spark, "features", {"gold.fact_matches": facts, **tables}, suites.FEATURE_CHECKS)
+    facts = warehouse.fact_matches(spark, data_dir)
+    tables = {"gold.fact_matches": facts, **feature_layer(facts)}
+    return _report(spark, "features", tables)
 
 
 def check_temporal_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit that no feature row is misdated or draws on matches of its own day or later."""
-    facts = checkpoint(warehouse.fact_matches(spark, data_dir))
-    tables = {name: build(facts) for name, build in features.FEATURE_TABLES.items()}
-    audit = checkpoint(audits.leakage_audit(facts, tables))
+    facts = warehouse.fact_matches(spark, data_dir)
+    audit = checkpoint(audits.leakage_audit(facts, feature_layer(facts)))
     audits.check_leakage(Lake.scratch(spark), audit)
     return audit
 

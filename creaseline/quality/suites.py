@@ -67,3 +67,5 @@ FEATURE_CHECKS = [
     *_one_row_per_fact("features.match_set", "match_date", "season", "batting_first_won", "split"),
     accepted_values("features.match_set", "split", ("train", "val", "holdout")),
 ]
+
+SUITES = {"silver": SILVER_CHECKS, "gold": GOLD_CHECKS, "features": FEATURE_CHECKS}

@@ -1,6 +1,7 @@
 """The Spark session, the shared scratch folder and small helpers for running jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,8 +28,6 @@ SESSION_DEFAULTS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Without this, a small cached batch would be written as one file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Jobs share many stages, whose generated code can then be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -36,6 +35,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -76,8 +78,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions read them. Lost blocks are recomputed."""
-    rows.persist()
+    """Keep `rows` cached while several actions read them. Lost blocks are recomputed.
+
+    Spark is allowed to merge small partitions of this one cache. By default it is not, and a small
+    batch would be written as one file per shuffle partition.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        earlier = settings.get(_ADAPT_CACHED_PLANS)
+        settings.set(_ADAPT_CACHED_PLANS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_ADAPT_CACHED_PLANS, earlier)
     try:
         yield rows
     finally:

@@ -23,6 +23,11 @@ from creaseline.runtime import broadcast_if_small, concurrently, scratch_folder
 from creaseline.sources import filesystem
 
 
+def short_name(table: str) -> str:
+    """A table's name without its layer."""
+    return table.rpartition(".")[2]
+
+
 class Lake:
     """The tables under `root`, as of when it was opened plus what this object has published.
 
@@ -66,7 +71,7 @@ class Lake:
         The short form exists only where no other layer has a table of that name. The names are
         local to the query, so several lakes can be queried from one session.
         """
-        short = {table: table.partition(".")[2] for table in self.tables()}
+        short = {table: short_name(table) for table in self.tables()}
         names = {table.replace(".", "_"): table for table in short}
         names |= {n: table for table, n in short.items() if list(short.values()).count(n) == 1}
         used = {name: self.read(table) for name, table in names.items() if name in query.lower()}

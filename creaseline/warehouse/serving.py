@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.sources.lake import Lake
+from creaseline.sources.lake import Lake, short_name
 
 SERVED_TABLES = (
     "gold.fact_matches",
@@ -37,7 +37,7 @@ def table_profile(lake: Lake) -> DataFrame:
         rows = lake.read(name)
         has_null = reduce(or_, (F.isnull(column) for column in rows.columns))
         return rows.agg(
-            F.lit(name.partition(".")[2]).alias("table_name"),
+            F.lit(short_name(name)).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_if(has_null).alias("rows_with_null"),
         )

@@ -27,7 +27,8 @@ def moment(hours: float) -> datetime:
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of the input table `name`; columns that a row leaves out are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
-    return local_table(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
+    values = [[row.get(column) for column in columns] for row in rows]
+    return local_table(spark, values, SCHEMAS[name])
 
 
 def team_aliases(spark: SparkSession, teams: Iterable[str] = "ABCDEF") -> DataFrame:

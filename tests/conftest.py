@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from creaseline.features.maintenance import MATCH_SET
 from creaseline.features.queries import match_set
+from creaseline.features.tables import MATCH_SET
 from creaseline.models.bundle import Bundle, production_bundle
 from creaseline.models.training import publish_model
 from creaseline.runtime import build_session

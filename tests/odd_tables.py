@@ -175,7 +175,8 @@ def _match_files() -> list[dict]:
     for number, content in enumerate([*versions, *MALFORMED_TEXTS, "null", [FULL_DOCUMENT]]):
         name = f"{980 + 3 * number}.json"
         files += [make.match_file(name, 2, content)] * 2 + [make.match_file(name, 1, FULL_DOCUMENT)]
-    return files + [make.match_file(n, 1, FULL_DOCUMENT) for n in ("1.JSON", "1.txt", "a.json.json")]
+    odd_names = ("1.JSON", "1.txt", "a.json.json")
+    return files + [make.match_file(name, 1, FULL_DOCUMENT) for name in odd_names]
 
 
 def _archives() -> list[dict]:
@@ -223,7 +224,8 @@ def _team_aliases() -> list[dict]:
 
 
 def _venue_aliases() -> list[dict]:
-    rows = [("X", "Y"), ("X, Town", "X"), ("X", "X"), ("Y", "Y"), ("Y", None), ("Ÿ", "Ÿ"), (None, "Q")]
+    rows = [("X", "Y"), ("X, Town", "X"), ("X", "X"), ("Y", "Y"), ("Y", None)]
+    rows += [("Ÿ", "Ÿ"), (None, "Q")]
     return [{"entry_id": n, "venue_alias": a, "page_title": t} for n, (a, t) in enumerate(rows)]
 
 

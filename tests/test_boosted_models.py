@@ -1,4 +1,4 @@
-"""Boosted trees have no closed form, so they are judged on held-out rows and by round trips."""
+"""Boosted trees have no closed form, so they are tested on held-out rows and by reloading."""
 
 import json
 from dataclasses import astuple
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from creaseline.evaluation.run_log import RUN_METRICS
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.features.history import ScoringHistory
-from creaseline.features.maintenance import MATCH_SET
 from creaseline.features.queries import match_set
+from creaseline.features.tables import MATCH_SET
 from creaseline.models import comparison, scoring, training
 from creaseline.models.boosted import Boosted, fit_boosted
 from creaseline.models.bundle import Bundle, production_bundle
@@ -69,9 +69,11 @@ def test_the_search_finds_a_planted_rule_without_looking_at_holdout(lake, plante
 def test_the_production_model_beats_chance_on_holdout(published, bundle, data_dir):
     predictions = published.read(training.HOLDOUT_PREDICTIONS).toPandas()
     labelled = run_sql(data_dir, statement("labelled_matches")).to_pandas()
-    assert sorted(predictions["match_id"]) == sorted(labelled.query("split == 'holdout'")["match_id"])
-    assert predictions["predicted_probability"].between(0, 1, inclusive="neither").all()
-    quality = brute_force.metrics(predictions["actual_outcome"], predictions["predicted_probability"])
+    holdout = labelled[labelled["split"] == "holdout"]
+    assert sorted(predictions["match_id"]) == sorted(holdout["match_id"])
+    probabilities = predictions["predicted_probability"]
+    assert probabilities.between(0, 1, inclusive="neither").all()
+    quality = brute_force.metrics(predictions["actual_outcome"], probabilities)
     assert quality["roc_auc"] > 0.65 and quality["brier_score"] < 0.24
     # The bundle's metrics come from the fitted model, the predictions from the reloaded one.
     assert {name: bundle.holdout_metrics[name] for name in quality} == pytest.approx(quality)
@@ -105,8 +107,8 @@ def test_requests_are_scored_once_whatever_names_they_use(spark, lake, bundle, o
 
 
 def test_a_replayed_holdout_match_gets_its_own_probability(spark, published, bundle, data_dir):
-    trained_on = published.read(MATCH_SET).select("match_id", F.struct(*FEATURE_NAMES).alias("then"))
-    played = published.read(training.HOLDOUT_PREDICTIONS).join(trained_on, "match_id")
+    inputs = published.read(MATCH_SET).select("match_id", F.struct(*FEATURE_NAMES).alias("then"))
+    played = published.read(training.HOLDOUT_PREDICTIONS).join(inputs, "match_id")
     history = ScoringHistory.of(fact_matches(spark, data_dir))
     replayed = scoring.with_predictions(
         played.withColumnRenamed("match_date", "target_date"), history, bundle
@@ -122,8 +124,10 @@ def test_every_upcoming_fixture_is_scored_or_reported(spark, lake, bundle, odd_d
     scored = records(scoring.predict_fixtures(lake, upcoming, aliases, history, bundle))
     unscored = records(lake.read(scoring.UNSCORED_FIXTURES))
     assert scored and unscored
-    assert sorted((row["fixture_id"],) for row in scored + unscored) == tuples(upcoming, "fixture_id")
-    assert all(r["target_date"] and None != r["team_home"] != r["team_away"] for r in scored)
+    handled = sorted((row["fixture_id"],) for row in scored + unscored)
+    assert handled == tuples(upcoming, "fixture_id")
+    for row in scored:
+        assert row["target_date"] and len({row["team_home"], row["team_away"]} - {None}) == 2
 
 
 def test_the_comparison_agrees_with_each_models_own_job(lake, published, data_dir):

@@ -6,7 +6,14 @@ from creaseline.statements import statement
 from tests import brute_force
 from tests import builders as make
 from tests.odd_tables import BREAKING_CHANGES, FULL_DOCUMENT, HARMLESS_CHANGES
-from tests.support import assert_same_records, input_records, physical_plan, records, run_sql, tuples
+from tests.support import (
+    assert_same_records,
+    input_records,
+    physical_plan,
+    records,
+    run_sql,
+    tuples,
+)
 
 
 def documents(spark, contents: dict, hours: int = 1):
@@ -35,7 +42,8 @@ def test_extraction_reports_what_it_skips_and_replaces_earlier_files(spark, lake
     # An archive whose last member fails its checksum, made up for this test.
     corrupt = make.zipped([("1.json", of_season(2024)), ("notes.txt", "intact")])
     packed = [make.zipped(sound), corrupt.replace(b"intact", b"broken")]
-    table = make.table(spark, "match_archives", [make.archive(n, n, p) for n, p in enumerate(packed)])
+    downloads = [make.archive(number, number, content) for number, content in enumerate(packed)]
+    table = make.table(spark, "match_archives", downloads)
 
     assert archives.extract_archives(lake, table) == {
         "kept": 2,
@@ -147,7 +155,8 @@ def test_corrections_replace_a_match_and_all_its_balls(spark, loaded):
             ("4", "X", 2, 2),
             ("5", None, 1, 6),
         ]
-    assert tuples(loaded.read(matches.REJECTED_DOCUMENTS), "match_id", "raw_content") == [("3", "{}")]
+    rejected = loaded.read(matches.REJECTED_DOCUMENTS)
+    assert tuples(rejected, "match_id", "raw_content") == [("3", "{}")]
     assert ("5", make.moment(9)) in tuples(loaded.read(matches.MATCHES), "match_id", "parsed_at")
 
 

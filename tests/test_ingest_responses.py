@@ -18,7 +18,7 @@ def entries(spark, *pairs):
 
 
 def test_landing_equals_plain_decoding(spark, data_dir):
-    landed = sorted(records(queries.response_landing(spark, data_dir)), key=lambda r: r["capture_id"])
+    landed = records(queries.response_landing(spark, data_dir).orderBy("capture_id"))
     ids = [row.pop("response_id") for row in landed]
     assert ids == sorted(set(ids))
     assert ids[0] > max(row["response_id"] for row in input_records(data_dir, "http_responses"))
@@ -29,8 +29,9 @@ def test_landing_equals_plain_decoding(spark, data_dir):
 
 def test_a_body_is_json_or_text_but_never_both(spark):
     # Damaged bodies, made up for this test.
-    bodies = [b"{}", b" null\n", b"", b'{"a":', b"{} x", b'"caf\xe9"', b"\xff\xfe", b"\xef\xbb\xbf{}"]
-    headers = ['{"content-type":"Application/JSON; charset=x"}', '{"content-type":"text/html"}', "{}"]
+    bodies = [b"{}", b" null\n", b"", b'{"a":', b"{} x"]
+    bodies += [b'"caf\xe9"', b"\xff\xfe", b"\xef\xbb\xbf{}"]
+    headers = ['{"content-type":"Application/JSON; v=1"}', '{"content-type":"text/html"}', "{}"]
     captures = [make.capture(1, body, headers=h) for body in bodies for h in headers]
     normalized = responses.normalize_captures(make.table(spark, "http_captures", captures))
     assert_same_records(records(normalized), brute_force.landed_responses(captures))
@@ -76,7 +77,8 @@ def test_no_older_summary_stands_in_for_an_invalid_one(spark, lake):
 
 def test_one_orphan_holds_back_venues_and_aliases(spark, lake):
     def published():
-        return tuples(lake.read(venues.VENUES), "page_title"), tuples(lake.read(venues.VENUE_ALIASES))
+        titles = tuples(lake.read(venues.VENUES), "page_title")
+        return titles, tuples(lake.read(venues.VENUE_ALIASES))
 
     old, new = (logged(spark, make.venue_response(1, f"a/{t}", 0, {"title": t})) for t in "XY")
     assert venues.load_venues_with_aliases(lake, old, entries(spark, ("x", "X"))) == 0
@@ -90,11 +92,12 @@ def test_one_orphan_holds_back_venues_and_aliases(spark, lake):
 
 
 def test_one_bad_element_rejects_its_page(spark, lake):
-    earlier = make.fixture_response(1, 5, make.fixture("kept"), make.fixture("a", "Live", venue="X"))
-    fixtures.load_fixtures(lake, logged(spark, earlier))
+    earlier = [make.fixture("kept"), make.fixture("a", "Live", venue="X")]
+    fixtures.load_fixtures(lake, logged(spark, make.fixture_response(1, 5, *earlier)))
+    twice = [make.fixture("a", "First"), make.fixture("a", "Last", name="Cup")]
     log = logged(
         spark,
-        make.fixture_response(2, 6, make.fixture("a", "First"), make.fixture("a", "Last", name="Cup")),
+        make.fixture_response(2, 6, *twice),
         make.fixture_response(3, 7, make.fixture("a", "Spoilt"), {"id": "b"}),
         make.fixture_response(4, 1, make.fixture("kept", "Stale")),
     )

@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from creaseline.evaluation.run_log import RUN_METRICS, RUN_PARAMETERS
 from creaseline.features.queries import match_set
-from creaseline.models import encoding, logistic, queries, scaling, training
+from creaseline.models import comparison, encoding, logistic, queries, scaling, training
 from creaseline.models.folds import with_folds
 from creaseline.runtime import local_table
 from creaseline.statements import statement
@@ -65,9 +66,9 @@ def test_the_toss_and_venue_model_is_at_the_optimum(spark, any_data_dir):
     columns = ["toss_decision", "venue"]
     inputs = brute_force.indicators(train, train, columns)
     intercept, *weights = brute_force.logistic_fit(inputs, train["label"], 1)
-    expected = brute_force.sigmoid(brute_force.indicators(rows, train, columns) @ weights + intercept)
+    logits = brute_force.indicators(rows, train, columns) @ weights + intercept
     found = in_order(queries.toss_venue_baseline(spark, any_data_dir), "match_id", "probability")
-    assert found == pytest.approx(expected, rel=1e-4)
+    assert found == pytest.approx(brute_force.sigmoid(logits), rel=1e-4)
 
 
 def test_walk_forward_refits_on_each_seasons_past(spark, odd_data_dir):
@@ -81,12 +82,28 @@ def test_walk_forward_refits_on_each_seasons_past(spark, odd_data_dir):
                 "baseline_brier": ((test["label"] - train["label"].mean()) ** 2).mean(),
                 **brute_force.metrics(test["label"], brute_force.calibrated_logistic(train, test)),
             }
-    found = {r.pop("season"): r for r in records(queries.walk_forward_evaluation(spark, odd_data_dir))}
+    seasons = records(queries.walk_forward_evaluation(spark, odd_data_dir))
+    found = {row.pop("season"): row for row in seasons}
     assert sorted(found) == sorted(expected) == ["2022", "2023", "2023/24"]
     for season, row in found.items():
         assert row == pytest.approx(expected[season], rel=1e-3)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_constant_and_wholly_missing_inputs_have_no_effect(spark, odd_data_dir):
+    flattened = match_set(spark, odd_data_dir).withColumns(
+        {
+            "team_home_form_5": F.when(F.isnotnull("team_home_form_5"), 0.1),
+            "team_away_form_5": F.lit(None).cast("double"),
+        }
+    )
+    train = training.examples_of(encoding.in_split(flattened, "train"))
+    fitted = tuples(scaling.fit_scaling(train), "position", "center", "scale")
+    assert fitted[:2] == [(0, 0.1, 1), (1, 0, 1)]
+    ratios = dict(tuples(comparison.odds_ratios(flattened), "position", "odds_ratio"))
+    assert ratios[0] == ratios[1] == 1 != ratios[2]
+
+
 def test_too_few_rows_of_a_label_are_an_error(spark, lake, odd_data_dir):
     wins_only = match_set(spark, odd_data_dir).filter("batting_first_won")
     with pytest.raises(ValueError, match="3 rows of each label"):

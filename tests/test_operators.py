@@ -86,15 +86,17 @@ def test_only_newer_versions_are_not_stale(spark):
 def test_timelines_see_only_earlier_days(spark, frame, events):
     key, when = F.col("key"), F.date_add(F.lit(day(0)), (F.col("time") / 100).cast("int") * 2)
     asked = [(k, day(number)) for k in ("hot", "a", "new", None) for number in range(-1, 21)]
-    rows = probes = local_table(spark, asked, "key string, day date")
-    for name, timeline in {
-        "all": timelines.running_totals(frame, key, when, total=F.col("value")),
-        "recent": timelines.recent_totals(frame, key, when, F.col("time"), 5, total=F.col("value")),
-    }.items():
-        states = timelines.opening_states(timeline, probes)
-        rows = timelines.with_state(rows, states, key, F.col("day"), name)
+    total = F.col("value")
+    lookups = [
+        (timelines.running_totals(frame, key, when, total=total), {"all": key}),
+        (timelines.recent_totals(frame, key, when, F.col("time"), 5, total=total), {"recent": key}),
+    ]
+    probes = local_table(spark, asked, "key string, day date")
+    rows = timelines.with_prior_states(probes, F.col("day"), lookups)
 
     def state(past):
+        if not past:
+            return None
         total = sum(value or 0 for _, value in past)
         return {"last_day": day(past[-1][0] // 100 * 2), "events": len(past), "total": total}
 
@@ -102,4 +104,4 @@ def test_timelines_see_only_earlier_days(spark, frame, events):
     assert len(found) == len(asked)
     for row in found:
         past = [event for event in history[row["key"]] if day(event[0] // 100 * 2) < row["day"]]
-        assert (row["all"], row["recent"]) == ((state(past), state(past[-5:])) if past else (None,) * 2)
+        assert (row["all"], row["recent"]) == (state(past), state(past[-5:]))

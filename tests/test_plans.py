@@ -64,9 +64,10 @@ def test_a_repeated_backfill_gives_the_same_tables(spark, lake, odd_data_dir):
 
 def test_a_strict_build_stops_at_the_first_failing_layer(spark, lake):
     logged = [make.venue_response(1, "a/X", 0, {"title": "X"}), make.fixture_response(2, 0)]
+    played = [make.match("1", 0, "A", "Z", "A")]
     lake.replace_together(
         {
-            "silver.matches": make.table(spark, "silver_matches", [make.match("1", 0, "A", "Z", "A")]),
+            "silver.matches": make.table(spark, "silver_matches", played),
             "silver.deliveries": make.table(spark, "silver_deliveries", [make.stored_ball("1")]),
             "bronze.responses": make.table(spark, "http_responses", logged),
         }
@@ -110,7 +111,10 @@ def test_a_resumed_refresh_repeats_nothing(spark, lake, small_data_dir, monkeypa
     logged = input_records(small_data_dir, "http_responses")
     landed = brute_force.landed_responses(input_records(small_data_dir, "http_captures"))
     logged += [row | {"response_id": 10**12 + row["capture_id"]} for row in landed]
-    raw = {"match_files": pa.Table.from_pylist(delivered), "http_responses": pa.Table.from_pylist(logged)}
+    raw = {
+        "match_files": pa.Table.from_pylist(delivered),
+        "http_responses": pa.Table.from_pylist(logged),
+    }
     silver = {
         "silver_matches": run_sql(small_data_dir, statement("silver_match_load"), **raw),
         "silver_deliveries": run_sql(small_data_dir, statement("silver_delivery_load"), **raw),
@@ -119,7 +123,11 @@ def test_a_resumed_refresh_repeats_nothing(spark, lake, small_data_dir, monkeypa
     assert len(sizes) == 13 and sizes.pop("responses") == len(logged)
     for name in ("matches", "deliveries"):
         assert sizes.pop(name) == silver[f"silver_{name}"].num_rows
-    stated_as = {"bronze_matches": "bronze_match_load", "venues": "venue_load", "fixtures": "fixture_load"}
+    stated_as = {
+        "bronze_matches": "bronze_match_load",
+        "venues": "venue_load",
+        "fixtures": "fixture_load",
+    }
     for name, size in sizes.items():
         expected = run_sql(small_data_dir, statement(stated_as.get(name, name)), **raw, **silver)
         assert size == expected.num_rows, name

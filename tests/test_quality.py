@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from creaseline.features import tables
+from creaseline.operators import timelines
 from creaseline.quality import audits, checks, suites
 from creaseline.runtime import local_table
 from creaseline.warehouse import gold
@@ -53,13 +54,13 @@ def test_the_suites_list_no_check_twice():
 
 
 def test_the_leakage_check_catches_features_that_see_their_own_day(spark, lake, monkeypatch):
-    matches = [make.match("1", 1, "A", "B", "A"), make.match("2", 2, "A", "B", "A", venue=None)]
-    facts = gold.fact_matches(make.table(spark, "silver_matches", matches), make.team_aliases(spark))
+    rows = [make.match("1", 1, "A", "B", "A"), make.match("2", 2, "A", "B", "A", venue=None)]
+    facts = gold.fact_matches(make.table(spark, "silver_matches", rows), make.team_aliases(spark))
     sound = {"team_form": tables.team_form(facts)}
     assert audits.check_leakage(lake, audits.leakage_audit(facts, sound))
 
     misdated = tables.head_to_head(facts).withColumn("match_date", F.lit(make.day(1)))
-    monkeypatch.setattr(tables, "opening_states", lambda closing_states: closing_states)
+    monkeypatch.setattr(timelines, "_opening_states", lambda closing_states: closing_states)
     faulty = sound | {"head_to_head": misdated, "venue_effects": tables.venue_effects(facts)}
     assert not audits.check_leakage(lake, audits.leakage_audit(facts, faulty))
     violations = records(lake.read(audits.LEAKAGE_VIOLATIONS))

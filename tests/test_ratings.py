@@ -6,6 +6,7 @@ import pytest
 from creaseline.models import grounds, queries, strength
 from creaseline.runtime import local_table
 from creaseline.statements import statement
+from tests import brute_force
 from tests import builders as make
 from tests.support import input_records, records, run_sql
 
@@ -55,15 +56,15 @@ def test_a_new_ground_joins_the_grounds_that_play_like_it(spark):
         "Flat 2": ("2022", 4),
         "Slow 1": ("2022", 0),
         "Slow 2": ("2022", 0),
-        "Flat new": ("2024", 4),
-        "Slow new": ("2024", 0),
-        " slow  1": ("2024", None),
+        "Flat new": ("2023", 4),
+        "Slow new": ("2023", 0),
+        " slow  1": ("2024", 99),
     }
     matches = [make.match(v, 0, "A", "B", "A", venue=v, season=s) for v, (s, _) in played.items()]
     balls = [
         make.stored_ball(venue, over=over, runs_batter=runs, runs_total=runs)
         for venue, (_, runs) in played.items()
-        for over in range(0 if runs is None else 100)
+        for over in range(100)
     ]
     clustered = grounds.cluster_venues(
         make.table(spark, "silver_matches", matches),
@@ -85,3 +86,12 @@ def test_every_venue_gets_a_cluster_that_training_has_seen(spark, any_data_dir):
     assert sorted(row["venue"] for row in rows) == sorted(venues)
     trained = {row["cluster"] for row in rows if row["seen_in_training"]}
     assert {row["cluster"] for row in rows} == trained and len(trained) > 1
+
+
+def test_a_clusters_record_predicts_held_out_matches_at_unseen_grounds(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    unseen = queries.venue_clusters(spark, data_dir).filter("NOT seen_in_training").toPandas()
+    facts = run_sql(data_dir, statement("fact_matches")).to_pandas()
+    played = facts[facts["season"] == "2024"].dropna(subset="batting_first_won").merge(unseen)
+    labels = played["batting_first_won"].astype(int)
+    assert brute_force.metrics(labels, played["cluster_bat_first_win_rate"])["roc_auc"] > 0.55

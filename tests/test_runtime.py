@@ -26,7 +26,7 @@ def test_a_bounded_collect_refuses_rather_than_cuts(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_only_measured_small_sides_are_broadcast(spark, configure, monkeypatch, limit, is_broadcast):
+def test_only_small_sides_are_broadcast(spark, configure, monkeypatch, limit, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", limit)
     joined = spark.range(500).join(runtime.broadcast_if_small(spark.range(100)), "id")

@@ -1,9 +1,11 @@
 """Every query that SQL can state gives the rows of its statement, through a plan that scales."""
 
 import importlib
+from functools import partial
 
 import pytest
 
+from creaseline.runtime import concurrently
 from creaseline.statements import statement, statement_files
 from tests.support import assert_same_table, physical_plan, run_sql
 
@@ -18,9 +20,12 @@ def stated_queries():
 
 
 @pytest.mark.parametrize("query", list(stated_queries()))
-def test_query_matches_its_statement(spark, any_data_dir, query):
-    result = query(spark, any_data_dir)
-    expected = run_sql(any_data_dir, statement(query.__name__))
-    assert expected.num_rows > 0
-    assert_same_table(result, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+def test_query_matches_its_statement(spark, data_dir, odd_data_dir, query):
+    def compare(folder: str) -> None:
+        result, expected = query(spark, folder), run_sql(folder, statement(query.__name__))
+        assert expected.num_rows > 0
+        assert_same_table(result, expected)
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    concurrently(spark, [partial(compare, data_dir), partial(compare, odd_data_dir)])
