@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.probability import sigmoid
 from creaseline.runtime import checkpoint, collect_bounded, local_table
 
+# Bounds the parameters that are gathered after each pass and broadcast for the next.
 MAX_MODELS = 100_000
 MAX_PASSES = 100
 
@@ -92,7 +93,7 @@ def _newton_sums(per_score: DataFrame, searches: dict[Hashable, _Search]) -> Dat
         f"key {dict(per_score.dtypes)['key']}, center double, slope double, intercept double, "
         "high double, low double",
     )
-    terms = per_score.join(trials, "key").selectExpr(
+    terms = per_score.join(F.broadcast(trials), "key").selectExpr(
         "key",
         "size",
         "score - center AS x",
@@ -119,6 +120,6 @@ def sigmoid_calibrated(fitting: DataFrame, applied: DataFrame, key: str) -> Data
         f"{key} {dict(applied.dtypes)[key]}, _center double, _slope double, _intercept double",
     )
     logit = (F.col("probability") - F.col("_center")) * F.col("_slope") + F.col("_intercept")
-    return applied.join(curves, key).select(
+    return applied.join(F.broadcast(curves), key).select(
         *applied.columns, sigmoid(logit).alias("calibrated_probability")
     )

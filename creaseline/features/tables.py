@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.features import definitions, history
 from creaseline.operators.timelines import Lookup, with_prior_states
-from creaseline.runtime import checkpoint
+from creaseline.runtime import broadcast_if_small, checkpoint
 
 MATCH_SET = "features.match_set"
 
@@ -96,7 +96,7 @@ def feature_layer(facts: DataFrame, split_rule: SplitRule = DEFAULT_SPLIT) -> di
 
 def ground_effects(facts: DataFrame, venue_aliases: DataFrame) -> DataFrame:
     """Like `venue_effects`, but pooling all spellings of a ground under its page title."""
-    titled = facts.join(venue_aliases, F.col("venue") == F.col("venue_alias"), "left")
+    titled = facts.join(broadcast_if_small(venue_aliases), F.expr("venue = venue_alias"), "left")
     return venue_effects(titled.withColumn("venue", F.col("page_title"))).selectExpr(
         "match_id",
         "match_date",

@@ -13,7 +13,7 @@ from creaseline.ingest.responses import rejected_responses, usable_responses
 from creaseline.operators.documents import parse_documents
 from creaseline.operators.keyed import latest_per_key
 from creaseline.operators.ordered import value_versions
-from creaseline.runtime import cached, concurrently
+from creaseline.runtime import cached, concurrently, spread
 from creaseline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ PAGE_SHAPE = """
 
 def parse_pages(responses: DataFrame, source: str = FIXTURE_SOURCE) -> DataFrame:
     """One row per usable page, with its `elements` or the `reason` that rejects all of them."""
-    parsed = parse_documents(usable_responses(responses, source), "response_body", PAGE_SHAPE)
-    return parsed.select(
+    pages = spread(usable_responses(responses, source), "response_id")
+    return parse_documents(pages, "response_body", PAGE_SHAPE).select(
         F.col("response_id").alias("raw_response_id"),
         "url",
         "fetched_at",

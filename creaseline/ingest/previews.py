@@ -1,9 +1,11 @@
 """What a load would do, worked out without changing any table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.ingest import fixtures, matches, venues
+from creaseline.ingest import bronze, fixtures, matches, venues
 from creaseline.runtime import checkpoint
 
 COMPARED_FIELDS = (
@@ -48,6 +50,32 @@ def load_counts(documents: DataFrame, responses: DataFrame, alias_entries: DataF
     return jobs.select("job", "rows_written", "child_rows", "league_rows", "errors")
 
 
+def rejection_reasons(files: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per kind of input and reason: how many would be quarantined, since when, and one of them.
+
+    A reason that starts on one day and keeps coming points to a change of format at the source.
+    """
+    documents = matches.parse_matches(bronze.newest_documents(files))
+    verdicts = {
+        "match file": (bronze.malformed_files(files), "file_name", "ingested_at"),
+        "match document": (documents, "match_id", "raw_ingested_at"),
+        "venue summary": (venues.newest_summaries(responses), "raw_response_id", "fetched_at"),
+        "fixture page": (fixtures.parse_pages(responses), "raw_response_id", "fetched_at"),
+    }
+    tallies = (
+        rows.filter("reason IS NOT NULL")
+        .groupBy(F.lit(kind).alias("input"), "reason")
+        .agg(
+            F.count("*").alias("rejected"),
+            F.min(arrival).alias("first_seen"),
+            F.max(arrival).alias("last_seen"),
+            F.min(identifier).cast("string").alias("example"),
+        )
+        for kind, (rows, identifier, arrival) in verdicts.items()
+    )
+    return reduce(DataFrame.union, tallies)
+
+
 def corrections(
     documents: DataFrame, stored_matches: DataFrame, stored_balls: DataFrame
 ) -> DataFrame:

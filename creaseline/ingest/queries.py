@@ -96,6 +96,13 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why files, documents and pages are rejected, how often and since when."""
+    return previews.rejection_reasons(
+        read_table(spark, data_dir, "match_files"), read_table(spark, data_dir, "http_responses")
+    )
+
+
 def response_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the captured responses to the stored log, and return the appended rows."""
     lake = adopt_stored_tables(Lake.scratch(spark), data_dir)
@@ -138,6 +145,12 @@ def venue_alias_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.alias_rows(flagged).withColumn("published", F.lit(orphan_count == 0))
 
 
+def venue_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages of the alias list are loaded, and which have to be fetched again."""
+    summaries = venues.newest_summaries(read_table(spark, data_dir, "http_responses"))
+    return venues.page_status(read_table(spark, data_dir, "venue_aliases"), summaries)
+
+
 def fixture_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logged fixture pages into a table with the latest state of each fixture."""
     lake = Lake.scratch(spark)

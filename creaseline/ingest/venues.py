@@ -68,6 +68,16 @@ def alias_rows(entries: DataFrame) -> DataFrame:
     return latest_per_key(named, ["venue_alias"], ["entry_id"]).drop("entry_id")
 
 
+def page_status(entries: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each title of the alias list as 'loaded', 'invalid' or 'missing': the fetcher's work list."""
+    titles = entries.dropna().groupBy("page_title").agg(F.count("*").alias("entries"))
+    fetched = summaries.groupBy("page_title").agg(
+        F.when(F.bool_or(F.isnull("reason")), "loaded").otherwise("invalid").alias("status"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    return titles.join(fetched, "page_title", "left").fillna({"status": "missing"})
+
+
 def load_venues(
     lake: Lake, responses: DataFrame, parsed_at: datetime | None = None
 ) -> dict[str, int]:

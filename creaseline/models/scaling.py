@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.models.encoding import CATEGORICAL_FEATURES, in_split, vocabulary
-from creaseline.runtime import local_table
+from creaseline.runtime import broadcast_if_small, local_table
 from creaseline.sources.lake import Lake
 
 SCALING = "models.scaling"
@@ -80,7 +80,7 @@ def scaled_entries(examples: DataFrame, scaling: DataFrame) -> DataFrame:
 
     An indicator without a row is unset, and scales to `-center / scale`.
     """
-    matched = _entries(examples).join(scaling, "feature_name")
+    matched = _entries(examples).join(broadcast_if_small(scaling), "feature_name")
     scaled = _standardised(F.col("value")).alias("scaled")
     return matched.select("match_id", "split", "position", scaled)
 

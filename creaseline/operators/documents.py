@@ -57,8 +57,8 @@ def parse_documents(
         F.when(F.col("_exact").isNotNull(), F.expr(_first_fault("_exact", schema, "", exact=True))),
         rules(F.col("document")) if rules else F.lit(None),
     ]
-    checked = _with_computed_once(parsed.withColumn("_exact", exact), "reason", F.coalesce(*reasons))
-    return checked.drop("_exact")
+    parsed = parsed.withColumn("_exact", exact)
+    return _with_computed_once(parsed, "reason", F.coalesce(*reasons)).drop("_exact")
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,39 +1,33 @@
 """The checks and audits, run over a folder of input tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.features.tables import feature_layer
 from creaseline.ingest.queries import current_fixtures, current_venues
 from creaseline.ingest.venues import alias_rows
 from creaseline.quality import audits, checks
 from creaseline.quality.suites import SUITES
-from creaseline.runtime import checkpoint
+from creaseline.runtime import checkpoint, concurrently
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
 from creaseline.warehouse import queries as warehouse
 
 
-def _report(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> DataFrame:
-    lake = Lake.scratch(spark)
-    checks.run_checks(lake, layer, tables, SUITES[layer])
-    return lake.read(checks.report_table(layer))
-
-
-def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per check of the silver layer."""
-    tables = {
+def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
         "silver.matches": read_table(spark, data_dir, "silver_matches"),
         "silver.deliveries": read_table(spark, data_dir, "silver_deliveries"),
         "silver.venue_aliases": alias_rows(read_table(spark, data_dir, "venue_aliases")),
         "silver.fixtures": current_fixtures(spark, data_dir),
         "silver.venues": current_venues(spark, data_dir),
     }
-    return _report(spark, "silver", tables)
 
 
-def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per check of the star schema."""
-    tables = {
+def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
         "gold.fact_matches": warehouse.fact_matches(spark, data_dir),
         "gold.fact_ball_by_ball": warehouse.fact_ball_by_ball(spark, data_dir),
         "gold.dim_teams": warehouse.dim_teams(spark, data_dir),
@@ -41,14 +35,45 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold.dim_venues": warehouse.dim_venues(spark, data_dir),
         "gold.upcoming_fixtures": warehouse.upcoming_fixtures(spark, data_dir),
     }
-    return _report(spark, "gold", tables)
+
+
+def _feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    facts = warehouse.fact_matches(spark, data_dir)
+    return {"gold.fact_matches": facts, **feature_layer(facts)}
+
+
+_LAYER_TABLES = {"silver": _silver_tables, "gold": _gold_tables, "features": _feature_tables}
+
+
+def _checked(spark: SparkSession, data_dir: str, layer: str) -> Lake:
+    lake = Lake.scratch(spark)
+    checks.run_checks(lake, layer, _LAYER_TABLES[layer](spark, data_dir), SUITES[layer])
+    return lake
+
+
+def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per check of the silver layer."""
+    return _checked(spark, data_dir, "silver").read(checks.report_table("silver"))
+
+
+def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per check of the star schema."""
+    return _checked(spark, data_dir, "gold").read(checks.report_table("gold"))
 
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per check of the feature tables."""
-    facts = warehouse.fact_matches(spark, data_dir)
-    tables = {"gold.fact_matches": facts, **feature_layer(facts)}
-    return _report(spark, "features", tables)
+    return _checked(spark, data_dir, "features").read(checks.report_table("features"))
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that fails a check in any layer, for tracing a failure back to its source."""
+
+    def of_layer(layer: str) -> DataFrame:
+        rows = _checked(spark, data_dir, layer).read(checks.violations_table(layer))
+        return rows.select(F.lit(layer).alias("layer"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, (partial(of_layer, n) for n in SUITES)))
 
 
 def check_temporal_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

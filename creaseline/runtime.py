@@ -18,12 +18,15 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_BYTES = 32 << 20
+TINY_INPUT_BYTES = 256 << 10
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The legacy default has no time zone for other readers and no statistics to skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Documents and balls compress some twentyfold, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -113,13 +116,17 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure `rows`, and broadcast them if they are small; otherwise a join shuffles as usual.
+    """Broadcast `rows` in a join if they are small; if not, the join shuffles and splits hot keys.
 
-    This is for narrow columns of wide tables, whose size the planner overrates so much that it
-    would start to shuffle the other side before finding out.
+    Rows that come from tiny files are small for certain. All others are measured, because the
+    planner overrates aggregates and narrow columns so much that it would start to shuffle the
+    other side before finding out.
     """
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return rows.hint("broadcast") if size <= MAX_BROADCAST_BYTES else rows
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > TINY_INPUT_BYTES:
+        size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        if size > MAX_BROADCAST_BYTES:
+            return rows
+    return rows.hint("broadcast")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import surrogate_key
+from creaseline.runtime import broadcast_if_small
 
 FACT_MATCHES = "gold.fact_matches"
 
@@ -23,21 +24,18 @@ def canonical_names(team_aliases: DataFrame) -> DataFrame:
 
 def with_canonical_teams(rows: DataFrame, team_aliases: DataFrame, *columns: str) -> DataFrame:
     """Replace the spellings in `columns` by current names, and unlisted ones by null."""
-    names = canonical_names(team_aliases)
+    names = broadcast_if_small(canonical_names(team_aliases))
     for column in columns:
         lookup = names.toDF("_spelling", "_name")
-        joined = rows.join(lookup, F.col(column) == F.col("_spelling"), "left")
+        joined = rows.join(lookup, F.expr(f"{column} = _spelling"), "left")
         rows = joined.withColumn(column, F.col("_name")).drop("_spelling", "_name")
     return rows
 
 
 def batting_first() -> Column:
     """The toss winner if it chose to bat, otherwise the other side."""
-    return (
-        F.when(F.col("toss_decision") == "bat", F.col("toss_winner"))
-        .when(F.col("toss_winner") == F.col("team_home"), F.col("team_away"))
-        .otherwise(F.col("team_home"))
-    )
+    toss_loser = "IF(toss_winner = team_home, team_away, team_home)"
+    return F.expr(f"IF(toss_decision = 'bat', toss_winner, {toss_loser})")
 
 
 def fact_matches(matches: DataFrame, team_aliases: DataFrame) -> DataFrame:

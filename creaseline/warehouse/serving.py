@@ -1,11 +1,8 @@
 """The serving copy: the few tables that reports read, apart from the warehouse."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creaseline.sources.lake import Lake, short_name
 
@@ -33,13 +30,12 @@ def export_tables(tables: Mapping[str, DataFrame], copy: Lake) -> dict[str, int]
 def table_profile(lake: Lake) -> DataFrame:
     """Per table of `lake`: its rows, and those with a null in any column."""
 
-    def profile(name: str) -> DataFrame:
-        rows = lake.read(name)
-        has_null = reduce(or_, (F.isnull(column) for column in rows.columns))
-        return rows.agg(
-            F.lit(short_name(name)).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(has_null).alias("rows_with_null"),
-        )
+    def profile(table: str) -> str:
+        name, columns = short_name(table), ", ".join(lake.read(table).columns)
+        return f"""
+            SELECT '{name}' AS table_name, count(*) AS row_count,
+                   count(*) - count({columns}) AS rows_with_null
+            FROM {name}
+        """
 
-    return reduce(DataFrame.union, map(profile, lake.tables()))
+    return lake.sql("UNION ALL".join(map(profile, lake.tables())))

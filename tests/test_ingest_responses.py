@@ -3,9 +3,10 @@ import re
 import pytest
 
 from creaseline.ingest import fixtures, queries, responses, venues
+from creaseline.statements import statement
 from tests import brute_force
 from tests import builders as make
-from tests.support import assert_same_records, input_records, records, tuples
+from tests.support import assert_same_records, input_records, records, run_sql, tuples
 
 
 def logged(spark, *rows):
@@ -109,3 +110,18 @@ def test_one_bad_element_rejects_its_page(spark, lake):
     assert tuples(lake.read(fixtures.REJECTED_PAGES), "response_id", "log_url", "reason") == [
         (3, "https://feed.example/v1", "$.data[].name is missing")
     ]
+
+
+def test_rejection_reasons_add_up_to_the_errors(spark, any_data_dir):
+    reasons = queries.rejection_reasons(spark, any_data_dir)
+    totals = dict(tuples(reasons.groupBy("input").sum("rejected")))
+    counts = run_sql(any_data_dir, statement("ingest_counts")).to_pylist()
+    errors = {row["job"]: row["errors"] for row in counts}
+    sound = run_sql(any_data_dir, statement("document_versions")).num_rows
+    sent = run_sql(any_data_dir, "SELECT DISTINCT * FROM match_files WHERE file_name LIKE '%.json'")
+    assert totals == {
+        "match file": sent.num_rows - sound,
+        "match document": errors["matches"],
+        "venue summary": errors["venues"],
+        "fixture page": errors["fixtures"],
+    }

@@ -1,14 +1,16 @@
 import json
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from creaseline.features import tables
 from creaseline.operators import timelines
-from creaseline.quality import audits, checks, suites
+from creaseline.quality import audits, checks, queries, suites
 from creaseline.runtime import local_table
+from creaseline.statements import statement
 from creaseline.warehouse import gold
 from tests import builders as make
-from tests.support import records, tuples
+from tests.support import records, run_sql, tuples
 
 CHECKS = [
     *checks.not_null("gold.child", "parent"),
@@ -48,6 +50,18 @@ def test_a_clean_run_clears_earlier_violations(spark, lake):
     assert lake.read(checks.violations_table("trial")).isEmpty()
 
 
+def test_every_failed_check_keeps_its_rows(spark, odd_data_dir):
+    kept = defaultdict(list)
+    for _, *label, value, _ in tuples(queries.check_violations(spark, odd_data_dir)):
+        kept[tuple(label)].append(value)
+    for report in ("silver_checks", "gold_checks", "feature_checks"):
+        for row in run_sql(odd_data_dir, statement(report)).to_pylist():
+            values = kept.pop((row["table_name"], row["column_name"], row["check_name"]), [])
+            counts_values = row["check_name"] in ("unique", "accepted_values")
+            assert len(set(values) if counts_values else values) == row["failures"]
+    assert not kept
+
+
 def test_the_suites_list_no_check_twice():
     layers = (suites.SILVER_CHECKS, suites.GOLD_CHECKS, suites.FEATURE_CHECKS)
     assert [len(layer) for layer in layers] == [len(set(layer)) for layer in layers] == [24, 28, 37]

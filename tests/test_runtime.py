@@ -29,6 +29,7 @@ def test_a_bounded_collect_refuses_rather_than_cuts(spark):
 def test_only_small_sides_are_broadcast(spark, configure, monkeypatch, limit, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(runtime, "TINY_INPUT_BYTES", 10)
     joined = spark.range(500).join(runtime.broadcast_if_small(spark.range(100)), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
     assert joined.count() == 100
