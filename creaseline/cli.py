@@ -90,9 +90,15 @@ def _load_bronze(lake: Lake, args: Namespace) -> dict:
     return bronze.load_bronze(lake, archives.extracted_match_files(lake))
 
 
-@_command("load-matches", {"--limit": {"type": int, "default": 0, "help": "first N ids only"}})
+@_command("load-matches")
 def _load_matches(lake: Lake, args: Namespace) -> dict:
-    """Parse the bronze documents into matches and deliveries."""
+    """Parse the documents that are new in bronze into matches and deliveries."""
+    return matches.load_unparsed_matches(lake)
+
+
+@_command("reparse", {"--limit": {"type": int, "default": 0, "help": "first N ids only"}})
+def _reparse(lake: Lake, args: Namespace) -> dict:
+    """Parse all of bronze again, as after a change to the parser."""
     documents = matches.first_documents(lake.read(bronze.BRONZE_MATCHES), args.limit)
     return matches.load_matches(lake, documents)
 

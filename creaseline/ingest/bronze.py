@@ -14,6 +14,7 @@ from creaseline.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 BRONZE_MATCHES = "bronze.matches"
+UNPARSED_DOCUMENTS = "bronze.unparsed_documents"
 MALFORMED_FILES = "quarantine.match_files"
 
 SOURCE_URL = "https://scores.example/matches/%s.json"
@@ -55,11 +56,16 @@ def _json_files(files: DataFrame) -> DataFrame:
     return named.select("file_name", "ingested_at", "raw_content")
 
 
-def load_bronze(lake: Lake, *file_sets: DataFrame, source_url: str = SOURCE_URL) -> dict[str, int]:
+def load_bronze(
+    lake: Lake,
+    *file_sets: DataFrame,
+    source_url: str = SOURCE_URL,
+    queue: str | None = UNPARSED_DOCUMENTS,
+) -> dict[str, int]:
     """Upsert match files into bronze and quarantine the malformed ones.
 
-    A file only displaces an older version of its match. Returns the number of rows `loaded` and of
-    `malformed` files.
+    A file only displaces an older version of its match. What is loaded also joins the `queue` of
+    documents that wait to be parsed. Returns the number of rows `loaded` and of `malformed` files.
     """
     newest = newest_documents(*file_sets, source_url=source_url)
     malformed = malformed_files(reduce(DataFrame.unionByName, file_sets))
@@ -68,7 +74,7 @@ def load_bronze(lake: Lake, *file_sets: DataFrame, source_url: str = SOURCE_URL)
             lake.spark,
             [
                 lambda: pending.upsert(
-                    BRONZE_MATCHES, newest, ["match_id"], version=["ingested_at"]
+                    BRONZE_MATCHES, newest, ["match_id"], version=["ingested_at"], queue=queue
                 ),
                 lambda: pending.upsert(MALFORMED_FILES, malformed, ["file_name", "ingested_at"]),
             ],

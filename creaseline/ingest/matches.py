@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.text import shortest_key
 from creaseline.functions.times import iso_date, stamp
+from creaseline.ingest.bronze import UNPARSED_DOCUMENTS
 from creaseline.operators.documents import parse_documents
-from creaseline.operators.keyed import latest_per_key, without_stale
+from creaseline.operators.keyed import latest_per_key, with_keys_of, without_stale
 from creaseline.operators.ordered import with_position
-from creaseline.runtime import broadcast_if_small, cached, checkpoint, concurrently
+from creaseline.runtime import cached, checkpoint, concurrently
 from creaseline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -244,14 +245,21 @@ def load_matches(
     return report
 
 
+def load_unparsed_matches(lake: Lake) -> dict[str, int]:
+    """Parse only the documents that bronze has gained since this was last called."""
+    documents = latest_per_key(lake.read(UNPARSED_DOCUMENTS), ["match_id"], ["ingested_at"])
+    with lake.transaction() as pending:
+        pending.replace(UNPARSED_DOCUMENTS, documents.limit(0))
+        return load_matches(pending, documents)
+
+
 def _newest_versions(parsed: DataFrame, lake: Lake) -> DataFrame:
     """Each match's newest valid version, unless silver has one as new. Chosen by keys alone."""
     key, version = ["match_id"], ["raw_ingested_at"]
-    chosen = latest_per_key(match_rows(parsed).select(key + version), key, version)
+    candidates = match_rows(parsed).select(key + version)
     if lake.has(MATCHES):
-        chosen = without_stale(chosen, lake.read(MATCHES), key, version)
-    chosen = broadcast_if_small(checkpoint(chosen))
-    return parsed.join(chosen, key + version, "left_semi").select(parsed.columns)
+        candidates = without_stale(candidates, lake.read(MATCHES), key, version)
+    return with_keys_of(parsed, checkpoint(latest_per_key(candidates, key, version)), key + version)
 
 
 def _quarantine(lake: Lake, parsed: DataFrame) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.ingest import bronze, fixtures, matches, venues
+from creaseline.operators.keyed import with_keys_of
 from creaseline.runtime import checkpoint
 
 COMPARED_FIELDS = (
@@ -90,7 +91,7 @@ def corrections(
     )
 
     new_balls = matches.delivery_rows(parsed)
-    old_balls = stored_balls.join(parsed.select("match_id").distinct(), "match_id", "left_semi")
+    old_balls = with_keys_of(stored_balls, parsed, ["match_id"])
     content = F.struct(*(name for name in new_balls.columns if name not in BALL_KEY))
     old, new = F.col("old"), F.col("new")
     balls = (

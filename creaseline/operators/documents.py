@@ -79,8 +79,11 @@ def _keeping_json_types(kind: DataType) -> DataType:
 def _first_fault(
     value: str, kind: DataType, path: str, required: bool = True, exact: bool = False
 ) -> str:
-    """An expression that names the first place where `value` departs from `kind`, else null."""
-    missing, fault = f"{value} IS NULL", "NULL"
+    """An expression that names the first place where `value` departs from `kind`, else null.
+
+    With `exact`, `value` was read with its JSON types kept.
+    """
+    fault = "NULL"
     if isinstance(kind, StructType):
         faults = (
             _first_fault(f"{value}.{f.name}", f.dataType, f"{path}.{f.name}", not f.nullable, exact)
@@ -93,11 +96,14 @@ def _first_fault(
         item = f"item{path.count('[]')}"
         inside = _first_fault(item, kind.elementType, f"{path}[]", exact=exact)
         fault = f"array_min(transform({value}, {item} -> {inside}))"
+    elif isinstance(kind, StringType) and exact:
+        fault = f"IF(schema_of_variant({value}) = 'STRING', NULL, '${path} is not text')"
     elif isinstance(kind, StringType):
-        wrong = f"({value} < 'A' OR {value} >= '[') AND {value} RLIKE '{_MAYBE_NOT_TEXT}'"
-        if exact:
-            missing = f"{missing} OR is_variant_null({value})"
-            wrong = f"schema_of_variant({value}) != 'STRING'"
-        fault = f"IF({wrong}, '${path} is not text', NULL)"
+        doubtful = f"({value} < 'A' OR {value} >= '[') AND {value} RLIKE '{_MAYBE_NOT_TEXT}'"
+        fault = f"IF({doubtful}, '${path} may not be text', NULL)"
+
+    missing = f"{value} IS NULL"
+    if isinstance(_keeping_json_types(kind) if exact else kind, VariantType):
+        missing += f" OR is_variant_null({value})"
     if_missing = f"'${path} is missing'" if required else "CAST(NULL AS STRING)"
     return f"IF({missing}, {if_missing}, {fault})"

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.runtime import broadcast_if_small
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], version: Sequence[str], count: int = 1
@@ -19,11 +21,20 @@ def latest_per_key(
     return ranked.filter(F.col("_age") <= count).drop("_age")
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The `stored` rows whose key occurs in `batch`. For a small batch they are not shuffled."""
+    wanted = broadcast_if_small(batch.select(keys))
+    return stored.join(wanted, keys, "left_semi").select(stored.columns)
+
+
 def without_stale(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+    rows: DataFrame, stored: DataFrame, keys: list[str], version: Sequence[str]
 ) -> DataFrame:
-    """The `rows` whose key is not stored yet, or is stored with a lower version."""
-    held = stored.select(
+    """The `rows` whose key is not stored yet, or is stored with a lower version.
+
+    `rows` is read more than once, so it should be cached if it is costly.
+    """
+    held = with_keys_of(stored, rows, keys).select(
         *(F.col(key).alias(f"_held_{key}") for key in keys), F.struct(*version).alias("_held")
     )
     same_key = [F.col(key) == F.col(f"_held_{key}") for key in keys]

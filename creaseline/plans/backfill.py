@@ -23,7 +23,7 @@ def backfill(
     """
     archives.extract_archives(lake, match_archives, seasons)
     bronze.load_bronze(lake, archives.extracted_match_files(lake))
-    matches.load_matches(lake, lake.read(bronze.BRONZE_MATCHES))
+    matches.load_unparsed_matches(lake)
     with lake.transaction() as pending:
         pending.replace(FACT_MATCHES, fact_matches(lake.read(matches.MATCHES), team_aliases))
 

@@ -86,6 +86,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Spark is allowed to merge small partitions of this one cache. By default it is not, and a small
     batch would be written as one file per shuffle partition.
     """
+    if rows.is_cached:
+        yield rows
+        return
     settings = rows.sparkSession.conf
     with _SETTINGS_LOCK:
         earlier = settings.get(_ADAPT_CACHED_PLANS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creaseline.operators.keyed import without_stale
-from creaseline.runtime import broadcast_if_small, concurrently, scratch_folder
+from creaseline.runtime import broadcast_if_small, cached, concurrently, scratch_folder
 from creaseline.sources import filesystem
 
 
@@ -139,11 +139,9 @@ class Transaction(Lake):
         return count
 
     def append(self, name: str, rows: DataFrame) -> int:
-        if not self.has(name):
-            return self.replace(name, rows)
-        table = self._state["tables"][name]
-        folder, count = self._write(name, _shaped_like(self.read(name), rows))
-        self._set("tables", name, table | {"paths": [*table["paths"], folder]})
+        rows = self._shaped_for(name, rows)
+        folder, count = self._write(name, rows)
+        self._extend(name, folder, rows.schema)
         return count
 
     def upsert(
@@ -154,38 +152,58 @@ class Transaction(Lake):
         *,
         version: Sequence[str] = (),
         replaces: DataFrame | None = None,
+        queue: str | None = None,
     ) -> int:
         """Put `rows` in place of the stored rows with the same `keys`; other keys survive.
 
         With `version`, a row only displaces one that sorts lower by those columns, so late and
         repeated input changes nothing. `replaces` names the keys to clear where these are more
-        than `rows` has, as when a parent has lost all of its children.
+        than `rows` has, as when a parent has lost all of its children. The written rows are also
+        added to the table `queue`, without a copy, for a later job that wants only what changed.
 
         The key columns of the table are scanned, but only files that hold a replaced key are
         rewritten.
         """
-        if not self.has(name):
-            return self.replace(name, rows)
-        schema, stored = self._state["tables"][name]["schema"], self.read(name)
-        if version:
-            rows = without_stale(rows, stored, keys, version)
-        folder, count = self._write(name, _shaped_like(stored, rows))
-        if count or replaces is not None:
-            cleared = self._scan(schema, [folder]) if replaces is None else replaces
-            paths = [*self._paths_without(name, cleared.select(*keys)), folder]
-            self._set("tables", name, {"schema": schema, "paths": paths})
+        if version and self.has(name):
+            with cached(rows):
+                newer = without_stale(rows, self.read(name), keys, version)
+                return self.upsert(name, newer, keys, replaces=replaces, queue=queue)
+        rows = self._shaped_for(name, rows)
+        folder, count = self._write(name, rows)
+        if replaces is None and count:
+            replaces = self.spark.read.schema(rows.schema).parquet(folder)
+        if replaces is not None and self.has(name):
+            self._clear(name, replaces, keys)
+        for table in filter(None, (name, queue)):
+            self._extend(table, folder, rows.schema)
         return count
 
-    def _paths_without(self, name: str, cleared: DataFrame) -> list[str]:
-        """Paths that hold the table less the `cleared` keys: untouched files and rewritten ones."""
-        stored, keys, cleared = self.read(name), cleared.columns, broadcast_if_small(cleared)
+    def _clear(self, name: str, cleared: DataFrame, keys: list[str]) -> None:
+        """Swap the files that hold any of the `cleared` keys for copies without them."""
+        table, stored = self._state["tables"][name], self.read(name)
+        cleared = broadcast_if_small(cleared.select(keys))
         hits = stored.select(*keys, "_metadata.file_path").join(cleared, keys, "left_semi")
-        touched = {_plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
-        untouched = sorted(set(map(_plain_path, stored.inputFiles())) - touched)
-        if not touched:
-            return untouched
-        affected = self._scan(self._state["tables"][name]["schema"], sorted(touched))
-        return [*untouched, self._write(name, affected.join(cleared, keys, "left_anti"))[0]]
+        touched = [_plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()]
+        if touched:
+            kept = set(map(_plain_path, stored.inputFiles()))
+            for path in touched:
+                kept.remove(path)
+            survivors = self._scan(table["schema"], touched).join(cleared, keys, "left_anti")
+            rewritten, _ = self._write(name, survivors)
+            self._set("tables", name, table | {"paths": [*sorted(kept), rewritten]})
+
+    def _extend(self, name: str, folder: str, schema: StructType) -> None:
+        if table := self._state["tables"].get(name):
+            self._set("tables", name, table | {"paths": [*table["paths"], folder]})
+        else:
+            self.adopt(name, folder, schema)
+
+    def _shaped_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows` with the stored table's columns and types; a missing column is an error."""
+        if not self.has(name):
+            return rows
+        schema = StructType.fromJson(self._state["tables"][name]["schema"])
+        return rows.select(schema.names).to(schema)
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
         folder, written = self.new_folder(name), Observation()
@@ -211,11 +229,6 @@ def _with_changes(state: dict, changes: dict) -> dict:
     }
 
 
-def _shaped_like(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """`rows` with the stored table's columns and types; a missing column is an error."""
-    return rows.select(*stored.columns).to(stored.schema)
-
-
 def _plain_path(uri: str) -> str:
     parts = urlsplit(uri)
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

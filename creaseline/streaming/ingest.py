@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.functions.times import stamp
 from creaseline.ingest import bronze, fixtures, matches, responses, venues
-from creaseline.operators.keyed import without_stale
+from creaseline.operators.keyed import with_keys_of
 from creaseline.runtime import cached, concurrently
 from creaseline.sources.lake import Lake
 from creaseline.streaming.sink import start_stream
@@ -35,7 +35,7 @@ def _ingest_files(lake: Lake, files: DataFrame) -> None:
     concurrently(
         lake.spark,
         [
-            lambda: bronze.load_bronze(lake, files),
+            lambda: bronze.load_bronze(lake, files, queue=None),
             lambda: matches.load_matches(lake, versions, newest_wins=True),
         ],
     )
@@ -67,19 +67,15 @@ def stream_venues(lake: Lake, logged: DataFrame, interval: str | None = None) ->
 
 
 def _refresh_venues(lake: Lake, logged: DataFrame) -> None:
-    newer = venues.newest_summaries(logged)
-    if lake.has(VENUE_SUMMARIES):
-        version = ["fetched_at", "raw_response_id"]
-        newer = without_stale(newer, lake.read(VENUE_SUMMARIES), ["url"], version)
-    with cached(newer), lake.transaction() as pending:
-        pending.upsert(VENUE_SUMMARIES, newer, ["url"])
-        rivals = pending.read(VENUE_SUMMARIES).join(newer, "page_title", "left_semi")
+    with cached(venues.newest_summaries(logged)) as arrived, lake.transaction() as pending:
+        pending.upsert(VENUE_SUMMARIES, arrived, ["url"], version=["fetched_at", "raw_response_id"])
+        rivals = with_keys_of(pending.read(VENUE_SUMMARIES), arrived, ["page_title"])
         pages = venues.venue_rows(rivals).withColumn("parsed_at", stamp())
-        rejected = responses.rejected_responses(newer)
+        rejected = responses.rejected_responses(arrived)
         concurrently(
             lake.spark,
             [
-                lambda: pending.upsert(venues.VENUES, pages, ["page_title"], replaces=newer),
+                lambda: pending.upsert(venues.VENUES, pages, ["page_title"], replaces=arrived),
                 lambda: pending.upsert(venues.REJECTED_SUMMARIES, rejected, ["response_id"]),
             ],
         )

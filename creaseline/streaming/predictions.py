@@ -9,6 +9,7 @@ from creaseline.features.history import ScoringHistory
 from creaseline.functions.times import week_start
 from creaseline.models.bundle import Bundle
 from creaseline.models.scoring import predict_requests
+from creaseline.operators.keyed import with_keys_of
 from creaseline.sources.lake import Lake
 from creaseline.streaming.sink import start_stream
 
@@ -28,7 +29,8 @@ def stream_requests(
     def score(target: Lake, batch: DataFrame) -> None:
         scored = predict_requests(target, batch, history, bundle)
         if target.has(REQUEST_PREDICTIONS):
-            scored = scored.join(target.read(REQUEST_PREDICTIONS), "request_id", "left_anti")
+            answered = with_keys_of(target.read(REQUEST_PREDICTIONS), batch, ["request_id"])
+            scored = scored.join(answered, "request_id", "left_anti")
         with target.transaction() as pending:
             pending.append(REQUEST_PREDICTIONS, scored)
 

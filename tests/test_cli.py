@@ -30,8 +30,9 @@ def test_from_loose_files_to_predictions(spark, tmp_path, capsys, published):
     assert json.loads(run("extract", inbox))["files"] == 1
     run("load-bronze")
     run("load-bronze", inbox)
-    assert json.loads(run("load-matches", "--limit", 1))["matches"] == 1
+    assert json.loads(run("reparse", "--limit", 1))["matches"] == 1
     assert json.loads(run("load-matches")) == {"errors": 0, "matches": 2, "deliveries": 2}
+    assert json.loads(run("load-matches"))["matches"] == 0
     run("stream", "captures", stored("captures", "http_captures", [summary]))
     run("load-pages", inbox / "venues.yaml", "--strict")
     assert "not_null" not in run("build", "--strict")

@@ -172,3 +172,17 @@ def test_matches_are_not_published_without_their_balls(spark, loaded, monkeypatc
     with pytest.raises(OSError, match="disk full"):
         matches.load_matches(loaded, documents(spark, {"1": make.match_document()}))
     assert silver(loaded) == before
+
+
+def test_only_new_documents_are_parsed(spark, lake):
+    def land(name, hours, venue):
+        file = make.match_file(name, hours, make.match_document(venue=venue))
+        bronze.load_bronze(lake, make.table(spark, "match_files", [file]))
+
+    land("1.json", 1, "X")
+    assert matches.load_unparsed_matches(lake)["matches"] == 1
+    land("1.json", 0, "Stale")
+    land("2.json", 1, "Old")
+    land("2.json", 2, "New")
+    assert matches.load_unparsed_matches(lake)["matches"] == 1
+    assert silver(lake) == [("1", "X", 0, 0), ("2", "New", 0, 0)]
