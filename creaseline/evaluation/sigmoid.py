@@ -59,6 +59,10 @@ class _Search:
         self.trial = self.trial - step * scale
         self.done = np.abs(step).sum() < LAST_STEP
 
+    def result(self) -> Sigmoid:
+        """Digits past the tenth depend on the order of summation, and would differ on a refit."""
+        return Sigmoid(self.center, *(float(f"{value:.10g}") for value in self.trial))
+
 
 def fit_sigmoids(rows: DataFrame, key: str, score: str) -> dict[Hashable, Sigmoid]:
     """For each value of `key`, the sigmoid of `score` that best predicts the 0/1 `label`.
@@ -73,14 +77,14 @@ def fit_sigmoids(rows: DataFrame, key: str, score: str) -> dict[Hashable, Sigmoi
     summaries = per_score.groupBy("key").agg(
         F.sum("size").alias("size"),
         F.sum("positives").alias("positives"),
-        F.expr("sum(score * size) / sum(size)").alias("center"),
+        F.expr("(min(score) + max(score)) / 2").alias("center"),
         F.expr("max(score) - min(score)").alias("reach"),
     )
     searches = {s.key: _Search(s) for s in collect_bounded(summaries, MAX_MODELS, "models")}
     for _ in range(MAX_PASSES):
         running = {name: search for name, search in searches.items() if not search.done}
         if not running:
-            return {name: Sigmoid(s.center, *s.trial.tolist()) for name, s in searches.items()}
+            return {name: search.result() for name, search in searches.items()}
         for sums in _newton_sums(per_score, running).collect():
             running[sums.key].advance(sums)
     raise ArithmeticError(f"sigmoid calibration did not converge for {list(running)}")

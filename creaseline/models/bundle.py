@@ -24,31 +24,40 @@ class Bundle:
     model: CalibratedModel
     holdout_metrics: dict[str, float | None]
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write to a new folder. The description goes last, and makes the bundle loadable."""
-        scorers, sigmoids = zip(*self.model.members, strict=True)
-        writes = (partial(s.model.save, f"{folder}/member-{n}") for n, s in enumerate(scorers))
-        concurrently(spark, writes)
-        description = {
-            "input_names": self.model.encoder.input_names,
-            "indicators": self.model.encoder.indicators,
-            "sigmoids": [asdict(sigmoid) for sigmoid in sigmoids],
-            "holdout_metrics": self.holdout_metrics,
-        }
-        filesystem.create_text(spark, f"{folder}/bundle.json", json.dumps(description, indent=2))
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Bundle":
-        """A missing bundle is an error, and so is one trained on other features."""
-        description = json.loads(filesystem.read_text(spark, f"{folder}/bundle.json"))
-        encoder = Encoder(tuple(map(tuple, description["indicators"])))
-        if encoder.input_names != description["input_names"]:
-            raise ValueError(f"the bundle in {folder} was trained on other features")
-        sigmoids = [Sigmoid(**values) for values in description["sigmoids"]]
-        members = (f"{folder}/member-{number}" for number in range(len(sigmoids)))
-        trees = concurrently(spark, (partial(GBTClassificationModel.load, m) for m in members))
-        model = CalibratedModel(encoder, tuple(zip(map(TreeScorer, trees), sigmoids, strict=True)))
-        return cls(model, description["holdout_metrics"])
+        """A missing or unfinished bundle is an error, and so is one trained on other features."""
+        model = load_model(spark, folder)
+        return cls(model, json.loads(filesystem.read_text(spark, f"{folder}/metrics.json")))
+
+
+def save_model(spark: SparkSession, folder: str, model: CalibratedModel) -> None:
+    """Start a bundle in a new folder."""
+    scorers, sigmoids = zip(*model.members, strict=True)
+    writes = (partial(s.model.save, f"{folder}/member-{n}") for n, s in enumerate(scorers))
+    concurrently(spark, writes)
+    description = {
+        "input_names": model.encoder.input_names,
+        "indicators": model.encoder.indicators,
+        "sigmoids": [asdict(sigmoid) for sigmoid in sigmoids],
+    }
+    filesystem.create_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
+
+
+def save_metrics(spark: SparkSession, folder: str, metrics: dict[str, float | None]) -> None:
+    """Finish the bundle in `folder`."""
+    filesystem.create_text(spark, f"{folder}/metrics.json", json.dumps(metrics, indent=2))
+
+
+def load_model(spark: SparkSession, folder: str) -> CalibratedModel:
+    description = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
+    encoder = Encoder(tuple(map(tuple, description["indicators"])))
+    if encoder.input_names != description["input_names"]:
+        raise ValueError(f"the model in {folder} was trained on other features")
+    sigmoids = [Sigmoid(**values) for values in description["sigmoids"]]
+    members = (f"{folder}/member-{number}" for number in range(len(sigmoids)))
+    trees = concurrently(spark, (partial(GBTClassificationModel.load, path) for path in members))
+    return CalibratedModel(encoder, tuple(zip(map(TreeScorer, trees), sigmoids, strict=True)))
 
 
 def production_bundle(lake: Lake) -> str:

@@ -8,12 +8,12 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.evaluation.metrics import classification_metrics, leaderboard
+from creaseline.evaluation.metrics import classification_metrics, leaderboard, usable_scores
 from creaseline.evaluation.run_log import log_runs
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.models.baselines import PriorModel
 from creaseline.models.boosted import Boosted, fit_boosted
-from creaseline.models.bundle import PRODUCTION_BUNDLE, Bundle
+from creaseline.models.bundle import PRODUCTION_BUNDLE, Bundle, load_model, save_metrics, save_model
 from creaseline.models.calibrated import CalibratedModel, TrainingSet
 from creaseline.models.encoding import CATEGORICAL_FEATURES, in_split, labelled
 from creaseline.models.folds import FOLDS
@@ -127,18 +127,14 @@ def publish_model(
 ) -> Bundle:
     """Fit the production model on the training split and make it the lake's current bundle.
 
-    Its holdout predictions are published in the same step. Returns the bundle as read back.
+    The holdout predictions are published in the same step. They come from the model as read back,
+    which proves that the bundle works before anyone depends on it.
     """
-    examples = examples_of(match_set)
-    model = CalibratedModel.fit(settings, TrainingSet.of(in_split(examples, "train")))
-    holdout = in_split(examples, "holdout")
-    metrics = classification_metrics(model.transform(holdout), ["split"]).drop("split").first()
-    folder = lake.new_folder("bundle")
-    Bundle(model, metrics.asDict() if metrics else {}).save(lake.spark, folder)
-
-    # Scoring with the reloaded copy proves that it works before anyone depends on it.
-    bundle = Bundle.load(lake.spark, folder)
-    predictions = bundle.model.transform(holdout).select(
+    spark, folder, examples = lake.spark, lake.new_folder("bundle"), examples_of(match_set)
+    train = TrainingSet.of(in_split(examples, "train"))
+    save_model(spark, folder, CalibratedModel.fit(settings, train))
+    model = load_model(spark, folder)
+    predictions = model.transform(in_split(examples, "holdout")).select(
         "match_id",
         "match_date",
         *CATEGORICAL_FEATURES,
@@ -147,6 +143,9 @@ def publish_model(
     )
     with lake.transaction() as pending:
         pending.replace(HOLDOUT_PREDICTIONS, predictions)
+        scores = usable_scores(pending.read(HOLDOUT_PREDICTIONS))
+        metrics = classification_metrics(scores, []).first().asDict()
+        save_metrics(spark, folder, metrics)
         pending.set_mark(PRODUCTION_BUNDLE, folder)
     log.info("published the bundle %s", folder)
-    return bundle
+    return Bundle(model, metrics)

@@ -1,6 +1,5 @@
 """Loose input files: match documents, downloaded archives and the hand-kept alias lists."""
 
-import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +7,11 @@ from creaseline.runtime import local_table
 from creaseline.sources import filesystem
 from creaseline.sources.tables import SCHEMAS
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 # RFC 4180 quoting, with every character of a value preserved.
 CSV_DIALECT = {
     "header": True,
@@ -64,6 +68,8 @@ def read_venue_alias_yaml(
 
     Each entry gives a spelling under `venue` and its page's title under `title_field`.
     """
+    if yaml is None:
+        raise ImportError("reading a venue list from YAML needs PyYAML")
     entries = yaml.safe_load(filesystem.read_text(spark, path))["venues"]
     rows = [(number, e["venue"], e[title_field]) for number, e in enumerate(entries, start=1)]
     return local_table(spark, rows, SCHEMAS["venue_aliases"])

@@ -14,8 +14,8 @@ from creaseline.features.queries import match_set
 from creaseline.features.tables import MATCH_SET
 from creaseline.models import comparison, scoring, training
 from creaseline.models.boosted import Boosted, fit_boosted
-from creaseline.models.bundle import Bundle, production_bundle
-from creaseline.models.calibrated import TrainingSet
+from creaseline.models.bundle import Bundle, load_model, production_bundle, save_model
+from creaseline.models.calibrated import CalibratedModel, TrainingSet
 from creaseline.models.encoding import in_split
 from creaseline.runtime import checkpoint
 from creaseline.sources.tables import read_table
@@ -75,18 +75,27 @@ def test_the_production_model_beats_chance_on_holdout(published, bundle, data_di
     assert probabilities.between(0, 1, inclusive="neither").all()
     quality = brute_force.metrics(predictions["actual_outcome"], probabilities)
     assert quality["roc_auc"] > 0.65 and quality["brier_score"] < 0.24
-    # The bundle's metrics come from the fitted model, the predictions from the reloaded one.
     assert {name: bundle.holdout_metrics[name] for name in quality} == pytest.approx(quality)
 
 
+def test_a_reloaded_model_scores_exactly_like_the_fitted_one(spark, planted, tmp_path):
+    examples = training.examples_of(planted)
+    fitted = CalibratedModel.fit(QUICK, TrainingSet.of(in_split(examples, "train")))
+    save_model(spark, str(tmp_path), fitted)
+    reloaded = load_model(spark, str(tmp_path))
+    assert tuples(reloaded.transform(examples)) == tuples(fitted.transform(examples))
+    with pytest.raises(FileNotFoundError, match="metrics"):
+        Bundle.load(spark, str(tmp_path))
+
+
 def test_a_missing_or_outdated_bundle_is_an_error(spark, lake, published, tmp_path):
     with pytest.raises(FileNotFoundError):
         production_bundle(lake)
     with pytest.raises(FileNotFoundError):
         Bundle.load(spark, str(tmp_path))
-    description = json.loads((Path(production_bundle(published)) / "bundle.json").read_text())
+    description = json.loads((Path(production_bundle(published)) / "model.json").read_text())
     description["input_names"].reverse()
-    (tmp_path / "bundle.json").write_text(json.dumps(description))
+    (tmp_path / "model.json").write_text(json.dumps(description))
     with pytest.raises(ValueError, match="other features"):
         Bundle.load(spark, str(tmp_path))
 
