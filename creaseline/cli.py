@@ -161,16 +161,17 @@ def _predict(lake: Lake, args: Namespace) -> DataFrame:
 
 
 @_command("export", {"destination": {}})
-def _export(lake: Lake, args: Namespace) -> dict:
+def _export(lake: Lake, args: Namespace) -> DataFrame:
     """Replace the serving copy, which can then be queried as a lake of its own."""
-    tables = {name: lake.read(name) for name in serving.SERVED_TABLES}
-    return serving.export_tables(tables, Lake(lake.spark, args.destination))
+    copy = Lake(lake.spark, args.destination)
+    serving.export_tables({name: lake.read(name) for name in serving.SERVED_TABLES}, copy)
+    return serving.table_profile(copy)
 
 
 @_command("compact", {"table": {}})
-def _compact(lake: Lake, args: Namespace) -> int:
+def _compact(lake: Lake, args: Namespace) -> None:
     """Rewrite a table's many small files as few large ones."""
-    return lake.compact(args.table)
+    lake.compact(args.table)
 
 
 @_command("sql", {"query": {}})

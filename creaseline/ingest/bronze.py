@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.json_text import is_well_formed
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import concurrently
+from creaseline.runtime import count_written
 from creaseline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -70,15 +70,14 @@ def load_bronze(
     newest = newest_documents(*file_sets, source_url=source_url)
     malformed = malformed_files(reduce(DataFrame.unionByName, file_sets))
     with lake.transaction() as pending:
-        loaded, skipped = concurrently(
-            lake.spark,
-            [
-                lambda: pending.upsert(
-                    BRONZE_MATCHES, newest, ["match_id"], version=["ingested_at"], queue=queue
-                ),
-                lambda: pending.upsert(MALFORMED_FILES, malformed, ["file_name", "ingested_at"]),
-            ],
-        )
-    report = {"loaded": loaded, "malformed": skipped}
+        writes = {
+            "loaded": lambda: pending.upsert(
+                BRONZE_MATCHES, newest, ["match_id"], version=["ingested_at"], queue=queue
+            ),
+            "malformed": lambda: pending.upsert(
+                MALFORMED_FILES, malformed, ["file_name", "ingested_at"]
+            ),
+        }
+        report = count_written(lake.spark, writes)
     log.info("loaded bronze: %s", report)
     return report

@@ -12,8 +12,8 @@ from creaseline.ingest.bronze import UNPARSED_DOCUMENTS
 from creaseline.operators.documents import parse_documents
 from creaseline.operators.keyed import latest_per_key, with_keys_of, without_stale
 from creaseline.operators.ordered import with_position
-from creaseline.runtime import cached, checkpoint, concurrently
-from creaseline.sources.lake import Lake
+from creaseline.runtime import cached, checkpoint, count_written
+from creaseline.sources.lake import Lake, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -232,15 +232,18 @@ def load_matches(
     if not with_deliveries:
         parsed = parsed.drop("innings_list")
     with cached(parsed), lake.transaction() as pending:
-        report = {"errors": _quarantine(pending, parsed)}
+        rejected = _quarantine(pending, parsed)
         accepted = _newest_versions(parsed, lake) if newest_wins else parsed
         matches = match_rows(accepted).withColumn("parsed_at", stamp(parsed_at))
-        writes = {"matches": lambda: pending.upsert(MATCHES, matches, ["match_id"])}
+        writes = {
+            "errors": lambda: rejected,
+            "matches": lambda: pending.upsert(MATCHES, matches, ["match_id"]),
+        }
         if with_deliveries:
             writes["deliveries"] = lambda: pending.upsert(
                 DELIVERIES, delivery_rows(accepted), ["match_id"], replaces=matches
             )
-        report |= zip(writes, concurrently(lake.spark, writes.values()), strict=True)
+        report = count_written(lake.spark, writes)
     log.info("loaded silver matches: %s", report)
     return report
 
@@ -262,7 +265,6 @@ def _newest_versions(parsed: DataFrame, lake: Lake) -> DataFrame:
     return with_keys_of(parsed, checkpoint(latest_per_key(candidates, key, version)), key + version)
 
 
-def _quarantine(lake: Lake, parsed: DataFrame) -> int:
-    with lake.transaction() as pending:
-        rejected = rejected_documents(parsed)
-        return pending.upsert(REJECTED_DOCUMENTS, rejected, ["match_id", "raw_ingested_at"])
+def _quarantine(pending: Transaction, parsed: DataFrame) -> DataFrame:
+    rejected = rejected_documents(parsed)
+    return pending.upsert(REJECTED_DOCUMENTS, rejected, ["match_id", "raw_ingested_at"])

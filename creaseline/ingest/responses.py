@@ -87,7 +87,7 @@ def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
         F.max("fetched_at").alias("last_fetched_at"),
     )
     with lake.transaction() as pending:
-        appended, errors, _ = concurrently(
+        *_, counts = concurrently(
             lake.spark,
             [
                 lambda: pending.append(RESPONSES, landed.to(StructType.fromDDL(LOG_SCHEMA))),
@@ -95,7 +95,8 @@ def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
                 lambda: pending.append(LANDING_COUNTS, per_source),
             ],
         )
-    report = {"landed": appended, "refused": errors}
+    totals = counts.selectExpr("sum(landed) AS landed", "sum(errors) AS refused")
+    report = totals.fillna(0).first().asDict()
     log.info("landed responses: %s", report)
     return report
 

@@ -11,7 +11,7 @@ from creaseline.functions.times import stamp
 from creaseline.ingest.responses import rejected_responses, usable_responses
 from creaseline.operators.documents import parse_documents
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import cached
+from creaseline.runtime import cached, count_written
 from creaseline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -104,8 +104,8 @@ def load_venues_with_aliases(
         titles = summaries.filter("reason IS NULL").select("page_title")
         if lake.has(VENUES):
             titles = titles.union(lake.read(VENUES).select("page_title"))
-        named = entries.filter("venue_alias IS NOT NULL")
-        orphans = pending.replace(ORPHAN_ALIASES, named.join(titles, "page_title", "left_anti"))
+        unmatched = entries.filter("venue_alias IS NOT NULL").join(titles, "page_title", "anti")
+        orphans = pending.replace(ORPHAN_ALIASES, unmatched).count()
         if orphans:
             log.warning("%d venue aliases have no page; see %s", orphans, ORPHAN_ALIASES)
         if allow_orphans or not orphans:
@@ -118,9 +118,10 @@ def _write_venues(lake: Lake, summaries: DataFrame, parsed_at: datetime | None)
     venues = venue_rows(summaries).withColumn("parsed_at", stamp(parsed_at))
     rejected = rejected_responses(summaries)
     with lake.transaction() as pending:
-        report = {
-            "venues": pending.upsert(VENUES, venues, ["page_title"]),
-            "errors": pending.upsert(REJECTED_SUMMARIES, rejected, ["response_id"]),
+        writes = {
+            "venues": lambda: pending.upsert(VENUES, venues, ["page_title"]),
+            "errors": lambda: pending.upsert(REJECTED_SUMMARIES, rejected, ["response_id"]),
         }
+        report = count_written(lake.spark, writes)
     log.info("loaded venues: %s", report)
     return report

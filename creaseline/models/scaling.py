@@ -92,12 +92,11 @@ def scale_inputs(lake: Lake, examples: DataFrame) -> DataFrame:
     shows an input that has drifted since training.
     """
     with lake.transaction() as pending:
-        pending.replace(SCALING, fit_scaling(in_split(examples, "train")))
-        scaling = pending.read(SCALING)
-        pending.replace(SCALED_INPUTS, scaled_entries(examples, scaling))
+        scaling = pending.replace(SCALING, fit_scaling(in_split(examples, "train")))
+        scaled = pending.replace(SCALED_INPUTS, scaled_entries(examples, scaling))
     rows = in_split(examples, "holdout").count()
     listed = (
-        in_split(lake.read(SCALED_INPUTS), "holdout")
+        in_split(scaled, "holdout")
         .groupBy("position")
         .agg(F.sum("scaled").alias("total"), F.count("*").alias("entries"))
     )

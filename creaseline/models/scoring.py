@@ -44,7 +44,7 @@ def predict_requests(
     """Score each request once. Those that pit a team against itself are quarantined instead."""
     with lake.transaction() as pending:
         rejected = pending.upsert(REJECTED_REQUESTS, rejected_requests(requests), ["request_id"])
-    log.info("rejected %d requests", rejected)
+    log.info("rejected %d requests", rejected.count())
     return with_predictions(accepted_requests(requests), history, bundle)
 
 
@@ -72,5 +72,5 @@ def predict_fixtures(
     requests = checkpoint(named.withColumn("reason", reason))
     with lake.transaction() as pending:
         unscored = pending.replace(UNSCORED_FIXTURES, requests.filter("reason IS NOT NULL"))
-    log.info("%d fixtures cannot be scored", unscored)
+    log.info("%d fixtures cannot be scored", unscored.count())
     return with_predictions(requests.filter("reason IS NULL").drop("reason"), history, bundle)

@@ -142,8 +142,7 @@ def publish_model(
         F.col("label").alias("actual_outcome"),
     )
     with lake.transaction() as pending:
-        pending.replace(HOLDOUT_PREDICTIONS, predictions)
-        scores = usable_scores(pending.read(HOLDOUT_PREDICTIONS))
+        scores = usable_scores(pending.replace(HOLDOUT_PREDICTIONS, predictions))
         metrics = classification_metrics(scores, []).first().asDict()
         save_metrics(spark, folder, metrics)
         pending.set_mark(PRODUCTION_BUNDLE, folder)

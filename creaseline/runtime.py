@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -110,6 +110,14 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
+def count_written(
+    spark: SparkSession, writes: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, int]:
+    """Run named writes side by side, and count the rows that each returns."""
+    counts = concurrently(spark, (lambda write=write: write().count() for write in writes.values()))
+    return dict(zip(writes, counts, strict=True))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a summary that is meant to be small. Too many rows are an error, never a cut."""
     fetched = rows.limit(limit + 1).collect()

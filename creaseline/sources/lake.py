@@ -14,8 +14,7 @@ from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creaseline.operators.keyed import without_stale
@@ -92,15 +91,15 @@ class Lake:
         with self._lock:
             self._publish(pending.changes)
 
-    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Write whole tables side by side and publish them in one step; returns their sizes."""
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write whole tables side by side and publish them in one step."""
         with self.transaction() as pending:
             writes = (partial(pending.replace, name, rows) for name, rows in tables.items())
-            return dict(zip(tables, concurrently(self.spark, writes), strict=True))
+            concurrently(self.spark, writes)
 
-    def compact(self, name: str) -> int:
+    def compact(self, name: str) -> None:
         """Rewrite a table that many small writes have scattered into evenly sized files."""
-        return self.replace_together({name: self.read(name).hint("rebalance")})[name]
+        self.replace_together({name: self.read(name).hint("rebalance")})
 
     def _publish(self, changes: dict) -> None:
         state = _with_changes(self._state, changes)
@@ -115,7 +114,8 @@ class Lake:
 class Transaction(Lake):
     """A lake with unpublished changes. It reads its own writes and can be passed to any job.
 
-    Different tables may be written from different threads. Writes return their row count.
+    Different tables may be written from different threads. A write returns the rows that it added,
+    as read back, so counting them takes only the Parquet footers.
     """
 
     def __init__(self, parent: Lake):
@@ -133,16 +133,15 @@ class Transaction(Lake):
     def drop(self, name: str) -> None:
         self._set("tables", name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        folder, count = self._write(name, rows)
-        self.adopt(name, folder, rows.schema)
-        return count
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        self.adopt(name, self._write(name, rows), rows.schema)
+        return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         rows = self._shaped_for(name, rows)
-        folder, count = self._write(name, rows)
+        folder = self._write(name, rows)
         self._extend(name, folder, rows.schema)
-        return count
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def upsert(
         self,
@@ -153,7 +152,7 @@ class Transaction(Lake):
         version: Sequence[str] = (),
         replaces: DataFrame | None = None,
         queue: str | None = None,
-    ) -> int:
+    ) -> DataFrame:
         """Put `rows` in place of the stored rows with the same `keys`; other keys survive.
 
         With `version`, a row only displaces one that sorts lower by those columns, so late and
@@ -169,14 +168,13 @@ class Transaction(Lake):
                 newer = without_stale(rows, self.read(name), keys, version)
                 return self.upsert(name, newer, keys, replaces=replaces, queue=queue)
         rows = self._shaped_for(name, rows)
-        folder, count = self._write(name, rows)
-        if replaces is None and count:
-            replaces = self.spark.read.schema(rows.schema).parquet(folder)
-        if replaces is not None and self.has(name):
-            self._clear(name, replaces, keys)
+        folder = self._write(name, rows)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        if self.has(name):
+            self._clear(name, written if replaces is None else replaces, keys)
         for table in filter(None, (name, queue)):
             self._extend(table, folder, rows.schema)
-        return count
+        return written
 
     def _clear(self, name: str, cleared: DataFrame, keys: list[str]) -> None:
         """Swap the files that hold any of the `cleared` keys for copies without them."""
@@ -189,7 +187,7 @@ class Transaction(Lake):
             for path in touched:
                 kept.remove(path)
             survivors = self._scan(table["schema"], touched).join(cleared, keys, "left_anti")
-            rewritten, _ = self._write(name, survivors)
+            rewritten = self._write(name, survivors)
             self._set("tables", name, table | {"paths": [*sorted(kept), rewritten]})
 
     def _extend(self, name: str, folder: str, schema: StructType) -> None:
@@ -205,10 +203,10 @@ class Transaction(Lake):
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
         return rows.select(schema.names).to(schema)
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
-        folder, written = self.new_folder(name), Observation()
-        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        return folder, written.get["rows"]
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self.new_folder(name)
+        rows.write.parquet(folder)
+        return folder
 
     def _set(self, section: str, name: str, value: object) -> None:
         with self._lock:

@@ -15,8 +15,8 @@ SERVED_TABLES = (
 )
 
 
-def export_tables(tables: Mapping[str, DataFrame], copy: Lake) -> dict[str, int]:
-    """Make `tables` the whole content of `copy` in one step, and return their row counts.
+def export_tables(tables: Mapping[str, DataFrame], copy: Lake) -> None:
+    """Make `tables` the whole content of `copy` in one step.
 
     The copy is a lake of its own, so `Lake.sql` answers the same queries from it as from the
     warehouse.
@@ -24,7 +24,7 @@ def export_tables(tables: Mapping[str, DataFrame], copy: Lake) -> dict[str, int]
     with copy.transaction() as pending:
         for name in copy.tables():
             pending.drop(name)
-        return pending.replace_together(tables)
+        pending.replace_together(tables)
 
 
 def table_profile(lake: Lake) -> DataFrame:

@@ -37,7 +37,7 @@ def test_from_loose_files_to_predictions(spark, tmp_path, capsys, published):
     run("load-pages", inbox / "venues.yaml", "--strict")
     assert "not_null" not in run("build", "--strict")
     assert "train" in run("train", "baseline")
-    assert json.loads(run("export", tmp_path / "copy"))["gold.dim_venues"] == 1
+    assert "|dim_venues|1|1|" in run("export", tmp_path / "copy").replace(" ", "")
     assert "|2 " in run("sql", "SELECT count(*) FROM match_set", lake="copy")
 
     request = {"request_id": 1, "target_date": make.day(9), "team_home": "A", "team_away": "B"}

@@ -20,8 +20,8 @@ def reopened(lake: Lake) -> Lake:
 
 def test_tables_and_marks_appear_together(lake, rows):
     with lake.transaction() as pending:
-        assert pending.replace("silver.one", rows(("a", 1), ("b", 1))) == 2
-        assert pending.replace("silver.empty", rows()) == 0
+        assert pending.replace("silver.one", rows(("a", 1), ("b", 1))).count() == 2
+        assert pending.replace("silver.empty", rows()).isEmpty()
         pending.set_mark("batch", 0)
         assert pending.read("silver.one").count() == 2
         assert lake.tables() == reopened(lake).tables() == []
@@ -53,7 +53,7 @@ def test_an_upsert_rewrites_only_the_files_it_touches(lake, rows):
     with lake.transaction() as pending:
         pending.append("silver.one", rows(("c", 1), ("d", 1)))
         before = pending.read("silver.one")
-        assert pending.upsert("silver.one", rows(("c", None), ("e", 0)), ["key"]) == 2
+        assert pending.upsert("silver.one", rows(("c", None), ("e", 0)), ["key"]).count() == 2
     after = lake.read("silver.one")
     assert tuples(after) == [("a", 1), ("b", 1), ("c", None), ("d", 1), ("e", 0)]
     assert set(before.inputFiles()) & set(after.inputFiles()) == untouched
@@ -64,7 +64,7 @@ def test_a_versioned_upsert_ignores_late_and_repeated_rows(lake, rows):
     with lake.transaction() as pending:
         batches = [rows(("a", 2), ("b", 2)), rows(("a", 1), ("b", 3)), rows(("a", 1), ("b", 3))]
         written = [pending.upsert("silver.one", b, ["key"], version=["version"]) for b in batches]
-    assert written == [2, 1, 0]
+    assert [added.count() for added in written] == [2, 1, 0]
     assert tuples(lake.read("silver.one")) == [("a", 2), ("b", 3)]
 
 
@@ -90,7 +90,8 @@ def test_compaction_keeps_the_rows(lake, rows):
     with lake.transaction() as pending:
         for key in "abc":
             pending.append("silver.one", rows((key, 1)))
-    assert lake.compact("silver.one") == 3
+    lake.compact("silver.one")
+    assert tuples(lake.read("silver.one")) == [("a", 1), ("b", 1), ("c", 1)]
     assert len(lake.read("silver.one").inputFiles()) == 1
 
 
