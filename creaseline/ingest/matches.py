@@ -232,18 +232,15 @@ def load_matches(
     if not with_deliveries:
         parsed = parsed.drop("innings_list")
     with cached(parsed), lake.transaction() as pending:
-        rejected = _quarantine(pending, parsed)
+        errors = _quarantine(pending, parsed).count()
         accepted = _newest_versions(parsed, lake) if newest_wins else parsed
         matches = match_rows(accepted).withColumn("parsed_at", stamp(parsed_at))
-        writes = {
-            "errors": lambda: rejected,
-            "matches": lambda: pending.upsert(MATCHES, matches, ["match_id"]),
-        }
+        writes = {"matches": lambda: pending.upsert(MATCHES, matches, ["match_id"])}
         if with_deliveries:
             writes["deliveries"] = lambda: pending.upsert(
                 DELIVERIES, delivery_rows(accepted), ["match_id"], replaces=matches
             )
-        report = count_written(lake.spark, writes)
+        report = count_written(lake.spark, writes) | {"errors": errors}
     log.info("loaded silver matches: %s", report)
     return report
 
