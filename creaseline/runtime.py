@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_BYTES = 32 << 20
-TINY_INPUT_BYTES = 256 << 10
+BROADCAST_ROW_OVERHEAD = 24
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -60,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="creaseline-")
     if context.getCheckpointDir() is None:
@@ -79,6 +80,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: for wide rows of which some readers need few columns."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions read them. Lost blocks are recomputed.
@@ -129,15 +137,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast `rows` in a join if they are small; if not, the join shuffles and splits hot keys.
 
-    Rows that come from tiny files are small for certain. All others are measured, because the
-    planner overrates aggregates and narrow columns so much that it would start to shuffle the
-    other side before finding out.
+    The rows are always measured. The planner's estimate comes from compressed bytes, so it can be
+    a thousand times too low, and a side that proves too large is therefore barred from broadcast.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > TINY_INPUT_BYTES:
-        size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        if size > MAX_BROADCAST_BYTES:
-            return rows
-    return rows.hint("broadcast")
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BROADCAST_ROW_OVERHEAD
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
