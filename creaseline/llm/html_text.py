@@ -114,13 +114,15 @@ def _drop_furniture(page: Page) -> None:
             continue
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        words = _name_words(element) if element.attributes else set()
+        # Within listings, names such as "comment" only colour the code.
+        is_named = element.attributes and element.parent.tag not in ("pre", "code")
+        words = _name_words(element) if is_named else set()
         is_header = element.tag == "header" or "header" in words and element.tag not in HEADINGS
         heads_article = element in in_article or not words.isdisjoint(_ARTICLE_WORDS)
         hinted = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         if (hinted or is_header and not heads_article) and element.tag not in ("html", "body"):
             wraps_page = element.has_landmark and 2 * sizes[element] > sizes[page.elements[0]]
-            element.dropped = is_header or not wraps_page
+            element.dropped = element.tag == "header" or not wraps_page
 
 
 def _score_paragraphs(page: Page) -> list[tuple[Element, str]]:

@@ -84,12 +84,15 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of equal row counts that all have the source mixture."""
+    """Each document's place in 16 shards of equal row counts that all have the source mixture.
+
+    The size, one more than the text's bytes, and the checksum take null text for empty.
+    """
     described = read_corpus_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
         "source",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "coalesce(crc32(text), 0) AS text_crc32",
     )
     law = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
     return (

@@ -88,7 +88,8 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark, data_d
         for doc in input_records(data_dir, "documents")
         if item["text"] in doc["text"]
     ]
-    assert quoted and tuples(benchmark_leaks(spark, data_dir), "doc_id", "item_id") == sorted(quoted)
+    found = tuples(benchmark_leaks(spark, data_dir), "doc_id", "item_id")
+    assert quoted and found == sorted(quoted)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])

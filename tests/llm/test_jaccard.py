@@ -69,8 +69,8 @@ def test_the_sample_corpus_equals_a_comparison_of_all_pairs(spark, data_dir):
 def test_awkward_rows_have_their_stated_results(spark):
     rng = random.Random(2)
     long = corpus.prose(rng, 120_000)
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two words"), (5, "two\nWORDS"), (6, "É"), (7, "é")]
-    rows += [(8, "a b c d e f g h"), (9, "a b c d e f g"), (10, "b c d e f g")]
+    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two words"), (5, "two\nWORDS"), (6, "É")]
+    rows += [(7, "é"), (8, "a b c d e f g h"), (9, "a b c d e f g"), (10, "b c d e f g")]
     rows += [(11, " ".join(long)), (12, " ".join(corpus.edited(rng, long, 900)))]
     extra = [rows[3], rows[3], (8, "q r s t u v"), (None, "two words")]
     docs = corpus.with_clutter(corpus.texts(spark, rows + extra), "size", "digest", "set_id")

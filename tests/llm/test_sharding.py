@@ -59,5 +59,5 @@ def test_the_plan_describes_fewer_rows_than_shards(spark, tmp_path):
     assert tuples(plan, "doc_id", "size", "text_crc32", "law", "slot", "grown_shard") == [
         (1, 4, zlib.crc32("né".encode()), "rows", 0, None),
         (2, 1, 0, "rows", 0, None),
-        (3, 1, None, "rows", 0, None),
+        (3, 1, 0, "rows", 0, None),
     ]

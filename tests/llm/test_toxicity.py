@@ -35,10 +35,9 @@ def test_features_read_through_disguises_and_keep_texts_apart():
 
 def test_held_out_documents_are_judged_well_and_calibrated(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
-    score, predicted, toxic = np.array(
-        tuples(judged.filter("held_out"), "score", "predicted", "toxic")
-    ).T
+    labels = read_corpus_table(spark, folder, "labels")
+    judged = toxicity_scores(spark, folder).filter("held_out").join(labels, "doc_id")
+    score, predicted, toxic = np.array(tuples(judged, "score", "predicted", "toxic")).T
     assert np.array_equal(predicted, score >= 0.5) and 0 <= score.min() < score.max() <= 1
     assert predicted[toxic == 1].mean() > 0.9 and predicted[toxic == 0].mean() < 0.01
     assert abs(score.mean() - toxic.mean()) < 0.01
