@@ -1,11 +1,12 @@
 """Choosing among the rows that share a key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.runtime import broadcast_if_small
+from creaseline.runtime import hint_by_size, total_bytes
 
 
 def latest_per_key(
@@ -21,10 +22,32 @@ def latest_per_key(
     return ranked.filter(F.col("_age") <= count).drop("_age")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct keys of a batch, measured once for their range and for a possible broadcast."""
+
+    names: list[str]
+    keys: DataFrame
+    in_range: Column
+
+    @staticmethod
+    def of(batch: DataFrame, names: list[str]) -> "KeySet":
+        keys, first = batch.select(names).distinct(), F.col(names[0])
+        measured = keys.agg(total_bytes(), F.min(first), F.max(first)).toArrow()
+        size, low, high = (column[0].as_py() for column in measured.columns)
+        return KeySet(names, hint_by_size(keys, size), first.between(F.lit(low), F.lit(high)))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        found = rows.filter(self.in_range).join(self.keys, self.names, "left_semi")
+        return found.select(rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.keys, self.names, "left_anti").select(rows.columns)
+
+
 def with_keys_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The `stored` rows whose key occurs in `batch`. For a small batch they are not shuffled."""
-    wanted = broadcast_if_small(batch.select(keys))
-    return stored.join(wanted, keys, "left_semi").select(stored.columns)
+    return KeySet.of(batch, keys).matching(stored)
 
 
 def without_stale(

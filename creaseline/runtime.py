@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -140,8 +140,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     The rows are always measured. The planner's estimate comes from compressed bytes, so it can be
     a thousand times too low, and a side that proves too large is therefore barred from broadcast.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + BROADCAST_ROW_OVERHEAD
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return hint_by_size(rows, rows.agg(total_bytes()).first()[0])
+
+
+def total_bytes() -> Column:
+    """An aggregate for about how much memory all rows would take in a broadcast."""
+    row_bytes = f"octet_length(to_json(struct(*))) + {BROADCAST_ROW_OVERHEAD}"
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
+def hint_by_size(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark reads tables from."""
+"""Single files on whichever file system Spark reads tables from."""
 
 import uuid
 
@@ -15,6 +15,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def copy_matching(spark: SparkSession, pattern: str, destination_prefix: str) -> int:
+    """Copy the files that match a glob pattern, with their times, and return their number."""
+    system, location = _locate(spark, pattern)
+    files = [status for status in system.globStatus(location) or () if status.isFile()]
+    for status in files:
+        target_system, target = _locate(spark, destination_prefix + status.getPath().getName())
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            system, status.getPath(), target_system, target, False, system.getConf()
+        )
+        target_system.setTimes(target, status.getModificationTime(), -1)
+    return len(files)
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the file that sorts last among those matching a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -2,8 +2,9 @@
 
 Plain Parquet can neither be merged into nor overwritten while it is being read. So every write
 goes to a new folder under `<root>/data`, and a small file under `<root>/commits` then says which
-paths make up each table. A job that stops halfway has changed nothing that a reader can see.
-Nothing is ever deleted, and one application writes to a lake at a time.
+paths make up each table that has changed; for the others it names the commit that does. A job
+that stops halfway has changed nothing that a reader can see. Nothing is ever deleted, and one
+application writes to a lake at a time.
 """
 
 import json
@@ -11,16 +12,20 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial, reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creaseline.operators.keyed import without_stale
-from creaseline.runtime import broadcast_if_small, cached, concurrently, scratch_folder
+from creaseline.operators.keyed import KeySet, without_stale
+from creaseline.runtime import cached, concurrently, scratch_folder
 from creaseline.sources import filesystem
 
+# The folder names of a partitioned table. The prefix keeps empty text apart from null.
+_PARTITION, _PARTITION_PREFIX = "partition", "of-"
+
 
 def short_name(table: str) -> str:
     """A table's name without its layer."""
@@ -40,9 +45,9 @@ class Lake:
         self._lock = threading.Lock()
         self._version = 0
         self._state = {"tables": {}, "marks": {}}
+        self._changed_in: dict[str, int] = {}
         if newest := filesystem.last_name(spark, f"{self.root}/commits/*.json"):
-            self._version = int(newest.removesuffix(".json"))
-            self._state = json.loads(filesystem.read_text(spark, f"{self.root}/commits/{newest}"))
+            self._open(int(newest.removesuffix(".json")))
 
     @staticmethod
     def scratch(spark: SparkSession) -> "Lake":
@@ -62,7 +67,7 @@ class Lake:
         """The table as it is now. The result stays valid whatever is published later."""
         if not self.has(name):
             raise LookupError(f"no table {name} in {self.root}")
-        return self._scan(**self._state["tables"][name])
+        return self._scan(self._state["tables"][name])
 
     def sql(self, query: str) -> DataFrame:
         """Run a query in which `gold.dim_teams` is called `gold_dim_teams` or `dim_teams`.
@@ -81,7 +86,7 @@ class Lake:
         return self.spark.sql(f"WITH {views} (\n{body}\n)", **used)
 
     def new_folder(self, name: str) -> str:
-        return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        return f"{self.root}/data/{name}/write={uuid.uuid4().hex}"
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -98,17 +103,47 @@ class Lake:
             concurrently(self.spark, writes)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small writes have scattered into evenly sized files."""
-        self.replace_together({name: self.read(name).hint("rebalance")})
+        """Rewrite a table that many small writes have scattered, in the layout that they chose."""
+        rows, table = self.read(name), self._state["tables"][name]
+        with self.transaction() as pending:
+            pending.drop(name)
+            if keys := table.get("keys"):
+                pending.upsert(name, rows, keys)
+            else:
+                pending.append(name, rows.hint("rebalance"), table.get("partition_by"))
 
-    def _publish(self, changes: dict) -> None:
-        state = _with_changes(self._state, changes)
-        commit = f"{self.root}/commits/{self._version + 1:012d}.json"
-        filesystem.create_text(self.spark, commit, json.dumps(state))
-        self._state, self._version = state, self._version + 1
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
 
-    def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+    def _open(self, version: int) -> None:
+        @cache
+        def commit(number: int) -> dict:
+            return json.loads(filesystem.read_text(self.spark, self._commit_path(number)))
+
+        listed = commit(version)["tables"].items()
+        self._changed_in = {name: at if isinstance(at, int) else version for name, at in listed}
+        tables = {name: commit(at)["tables"][name] for name, at in self._changed_in.items()}
+        self._state, self._version = commit(version) | {"tables": tables}, version
+
+    def _publish(self, changes: dict) -> None:
+        state, version = _with_changes(self._state, changes), self._version + 1
+        listed = {n: changes["tables"].get(n) or self._changed_in[n] for n in state["tables"]}
+        commit = json.dumps(state | {"tables": listed})
+        filesystem.create_text(self.spark, self._commit_path(version), commit)
+        self._changed_in |= dict.fromkeys(changes["tables"], version)
+        self._state, self._version = state, version
+
+    def _scan(self, table: dict) -> DataFrame:
+        schema, scans = StructType.fromJson(table["schema"]), []
+        if table["paths"]:
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            scans.append(reader.parquet(*table["paths"]))
+        if folders := table.get("partitioned"):
+            reader = self.spark.read.schema(StructType([*schema]).add(_PARTITION, "string"))
+            rows = reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
+            value = F.url_decode(F.substr(_PARTITION, F.lit(len(_PARTITION_PREFIX) + 1)))
+            scans.append(rows.withColumn(table["partition_by"], value).select(schema.names))
+        return reduce(DataFrame.union, scans)
 
 
 class Transaction(Lake):
@@ -137,11 +172,18 @@ class Transaction(Lake):
         self.adopt(name, self._write(name, rows), rows.schema)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add `rows`. With `partition_by`, a filter on that text column skips whole folders."""
         rows = self._shaped_for(name, rows)
-        folder = self._write(name, rows)
-        self._extend(name, folder, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        added = {"schema": rows.schema.toNullable().jsonValue(), "paths": []}
+        if partition_by:
+            value = F.concat(F.lit(_PARTITION_PREFIX), F.url_encode(partition_by))
+            folder = self._write(name, rows.withColumn(_PARTITION, value), _PARTITION)
+            added |= {"partition_by": partition_by, "partitioned": [folder]}
+        else:
+            added["paths"] = [self._write(name, rows)]
+        self._extend(name, added)
+        return self._scan(added)
 
     def upsert(
         self,
@@ -160,41 +202,48 @@ class Transaction(Lake):
         than `rows` has, as when a parent has lost all of its children. The written rows are also
         added to the table `queue`, without a copy, for a later job that wants only what changed.
 
-        The key columns of the table are scanned, but only files that hold a replaced key are
-        rewritten.
+        Rows are written in key ranges. The search for replaced keys skips whatever lies outside
+        their range by the Parquet statistics, and only files that hold one are rewritten.
         """
-        if version and self.has(name):
-            with cached(rows):
+        with cached(rows):
+            if version and self.has(name):
                 newer = without_stale(rows, self.read(name), keys, version)
                 return self.upsert(name, newer, keys, replaces=replaces, queue=queue)
-        rows = self._shaped_for(name, rows)
-        folder = self._write(name, rows)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
+            shaped = self._shaped_for(name, rows)
+            folder = self._write(name, shaped.repartitionByRange(*keys).sortWithinPartitions(*keys))
+        added = {"schema": shaped.schema.toNullable().jsonValue(), "paths": [folder]}
+        written = self._scan(added)
         if self.has(name):
-            self._clear(name, written if replaces is None else replaces, keys)
-        for table in filter(None, (name, queue)):
-            self._extend(table, folder, rows.schema)
+            self._clear(name, KeySet.of(written if replaces is None else replaces, keys))
+        self._extend(name, added | {"keys": keys})
+        if queue:
+            self._extend(queue, added)
         return written
 
-    def _clear(self, name: str, cleared: DataFrame, keys: list[str]) -> None:
+    def _clear(self, name: str, cleared: KeySet) -> None:
         """Swap the files that hold any of the `cleared` keys for copies without them."""
-        table, stored = self._state["tables"][name], self.read(name)
-        cleared = broadcast_if_small(cleared.select(keys))
-        hits = stored.select(*keys, "_metadata.file_path").join(cleared, keys, "left_semi")
-        touched = [_plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()]
-        if touched:
-            kept = set(map(_plain_path, stored.inputFiles()))
-            for path in touched:
-                kept.remove(path)
-            survivors = self._scan(table["schema"], touched).join(cleared, keys, "left_anti")
-            rewritten = self._write(name, survivors)
-            self._set("tables", name, table | {"paths": [*sorted(kept), rewritten]})
-
-    def _extend(self, name: str, folder: str, schema: StructType) -> None:
-        if table := self._state["tables"].get(name):
-            self._set("tables", name, table | {"paths": [*table["paths"], folder]})
-        else:
-            self.adopt(name, folder, schema)
+        table = self._state["tables"][name]
+        if "partitioned" in table:
+            raise ValueError(f"{name} is partitioned, so it can only be appended to")
+        hits = cleared.matching(self.read(name).select(*cleared.names, "_metadata.file_path"))
+        touched = {_plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
+        if not touched:
+            return
+        survivors = cleared.others(self._scan(table | {"paths": sorted(touched)}))
+        affected = {file.rsplit("/", up)[0] for file in touched for up in range(file.count("/"))}
+        kept = []
+        for path in table["paths"]:
+            if _plain_path(filesystem.full_uri(self.spark, path)) in affected:
+                files = self._scan(table | {"paths": [path]}).inputFiles()
+                kept += sorted(set(map(_plain_path, files)) - touched)
+            else:
+                kept.append(path)
+        self._set("tables", name, table | {"paths": [*kept, self._write(name, survivors)]})
+
+    def _extend(self, name: str, added: dict) -> None:
+        table = self._state["tables"].get(name, {})
+        lists = {n: table.get(n, []) + added[n] for n in ("paths", "partitioned") if n in added}
+        self._set("tables", name, added | table | lists)
 
     def _shaped_for(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` with the stored table's columns and types; a missing column is an error."""
@@ -203,9 +252,9 @@ class Transaction(Lake):
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
         return rows.select(schema.names).to(schema)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition: str | None = None) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition)
         return folder
 
     def _set(self, section: str, name: str, value: object) -> None:

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from creaseline import runtime
+from creaseline.operators.keyed import KeySet
 from tests.support import physical_plan
 
 
@@ -13,8 +14,9 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert runtime.scratch_folder(spark, "anything").startswith(folder)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -29,7 +31,15 @@ def test_a_bounded_collect_refuses_rather_than_cuts(spark):
 def test_only_small_sides_are_broadcast(spark, configure, monkeypatch, limit, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", limit)
-    monkeypatch.setattr(runtime, "TINY_INPUT_BYTES", 10)
     joined = spark.range(500).join(runtime.broadcast_if_small(spark.range(100)), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
     assert joined.count() == 100
+
+
+def test_a_tiny_file_of_millions_of_rows_is_not_broadcast(spark, tmp_path):
+    folder = tmp_path / "keys"
+    spark.range(2_000_000).selectExpr("repeat('k', 40) AS key").write.parquet(str(folder))
+    assert sum(file.stat().st_size for file in folder.iterdir()) < 100_000
+    keys, rows = spark.read.parquet(str(folder)), spark.range(9).selectExpr("string(id) AS key")
+    assert "Broadcast" not in physical_plan(rows.join(runtime.broadcast_if_small(keys), "key"))
+    assert KeySet.of(keys, ["key"]).keys.count() == 1
