@@ -8,20 +8,58 @@ from pyspark.sql import functions as F
 # Spark's reader accepts single quotes and NaN unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON's tokens. A string is matched as far as it is sound, with its closing quote if it gets there.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+("?)'
+_SCALAR = r"true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+
+# JSON's grammar over tokens, with " for a string and 0 for any other scalar. Each key is what is
+# expected and the token met; its value is what is expected then. V is a value and K a key, while
+# A and O are the start of an array or object, and a and o their rest.
+_GRAMMAR = {
+    **{'V"': "", "V0": "", "V[": "A", "V{": "O", 'K"': "", "::": ""},
+    **{'A"': "a", "A0": "a", "A[": "Aa", "A{": "Oa", "A]": "", "a,": "Va", "a]": ""},
+    **{'O"': ":Vo", "O}": "", "o,": "K:Vo", "o}": ""},
+}
+
 
 def is_well_formed(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any shape, in valid UTF-8. Never null.
 
-    Spark's parsers stop after the first value and ignore what follows it. So the text is put in
-    a list in front of a seal made from its own hash, and the seal has to come out second. The
-    first reading skips over an object without building it; the second takes all other values.
+    Spark's parser is quick but refuses deep nesting, long numbers and long keys, so what it
+    refuses is checked again against the grammar itself.
+    """
+    return F.coalesce(F.is_valid_utf8(text) & (_parses(text) | _fits_grammar(text)), F.lit(False))
+
+
+def _parses(text: Column) -> Column:
+    """Spark's parsers stop after the first value and ignore what follows it.
+
+    So the text is put in a list in front of a seal made from its own hash, and the seal has to come
+    out second. Reading it as a struct skips over an object without building it.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
     after_object = F.get(F.from_json(sealed, "array<struct<_seal:string>>", STRICT_JSON), 1)
     after_other = F.get(F.from_json(sealed, "array<string>", STRICT_JSON), 1)
-    second = F.coalesce(after_object["_seal"], F.get_json_object(after_other, "$._seal"))
-    return F.coalesce(F.is_valid_utf8(text) & (second == seal), F.lit(False))
+    return F.coalesce(after_object["_seal"], F.get_json_object(after_other, "$._seal")) == seal
+
+
+def _fits_grammar(text: Column) -> Column:
+    # Every string leaves a mark that no rule accepts, which only its closing quote takes away.
+    quoted = F.regexp_replace(text, _STRING, "?$1")
+    tokens = F.regexp_replace(F.regexp_replace(quoted, _SCALAR, "0"), r'[ \t\n\r]+|\?(?=")', "")
+    grammar = constant(_GRAMMAR, "map<string, string>")
+
+    def advance(expected: Column, token: Column) -> Column:
+        then = F.try_element_at(grammar, F.concat(F.left(expected, F.lit(1)), token))
+        return F.concat(then, F.substr(expected, F.lit(2)))
+
+    def fits(found: Column) -> Column:
+        # Most damaged documents are cut off, which their brackets show at far less cost.
+        unopened, unclosed = (F.octet_length(F.translate(found, pair, "")) for pair in ("[{", "]}"))
+        return (unopened == unclosed) & (F.aggregate(F.split(found, ""), F.lit("V"), advance) == "")
+
+    return F.exists(F.array(tokens), fits)
 
 
 def constant(value: object, ddl: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.json_text import is_well_formed
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import count_written
+from creaseline.runtime import cached, count_written
 from creaseline.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -24,36 +24,41 @@ def match_id_of(file_name: Column) -> Column:
     return F.left(file_name, F.length(file_name) - len(".json"))
 
 
-def document_versions(files: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
-    """A bronze row for every well-formed `<match_id>.json` among `files`."""
-    usable = _json_files(files).filter(is_well_formed(F.col("raw_content")))
-    match_id = match_id_of(F.col("file_name"))
-    return usable.select(
-        match_id.alias("match_id"),
-        F.format_string(source_url, match_id).alias("source_url"),
-        "raw_content",
-        "ingested_at",
+def checked_files(*file_sets: DataFrame) -> DataFrame:
+    """The `.json` files of all sets, with whether each is `well_formed` and its `precedence`."""
+    ranked = (
+        files.select("file_name", "ingested_at", "raw_content", F.lit(-place).alias("precedence"))
+        for place, files in enumerate(file_sets)
     )
+    named = reduce(DataFrame.union, ranked).filter(F.col("file_name").endswith(".json"))
+    return named.withColumn("well_formed", is_well_formed(F.col("raw_content")))
+
+
+def document_versions(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
+    """A bronze row for every well-formed one of the `checked_files`."""
+    return _as_documents(checked.filter("well_formed"), source_url)
 
 
-def newest_documents(*file_sets: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
+def newest_documents(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
     """The newest well-formed version of each match. On equal times the earlier set wins."""
-    ranked = (
-        document_versions(files, source_url).withColumn("precedence", F.lit(-place))
-        for place, files in enumerate(file_sets)
-    )
-    versions = reduce(DataFrame.unionByName, ranked)
-    return latest_per_key(versions, ["match_id"], ["ingested_at", "precedence"]).drop("precedence")
+    version = ["ingested_at", "precedence"]
+    newest = latest_per_key(checked.filter("well_formed"), ["file_name"], version)
+    return _as_documents(newest, source_url)
 
 
-def malformed_files(files: DataFrame) -> DataFrame:
-    malformed = _json_files(files).filter(~is_well_formed(F.col("raw_content")))
+def malformed_files(checked: DataFrame) -> DataFrame:
+    malformed = checked.filter("NOT well_formed").select("file_name", "ingested_at", "raw_content")
     return malformed.distinct().withColumn("reason", F.lit("malformed JSON"))
 
 
-def _json_files(files: DataFrame) -> DataFrame:
-    named = files.filter(F.col("file_name").endswith(".json"))
-    return named.select("file_name", "ingested_at", "raw_content")
+def _as_documents(files: DataFrame, source_url: str) -> DataFrame:
+    match_id = match_id_of(F.col("file_name"))
+    return files.select(
+        match_id.alias("match_id"),
+        F.format_string(source_url, match_id).alias("source_url"),
+        "raw_content",
+        "ingested_at",
+    )
 
 
 def load_bronze(
@@ -67,8 +72,15 @@ def load_bronze(
     A file only displaces an older version of its match. What is loaded also joins the `queue` of
     documents that wait to be parsed. Returns the number of rows `loaded` and of `malformed` files.
     """
-    newest = newest_documents(*file_sets, source_url=source_url)
-    malformed = malformed_files(reduce(DataFrame.unionByName, file_sets))
+    with cached(checked_files(*file_sets)) as checked:
+        return load_checked_files(lake, checked, source_url, queue)
+
+
+def load_checked_files(
+    lake: Lake, checked: DataFrame, source_url: str = SOURCE_URL, queue: str | None = None
+) -> dict[str, int]:
+    """`load_bronze` for a caller that has cached the `checked_files` for a use of its own."""
+    newest, malformed = newest_documents(checked, source_url), malformed_files(checked)
     with lake.transaction() as pending:
         writes = {
             "loaded": lambda: pending.upsert(

@@ -56,9 +56,10 @@ def rejection_reasons(files: DataFrame, responses: DataFrame) -> DataFrame:
 
     A reason that starts on one day and keeps coming points to a change of format at the source.
     """
-    documents = matches.parse_matches(bronze.newest_documents(files))
+    checked = bronze.checked_files(files)
+    documents = matches.parse_matches(bronze.newest_documents(checked))
     verdicts = {
-        "match file": (bronze.malformed_files(files), "file_name", "ingested_at"),
+        "match file": (bronze.malformed_files(checked), "file_name", "ingested_at"),
         "match document": (documents, "match_id", "raw_ingested_at"),
         "venue summary": (venues.newest_summaries(responses), "raw_response_id", "fetched_at"),
         "fixture page": (fixtures.parse_pages(responses), "raw_response_id", "fetched_at"),

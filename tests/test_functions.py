@@ -1,5 +1,6 @@
 import hashlib
 import json
+import random
 from datetime import UTC, date, datetime
 from fractions import Fraction
 
@@ -29,6 +30,24 @@ def test_well_formed_takes_one_json_value_of_any_shape(apply):
     assert apply(json_text.is_well_formed, damaged) == [False] * len(damaged)
 
 
+def test_beyond_the_parsers_limits_the_verdicts_equal_pythons(apply):
+    def parses(document: str) -> bool:
+        try:
+            json.loads(document)
+        except ValueError:
+            return False
+        return True
+
+    # A sound document and random damage to it, made up for this test.
+    sound = r'{"a": [1, -0.5e+3, true, null, {}], "b\"?\u00e9": {"c": [[], ""], "d": 10}}'
+    scraps, rng = ["", *'{}[]:,"\\0?.e \t', "false"], random.Random(1)
+    places = [(rng.randrange(len(sound)), rng.randint(0, 2)) for _ in range(1500)]
+    variants = [sound[:at] + rng.choice(scraps) + sound[at + cut :] for at, cut in places]
+    documents = [f"[{'7' * 1100}, {variant}]" for variant in variants]
+    expected = list(map(parses, documents))
+    assert apply(json_text.is_well_formed, documents) == expected and 100 < sum(expected) < 1400
+
+
 def test_well_formed_refuses_invalid_utf8(apply):
     def of_bytes(content):
         return json_text.is_well_formed(content.cast("string"))

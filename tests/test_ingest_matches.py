@@ -18,7 +18,7 @@ from tests.support import (
 
 def documents(spark, contents: dict, hours: int = 1):
     files = [make.match_file(f"{name}.json", hours, content) for name, content in contents.items()]
-    return bronze.newest_documents(make.table(spark, "match_files", files))
+    return bronze.newest_documents(bronze.checked_files(make.table(spark, "match_files", files)))
 
 
 def test_extraction_equals_plain_unzipping(spark, any_data_dir):

@@ -1,10 +1,13 @@
+import json
 from pathlib import Path
 
 import pytest
 
+from creaseline.ingest import bronze, matches
 from creaseline.runtime import local_table
 from creaseline.sources.lake import Lake
-from tests.support import tuples
+from tests import builders as make
+from tests.support import physical_plan, tuples
 
 SCHEMA = "key string, version int"
 
@@ -105,3 +108,43 @@ def test_sql_finds_tables_by_layer_and_name(lake, rows):
     assert [tuple(row) for row in lake.sql(query).collect()] == [("b{}", 3), ("a{}", 3)]
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
         lake.sql("SELECT * FROM items")
+
+
+def test_a_narrow_correction_leaves_most_files_alone(spark, lake, configure, many_partitions):
+    def load(ids: range, runs: int) -> set[str]:
+        document = make.match_document(make.innings("A", make.ball(runs), make.ball(runs)))
+        files = [make.match_file(f"{number}.json", runs, document) for number in ids]
+        checked = bronze.checked_files(make.table(spark, "match_files", files))
+        matches.load_matches(lake, bronze.newest_documents(checked))
+        return set(lake.read(matches.DELIVERIES).inputFiles())
+
+    configure("spark.sql.shuffle.partitions", "32")
+    before, after = load(range(1000, 1640), 1), load(range(1300, 1320), 4)
+    assert len(before) == 32 and len(before - after) <= 3
+    assert tuples(lake.read(matches.DELIVERIES).groupBy("runs_total").count()) == [
+        (1, 1240),
+        (4, 40),
+    ]
+
+
+def test_a_commit_lists_only_the_tables_that_it_changes(lake, rows):
+    lake.replace_together({"silver.one": rows(("a", 1)), "silver.two": rows()})
+    for version in (1, 2):
+        reopened(lake).replace_together({"silver.two": rows(("b", version))})
+    newest = json.loads(max(Path(lake.root, "commits").glob("*.json")).read_text())
+    assert newest["tables"]["silver.one"] == 1
+    assert tuples(reopened(lake).sql("TABLE one UNION TABLE two")) == [("a", 1), ("b", 2)]
+
+
+def test_a_filter_skips_the_other_partitions(lake, rows):
+    values = [(None, 1), ("", 1), ("a", 1), ("é/ %+=", 1)]
+    with lake.transaction() as pending:
+        pending.replace("bronze.log", rows(("a", 0)))
+        for batch in (rows(), rows(*values), rows(("a", 2))):
+            pending.append("bronze.log", batch, partition_by="key")
+    for _ in range(2):
+        stored = reopened(lake).read("bronze.log")
+        assert tuples(stored) == [*values[:2], ("a", 0), ("a", 1), ("a", 2), values[3]]
+        assert "PartitionFilters" in physical_plan(stored.filter("key = 'a'"))
+        assert stored.filter("key = 'a'").count() == 3
+        lake.compact("bronze.log")

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from creaseline.ingest import bronze
@@ -68,3 +70,22 @@ def test_a_large_archive_is_unpacked_in_several_batches(spark, monkeypatch):
     assert tuples(unpacked, "member_path", "content", "downloaded_at") == [
         (path, text.encode(), make.moment(5)) for path, text in members
     ]
+
+
+def test_hidden_names_and_huge_values_are_loaded_too(spark, lake, tmp_path):
+    contents = {
+        "_2": "{}",
+        ".3": "[]",
+        "deep": "[" * 1100 + "]" * 1100,
+        "long_key": '{"' + "k" * 60_000 + '": 1}',
+        "long_number": "[" + "7" * 1100 + "]",
+    }
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for match_id, content in contents.items():
+        (folder / f"{match_id}.json").write_text(content)
+        os.utime(folder / f"{match_id}.json", (0, make.moment(5).timestamp()))
+    report = bronze.load_bronze(lake, files.read_match_folder(spark, str(folder)))
+    assert report == {"loaded": 5, "malformed": 0}
+    stored = tuples(lake.read(bronze.BRONZE_MATCHES), "match_id", "raw_content", "ingested_at")
+    assert stored == sorted((*item, make.moment(5)) for item in contents.items())

@@ -57,11 +57,26 @@ def test_snapshot_runs_merge_into_the_same_history(spark, lake, odd_data_dir):
         now_closed = set(tuples(lake.read(snapshots.TEAM_HISTORY).filter("valid_to IS NOT NULL")))
         assert closed <= now_closed
         closed = now_closed
-    assert snapshots.update_team_history(lake, listings) == 0
+    assert snapshots.update_team_history(lake, listings) == {"versions": 0, "late": 0}
     expected = run_sql(odd_data_dir, statement("team_snapshot"))
     assert_same_table(lake.read(snapshots.TEAM_HISTORY), expected)
 
 
+def test_a_late_listing_is_merged_or_quarantined(spark, lake):
+    def merge(*listed: tuple[str, str, int]) -> dict[str, int]:
+        rows = [
+            {"team_canonical": team, "team_short_name": short, "listed_at": make.moment(hours)}
+            for team, short, hours in listed
+        ]
+        return snapshots.update_team_history(lake, make.table(spark, "team_listings", rows))
+
+    merge(("A", "a", 1), ("A", "aa", 3))
+    assert merge(("New", "n", 2), ("A", "a", 2), ("A", "x", 1)) == {"versions": 1, "late": 1}
+    assert merge(("A", "b", 3)) == {"versions": 0, "late": 1}
+    assert tuples(lake.read(snapshots.TEAM_HISTORY), "team_short_name") == [("a",), ("aa",), ("n",)]
+    assert tuples(lake.read(snapshots.LATE_LISTINGS), "team_short_name") == [("b",), ("x",)]
+
+
 def test_an_export_replaces_the_whole_copy(spark, lake, tmp_path):
     teams = make.team_aliases(spark)
     lake.replace_together({"gold.dim_teams": teams})
