@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.text import last_clause, mentions_any
 from creaseline.functions.times import iso_time, stamp
-from creaseline.ingest.responses import rejected_responses, usable_responses
+from creaseline.ingest.responses import NEWNESS, rejected_responses, usable_responses
 from creaseline.operators.documents import parse_documents
 from creaseline.operators.keyed import latest_per_key
 from creaseline.operators.ordered import value_versions
@@ -23,6 +23,9 @@ REJECTED_PAGES = "quarantine.fixture_pages"
 
 FIXTURE_SOURCE = "fixture_feed"
 
+# The columns of the fixture table that only say where a row came from, besides the response id.
+LINEAGE = ("fetched_at", "capture_id", "content_sha256", "parsed_at")
+
 # Phrases that mark a fixture's name as one of the league's. The short form keeps its space.
 LEAGUE_MARKERS = ("veldmar crown league", "vcl ")
 
@@ -47,11 +50,11 @@ PAGE_SHAPE = """
 
 def parse_pages(responses: DataFrame, source: str = FIXTURE_SOURCE) -> DataFrame:
     """One row per usable page, with its `elements` or the `reason` that rejects all of them."""
-    pages = spread(usable_responses(responses, source), "response_id")
+    pages = spread(usable_responses(responses, source), "raw_response_id")
     return parse_documents(pages, "response_body", PAGE_SHAPE).select(
-        F.col("response_id").alias("raw_response_id"),
+        *NEWNESS,
         "url",
-        "fetched_at",
+        "content_sha256",
         "reason",
         F.when(F.col("reason").isNull(), F.col("document.data")).alias("elements"),
     )
@@ -59,15 +62,14 @@ def parse_pages(responses: DataFrame, source: str = FIXTURE_SOURCE) -> DataFrame
 
 def _sightings(pages: DataFrame) -> DataFrame:
     listed = pages.select("*", F.posexplode("elements").alias("position", "element"))
-    columns = ["raw_response_id", "fetched_at", "position", "element.*"]
+    columns = [*NEWNESS, "content_sha256", "position", "element.*"]
     return listed.select(*columns).withColumnRenamed("id", "fixture_id")
 
 
 def fixture_rows(pages: DataFrame, league_markers: Sequence[str] = LEAGUE_MARKERS) -> DataFrame:
-    """The latest state of each fixture, with the `fetched_at` of the page it comes from."""
-    version = ["fetched_at", "raw_response_id", "position"]
+    """The latest state of each fixture, with the lineage of the page that it comes from."""
     name = F.col("name")
-    return latest_per_key(_sightings(pages), ["fixture_id"], version).select(
+    return latest_per_key(_sightings(pages), ["fixture_id"], [*NEWNESS, "position"]).select(
         "fixture_id",
         name.alias("match_name"),
         F.col("matchType").alias("match_type"),
@@ -80,6 +82,8 @@ def fixture_rows(pages: DataFrame, league_markers: Sequence[str] = LEAGUE_MARKER
         mentions_any(name, league_markers).alias("is_league"),
         "raw_response_id",
         "fetched_at",
+        "capture_id",
+        "content_sha256",
     )
 
 
@@ -110,11 +114,10 @@ def load_fixtures(
     with cached(parse_pages(responses)) as pages, lake.transaction() as pending:
         report = page_counts(pages, league_markers).first().asDict()
         fixtures = fixture_rows(pages, league_markers).withColumn("parsed_at", stamp(parsed_at))
-        version = ["fetched_at", "raw_response_id"]
         concurrently(
             lake.spark,
             [
-                lambda: pending.upsert(FIXTURES, fixtures, ["fixture_id"], version=version),
+                lambda: pending.upsert(FIXTURES, fixtures, ["fixture_id"], version=NEWNESS),
                 lambda: pending.upsert(REJECTED_PAGES, rejected_responses(pages), ["response_id"]),
             ],
         )
@@ -125,5 +128,5 @@ def load_fixtures(
 def status_history(pages: DataFrame) -> DataFrame:
     """One row per stretch of time in which a fixture's status stayed the same."""
     moment = ["fixture_id", "fetched_at"]
-    sightings = latest_per_key(_sightings(pages), moment, ["raw_response_id", "position"])
+    sightings = latest_per_key(_sightings(pages), moment, [*NEWNESS, "position"])
     return value_versions(sightings, ["fixture_id"], "fetched_at", "status")

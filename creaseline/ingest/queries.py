@@ -14,7 +14,7 @@ TRIAL_DOCUMENTS = 100
 
 def bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `bronze_match_load`, without writing them."""
-    return bronze.newest_documents(read_table(spark, data_dir, "match_files"))
+    return bronze.newest_documents(bronze.checked_files(read_table(spark, data_dir, "match_files")))
 
 
 def current_venues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def current_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `fixture_load`, without writing them."""
     pages = fixtures.parse_pages(read_table(spark, data_dir, "http_responses"))
-    return fixtures.fixture_rows(pages).drop("fetched_at")
+    return fixtures.fixture_rows(pages).drop(*fixtures.LINEAGE)
 
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def fixture_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the logged fixture pages into a table with the latest state of each fixture."""
     lake = Lake.scratch(spark)
     fixtures.load_fixtures(lake, read_table(spark, data_dir, "http_responses"))
-    return lake.read(fixtures.FIXTURES).drop("fetched_at", "parsed_at")
+    return lake.read(fixtures.FIXTURES).drop(*fixtures.LINEAGE)
 
 
 def fixture_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

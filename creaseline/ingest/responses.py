@@ -1,6 +1,8 @@
 """The append-only log of web responses, from which venues and fixtures are parsed."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 from creaseline.functions.json_text import is_json_null, is_well_formed
 from creaseline.functions.text import redact_url
 from creaseline.operators.ordered import value_versions, with_position
-from creaseline.runtime import concurrently
+from creaseline.runtime import broadcast_if_small, checkpoint, concurrently, spread
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import SCHEMAS
 
@@ -24,8 +26,13 @@ LOG_SCHEMA = SCHEMAS["http_responses"] + ", capture_id bigint"
 
 FIRST_ERROR_STATUS = 400
 
-# Capture ids that lie this close together are simply shifted to give response ids.
-_MAX_SHIFTED_SPAN = 2**36
+# The marks with the log's greatest id, and with that up to which it has been parsed.
+LAST_ID = "responses.last_id"
+PARSED_ID = "responses.parsed_id"
+
+# Which of two parsed responses is the newer. Capture ids decide before response ids, which depend
+# on the batches that captures happened to arrive in.
+NEWNESS = ("fetched_at", "capture_id", "raw_response_id")
 
 
 def is_usable() -> Column:
@@ -34,7 +41,11 @@ def is_usable() -> Column:
 
 
 def usable_responses(responses: DataFrame, source: str) -> DataFrame:
-    return responses.filter((F.col("source") == source) & is_usable())
+    """The usable responses of one source, with the columns of `NEWNESS`."""
+    usable = responses.filter((F.col("source") == source) & is_usable())
+    if "capture_id" not in usable.columns:
+        usable = usable.withColumn("capture_id", F.lit(None).cast("bigint"))
+    return usable.withColumnRenamed("response_id", "raw_response_id")
 
 
 def normalize_captures(captures: DataFrame) -> DataFrame:
@@ -52,22 +63,26 @@ def normalize_captures(captures: DataFrame) -> DataFrame:
 
 
 def with_response_ids(captures: DataFrame, last_id: int) -> DataFrame:
-    """Give each capture an id above `last_id`, ascending with its capture id.
-
-    Ids may have gaps, which saves sorting the bodies unless the capture ids are very sparse.
-    """
-    lowest, highest = captures.agg(F.min("capture_id"), F.max("capture_id")).first()
-    if lowest is None or highest - lowest <= _MAX_SHIFTED_SPAN:
-        place = F.col("capture_id") - (lowest or 0) + 1
-        return captures.withColumn("response_id", place + last_id)
-    numbered = with_position(captures, [], ["capture_id"])
-    return numbered.select(*captures.columns, (F.col("position") + last_id).alias("response_id"))
+    """Number the captures on from `last_id` by their capture ids. Only the ids are sorted."""
+    ranked = with_position(captures.select("capture_id").distinct(), [], ["capture_id"])
+    ids = ranked.select("capture_id", (F.col("position") + last_id).alias("response_id"))
+    return spread(captures, "capture_id").join(broadcast_if_small(checkpoint(ids)), "capture_id")
 
 
 def _last_id(lake: Lake) -> int:
-    if not lake.has(RESPONSES):
-        return 0
-    return lake.read(RESPONSES).selectExpr("coalesce(max(response_id), 0)").first()[0]
+    """Only a log that was taken over and never appended to has to be searched for it."""
+    if lake.mark(LAST_ID) is None and lake.has(RESPONSES):
+        return lake.read(RESPONSES).selectExpr("coalesce(max(response_id), 0)").first()[0]
+    return lake.mark(LAST_ID) or 0
+
+
+@contextmanager
+def unparsed_responses(lake: Lake) -> Iterator[DataFrame]:
+    """The responses logged since the last such block that ended without an error."""
+    logged, parsed_id, last_id = lake.read(RESPONSES), lake.mark(PARSED_ID), _last_id(lake)
+    yield logged if parsed_id is None else logged.filter(F.col("response_id") > parsed_id)
+    with lake.transaction() as pending:
+        pending.set_mark(PARSED_ID, last_id)
 
 
 def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
@@ -76,8 +91,9 @@ def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
     Refused captures are listed without the query of their address, and the counts per source are
     appended to a table of their own. Returns the numbers `landed` and `refused`.
     """
-    accepted = F.col("status_code") < FIRST_ERROR_STATUS
-    landed = normalize_captures(with_response_ids(captures.filter(accepted), _last_id(lake)))
+    accepted, last_id = F.col("status_code") < FIRST_ERROR_STATUS, _last_id(lake)
+    numbered = with_response_ids(captures.filter(accepted), last_id)
+    landed = normalize_captures(numbered).to(StructType.fromDDL(LOG_SCHEMA))
     refused = captures.filter(~accepted).select(
         "capture_id", "source", redact_url(F.col("url")).alias("log_url"), "status_code"
     )
@@ -90,13 +106,14 @@ def land_responses(lake: Lake, captures: DataFrame) -> dict[str, int]:
         *_, counts = concurrently(
             lake.spark,
             [
-                lambda: pending.append(RESPONSES, landed.to(StructType.fromDDL(LOG_SCHEMA))),
+                lambda: pending.append(RESPONSES, landed, partition_by="source"),
                 lambda: pending.append(REFUSED_CAPTURES, refused),
                 lambda: pending.append(LANDING_COUNTS, per_source),
             ],
         )
-    totals = counts.selectExpr("sum(landed) AS landed", "sum(errors) AS refused")
-    report = totals.fillna(0).first().asDict()
+        totals = counts.selectExpr("sum(landed) AS landed", "sum(errors) AS refused")
+        report = totals.fillna(0).first().asDict()
+        pending.set_mark(LAST_ID, last_id + report["landed"])
     log.info("landed responses: %s", report)
     return report
 

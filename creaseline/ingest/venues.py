@@ -1,6 +1,8 @@
 """Logged page summaries to the silver venue table, and the spellings that point to it."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.text import url_title
 from creaseline.functions.times import stamp
-from creaseline.ingest.responses import rejected_responses, usable_responses
+from creaseline.ingest.responses import NEWNESS, rejected_responses, usable_responses
 from creaseline.operators.documents import parse_documents
-from creaseline.operators.keyed import latest_per_key
+from creaseline.operators.keyed import latest_per_key, with_keys_of
 from creaseline.runtime import cached, count_written
-from creaseline.sources.lake import Lake
+from creaseline.sources.lake import Lake, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +23,9 @@ VENUE_ALIASES = "silver.venue_aliases"
 REJECTED_SUMMARIES = "quarantine.venue_summaries"
 ORPHAN_ALIASES = "quarantine.orphan_aliases"
 
+# The deciding summary of every address, valid or not, from which the venue table follows.
+VENUE_SUMMARIES = "bronze.venue_summaries"
+
 VENUE_SOURCE = "venue_pages"
 
 # The fields of a page summary that are read.
@@ -39,7 +44,7 @@ def newest_summaries(responses: DataFrame, source: str = VENUE_SOURCE) -> DataFr
     The choice comes before validation, so an older summary never stands in for an invalid one.
     """
     usable = usable_responses(responses, source)
-    newest = latest_per_key(usable, ["url"], ["fetched_at", "response_id"])
+    newest = latest_per_key(usable, ["url"], NEWNESS)
     return parse_documents(newest, "response_body", SUMMARY_SHAPE).select(
         url_title(F.col("url")).alias("page_title"),
         F.col("document.title").alias("display_title"),
@@ -49,9 +54,8 @@ def newest_summaries(responses: DataFrame, source: str = VENUE_SOURCE) -> DataFr
         F.col("document.coordinates.lon").alias("longitude"),
         F.col("document.content_urls.desktop.page").alias("page_url"),
         "content_sha256",
-        F.col("response_id").alias("raw_response_id"),
+        *NEWNESS,
         "url",
-        "fetched_at",
         "reason",
     )
 
@@ -59,7 +63,7 @@ def newest_summaries(responses: DataFrame, source: str = VENUE_SOURCE) -> DataFr
 def venue_rows(summaries: DataFrame) -> DataFrame:
     """One row per page title. Of several hosts that serve a title, the greatest address wins."""
     chosen = latest_per_key(summaries.filter("reason IS NULL"), ["page_title"], ["url"])
-    return chosen.drop("url", "fetched_at", "reason")
+    return chosen.drop("url", "fetched_at", "capture_id", "reason")
 
 
 def alias_rows(entries: DataFrame) -> DataFrame:
@@ -86,6 +90,26 @@ def load_venues(
         return _write_venues(lake, summaries, parsed_at)
 
 
+def follow_venues(lake: Lake, responses: DataFrame) -> dict[str, int]:
+    """Bring the venue table in line with further `responses`, which may come in any order.
+
+    A newer invalid summary withdraws what its address gave before, and another host's summary of
+    the same page may then take over. Returns the figures of `load_venues`.
+    """
+    with lake.transaction() as pending, _touched_pages(pending, responses) as summaries:
+        return _write_venues(pending, summaries, None, withdrawn=summaries)
+
+
+@contextmanager
+def _touched_pages(pending: Transaction, responses: DataFrame) -> Iterator[DataFrame]:
+    """Merge `responses` into the deciding summaries, and give all those of the pages concerned."""
+    is_first = not pending.has(VENUE_SUMMARIES)
+    with cached(newest_summaries(responses)) as arrived:
+        pending.upsert(VENUE_SUMMARIES, arrived, ["url"], version=NEWNESS)
+        stored = pending.read(VENUE_SUMMARIES)
+        yield stored if is_first else with_keys_of(stored, arrived, ["page_title"])
+
+
 def load_venues_with_aliases(
     lake: Lake,
     responses: DataFrame,
@@ -96,11 +120,11 @@ def load_venues_with_aliases(
 ) -> int:
     """Publish venues and their spellings together, and return the number of orphan entries.
 
-    An orphan is an entry whose title is neither among the new venues nor among the stored ones.
-    Orphans are always listed in a quarantine table. Unless they are allowed, a single one leaves
-    both silver tables as they were.
+    `responses` may be the whole log or only what is new in it. An orphan is an entry whose title is
+    neither among the new venues nor among the stored ones. Orphans are always listed in a
+    quarantine table. Unless they are allowed, a single one leaves both silver tables as they were.
     """
-    with cached(newest_summaries(responses)) as summaries, lake.transaction() as pending:
+    with lake.transaction() as pending, _touched_pages(pending, responses) as summaries:
         titles = summaries.filter("reason IS NULL").select("page_title")
         if lake.has(VENUES):
             titles = titles.union(lake.read(VENUES).select("page_title"))
@@ -114,12 +138,14 @@ def load_venues_with_aliases(
     return orphans
 
 
-def _write_venues(lake: Lake, summaries: DataFrame, parsed_at: datetime | None) -> dict[str, int]:
+def _write_venues(
+    lake: Lake, summaries: DataFrame, parsed_at: datetime | None, withdrawn: DataFrame | None = None
+) -> dict[str, int]:
     venues = venue_rows(summaries).withColumn("parsed_at", stamp(parsed_at))
     rejected = rejected_responses(summaries)
     with lake.transaction() as pending:
         writes = {
-            "venues": lambda: pending.upsert(VENUES, venues, ["page_title"]),
+            "venues": lambda: pending.upsert(VENUES, venues, ["page_title"], replaces=withdrawn),
             "errors": lambda: pending.upsert(REJECTED_SUMMARIES, rejected, ["response_id"]),
         }
         report = count_written(lake.spark, writes)

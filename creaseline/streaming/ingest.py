@@ -10,16 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creaseline.functions.times import stamp
 from creaseline.ingest import bronze, fixtures, matches, responses, venues
-from creaseline.operators.keyed import with_keys_of
 from creaseline.runtime import cached, concurrently
 from creaseline.sources.lake import Lake
 from creaseline.streaming.sink import start_stream
 
-# The deciding summary of every address, valid or not, from which the venue table follows.
-VENUE_SUMMARIES = "bronze.venue_summaries"
-
 
 def stream_match_files(lake: Lake, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep bronze, matches and deliveries current as files and their corrections arrive.
@@ -31,14 +26,15 @@ def stream_match_files(lake: Lake, files: DataFrame, interval: str | None = None
 
 
 def _ingest_files(lake: Lake, files: DataFrame) -> None:
-    versions = bronze.document_versions(files).dropDuplicates(["match_id", "ingested_at"])
-    concurrently(
-        lake.spark,
-        [
-            lambda: bronze.load_bronze(lake, files, queue=None),
-            lambda: matches.load_matches(lake, versions, newest_wins=True),
-        ],
-    )
+    with cached(bronze.checked_files(files)) as checked:
+        versions = bronze.document_versions(checked).dropDuplicates(["match_id", "ingested_at"])
+        concurrently(
+            lake.spark,
+            [
+                lambda: bronze.load_checked_files(lake, checked),
+                lambda: matches.load_matches(lake, versions, newest_wins=True),
+            ],
+        )
 
 
 def stream_captures(lake: Lake, captures: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -63,19 +59,4 @@ def stream_venues(lake: Lake, logged: DataFrame, interval: str | None = None) ->
     A newer invalid summary withdraws what its address gave before, and another host's summary of
     the same page may then take over.
     """
-    return start_stream(lake, "venues", logged, _refresh_venues, interval)
-
-
-def _refresh_venues(lake: Lake, logged: DataFrame) -> None:
-    with cached(venues.newest_summaries(logged)) as arrived, lake.transaction() as pending:
-        pending.upsert(VENUE_SUMMARIES, arrived, ["url"], version=["fetched_at", "raw_response_id"])
-        rivals = with_keys_of(pending.read(VENUE_SUMMARIES), arrived, ["page_title"])
-        pages = venues.venue_rows(rivals).withColumn("parsed_at", stamp())
-        rejected = responses.rejected_responses(arrived)
-        concurrently(
-            lake.spark,
-            [
-                lambda: pending.upsert(venues.VENUES, pages, ["page_title"], replaces=arrived),
-                lambda: pending.upsert(venues.REJECTED_SUMMARIES, rejected, ["response_id"]),
-            ],
-        )
+    return start_stream(lake, "venues", logged, venues.follow_venues, interval)

@@ -15,11 +15,13 @@ def start_stream(
     apply: Callable[[Lake, DataFrame], object],
     interval: str | None = None,
     output_mode: str = "append",
+    afterwards: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Call `apply` for each batch of `rows`, resuming where the stream `name` last stopped.
 
     A batch's changes to all tables are published in one step, together with its number. Spark
-    replays the last batch after a crash, and the number shows whether it has been applied.
+    replays the last batch after a crash, and the number shows whether it has been applied. A step
+    that is to see only published rows goes in `afterwards`.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it works through
     the input that is there and then stops.
@@ -35,6 +37,8 @@ def start_stream(
         with lake.transaction() as pending:
             apply(pending, batch)
             pending.set_mark(mark, number)
+        if afterwards:
+            afterwards()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -7,36 +7,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.features.history import FORM_LENGTH, team_results
-from creaseline.operators.keyed import latest_per_key
-from creaseline.sources.lake import Lake
+from creaseline.operators.keyed import KeySet, latest_per_key, with_keys_of
+from creaseline.sources.lake import Lake, Transaction
 from creaseline.streaming.sink import start_stream
-from creaseline.warehouse.gold import fact_matches
+from creaseline.warehouse.gold import with_canonical_teams
 
 TEAM_STATE = "features.team_state"
+COUNTED_MATCHES = "features.counted_matches"
 
 _RESULT = ("match_date", "match_id", "won")
+_VERSION = ("raw_ingested_at", "parsed_at")
 
 
 def stream_team_state(
     lake: Lake, matches: DataFrame, team_aliases: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a row per team as silver match rows arrive, each once and in any order.
+    """Keep a row per team as silver match rows arrive, in any order and any number of times.
 
     The state is two counts and the five latest results. A batch is reduced to that form before it
-    is shuffled, which a per-key state function could not do for a team with many matches.
+    is shuffled, which a per-key state function could not do for a team with many matches. The
+    version of each match that has been counted is kept too, so that a re-sent row changes nothing
+    and a corrected one only makes up the difference.
     """
     apply = partial(_add_results, team_aliases=team_aliases)
     return start_stream(lake, "team_state", matches, apply, interval)
 
 
-def _add_results(lake: Lake, matches: DataFrame, team_aliases: DataFrame) -> None:
-    results = team_results(fact_matches(matches, team_aliases))
-    tallies = results.select("team", F.lit(1).alias("played"), F.col("won").cast("int"))
-    candidates = results.select("team", *_RESULT)
-    if lake.has(TEAM_STATE):
-        stored = lake.read(TEAM_STATE)
-        tallies = tallies.union(stored.select(*tallies.columns))
-        candidates = candidates.union(stored.select("team", F.inline("latest")))
+def _outcomes(matches: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """The newest version of each match. One without a winner has no teams to count for."""
+    sides = ("team_home", "team_away")
+    if_decided = (F.when(F.isnotnull("winner"), F.col(side)).alias(side) for side in sides)
+    narrow = matches.select("match_id", *_VERSION, "match_date", *if_decided, "winner")
+    newest = latest_per_key(narrow, ["match_id"], _VERSION)
+    return with_canonical_teams(newest, team_aliases, *sides, "winner")
+
+
+def _tallies(results: DataFrame, sign: int) -> DataFrame:
+    return results.selectExpr("team", f"{sign} AS played", f"{sign} * int(won) AS won")
+
+
+def _add_results(pending: Transaction, matches: DataFrame, team_aliases: DataFrame) -> None:
+    counted = pending.read(COUNTED_MATCHES) if pending.has(COUNTED_MATCHES) else None
+    outcomes = _outcomes(matches, team_aliases)
+    changed = pending.upsert(COUNTED_MATCHES, outcomes, ["match_id"], version=_VERSION)
+    results = team_results(changed)
+    tallies, candidates = _tallies(results, 1), results.select("team", *_RESULT)
+    if counted is not None:
+        stored, changed_ids = pending.read(TEAM_STATE), KeySet.of(changed, ["match_id"])
+        taken_back = _tallies(team_results(changed_ids.matching(counted)), -1)
+        tallies = tallies.union(taken_back).union(stored.select(tallies.columns))
+        # Only a team that loses one of its latest results has to look further back.
+        latest = stored.select("team", F.inline("latest"))
+        history = team_results(pending.read(COUNTED_MATCHES)).select(candidates.columns)
+        earlier = with_keys_of(history, changed_ids.matching(latest), ["team"])
+        candidates = candidates.union(changed_ids.others(latest)).union(earlier).distinct()
 
     totals = tallies.groupBy("team").agg(*(F.sum(n).alias(n) for n in ("played", "won")))
     form = (
@@ -48,5 +72,4 @@ def _add_results(lake: Lake, matches: DataFrame, team_aliases: DataFrame) -> Non
             F.sort_array(F.collect_list(F.struct(*_RESULT))).alias("latest"),
         )
     )
-    with lake.transaction() as pending:
-        pending.replace(TEAM_STATE, totals.join(form, "team"))
+    pending.replace(TEAM_STATE, totals.join(form, "team"))

@@ -31,6 +31,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return local_table(spark, values, SCHEMAS[name])
 
 
+def logged_before(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Rows of a response log that the lake has taken over, which have no capture ids."""
+    return table(spark, "http_responses", rows).selectExpr("*", "bigint(NULL) AS capture_id")
+
+
 def team_aliases(spark: SparkSession, teams: Iterable[str] = "ABCDEF") -> DataFrame:
     return local_table(spark, [(team, team, team) for team in teams], SCHEMAS["team_aliases"])
 

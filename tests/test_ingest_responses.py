@@ -49,7 +49,7 @@ def test_the_log_only_grows_and_its_ids_ascend(spark, lake, ids):
 
     log = tuples(lake.read(responses.RESPONSES))
     assert log[:3] == first
-    assert len({row[0] for row in log}) == 6
+    assert [row[0] for row in log] == [1, 2, 3, 4, 5, 6]
     assert [row[-1] for row in log] == [*ids, *ids]
     counts = tuples(lake.read(responses.LANDING_COUNTS), "source", "landed", "errors")
     assert counts == [("notices", 3, 1)] * 2
