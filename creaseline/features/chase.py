@@ -13,11 +13,12 @@ REBOWLED_EXTRAS = ("wides", "noballs")
 _TALLIES = ("runs", "wickets", "legal")
 
 
-def chase_state(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def chase_state(deliveries: DataFrame, matches: DataFrame, *kept: str) -> DataFrame:
     """Runs, wickets, run rate and runs still needed before each second-innings ball.
 
     Only decided matches count, and rain rules are ignored. Totals run across a match's overs and
-    then within each over, so no window ever holds all the balls of a match.
+    then within each over, so no window ever holds all the balls of a match. The columns `kept` are
+    copied from the ball.
     """
     rebowled = F.col("extras_type").isin(*REBOWLED_EXTRAS)
     balls = deliveries.filter(F.col("innings").isin(1, 2)).select(
@@ -25,6 +26,7 @@ def chase_state(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "innings",
         "over_number",
         "ball_in_over",
+        *kept,
         F.col("runs_total").alias("runs"),
         F.isnotnull("wicket_kind").cast("tinyint").alias("wickets"),
         (~rebowled.eqNullSafe(True)).cast("tinyint").alias("legal"),
@@ -58,4 +60,5 @@ def chase_state(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         legal.alias("legal_balls"),
         F.try_divide(BALLS_PER_OVER * runs, legal).alias("run_rate"),
         (F.col("target") - runs).alias("runs_needed"),
+        *kept,
     )

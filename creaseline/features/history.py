@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.timelines import recent_totals, running_totals
+from creaseline.runtime import checkpoint
 from creaseline.sources.lake import Lake
 
 FORM_LENGTH = 5
 
 
+def narrow_results(facts: DataFrame) -> DataFrame:
+    """The columns that timelines are made of, computed once for several of them."""
+    sides = ("team_home", "team_away", "winner", "batting_first_won")
+    return checkpoint(facts.select("match_id", "match_date", "season", "venue", *sides))
+
+
 def team_results(facts: DataFrame) -> DataFrame:
     """Each fact once per known `team` in it, with whether that team `won`."""
     sides = F.expr("explode(array(team_home, nullif(team_away, team_home)))")
@@ -72,6 +79,7 @@ class ScoringHistory:
 
     @classmethod
     def of(cls, facts: DataFrame) -> "ScoringHistory":
+        facts = narrow_results(facts)
         years = period_timeline(facts, F.year("match_date"))
         return cls(team_timeline(facts), pair_timeline(facts), venue_timeline(facts), years)
 

@@ -123,7 +123,8 @@ def _season(facts: DataFrame) -> Lookup:
 
 
 def _with_states(facts: DataFrame, *lookups: Callable[[DataFrame], Lookup]) -> DataFrame:
-    found = [lookup(facts) for lookup in lookups]
+    results = history.narrow_results(facts) if len(lookups) > 1 else facts
+    found = [lookup(results) for lookup in lookups]
     return with_prior_states(facts, F.col("match_date"), found, own_events=True)
 
 
