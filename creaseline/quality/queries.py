@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.features.tables import feature_layer
 from creaseline.ingest.queries import current_fixtures, current_venues
 from creaseline.ingest.venues import alias_rows
-from creaseline.quality import audits, checks
+from creaseline.quality import audits, checks, delivery_keys
 from creaseline.quality.suites import SUITES
 from creaseline.runtime import checkpoint, concurrently
 from creaseline.sources.lake import Lake
@@ -27,8 +27,9 @@ def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star schema. Checks read the match facts twice, so those are computed beforehand."""
     return {
-        "gold.fact_matches": warehouse.fact_matches(spark, data_dir),
+        "gold.fact_matches": checkpoint(warehouse.fact_matches(spark, data_dir)),
         "gold.fact_ball_by_ball": warehouse.fact_ball_by_ball(spark, data_dir),
         "gold.dim_teams": warehouse.dim_teams(spark, data_dir),
         "gold.dim_players": warehouse.dim_players(spark, data_dir),
@@ -84,6 +85,13 @@ def check_temporal_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit
 
 
+def delivery_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per innings, the repeated ball keys and the holes in its over and ball numbers."""
+    lake = Lake.scratch(spark)
+    delivery_keys.check_delivery_keys(lake, read_table(spark, data_dir, "silver_deliveries"))
+    return lake.read(delivery_keys.KEY_REPORT)
+
+
 def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team and ground spellings in loaded matches that the alias lists lack."""
     return audits.unmapped_names(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creaseline.features import tables
 from creaseline.operators import timelines
-from creaseline.quality import audits, checks, queries, suites
+from creaseline.quality import audits, checks, delivery_keys, queries, suites
 from creaseline.runtime import local_table
 from creaseline.statements import statement
 from creaseline.warehouse import gold
@@ -62,6 +62,23 @@ def test_every_failed_check_keeps_its_rows(spark, odd_data_dir):
     assert not kept
 
 
+def test_only_repeated_delivery_keys_fail_the_key_check(spark, lake):
+    def check(*keys: tuple) -> bool:
+        balls = [make.stored_ball(*key, runs_total=n) for n, key in enumerate(keys)]
+        stored = make.table(spark, "silver_deliveries", balls)
+        return delivery_keys.check_delivery_keys(lake, stored)
+
+    holed = [("1", 1, 1, 1), ("1", 1, 1, 4), ("1", 1, 3, 2), ("1", 6, -2, -1), ("2", 1, 0, 0)]
+    assert check(*holed) and lake.read(delivery_keys.REPEATED_DELIVERIES).isEmpty()
+    assert not check(*holed, holed[1], holed[1])
+    assert tuples(lake.read(delivery_keys.KEY_REPORT)) == [
+        ("1", 1, 5, 1, 2, 3),
+        ("1", 6, 1, 0, 0, 0),
+        ("2", 1, 1, 0, 0, 0),
+    ]
+    assert tuples(lake.read(delivery_keys.REPEATED_DELIVERIES), "runs_total") == [(1,), (5,), (6,)]
+
+
 def test_the_suites_list_no_check_twice():
     layers = (suites.SILVER_CHECKS, suites.GOLD_CHECKS, suites.FEATURE_CHECKS)
     assert [len(layer) for layer in layers] == [len(set(layer)) for layer in layers] == [24, 28, 37]
