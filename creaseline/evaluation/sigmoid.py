@@ -64,11 +64,13 @@ class _Search:
         return Sigmoid(self.center, *(float(f"{value:.10g}") for value in self.trial))
 
 
-def fit_sigmoids(rows: DataFrame, key: str, score: str) -> dict[Hashable, Sigmoid]:
+def fit_sigmoids(
+    rows: DataFrame, key: str, score: str, max_models: int = MAX_MODELS
+) -> dict[Hashable, Sigmoid]:
     """For each value of `key`, the sigmoid of `score` that best predicts the 0/1 `label`.
 
     Labels are smoothed to (P + 1)/(P + 2) and 1/(N + 2), so a fit exists even for one class or a
-    perfect separation. Constant scores get slope 0.
+    perfect separation. Constant scores get slope 0. More than `max_models` keys are an error.
     """
     per_score = rows.groupBy(F.col(key).alias("key"), F.col(score).alias("score")).agg(
         F.count("*").alias("size"), F.sum("label").alias("positives")
@@ -80,7 +82,7 @@ def fit_sigmoids(rows: DataFrame, key: str, score: str) -> dict[Hashable, Sigmoi
         F.expr("(min(score) + max(score)) / 2").alias("center"),
         F.expr("max(score) - min(score)").alias("reach"),
     )
-    searches = {s.key: _Search(s) for s in collect_bounded(summaries, MAX_MODELS, "models")}
+    searches = {s.key: _Search(s) for s in collect_bounded(summaries, max_models, "models")}
     for _ in range(MAX_PASSES):
         running = {name: search for name, search in searches.items() if not search.done}
         if not running:
@@ -115,9 +117,11 @@ def _newton_sums(per_score: DataFrame, searches: dict[Hashable, _Search]) -> Dat
     )
 
 
-def sigmoid_calibrated(fitting: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+def sigmoid_calibrated(
+    fitting: DataFrame, applied: DataFrame, key: str, max_models: int = MAX_MODELS
+) -> DataFrame:
     """Add `calibrated_probability` to the `applied` rows whose key has scores in `fitting`."""
-    fitted = fit_sigmoids(fitting, key, "probability")
+    fitted = fit_sigmoids(fitting, key, "probability", max_models)
     curves = local_table(
         applied.sparkSession,
         [(name, s.center, s.slope, s.intercept) for name, s in fitted.items()],

@@ -73,8 +73,14 @@ class Encoder:
     indicators: tuple[tuple[str, str], ...] = ()
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> "Encoder":
-        found = collect_bounded(categories(train, features), MAX_INDICATORS, "categories")
+    def fit(
+        cls,
+        train: DataFrame,
+        features: Sequence[str] = CATEGORICAL_FEATURES,
+        max_indicators: int = MAX_INDICATORS,
+    ) -> "Encoder":
+        """More than `max_indicators` categories are an error, never a cut."""
+        found = collect_bounded(categories(train, features), max_indicators, "categories")
         return cls(tuple((feature, category) for _, feature, category in sorted(found)))
 
     @property
@@ -108,15 +114,20 @@ def set_indicators() -> Column:
     return F.unwrap_udt(F.col("indicators"))["indices"]
 
 
-def assemble(encoded: DataFrame, fill: Sequence[float], name: str = "features") -> DataFrame:
-    """Add the full input vector. A missing numeric feature takes its entry of `fill`."""
-    numbers = {
-        f"_{feature}": F.coalesce(F.col(feature).cast("double"), F.lit(value))
-        for feature, value in zip(FEATURE_NAMES, fill, strict=True)
+def assemble(
+    encoded: DataFrame,
+    fill: Sequence[float],
+    name: str = "features",
+    numbers: Sequence[str] = FEATURE_NAMES,
+) -> DataFrame:
+    """Add the full input vector. A missing one of the `numbers` takes its entry of `fill`."""
+    filled = {
+        f"_{number}": F.coalesce(F.col(number).cast("double"), F.lit(value))
+        for number, value in zip(numbers, fill, strict=True)
     }
-    parts = [*numbers, *({"indicators"} & set(encoded.columns))]
+    parts = [*filled, *({"indicators"} & set(encoded.columns))]
     assembler = VectorAssembler(inputCols=parts, outputCol=name, handleInvalid="keep")
-    return assembler.transform(encoded.withColumns(numbers)).drop(*numbers)
+    return assembler.transform(encoded.withColumns(filled)).drop(*filled)
 
 
 def write_feature_matrix(lake: Lake, examples: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """L2-regularised logistic regression, fitted by MLlib."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +20,10 @@ from creaseline.models.encoding import assemble, set_indicators
 from creaseline.models.scaling import fill_value, squared_deviations
 from creaseline.runtime import checkpoint
 
+Solver = Literal["newton", "lbfgs"]
+
+MAX_PASSES = {"newton": 100, "lbfgs": 1000}
+
 # The widest input that MLlib's Newton solver takes, less one for the intercept.
 MAX_NEWTON_INPUTS = 4095
 
@@ -25,22 +31,32 @@ MAX_NEWTON_INPUTS = 4095
 _PENALTY_INPUT = 1e-3
 
 
-def fit_weights(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_weights(
+    rows: DataFrame, inputs: str, scales: np.ndarray, solver: Solver = "newton"
+) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimise the summed log loss plus sum((w * scale)^2) / 2.
 
-    Newton's method takes about seven passes over the rows. The indicators are nearly collinear,
-    so L-BFGS takes well over a hundred, and is kept for inputs too wide for a Hessian.
+    Newton's method takes about seven passes over the rows, each with a Hessian in every task. The
+    indicators are nearly collinear, so L-BFGS takes well over a hundred, but it suits any number of
+    inputs. A solver that has not converged after its `MAX_PASSES` is an error.
     """
-    fit = _fit_by_newton if len(scales) <= MAX_NEWTON_INPUTS else _fit_by_lbfgs
+    fit = {"newton": _fit_by_newton, "lbfgs": _fit_by_lbfgs}[solver]
     return fit(rows.select("label", inputs), inputs, scales)
 
 
+def _require_convergence(solver: Solver, passes: int) -> None:
+    if passes >= MAX_PASSES[solver]:
+        raise ArithmeticError(f"the {solver} solver did not converge in {passes} passes")
+
+
 def _fit_by_newton(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np.ndarray, float]:
     """MLlib's Newton solver ties its penalty to the working weights, so it cannot state this one.
 
     The penalty is given as data instead (Greenland, 2007): one heavy row per input, with label 1/2
     and no intercept, whose log loss equals that input's term.
     """
+    if len(scales) > MAX_NEWTON_INPUTS:
+        raise ValueError(f"{len(scales)} inputs are too many for Newton's method; choose lbfgs")
     with_constant = VectorAssembler(inputCols=[inputs, "weight"], outputCol="design")
     observed = with_constant.transform(rows.withColumn("weight", F.lit(1.0)))
     unit = F.expr(f"transform(sequence(0, {len(scales)}), i -> IF(i = id, {_PENALTY_INPUT}D, 0D))")
@@ -49,10 +65,11 @@ def _fit_by_newton(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np
         F.lit(0.5), heavy[F.col("id").cast("int")], array_to_vector(unit)
     )
     regression = GeneralizedLinearRegression(
-        family="binomial", featuresCol="design", weightCol="weight", fitIntercept=False, maxIter=100
+        family="binomial", featuresCol="design", weightCol="weight", fitIntercept=False
     )
     design = checkpoint(observed.select("label", "weight", "design").union(penalties))
-    fitted = regression.fit(design)
+    fitted = regression.setMaxIter(MAX_PASSES["newton"]).fit(design)
+    _require_convergence("newton", fitted.summary.numIterations)
     *weights, intercept = fitted.coefficients.toArray().tolist()
     return np.array(weights), intercept
 
@@ -61,9 +78,10 @@ def _fit_by_lbfgs(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np.
     factors = Vectors.dense(1 / scales)
     scaler = ElementwiseProduct(scalingVec=factors, inputCol=inputs, outputCol="z")
     regression = LogisticRegression(
-        featuresCol="z", regParam=1 / rows.count(), standardization=False, maxIter=1000, tol=1e-10
+        featuresCol="z", regParam=1 / rows.count(), standardization=False, tol=1e-10
     )
-    fitted = regression.fit(scaler.transform(rows))
+    fitted = regression.setMaxIter(MAX_PASSES["lbfgs"]).fit(scaler.transform(rows))
+    _require_convergence("lbfgs", fitted.summary.totalIterations)
     return fitted.coefficients.toArray() / scales, fitted.intercept
 
 
@@ -77,15 +95,18 @@ def indicator_effect(weights: np.ndarray) -> Column:
 class LinearScorer:
     """A fitted linear model over the raw inputs. Its score is the logit."""
 
+    numbers: Sequence[str]
     weights: np.ndarray
     intercept: float
     centers: np.ndarray
     deviations: np.ndarray
 
     def with_score(self, encoded: DataFrame, name: str) -> DataFrame:
-        numeric = zip(FEATURE_NAMES, self.weights.tolist(), self.centers.tolist(), strict=False)
+        numeric = zip(self.numbers, self.weights.tolist(), self.centers.tolist(), strict=False)
         terms = (f"{weight}D * coalesce({feature}, {fill}D)" for feature, weight, fill in numeric)
-        logit = F.expr(" + ".join(terms)) + indicator_effect(self.weights[len(FEATURE_NAMES) :])
+        logit = F.expr(" + ".join(terms))
+        if len(self.weights) > len(self.numbers):
+            logit += indicator_effect(self.weights[len(self.numbers) :])
         return encoded.withColumn(name, logit + self.intercept)
 
     def standardised(self) -> tuple[np.ndarray, float]:
@@ -98,18 +119,23 @@ class Logistic:
     """Mean filling, standard scaling and logistic regression with a unit L2 penalty.
 
     Centring only moves the intercept and scaling only reweighs the penalty, so the inputs are
-    left as they are and the indicators stay sparse.
+    left as they are and the indicators, if the rows have any, stay sparse.
     """
 
+    numbers: Sequence[str] = FEATURE_NAMES
+    solver: Solver = "newton"
+
     def fit(self, encoded: DataFrame) -> LinearScorer:
+        has_indicators = "indicators" in encoded.columns
         count, means, squares, set_counts = encoded.agg(
             F.count("*"),
-            F.array(*map(fill_value, FEATURE_NAMES)),
-            F.array(*map(squared_deviations, FEATURE_NAMES)),
-            Summarizer.numNonZeros(F.col("indicators")),
+            F.array(*map(fill_value, self.numbers)),
+            F.array(*map(squared_deviations, self.numbers)),
+            Summarizer.numNonZeros(F.col("indicators")) if has_indicators else F.array(),
         ).first()
-        shares = set_counts.toArray() / count
+        shares = (set_counts.toArray() if has_indicators else np.empty(0)) / count
         deviations = np.sqrt(np.concatenate([np.array(squares) / count, shares * (1 - shares)]))
         scales = np.where(deviations > 0, deviations, 1.0)
-        weights, intercept = fit_weights(assemble(encoded, means), "features", scales)
-        return LinearScorer(weights, intercept, np.concatenate([means, shares]), deviations)
+        inputs = assemble(encoded, means, numbers=self.numbers)
+        fitted = fit_weights(inputs, "features", scales, self.solver)
+        return LinearScorer(self.numbers, *fitted, np.concatenate([means, shares]), deviations)

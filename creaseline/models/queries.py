@@ -1,6 +1,8 @@
 """The model jobs, run from a folder of input tables into a scratch lake."""
 
 from dataclasses import fields
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,12 @@ from creaseline.ingest.queries import current_venues
 from creaseline.ingest.venues import alias_rows
 from creaseline.models import (
     baselines,
+    chases,
     comparison,
     encoding,
+    ground_model,
     grounds,
+    outlook,
     scaling,
     scoring,
     strength,
@@ -23,10 +28,13 @@ from creaseline.models import (
 )
 from creaseline.models.boosted import Boosted
 from creaseline.models.folds import with_folds
+from creaseline.runtime import concurrently
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
 from creaseline.warehouse.queries import dim_teams, fact_matches, upcoming_fixtures
 
+OUTLOOK_CUTOFF = date(2024, 1, 1)
+
 
 def _labelled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows of the training table, for jobs that need none of its ten features."""
@@ -107,6 +115,11 @@ def calibration_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_models(Lake.scratch(spark), match_set(spark, data_dir))
 
 
+def train_holdout_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's reliability curve on its training rows beside that on the holdout."""
+    return comparison.overfitting_curves(Lake.scratch(spark), match_set(spark, data_dir))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the team and venue indicators help the boosted model."""
     return comparison.indicator_ablation(match_set(spark, data_dir))
@@ -160,3 +173,25 @@ def venue_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         alias_rows(read_table(spark, data_dir, "venue_aliases")),
         current_venues(spark, data_dir),
     )
+
+
+def venue_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout matches, scored by a model that knows a venue only by its cluster."""
+    examples, clusters = concurrently(
+        spark, (partial(query, spark, data_dir) for query in (match_set, venue_clusters))
+    )
+    return ground_model.train_on_clusters(Lake.scratch(spark), examples, clusters).scores
+
+
+def chase_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chasing side's calibrated chance of winning before every ball of a chase."""
+    balls = read_table(spark, data_dir, "silver_deliveries")
+    matches = read_table(spark, data_dir, "silver_matches")
+    return chases.train_chase_model(Lake.scratch(spark), balls, matches).scores
+
+
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By each logged model, every team's chance of each final place, as seen on New Year 2024."""
+    logged = encoding.in_split(read_table(spark, data_dir, "prediction_log"), "holdout")
+    scores = logged.withColumnRenamed("predicted_probability", "probability")
+    return outlook.season_outlook(fact_matches(spark, data_dir), scores, OUTLOOK_CUTOFF)

@@ -17,7 +17,7 @@ from creaseline.models.bundle import PRODUCTION_BUNDLE, Bundle, load_model, save
 from creaseline.models.calibrated import CalibratedModel, TrainingSet
 from creaseline.models.encoding import CATEGORICAL_FEATURES, in_split, labelled
 from creaseline.models.folds import FOLDS
-from creaseline.models.logistic import Logistic
+from creaseline.models.logistic import Logistic, Solver
 from creaseline.runtime import checkpoint
 from creaseline.sources.lake import Lake
 
@@ -70,6 +70,20 @@ def _evaluate_and_log(
     return TrainingRun(run_id, parameters, scores, metrics)
 
 
+def log_beside_baseline(
+    lake: Lake, name: str, scores: DataFrame, train: DataFrame, parameters: Mapping[str, object]
+) -> TrainingRun:
+    """Log the metrics per `split` of `scores`, and those of always predicting `train`'s mean."""
+    baseline, baseline_name = PriorModel.fit(train), f"{name}/baseline"
+    both = scores.withColumn("run_name", F.lit(name)).union(
+        baseline.transform(scores).withColumn("run_name", F.lit(baseline_name))
+    )
+    metrics = checkpoint(classification_metrics(both, ["run_name", "split"]))
+    run_id = log_runs(lake, metrics, {name: parameters, baseline_name: asdict(baseline)})
+    log.info("logged run %s of the %s model", run_id, name)
+    return TrainingRun(run_id, parameters, scores, metrics)
+
+
 def train_baseline(lake: Lake, match_set: DataFrame) -> TrainingRun:
     """Evaluate the constant prediction of the training split's win rate."""
     examples = labelled(match_set)
@@ -77,11 +91,12 @@ def train_baseline(lake: Lake, match_set: DataFrame) -> TrainingRun:
     return _evaluate_and_log(lake, "baseline", model, examples, asdict(model))
 
 
-def train_logistic(lake: Lake, match_set: DataFrame) -> TrainingRun:
+def train_logistic(lake: Lake, match_set: DataFrame, solver: Solver = "newton") -> TrainingRun:
     """Fit and evaluate the calibrated logistic model."""
     examples = examples_of(match_set)
-    model = CalibratedModel.fit(Logistic(), TrainingSet.of(in_split(examples, "train")))
-    parameters = {"imputation": "mean", "scaling": "standard", **_CALIBRATION}
+    train = TrainingSet.of(in_split(examples, "train"))
+    model = CalibratedModel.fit(Logistic(solver=solver), train)
+    parameters = {"imputation": "mean", "scaling": "standard", "solver": solver, **_CALIBRATION}
     return _evaluate_and_log(lake, "logistic", model, examples, parameters)
 
 

@@ -4,7 +4,9 @@ import json
 from dataclasses import astuple
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creaseline.evaluation.run_log import RUN_METRICS
@@ -12,11 +14,11 @@ from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.features.history import ScoringHistory
 from creaseline.features.queries import match_set
 from creaseline.features.tables import MATCH_SET
-from creaseline.models import comparison, scoring, training
+from creaseline.models import boosted, comparison, scoring, training
 from creaseline.models.boosted import Boosted, fit_boosted
 from creaseline.models.bundle import Bundle, load_model, production_bundle, save_model
 from creaseline.models.calibrated import CalibratedModel, TrainingSet
-from creaseline.models.encoding import in_split
+from creaseline.models.encoding import Encoder, in_split
 from creaseline.runtime import checkpoint
 from creaseline.sources.tables import read_table
 from creaseline.statements import statement
@@ -50,6 +52,26 @@ def test_a_longer_fit_starts_with_the_shorter_one(planted):
     assert cut == alone != whole
 
 
+def test_a_fit_is_the_same_in_any_number_of_tasks(spark, monkeypatch):
+    def draw(name: str, steps: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(steps))
+
+    numbers = {n: F.nullif(draw(n, 7 + 10**i), F.lit(3)) / 7 for i, n in enumerate(FEATURE_NAMES)}
+    rows = spark.range(90_000).withColumns(numbers | {"match_id": F.col("id").cast("string")})
+    rows = rows.withColumn("venue", F.floor(F.log2(draw("venue", 2**14) + 1)).cast("string"))
+    lean = F.expr("nvl(sin(team_home_h2h_wins / 20), 1) + nvl(team_home_form_5, 0) + venue % 3")
+    rows = rows.withColumn("label", (lean > draw("luck", 400) / 100).cast("int"))
+    encoded = checkpoint(Encoder.fit(rows, ["venue"]).transform(rows))
+
+    def scores(rows_per_task: int) -> np.ndarray:
+        monkeypatch.setattr(boosted, "MAX_ROWS_PER_TASK", rows_per_task)
+        scored = Boosted(10, 3, 0.1, 1).fit(encoded).with_score(encoded, "score")
+        return scored.select("id", "score").toArrow().sort_by("id")["score"].to_numpy()
+
+    in_three, in_seven = scores(30_000), scores(12_000)
+    assert in_three.std() > 0.1 and np.abs(in_three - in_seven).max() < 1e-9
+
+
 def test_the_search_finds_a_planted_rule_without_looking_at_holdout(lake, planted):
     unsplittable = Boosted(n_trees=2, max_depth=2, learning_rate=0.3, min_child_weight=99)
     grid = [unsplittable, Boosted(2, 2, 0.3, 98), QUICK]

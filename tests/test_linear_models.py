@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from creaseline.evaluation.run_log import RUN_METRICS, RUN_PARAMETERS
 from creaseline.features.queries import match_set
-from creaseline.models import comparison, encoding, logistic, queries, scaling, training
+from creaseline.models import chases, comparison, encoding, logistic, queries, scaling, training
 from creaseline.models.folds import with_folds
 from creaseline.runtime import local_table
 from creaseline.statements import statement
 from tests import brute_force
+from tests import builders as make
 from tests.builders import day
 from tests.support import records, run_sql, tuples
 
@@ -45,14 +46,50 @@ def test_the_input_vectors_equal_the_dense_matrix(spark, lake, odd_data_dir):
     np.testing.assert_allclose(scaled, expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("newton_limit", [logistic.MAX_NEWTON_INPUTS, 0], ids=["newton", "lbfgs"])
-def test_odds_ratios_are_at_the_optimum(spark, any_data_dir, monkeypatch, newton_limit):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", newton_limit)
+def test_both_solvers_reach_the_optimum(spark, any_data_dir):
     _, train = labelled_and_train(any_data_dir)
     inputs = brute_force.dense_inputs(train, train)
     weights = brute_force.logistic_fit(brute_force.scaler(inputs)(inputs), train["label"], 1)
-    found = in_order(queries.logistic_coefficients(spark, any_data_dir), "position", "odds_ratio")
-    assert found == pytest.approx(np.exp(weights), rel=1e-3)
+    by_newton = queries.logistic_coefficients(spark, any_data_dir)
+    for found in (by_newton, comparison.odds_ratios(match_set(spark, any_data_dir), "lbfgs")):
+        assert in_order(found, "position", "odds_ratio") == pytest.approx(np.exp(weights), rel=1e-3)
+
+
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch, solver):
+    monkeypatch.setitem(logistic.MAX_PASSES, solver, 2)
+    rows = spark.range(50).selectExpr("id AS x", "id % 7 AS y", "int(id + id % 7 > 30) AS label")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.Logistic(("x", "y"), solver).fit(rows)
+
+
+def test_chase_probabilities_are_at_the_optimum(spark, data_dir):
+    sql = f"""
+        SELECT states.*, split, (batting_team = winner)::INT AS label
+        FROM ({statement("chase_state")}) states
+        JOIN (FROM silver_deliveries WHERE innings = 2) USING (match_id, over_number, ball_in_over)
+        JOIN silver_matches USING (match_id)
+        JOIN (SELECT match_id, split FROM ({statement("match_set")})) USING (match_id)
+        WHERE runs_needed IS NOT NULL ORDER BY match_id, over_number, ball_in_over
+    """
+    balls = run_sql(data_dir, sql).to_pandas()
+    inputs, labels = balls[list(chases.CHASE_INPUTS)].to_numpy(float), balls["label"].to_numpy()
+    train, val = ((balls["split"] == split).to_numpy() for split in ("train", "val"))
+    scaled = brute_force.scaler(inputs[train])(inputs)
+    scores = scaled @ brute_force.logistic_fit(scaled[train], labels[train], 1)[1:]
+    expected = brute_force.sigmoid_calibration(scores[val], labels[val])(scores)
+
+    exact = ["match_id", "over_number", "ball_in_over", "split", "label"]
+    found = queries.chase_win_model(spark, data_dir).orderBy(exact).toArrow().to_pandas()
+    assert list(found) == [*exact, "probability"] and found[exact].equals(balls[exact])
+    np.testing.assert_allclose(found["probability"], expected, rtol=1e-3)
+
+
+def test_a_chase_model_needs_validation_balls(spark, lake):
+    played = make.table(spark, "silver_matches", [make.match(w, 0, "B", "A", w) for w in "AB"])
+    balls = [make.stored_ball(match_id, innings) for match_id in "AB" for innings in (1, 2)]
+    with pytest.raises(ValueError, match="validation"):
+        chases.train_chase_model(lake, make.table(spark, "silver_deliveries", balls), played)
 
 
 def test_calibrated_probabilities_are_at_the_optimum(spark, any_data_dir):
