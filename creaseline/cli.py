@@ -5,22 +5,26 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.features.history import ScoringHistory
 from creaseline.features.tables import MATCH_SET
-from creaseline.ingest import archives, bronze, fixtures, matches, responses, teams
+from creaseline.ingest import archives, bronze, fixtures, matches, responses, teams, venues
 from creaseline.ingest.stored import adopt_stored_tables
-from creaseline.models import comparison, scoring, training
+from creaseline.models import chases, comparison, ground_model, grounds, outlook, scoring, training
 from creaseline.models.bundle import Bundle, production_bundle
-from creaseline.plans import backfill, refresh, warehouse
+from creaseline.plans import backfill, refresh, release, warehouse
+from creaseline.quality import delivery_keys
 from creaseline.runtime import build_session
 from creaseline.sources import files
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import SCHEMAS, stream_table
 from creaseline.streaming import ingest as ingest_streams
 from creaseline.streaming import predictions as prediction_streams
+from creaseline.streaming.responses import ResponseChain
 from creaseline.streaming.teams import stream_team_state
 from creaseline.warehouse import serving
 from creaseline.warehouse.gold import FACT_MATCHES
@@ -43,6 +47,7 @@ _TRAINERS = {
 _STREAM_INPUTS = {
     "match-files": "match_files",
     "captures": "http_captures",
+    "responses": "http_captures",
     "fixtures": "http_responses",
     "venues": "http_responses",
     "team-state": "silver_matches",
@@ -133,12 +138,39 @@ def _build(lake: Lake, args: Namespace) -> DataFrame:
     return report.filter("failures > 0")
 
 
+@_command("check-keys")
+def _check_keys(lake: Lake, args: Namespace) -> dict:
+    """Check that no ball's key repeats, and report holes in over and ball numbers."""
+    return {"passed": delivery_keys.check_delivery_keys(lake, lake.read(matches.DELIVERIES))}
+
+
 @_command("train", {"model": {"choices": list(_TRAINERS)}})
 def _train(lake: Lake, args: Namespace) -> DataFrame:
     """Train one model, log the run and show its metrics."""
     return _TRAINERS[args.model](lake, lake.read(MATCH_SET)).metrics
 
 
+@_command("train-chases")
+def _train_chases(lake: Lake, args: Namespace) -> DataFrame:
+    """Train the ball-by-ball model of chases and show its metrics."""
+    balls, played = lake.read(matches.DELIVERIES), lake.read(matches.MATCHES)
+    return chases.train_chase_model(lake, balls, played).metrics
+
+
+@_command("train-grounds")
+def _train_grounds(lake: Lake, args: Namespace) -> DataFrame:
+    """Cluster the grounds, train the match model on the clusters and show its metrics."""
+    inputs = (matches.MATCHES, matches.DELIVERIES, venues.VENUE_ALIASES, venues.VENUES)
+    clusters = grounds.cluster_venues(*map(lake.read, inputs))
+    return ground_model.train_on_clusters(lake, lake.read(MATCH_SET), clusters).metrics
+
+
+@_command("overfitting")
+def _overfitting(lake: Lake, args: Namespace) -> DataFrame:
+    """Set each model's reliability on its training rows beside that on the holdout."""
+    return comparison.overfitting_curves(lake, lake.read(MATCH_SET))
+
+
 @_command("compare")
 def _compare(lake: Lake, args: Namespace) -> DataFrame:
     """Compare the three models on the holdout split."""
@@ -153,11 +185,29 @@ def _publish(lake: Lake, args: Namespace) -> dict:
 
 @_command("predict", {"requests": {}, "--bundle": {"help": "default: the published one"}})
 def _predict(lake: Lake, args: Namespace) -> DataFrame:
-    """Score a Parquet table of hypothetical matches."""
+    """Score a Parquet table of hypothetical matches, and store the predictions."""
     bundle = Bundle.load(lake.spark, args.bundle or production_bundle(lake))
     requests = _parquet(lake, args.requests, "prediction_requests")
     history = ScoringHistory.of(lake.read(FACT_MATCHES))
-    return scoring.predict_requests(lake, requests, history, bundle)
+    with lake.transaction() as pending:
+        scored = scoring.predict_requests(pending, requests, history, bundle)
+        return pending.upsert(prediction_streams.REQUEST_PREDICTIONS, scored, ["request_id"])
+
+
+@_command("outlook", {"scores": {}, "cutoff": {"type": date.fromisoformat}})
+def _outlook(lake: Lake, args: Namespace) -> DataFrame:
+    """Store the teams' chances of each place, from rows of model, match_id and probability."""
+    scores = lake.spark.read.parquet(args.scores)
+    chances = outlook.season_outlook(lake.read(FACT_MATCHES), scores, args.cutoff)
+    with lake.transaction() as pending:
+        return pending.replace(outlook.SEASON_OUTLOOK, chances)
+
+
+@_command("release", {"destination": {}, "--strict": {"action": "store_true"}})
+def _release(lake: Lake, args: Namespace) -> DataFrame:
+    """Replace the serving tables and model; with --strict, only if it beats the baselines."""
+    tables = {name: lake.read(name) for name in serving.SERVED_TABLES}
+    return release.build_release(tables, Lake(lake.spark, args.destination), strict=args.strict)
 
 
 @_command("export", {"destination": {}})
@@ -189,34 +239,51 @@ def _refresh(lake: Lake, args: Namespace) -> DataFrame:
     return refresh.table_sizes(lake)
 
 
+def _start_stream(lake: Lake, name: str, folder: str, args: Namespace) -> StreamingQuery:
+    rows = stream_table(lake.spark, folder, _STREAM_INPUTS[name], args.files_per_batch)
+    if name == "responses":
+        return ResponseChain(lake).start(rows, args.interval)
+    if name == "team-state":
+        return stream_team_state(lake, rows, lake.read(teams.TEAM_ALIASES), args.interval)
+    if name == "requests":
+        bundle = Bundle.load(lake.spark, production_bundle(lake))
+        history = ScoringHistory.of(lake.read(FACT_MATCHES)).stored_in(lake)
+        return prediction_streams.stream_requests(lake, rows, history, bundle, args.interval)
+    start = {
+        "match-files": ingest_streams.stream_match_files,
+        "captures": ingest_streams.stream_captures,
+        "fixtures": ingest_streams.stream_fixtures,
+        "venues": ingest_streams.stream_venues,
+        "calibration": prediction_streams.stream_calibration,
+    }[name]
+    return start(lake, rows, args.interval)
+
+
 @_command(
     "stream",
     {
-        "name": {"choices": list(_STREAM_INPUTS)},
-        "folder": {"help": "where Parquet files arrive"},
+        "inputs": {
+            "nargs": "+",
+            "metavar": "NAME FOLDER",
+            "help": f"one of {', '.join(_STREAM_INPUTS)}, and where its Parquet files arrive",
+        },
         "--interval": {"help": "such as '1 minute'; default: catch up and stop"},
         "--files-per-batch": {"type": int},
     },
 )
 def _stream(lake: Lake, args: Namespace) -> None:
-    """Keep tables current from files that arrive in a folder."""
-    rows = stream_table(lake.spark, args.folder, _STREAM_INPUTS[args.name], args.files_per_batch)
-    if args.name == "team-state":
-        query = stream_team_state(lake, rows, lake.read(teams.TEAM_ALIASES), args.interval)
-    elif args.name == "requests":
-        bundle = Bundle.load(lake.spark, production_bundle(lake))
-        history = ScoringHistory.of(lake.read(FACT_MATCHES)).stored_in(lake)
-        query = prediction_streams.stream_requests(lake, rows, history, bundle, args.interval)
-    else:
-        start = {
-            "match-files": ingest_streams.stream_match_files,
-            "captures": ingest_streams.stream_captures,
-            "fixtures": ingest_streams.stream_fixtures,
-            "venues": ingest_streams.stream_venues,
-            "calibration": prediction_streams.stream_calibration,
-        }[args.name]
-        query = start(lake, rows, args.interval)
-    query.awaitTermination()
+    """Keep tables current from arriving files. Several streams run side by side until one fails."""
+    folders = dict(zip(args.inputs[::2], args.inputs[1::2], strict=True))
+    if unknown := folders.keys() - _STREAM_INPUTS.keys():
+        raise ValueError(f"there is no stream called {', '.join(sorted(unknown))}")
+    running = []
+    try:
+        running.extend(_start_stream(lake, name, folder, args) for name, folder in folders.items())
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,6 +6,7 @@ from creaseline.features.queries import match_set
 from creaseline.ingest.stored import adopt_stored_tables
 from creaseline.plans.backfill import backfill, season_counts
 from creaseline.plans.refresh import RefreshInputs, refresh, table_sizes
+from creaseline.plans.release import build_release
 from creaseline.plans.warehouse import build_warehouse
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
@@ -30,8 +31,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the five tables that reports read, and profile them from the copy."""
+def _served_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     builders = {
         "gold.fact_matches": warehouse.fact_matches,
         "gold.upcoming_fixtures": warehouse.upcoming_fixtures,
@@ -39,11 +39,21 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold.dim_venues": warehouse.dim_venues,
         "features.match_set": match_set,
     }
+    return {name: builders[name](spark, data_dir) for name in serving.SERVED_TABLES}
+
+
+def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five tables that reports read, and profile them from the copy."""
     copy = Lake.scratch(spark)
-    serving.export_tables({n: builders[n](spark, data_dir) for n in serving.SERVED_TABLES}, copy)
+    serving.export_tables(_served_tables(spark, data_dir), copy)
     return serving.table_profile(copy)
 
 
+def serving_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the serving tables with the production model, and judge it against the baselines."""
+    return build_release(_served_tables(spark, data_dir), Lake.scratch(spark))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly refresh, and return the final size of its main tables."""
     lake = adopt_stored_tables(Lake.scratch(spark), data_dir)

@@ -33,7 +33,11 @@ def test_from_loose_files_to_predictions(spark, tmp_path, capsys, published):
     assert json.loads(run("reparse", "--limit", 1))["matches"] == 1
     assert json.loads(run("load-matches")) == {"errors": 0, "matches": 2, "deliveries": 2}
     assert json.loads(run("load-matches"))["matches"] == 0
-    run("stream", "captures", stored("captures", "http_captures", [summary]))
+    captures = stored("captures", "http_captures", [summary])
+    results = stored("results", "silver_matches", [make.match("1", 0, "A", "B", "A")])
+    run("stream", "captures", captures, "team-state", results)
+    assert "|A " in run("sql", "SELECT team FROM team_state WHERE won = 1")
+    assert json.loads(run("check-keys")) == {"passed": True}
     run("load-pages", inbox / "venues.yaml", "--strict")
     assert "not_null" not in run("build", "--strict")
     assert "train" in run("train", "baseline")
@@ -47,3 +51,4 @@ def test_from_loose_files_to_predictions(spark, tmp_path, capsys, published):
     run("--output", tmp_path / "out", "predict", requests, "--bundle", production_bundle(published))
     scored = spark.read.parquet(str(tmp_path / "out"))
     assert tuples(scored, "request_id", "h2h_matches_played") == [(1, 2)]
+    assert "|1 " in run("sql", "SELECT count(*) FROM request_predictions")

@@ -1,15 +1,21 @@
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from creaseline.evaluation.run_log import RUN_METRICS
+from creaseline.features.queries import match_set
+from creaseline.ingest.fixtures import FIXTURES
+from creaseline.ingest.responses import land_responses
 from creaseline.ingest.stored import adopt_stored_tables
 from creaseline.ingest.venues import ORPHAN_ALIASES, VENUES
 from creaseline.models.boosted import Boosted
-from creaseline.plans import backfill, queries, refresh, warehouse
+from creaseline.models.bundle import PRODUCTION_BUNDLE
+from creaseline.plans import backfill, queries, refresh, release, warehouse
 from creaseline.quality.checks import DataQualityError, report_table
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
 from creaseline.statements import statement
+from creaseline.warehouse.queries import fact_matches
 from creaseline.warehouse.snapshots import TEAM_HISTORY
 from tests import brute_force
 from tests import builders as make
@@ -85,6 +91,44 @@ def test_a_strict_build_stops_at_the_first_failing_layer(spark, lake):
     assert tuples(lake.sql("SELECT team_away FROM features_match_set")) == [("Z",)]
 
 
+def test_a_second_load_parses_only_the_new_responses(spark, lake, monkeypatch):
+    def load_fixtures(lake, new, markers):
+        seen.append(tuples(new, "response_id"))
+        return load_all_given(lake, new, markers)
+
+    seen, load_all_given = [], warehouse.load_fixtures
+    monkeypatch.setattr(warehouse, "load_fixtures", load_fixtures)
+    logged = [make.venue_response(1, "a/X", 5, {"title": "X"})]
+    logged.append(make.fixture_response(2, 0, make.fixture("f")))
+    lake.replace_together({"bronze.responses": make.logged_before(spark, logged)})
+    no_aliases = make.table(spark, "venue_aliases", [])
+    warehouse.load_response_tables(lake, no_aliases)
+
+    older = [
+        make.capture(number, b'{"title": "older"}', source="venue_pages", url=f"https://a/{title}")
+        for number, title in enumerate("XY")
+    ]
+    land_responses(lake, make.table(spark, "http_captures", older))
+    warehouse.load_response_tables(lake, no_aliases)
+    assert seen == [[(1,), (2,)], [(3,), (4,)]] and lake.read(FIXTURES).count() == 1
+    assert tuples(lake.read(VENUES), "page_title", "display_title") == [("X", "X"), ("Y", "older")]
+
+
+def test_a_strict_release_keeps_the_earlier_one_if_a_baseline_wins(spark, lake, odd_data_dir):
+    by_toss = F.col("toss_decision").eqNullSafe("bat")
+    tables = {
+        "gold.fact_matches": fact_matches(spark, odd_data_dir),
+        "features.match_set": match_set(spark, odd_data_dir).withColumns(
+            {"batting_first_won": by_toss}
+        ),
+    }
+    lake.replace_together({"gold.earlier": make.team_aliases(spark)})
+    with pytest.raises(release.ReleaseRefused):
+        release.build_release(tables, lake, strict=True, settings=Boosted(2, 2, 0.1, 1))
+    lake = Lake(spark, lake.root)
+    assert lake.tables() == ["gold.earlier"] and lake.mark(PRODUCTION_BUNDLE) is None
+
+
 def test_a_strict_refresh_stops_at_orphans_and_keeps_the_findings(spark, lake, odd_data_dir):
     inputs = refresh.RefreshInputs.from_folder(spark, odd_data_dir)
     with pytest.raises(DataQualityError, match="no page"):
@@ -120,6 +164,8 @@ def test_a_resumed_refresh_repeats_nothing(spark, lake, small_data_dir, monkeypa
         "silver_deliveries": run_sql(small_data_dir, statement("silver_delivery_load"), **raw),
     }
     sizes = dict(tuples(refresh.table_sizes(lake)))
+    monkeypatch.setattr(refresh, "RefreshSettings", lambda: settings)
+    assert dict(tuples(queries.full_refresh(spark, small_data_dir))) == sizes
     assert len(sizes) == 13 and sizes.pop("responses") == len(logged)
     for name in ("matches", "deliveries"):
         assert sizes.pop(name) == silver[f"silver_{name}"].num_rows
