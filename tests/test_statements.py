@@ -4,7 +4,9 @@ import importlib
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
 
+from creaseline.features.queries import match_set
 from creaseline.runtime import concurrently
 from creaseline.statements import statement, statement_files
 from tests.support import assert_same_table, physical_plan, run_sql
@@ -19,13 +21,33 @@ def stated_queries():
             yield pytest.param(getattr(queries, name), id=name)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of everything that is written or checkpointed, which a result no longer shows."""
+    frame, seen = type(spark.range(0)), []
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        seen.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return seen
+
+
 @pytest.mark.parametrize("query", list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, odd_data_dir, query):
+def test_query_matches_its_statement(spark, data_dir, odd_data_dir, plans, query):
     def compare(folder: str) -> None:
         result, expected = query(spark, folder), run_sql(folder, statement(query.__name__))
         assert expected.num_rows > 0
         assert_same_table(result, expected)
-        plan = physical_plan(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        plans.append(physical_plan(result))
 
     concurrently(spark, [partial(compare, data_dir), partial(compare, odd_data_dir)])
+    assert not [step for step in UNSCALABLE_STEPS if step in "".join(plans)]
+
+
+def test_the_training_table_scans_the_matches_twice(spark, small_data_dir, plans):
+    plans.append(physical_plan(match_set(spark, small_data_dir)))
+    assert "".join(plans).count("silver_matches.parquet") == 2
