@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 PIECE_BYTES = 1 << 20
+BATCH_BYTES = 4 * PIECE_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python `BATCH_BYTES` at a time, unless the session has a limit of its own.
+
+    Spark's default is sixteen times that, and the JVM and a worker each hold a batch several times.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
@@ -27,6 +39,7 @@ def arrow_type(ddl: str) -> pa.DataType:
 
 def map_texts(text: Column, compute: Callable[[list[bytes]], pa.Array | list], ddl: str) -> Column:
     """Apply `compute`, which gives one value of type `ddl` per UTF-8 text. Null text is empty."""
+    prefer_small_batches(SparkSession.active())
     result_type = arrow_type(ddl)
 
     @F.arrow_udf(ddl)

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.batches import arrow_type, pieces
+from creaseline.llm.batches import arrow_type, pieces, prefer_small_batches
 from creaseline.llm.packing import packed, unpack
 from creaseline.llm.token_tree import LEAF_CHARS, Count, TokenTree
 
@@ -76,6 +76,7 @@ def count_tokens(
     one that reaches beyond the text is cut to it. Every row, repeated or not, is handled on its
     own, without a shuffle.
     """
+    prefer_small_batches(docs.sparkSession)
     counted_type = arrow_type(_COUNTED)
 
     @F.arrow_udf(_COUNTED)
