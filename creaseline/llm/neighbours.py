@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import flat_lists, offsets_of, ranges
+from creaseline.llm.arrays import flat_lists, offsets_of, owners, ranges
 from creaseline.llm.batches import arrow_type
 from creaseline.llm.multi_index import Codebooks
 from creaseline.operators.keyed import latest_per_key
@@ -28,6 +28,8 @@ SHARD_ROWS = 16_384
 QUERY_BLOCK = 1024
 
 _CELL_ROWS = 12
+_SCANNED_AT_ONCE = 256
+_ROUNDING = 1e-12
 _CENTROID_RANGE = 32, 512
 _VISITS = "array<struct<shard: long, cells: array<int>>>"
 _SCORED = "query_id long, vec_id long, score double"
@@ -164,24 +166,44 @@ def _route(
     return list(zip(distinct.tolist(), np.split(cells[order], cuts)[1:], strict=True))
 
 
+def _scan_cells(
+    vectors: np.ndarray, cells: np.ndarray, queries: np.ndarray, wanted: pa.Array
+) -> np.ndarray:
+    """Each query's products with the entries of its `wanted` cells; minus infinity elsewhere."""
+    visited, counts = flat_lists(wanted)
+    order = np.argsort(visited, kind="stable")
+    distinct, cuts = np.unique(visited[order], return_index=True)
+    starts, ends = (np.searchsorted(cells, distinct, side).tolist() for side in ("left", "right"))
+    visitors = np.split(owners(counts)[order], cuts[1:])
+    products = np.full((len(queries), len(vectors)), -np.inf)
+    for start, end, own in zip(starts, ends, visitors, strict=True):
+        products[own, start:end] = queries[own] @ vectors[start:end].T
+    return products
+
+
 def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
+    """The `k` best entries of a shard for each of its visits.
+
+    A matrix product may round equal vectors differently. So whatever comes within its error of the
+    last place is scored again row by row, and ties stay ties.
+    """
     entries = entries.sort_by("cell")
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-    vectors = _matrix(entries["embedding"])
     found = [(ids[:0], ids[:0], np.empty(0))]
-    for query_id, query, wanted in zip(
-        visits["query_id"].to_numpy(), visits["query"], visits["cells"], strict=True
-    ):
-        starts, ends = (np.searchsorted(cells, wanted.values, side) for side in ("left", "right"))
-        rows = ranges(starts, ends - starts)
-        rows = rows[ids[rows] != query_id]
-        # Unlike a matrix product, this rounds equal rows equally, so that ties stay ties.
-        scores = np.einsum("ij,j->i", vectors[rows], query.values.to_numpy().astype(np.float64))
-        if len(rows) > k:
-            contends = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contends], scores[contends]
-        best = np.lexsort((ids[rows], -scores))[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+    if len(entries) and len(visits):
+        vectors = _matrix(entries["embedding"])
+        error = _ROUNDING * np.abs(vectors).max()
+        last = -min(k + 1, len(ids))
+        for some in visits.to_batches(_SCANNED_AT_ONCE):
+            query_ids, queries = some["query_id"].to_numpy(), _matrix(some["query"])
+            scanned = _scan_cells(vectors, cells, queries, some["cells"])
+            for query_id, query, products in zip(query_ids, queries, scanned, strict=True):
+                needed = np.partition(products, last)[last] - error * np.abs(query).sum()
+                rows = np.flatnonzero(products >= max(needed, np.finfo(float).min))
+                rows = rows[ids[rows] != query_id]
+                scores = np.einsum("ij,j->i", vectors[rows], query)
+                best = np.lexsort((ids[rows], -scores))[:k]
+                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table(columns, names=["query_id", "vec_id", "score"])
 
