@@ -55,7 +55,8 @@ def families(seed: int) -> list[tuple]:
 @pytest.mark.parametrize(
     ("width", "percent", "block"), [(5, 75, BLOCK_SHINGLES), (5, 75, 20_000), (2, 55, 50_000)]
 )
-def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, width, percent, block):
+def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, configure, width, percent, block):
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "20000")
     rows = families(block)
     found = jaccard_groups(corpus.texts(spark, rows), width, percent, block)
     assert tuples(found, *COLUMNS) == compare_all_pairs(rows, width, percent)
