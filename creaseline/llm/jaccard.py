@@ -5,8 +5,10 @@
 3. The shingles of the others are counted and sorted rarest first. Sets that link have a common
    shingle in a short prefix of that order, which boilerplate therefore rarely reaches.
 4. A shingle's leader is the smallest set that has it, and a set joins the group of each leader
-   in its prefix. Large groups are cut into tiles of bounded size, which `set_join` solves.
-5. Tiles return a spanning forest and link counts in place of pairs, and the forests are merged.
+   in its prefix.
+5. In a large group, the sets close to its centre form a clique, whose links follow from its size.
+   All other pairs are left to tiles of bounded size, which `set_join` solves.
+6. Both give a spanning forest and link counts in place of pairs, and the forests are merged.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import list_array, offsets_of
 from creaseline.llm.batches import map_texts
+from creaseline.llm.cliques import find_cliques
 from creaseline.llm.components import smallest_reachable
 from creaseline.llm.packing import ROW, packed, unpack
 from creaseline.llm.set_join import LINKED_SETS, join_tile, least_overlap
@@ -65,7 +68,9 @@ def jaccard_groups(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.max("n_rows").alias("rows")
     )
     ranked = _rarest_first(texts, _screened(texts, sets, width, percent), width, percent)
-    linked = checkpoint(_join_tiles(ranked, percent, block_shingles))
+    cliques = find_cliques(_large_families(ranked, block_shingles), percent)
+    tiles = _tiles(ranked, cliques, block_shingles)
+    linked = checkpoint(_join_tiles(tiles, percent).union(cliques))
 
     link_counts = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = smallest_reachable(linked.select("set_id", "root")).withColumnRenamed("node", "set_id")
@@ -177,23 +182,65 @@ def _rarest_first(texts: DataFrame, sets: DataFrame, width: int, percent: int) -
     )
 
 
-def _join_tiles(ranked: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Deal each group's sets into blocks, and join every block with itself and each other one."""
+def _seats(ranked: DataFrame) -> DataFrame:
+    """A row for each set in the group of each of its leaders, with its `weight` in a block."""
     weight = (F.size("shingles") + _SET_OVERHEAD).alias("weight")
-    seats = ranked.select("set_id", weight, F.explode("leaders").alias("leader"))
-    groups = seats.groupBy("leader").agg(
-        F.count("*").alias("sets"),
-        F.least(F.count("*"), F.ceil(F.sum("weight") / block_shingles)).alias("blocks"),
+    return ranked.select("set_id", weight, F.explode("leaders").alias("leader"))
+
+
+def _large_families(ranked: DataFrame, block_shingles: int) -> DataFrame:
+    """The sets in groups of more than a block, each with its heaviest group as its `family`."""
+    seats = _seats(ranked)
+    groups = seats.groupBy("leader").agg(F.sum("weight").alias("load"))
+    homes = (
+        seats.join(groups.filter(F.col("load") > block_shingles), "leader")
+        .groupBy("set_id")
+        .agg(F.max(F.struct("load", "leader"))["leader"].alias("family"))
+    )
+    return checkpoint(ranked.drop("leaders").join(homes, "set_id"))
+
+
+def _tiles(ranked: DataFrame, cliques: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each group's sets into blocks, and send a set to the tile of every block it has to meet.
+
+    The largest clique of a group gets the last blocks to itself. These need not meet each other, so
+    its members are sent once per block of outsiders, and not at all if there is none.
+    """
+
+    def blocks(sets: Column, weight: Column) -> Column:
+        return F.least(sets, F.ceil(weight / block_shingles))
+
+    seats = _seats(ranked).join(cliques.select("set_id", "root"), "set_id", "left")
+    parts = seats.groupBy("leader", "root").agg(
+        F.count("*").alias("sets"), F.sum("weight").alias("weight")
+    )
+    largest = F.max(F.when(F.isnotnull("root"), F.struct("weight", "sets", "root")))
+    sets, weight = (F.coalesce(largest[name], F.lit(0)) for name in ("sets", "weight"))
+    groups = parts.groupBy("leader").agg(
+        F.sum("sets").alias("all_sets"),
+        largest["root"].alias("inner_root"),
+        blocks(sets, weight).alias("inner_blocks"),
+        blocks(F.sum("sets") - sets, F.sum("weight") - weight).alias("outer_blocks"),
     )
-    placed = seats.join(groups.filter("sets > 1"), "leader").select(
-        "set_id", "leader", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")
+    placed = seats.join(groups.filter("all_sets > 1 AND outer_blocks > 0"), "leader").selectExpr(
+        "set_id",
+        "leader",
+        "coalesce(root, set_id) AS clique",
+        """if(
+            root = inner_root,
+            outer_blocks + pmod(xxhash64(set_id), inner_blocks),
+            pmod(xxhash64(set_id), outer_blocks)
+        ) AS block""",
+        "outer_blocks + if(root = inner_root, 0, inner_blocks) AS meetings",
     )
-    tiles = (
+    return (
         ranked.join(placed, "set_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meetings") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
+
+def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     def join(key: tuple, tile: pa.Table) -> pa.Table:
         leader, low, high = (part.as_py() for part in key)
         return join_tile(tile, leader, low != high, percent)

@@ -2,7 +2,7 @@
 
 A tile is a table with a row per set: `set_id`, its `size`, the number of documents (`copies`) that
 have it, those of its `shingles` that other sets have too, rarest first, the `leaders` of the groups
-that it is sent to, and its `block` in this group.
+that it is sent to, its `block` in this group, and the `clique` whose links are already known.
 """
 
 from collections import defaultdict
@@ -140,17 +140,19 @@ def join_tile(tile: pa.Table, leader: int, across_blocks: bool, percent: int) ->
     """A row per linked set: the smallest id that it reaches here, and its linked documents.
 
     Pairs are never listed. So that each is counted once, it is left to the smallest leader that
-    both sets have, and a tile `across_blocks` leaves out the pairs within one block.
+    both sets have. Pairs within a clique are left out, as are those within one block of a tile
+    `across_blocks`.
     """
     tile = tile.sort_by([("size", "ascending"), ("set_id", "ascending")])
     ids, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
-    sets = Sets(tile, percent)
+    sets, cliques = Sets(tile, percent), tile["clique"].to_numpy()
     index, answers = SkippingIndex(sets), Answers(sets)
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
 
     for member, earlier_groups in enumerate(_earlier_groups(tile, leader)[:-1]):
         is_open = np.zeros(len(ids), bool)
         is_open[member + 1 :] = blocks[member + 1 :] != blocks[member] if across_blocks else True
+        is_open &= cliques != cliques[member]
         for group in earlier_groups:
             is_open[group] = False
         if not is_open.any():

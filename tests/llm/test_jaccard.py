@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from creaseline.llm import jaccard
+from creaseline.llm.cliques import find_cliques
 from creaseline.llm.components import smallest_reachable
 from creaseline.llm.jaccard import BLOCK_SHINGLES, drop_near_duplicates, jaccard_groups
 from creaseline.llm.queries import near_duplicate_groups
@@ -62,6 +64,32 @@ def test_groups_and_links_equal_a_comparison_of_all_pairs(spark, configure, widt
     assert tuples(found, *COLUMNS) == compare_all_pairs(rows, width, percent)
 
 
+def test_a_family_of_near_copies_meets_its_outsiders_but_not_itself(spark, monkeypatch):
+    def noting_join(tiles, percent):
+        shipped.append(tiles.groupBy("leader").count().agg({"count": "max"}).first()[0])
+        return join_tiles(tiles, percent)
+
+    rng, shipped, join_tiles = random.Random(5), [], jaccard._join_tiles
+    monkeypatch.setattr(jaccard, "_join_tiles", noting_join)
+    base = corpus.prose(rng, 100)
+    texts = [corpus.edited(rng, base, changes) for changes in [1] * 600 + [2, 2, 3, 3, 4, 9]]
+    rows = list(enumerate(map(" ".join, texts + texts[:50])))
+    found = jaccard_groups(corpus.texts(spark, rows), block_shingles=20_000)
+    assert tuples(found, *COLUMNS) == compare_all_pairs(rows)
+    assert shipped[0] < 2 * len(texts)
+
+
+def test_a_clique_takes_the_sets_that_just_reach_the_threshold(spark):
+    def lacking(*shingles: int) -> list[int]:
+        return [shingle for shingle in range(14) if shingle not in shingles]
+
+    rows = [(1, 1, lacking(0, 1)), (2, 10, lacking(2)), (3, 100, lacking(3)), (4, 1000, lacking())]
+    sets = local_table(spark, rows, "set_id long, copies long, shingles array<long>")
+    sets = sets.selectExpr("*", "14L AS size", "0L AS family")
+    assert tuples(find_cliques(sets, 75)) == [(2, 2, 1100), (3, 2, 1010), (4, 2, 110)]
+    assert tuples(find_cliques(sets, 76)) == [(4, 4, 0)]
+
+
 def test_the_sample_corpus_equals_a_comparison_of_all_pairs(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in input_records(data_dir, "documents")]
     assert tuples(near_duplicate_groups(spark, data_dir)) == compare_all_pairs(rows)
