@@ -71,7 +71,10 @@ def main_text(html: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
+    """The words that say what an element is. A heading's id is only an anchor made of its text."""
+    is_anchor = element.tag in HEADINGS or element.parent and element.parent.tag in HEADINGS
+    naming = ("class", "itemprop") if is_anchor else ("class", "itemprop", "id")
+    names = " ".join(element.attributes.get(attribute) or "" for attribute in naming)
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
     return {word for words in split if _STATE_WORDS.isdisjoint(words) for word in words}
 
@@ -94,7 +97,8 @@ def _drop_furniture(page: Page) -> None:
     """Mark what is not the article.
 
     Names and forms are only a hint, since sites wrap whole pages in them. The hint is ignored for
-    an element that has most of the page's text and also its title or main region.
+    an element that has most of the page's text and also its title or main region. An article within
+    an article is a reader's comment, unless it has the title or most of the outer one's text.
     """
     sizes = dict.fromkeys(page.elements, 0)
     for block in page.blocks:
@@ -107,18 +111,20 @@ def _drop_furniture(page: Page) -> None:
             element.has_landmark |= element.tag == "h1" or _is_main(element)
             element.parent.has_landmark |= element.has_landmark
 
-    in_article = set()
+    article_of = {}
     for element in page.elements[1:]:
         if element.dropped or element.parent.dropped:
             element.dropped = True
             continue
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
+        outer = article_of.get(element.parent)
+        article_of[element] = element if element.tag == "article" else outer
+        if outer and element.tag == "article" and not element.has_landmark:
+            element.dropped = 2 * sizes[element] < sizes[outer]
         # Within listings, names such as "comment" only colour the code.
         is_named = element.attributes and element.parent.tag not in ("pre", "code")
         words = _name_words(element) if is_named else set()
         is_header = element.tag == "header" or "header" in words and element.tag not in HEADINGS
-        heads_article = element in in_article or not words.isdisjoint(_ARTICLE_WORDS)
+        heads_article = article_of[element] or not words.isdisjoint(_ARTICLE_WORDS)
         hinted = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         if (hinted or is_header and not heads_article) and element.tag not in ("html", "body"):
             wraps_page = element.has_landmark and 2 * sizes[element] > sizes[page.elements[0]]
