@@ -44,6 +44,13 @@ def test_each_check_finds_its_planted_rows(spark, lake):
     assert list(kept.values()) == [{5, 6}, {1, 2, 3, 4}, {3, 4}, {3, 4}, {3, 4, 5}, {3, 4, 5}, {1}]
 
 
+def test_keys_that_only_share_a_hash_are_no_duplicates(spark, lake, monkeypatch):
+    monkeypatch.setattr(checks, "_key_hash", lambda: F.length("_value").cast("long"))
+    failures = run(spark, lake, [(2, "a", 1), (3, "b", 1), (4, "b", 2)])
+    assert list(failures.values()) == [0, 1, 0, 0, 0, 0, 0]
+    assert tuples(lake.read(checks.violations_table("trial")), "value") == [("b",), ("b",)]
+
+
 def test_a_clean_run_clears_earlier_violations(spark, lake):
     run(spark, lake, [(1, None, 0)])
     assert set(run(spark, lake, [(2, "a", 1), (3, "b", None)]).values()) == {0}
