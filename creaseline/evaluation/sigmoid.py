@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creaseline.functions.probability import sigmoid
-from creaseline.runtime import checkpoint, collect_bounded, local_table
+from creaseline.runtime import cached, collect_bounded, local_table
 
 # Bounds the parameters that are gathered after each pass and broadcast for the next.
 MAX_MODELS = 100_000
@@ -75,7 +75,11 @@ def fit_sigmoids(
     per_score = rows.groupBy(F.col(key).alias("key"), F.col(score).alias("score")).agg(
         F.count("*").alias("size"), F.sum("label").alias("positives")
     )
-    per_score = checkpoint(per_score)
+    with cached(per_score):
+        return _search_all(per_score, max_models)
+
+
+def _search_all(per_score: DataFrame, max_models: int) -> dict[Hashable, Sigmoid]:
     summaries = per_score.groupBy("key").agg(
         F.sum("size").alias("size"),
         F.sum("positives").alias("positives"),

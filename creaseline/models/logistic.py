@@ -18,7 +18,7 @@ from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.functions.json_text import constant
 from creaseline.models.encoding import assemble, set_indicators
 from creaseline.models.scaling import fill_value, squared_deviations
-from creaseline.runtime import checkpoint
+from creaseline.runtime import cached
 
 Solver = Literal["newton", "lbfgs"]
 
@@ -67,8 +67,8 @@ def _fit_by_newton(rows: DataFrame, inputs: str, scales: np.ndarray) -> tuple[np
     regression = GeneralizedLinearRegression(
         family="binomial", featuresCol="design", weightCol="weight", fitIntercept=False
     )
-    design = checkpoint(observed.select("label", "weight", "design").union(penalties))
-    fitted = regression.setMaxIter(MAX_PASSES["newton"]).fit(design)
+    with cached(observed.select("label", "weight", "design").union(penalties)) as design:
+        fitted = regression.setMaxIter(MAX_PASSES["newton"]).fit(design)
     _require_convergence("newton", fitted.summary.numIterations)
     *weights, intercept = fitted.coefficients.toArray().tolist()
     return np.array(weights), intercept
