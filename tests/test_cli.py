@@ -1,18 +1,28 @@
 import json
+from dataclasses import replace
 
 import pytest
 
 from creaseline.cli import main
+from creaseline.models.boosted import Boosted
 from creaseline.models.bundle import production_bundle
+from creaseline.plans.warehouse import build_warehouse
+from creaseline.sources.lake import Lake
+from creaseline.sources.tables import read_table
 from tests import builders as make
 from tests.support import tuples
 
 
-def test_from_loose_files_to_predictions(spark, tmp_path, capsys, published):
-    def run(*arguments, lake="lake"):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    def run_command(*arguments, lake="lake") -> str:
         main(["--lake", str(tmp_path / lake), *map(str, arguments)])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_from_loose_files_to_predictions(spark, tmp_path, run, published):
     def stored(name, table, rows):
         make.table(spark, table, rows).write.parquet(str(tmp_path / name))
         return tmp_path / name
@@ -52,3 +62,22 @@ def test_from_loose_files_to_predictions(spark, tmp_path, capsys, published):
     scored = spark.read.parquet(str(tmp_path / "out"))
     assert tuples(scored, "request_id", "h2h_matches_played") == [(1, 2)]
     assert "|1 " in run("sql", "SELECT count(*) FROM request_predictions")
+
+
+def test_from_stored_tables_to_a_release(spark, tmp_path, run, data_dir, monkeypatch):
+    fit = Boosted.fit
+    monkeypatch.setattr(Boosted, "fit", lambda own, rows: fit(replace(own, n_trees=2), rows))
+    run("adopt", data_dir)
+    read_table(spark, data_dir, "http_captures").write.parquet(str(tmp_path / "captures"))
+    run("stream", "responses", tmp_path / "captures")
+    assert "|true" in run("sql", "SELECT count(*) > 0 FROM fixtures")
+    aliases = (read_table(spark, data_dir, name) for name in ("team_aliases", "venue_aliases"))
+    build_warehouse(Lake(spark, str(tmp_path / "lake")), *aliases)
+
+    for command in ("train-chases", "train-grounds", "overfitting"):
+        assert "holdout" in run(command)
+    even_chances = "SELECT 'coin' AS model, match_id, 0.5D AS probability FROM fact_matches"
+    run("--output", tmp_path / "scores", "sql", even_chances)
+    assert "|coin" in run("outlook", tmp_path / "scores", "2024-01-01")
+    assert "|production" in run("release", tmp_path / "live")
+    assert "|4 " in run("sql", "SELECT count(*) FROM release_verdict", lake="live")
