@@ -143,6 +143,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return hint_by_size(rows, rows.agg(total_bytes()).first()[0])
 
 
+def lookup(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows among which a key may be hot.
+
+    Spark only splits a hot key where both sides of a join come straight from a shuffle, and an
+    aggregate does not. Once stored, it is broadcast if it is small and shuffled anew if it is not.
+    """
+    return broadcast_if_small(checkpoint(summary))
+
+
 def total_bytes() -> Column:
     """An aggregate for about how much memory all rows would take in a broadcast."""
     row_bytes = f"octet_length(to_json(struct(*))) + {BROADCAST_ROW_OVERHEAD}"

@@ -3,18 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from creaseline import runtime
 from creaseline.features.queries import match_set
 from creaseline.features.tables import MATCH_SET
 from creaseline.models.bundle import Bundle, production_bundle
 from creaseline.models.training import publish_model
-from creaseline.runtime import build_session
 from creaseline.sources.lake import Lake
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    session = runtime.build_session(
         "local[*]",
         {
             "spark.driver.memory": "8g",
@@ -92,3 +92,13 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small shuffles in several partitions, as large ones would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def splitting_hot_keys(configure, monkeypatch, many_partitions):
+    """Join small tables as large ones would be: nothing is broadcast, and skew counts."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")

@@ -43,3 +43,12 @@ def test_a_tiny_file_of_millions_of_rows_is_not_broadcast(spark, tmp_path):
     keys, rows = spark.read.parquet(str(folder)), spark.range(9).selectExpr("string(id) AS key")
     assert "Broadcast" not in physical_plan(rows.join(runtime.broadcast_if_small(keys), "key"))
     assert KeySet.of(keys, ["key"]).keys.count() == 1
+
+
+def test_a_hot_key_is_split_against_a_lookup_but_not_a_bare_aggregate(spark, splitting_hot_keys):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    counts = rows.groupBy("key").count()
+    for side, is_split in [(counts, False), (runtime.lookup(counts), True)]:
+        joined = rows.join(side, "key")
+        assert joined.toArrow().num_rows == 30_000
+        assert ("skew=true" in physical_plan(joined)) == is_split
