@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.runtime import checkpoint
+from creaseline.runtime import checkpoint, lookup
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add `lowest`: the smallest of an edge's `end` and all neighbours of that end."""
     lowest = edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("lowest"))
-    joined = edges.join(lowest, F.col(end) == F.col("centre"), "left")
+    joined = edges.join(lookup(lowest), F.col(end) == F.col("centre"), "left")
     return joined.select("node", "root", F.coalesce("lowest", end).alias("lowest"))
 
 

@@ -29,7 +29,7 @@ from creaseline.llm.packing import ROW, packed, unpack
 from creaseline.llm.set_join import LINKED_SETS, join_tile, least_overlap
 from creaseline.llm.words import shingle_sets
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import broadcast_if_small, checkpoint
+from creaseline.runtime import broadcast_if_small, checkpoint, lookup
 
 BLOCK_SHINGLES = 1 << 20
 
@@ -171,7 +171,7 @@ def _rarest_first(texts: DataFrame, sets: DataFrame, width: int, percent: int) -
     )
     prefix_length = F.size("entries") - _least_overlap(percent) + 1
     return checkpoint(
-        postings.join(shared, "shingle")
+        postings.join(lookup(shared), "shingle")
         .repartition("set_id")
         .groupBy("set_id", "copies", "size")
         .agg(F.sort_array(F.collect_set(F.struct("holders", "leader", "shingle"))).alias("entries"))
@@ -193,7 +193,7 @@ def _large_families(ranked: DataFrame, block_shingles: int) -> DataFrame:
     seats = _seats(ranked)
     groups = seats.groupBy("leader").agg(F.sum("weight").alias("load"))
     homes = (
-        seats.join(groups.filter(F.col("load") > block_shingles), "leader")
+        seats.join(lookup(groups.filter(F.col("load") > block_shingles)), "leader")
         .groupBy("set_id")
         .agg(F.max(F.struct("load", "leader"))["leader"].alias("family"))
     )
@@ -222,7 +222,8 @@ def _tiles(ranked: DataFrame, cliques: DataFrame, block_shingles: int) -> DataFr
         blocks(sets, weight).alias("inner_blocks"),
         blocks(F.sum("sets") - sets, F.sum("weight") - weight).alias("outer_blocks"),
     )
-    placed = seats.join(groups.filter("all_sets > 1 AND outer_blocks > 0"), "leader").selectExpr(
+    unsettled = lookup(groups.filter("all_sets > 1 AND outer_blocks > 0"))
+    placed = seats.join(unsettled, "leader").selectExpr(
         "set_id",
         "leader",
         "coalesce(root, set_id) AS clique",

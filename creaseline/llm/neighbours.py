@@ -21,7 +21,7 @@ from creaseline.llm.arrays import flat_lists, offsets_of, owners, ranges
 from creaseline.llm.batches import arrow_type
 from creaseline.llm.multi_index import Codebooks
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import checkpoint, local_table
+from creaseline.runtime import checkpoint, local_table, lookup
 
 SAMPLE_ROWS = 16_384
 SHARD_ROWS = 16_384
@@ -124,7 +124,8 @@ class VectorIndex:
 
     def _scored(self, visits: DataFrame, k: int) -> DataFrame:
         """Each visit's best entries. A shard is repeated for every block of its visitors."""
-        load = visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+        blocks = F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks")
+        load = lookup(visits.groupBy("shard").agg(blocks))
         visitors = visits.join(load, "shard").select(
             F.col("shard").alias("visited"),
             F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"),

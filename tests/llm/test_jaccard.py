@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -6,15 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creaseline.llm import jaccard
+from creaseline.llm import components, jaccard
 from creaseline.llm.cliques import find_cliques
 from creaseline.llm.components import smallest_reachable
 from creaseline.llm.jaccard import BLOCK_SHINGLES, drop_near_duplicates, jaccard_groups
 from creaseline.llm.queries import near_duplicate_groups
 from creaseline.llm.set_join import Answers, Sets, SkippingIndex
-from creaseline.runtime import local_table
+from creaseline.runtime import checkpoint, local_table
 from tests.llm import corpus
-from tests.support import input_records, tuples
+from tests.support import input_records, physical_plan, tuples
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -141,3 +142,31 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert tuples(found) == [(n, 0) for n in range(1, 300)] + [
         (n, 500) for n in [*range(501, 600), 999]
     ]
+
+
+@pytest.fixture
+def split_keys(monkeypatch, splitting_hot_keys) -> set[str]:
+    """The keys of the joins whose hot partitions Spark has split so far."""
+    keys = set()
+
+    def noting_checkpoint(rows):
+        stored = checkpoint(rows)
+        keys.update(re.findall(r"skew=true.*\nLeft keys \[1\]: \[(\w+)", physical_plan(rows)))
+        return stored
+
+    for module in (jaccard, components):
+        monkeypatch.setattr(module, "checkpoint", noting_checkpoint)
+    return keys
+
+
+def test_a_shingle_of_all_documents_is_joined_in_several_tasks(spark, split_keys):
+    rows = [(n, f"all rights are reserved by owner{n // 2} a b {n % 2 * 'c'}") for n in range(1200)]
+    found = jaccard_groups(corpus.texts(spark, rows))
+    assert tuples(found, *COLUMNS) == compare_all_pairs(rows)
+    assert "shingle" in split_keys
+
+
+def test_the_edges_of_a_hub_are_joined_in_several_tasks(spark, split_keys):
+    found = smallest_reachable(spark.range(5000).selectExpr("5000L AS hub", "id"))
+    assert tuples(found) == [(n, 0) for n in range(1, 5001)]
+    assert "node" in split_keys
