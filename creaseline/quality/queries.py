@@ -28,14 +28,16 @@ def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The star schema. Checks read the match facts twice, so those are computed beforehand."""
-    return {
-        "gold.fact_matches": checkpoint(warehouse.fact_matches(spark, data_dir)),
-        "gold.fact_ball_by_ball": warehouse.fact_ball_by_ball(spark, data_dir),
-        "gold.dim_teams": warehouse.dim_teams(spark, data_dir),
-        "gold.dim_players": warehouse.dim_players(spark, data_dir),
-        "gold.dim_venues": warehouse.dim_venues(spark, data_dir),
-        "gold.upcoming_fixtures": warehouse.upcoming_fixtures(spark, data_dir),
+    builders = {
+        "gold.fact_matches": lambda *source: checkpoint(warehouse.fact_matches(*source)),
+        "gold.fact_ball_by_ball": warehouse.fact_ball_by_ball,
+        "gold.dim_teams": warehouse.dim_teams,
+        "gold.dim_players": warehouse.dim_players,
+        "gold.dim_venues": warehouse.dim_venues,
+        "gold.upcoming_fixtures": warehouse.upcoming_fixtures,
     }
+    tables = concurrently(spark, (partial(build, spark, data_dir) for build in builders.values()))
+    return dict(zip(builders, tables, strict=True))
 
 
 def _feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
     # Jobs share many stages, whose generated code can then be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds classes, and with a class loader per session the code is compiled anew for each.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
