@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.runtime import checkpoint, lookup
+from creaseline.runtime import lookup, scratch_table
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -12,11 +12,14 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     The roots themselves get no row. No step adds edges, the number of steps grows with the
     logarithm of a component's size, and a node's neighbours are only ever reduced to their minimum,
     so neither long chains nor hubs are a problem.
+
+    Each step is written as a table. A checkpoint would pass on the planner's size estimate, whose
+    digits double with every join, until planning a step took longer than running it.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    edges = checkpoint(edges.select(*ends).filter("node > root").distinct())
+    edges = scratch_table(edges.select(*ends).filter("node > root").distinct(), "edges")
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = scratch_table(_small_star(_large_star(edges)), "edges")
     return edges
 
 

@@ -74,7 +74,8 @@ def jaccard_groups(
 
     link_counts = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = smallest_reachable(linked.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    outcomes = sets.join(link_counts, "set_id", "left").join(roots, "set_id", "left")
+    counted = sets.join(link_counts, "set_id", "left")
+    outcomes = counted.join(broadcast_if_small(roots), "set_id", "left")
     return members.join(outcomes.drop("size"), "digest", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",

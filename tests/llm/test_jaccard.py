@@ -154,8 +154,8 @@ def split_keys(monkeypatch, splitting_hot_keys) -> set[str]:
         keys.update(re.findall(r"skew=true.*\nLeft keys \[1\]: \[(\w+)", physical_plan(rows)))
         return stored
 
-    for module in (jaccard, components):
-        monkeypatch.setattr(module, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(jaccard, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(components, "scratch_table", lambda rows, purpose: noting_checkpoint(rows))
     return keys
 
 
@@ -170,3 +170,14 @@ def test_the_edges_of_a_hub_are_joined_in_several_tasks(spark, split_keys):
     found = smallest_reachable(spark.range(5000).selectExpr("5000L AS hub", "id"))
     assert tuples(found) == [(n, 0) for n in range(1, 5001)]
     assert "node" in split_keys
+
+
+def test_size_estimates_do_not_compound_over_the_steps(spark):
+    found = smallest_reachable(spark.range(20).selectExpr("id", "id + 1 AS next"))
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(estimate).bit_length() < 20
+
+
+def test_a_chain_of_thousands_in_id_order_is_one_component(spark):
+    found = smallest_reachable(spark.range(5000).selectExpr("id", "id + 1 AS next"))
+    assert tuples(found) == [(n, 0) for n in range(1, 5001)]
