@@ -8,8 +8,8 @@ carrying any edits along; they are unrolled only for the way that wins.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce, wraps
 from itertools import groupby, pairwise
 
 EDIT_COSTS = {"K": 0, "R": 3, "I": 3, "D": 4}
@@ -27,8 +27,25 @@ CLOSING = "$"
 Ways = tuple[tuple[float, int], ...]
 Table = tuple[Ways, ...]
 
+_REMEMBERED_RESULTS = 4096
 
-@lru_cache(maxsize=4096)
+
+def _remembered(compute: Callable) -> Callable:
+    """Like `functools.lru_cache`, which cannot travel to an executor with its task."""
+    results = {}
+
+    @wraps(compute)
+    def recall(*arguments):
+        if (result := results.get(arguments)) is None:
+            if len(results) >= _REMEMBERED_RESULTS:
+                results.clear()
+            result = results[arguments] = compute(*arguments)
+        return result
+
+    return recall
+
+
+@_remembered
 def cheapest_edits(symbols: tuple[str, ...], first: int, last: int) -> tuple[int, str]:
     """The least cost from state `first` to `last`, and the alphabetically first such edits."""
     powers = list(_binary_runs(symbols))
@@ -89,7 +106,7 @@ def _advance(ways: Ways, table: Table) -> tuple[Ways, list[int]]:
     return tuple((way[0], alphabetical.index(way[1:])) for way in best), [way[-1] for way in best]
 
 
-@cache
+@_remembered
 def _moves(symbol: str, state: int) -> list[tuple[float, str]]:
     """For each state, the cost and letters of the best edits of one turn that lead there."""
     options = []
@@ -114,7 +131,7 @@ def _moves(symbol: str, state: int) -> list[tuple[float, str]]:
     ]
 
 
-@cache
+@_remembered
 def _power(symbol: str, bit: int) -> Table:
     """The table of 2^`bit` turns with one symbol."""
     if bit:
@@ -125,7 +142,7 @@ def _power(symbol: str, bit: int) -> Table:
     )
 
 
-@cache
+@_remembered
 def _unrolled(symbol: str, bit: int, first: int, last: int) -> str:
     if not bit:
         return _moves(symbol, first)[last][1]
