@@ -2,12 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from creaseline.runtime import hint_by_size, total_bytes
 
+# A batch's keys are summed up in at most this many cells, and covered by this many ranges.
+MAX_CELLS = 50_000
+MAX_RANGES = 16
+
+_CELL_BYTES = 128
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], version: Sequence[str], count: int = 1
@@ -24,7 +36,11 @@ def latest_per_key(
 
 @dataclass(frozen=True)
 class KeySet:
-    """The distinct keys of a batch, measured once for their range and for a possible broadcast."""
+    """The distinct keys of a batch, measured once for their ranges and for a possible broadcast.
+
+    `in_range` covers the first key column by ranges that leave out the widest gaps. It reaches the
+    Parquet scan, so a batch of new keys with a few old ones skips the files that lie between them.
+    """
 
     names: list[str]
     keys: DataFrame
@@ -33,9 +49,10 @@ class KeySet:
     @staticmethod
     def of(batch: DataFrame, names: list[str]) -> "KeySet":
         keys, first = batch.select(names).distinct(), F.col(names[0])
-        measured = keys.agg(total_bytes(), F.min(first), F.max(first)).toArrow()
-        size, low, high = (column[0].as_py() for column in measured.columns)
-        return KeySet(names, hint_by_size(keys, size), first.between(F.lit(low), F.lit(high)))
+        cells = _cells(keys)
+        ranges = (first.between(F.lit(low), F.lit(high)) for low, high in _covering_ranges(cells))
+        size = sum(cells["size"].to_pylist())
+        return KeySet(names, hint_by_size(keys, size), reduce(or_, ranges, F.lit(False)))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         found = rows.filter(self.in_range).join(self.keys, self.names, "left_semi")
@@ -45,6 +62,45 @@ class KeySet:
         return rows.join(self.keys, self.names, "left_anti").select(rows.columns)
 
 
+def _cells(keys: DataFrame) -> pa.Table:
+    """The `low` and `high` end and the `size` of each group of keys that begin alike.
+
+    Most batches get a cell per key. For a larger one the `beginning` is shortened until they fit.
+    """
+    first, length = keys.schema[0], _CELL_BYTES
+    text = F.col(first.name).cast("string")
+    if isinstance(first.dataType, IntegralType):
+        text = F.lpad(text, 20, "0")
+    while True:
+        cells = keys.groupBy(F.substring(text.cast("binary"), 1, length))
+        cells = cells.agg(F.min(first.name), F.max(first.name), total_bytes())
+        fetched = cells.toDF("beginning", "low", "high", "size").limit(MAX_CELLS + 1).toArrow()
+        if len(fetched) <= MAX_CELLS:
+            return fetched
+        seen = fetched["beginning"].drop_null().to_pylist()
+        while 2 * len({beginning[:length] for beginning in seen}) > MAX_CELLS:
+            length = min(length, max(map(len, seen))) - 1
+
+
+def _covering_ranges(cells: pa.Table) -> list[tuple]:
+    cells = cells.drop_null().sort_by("low")
+    places = [int.from_bytes(b.ljust(_CELL_BYTES, b"\0")) for b in cells["beginning"].to_pylist()]
+    widest_first = sorted(range(1, len(places)), key=lambda at: places[at - 1] - places[at])
+    cuts = sorted({0, *widest_first[: MAX_RANGES - 1], len(places)})
+    lows, highs = cells["low"], cells["high"]
+    return [(lows[at].as_py(), pc.max(highs[at:end]).as_py()) for at, end in pairwise(cuts)]
+
+
+def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two versions of a table, or that only one of them has.
+
+    Rows are compared by the sum of their 64-bit hashes, so only one number per key is shuffled.
+    """
+    content = F.xxhash64(*new.columns, *map(F.isnull, new.columns)).cast("decimal(28, 0)")
+    signed = new.select(*keys, content.alias("_sum")).union(old.select(*keys, -content))
+    return signed.groupBy(*keys).agg(F.sum("_sum").alias("_sum")).filter("_sum != 0").drop("_sum")
+
+
 def with_keys_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The `stored` rows whose key occurs in `batch`. For a small batch they are not shuffled."""
     return KeySet.of(batch, keys).matching(stored)

@@ -1,9 +1,14 @@
 """Single files on whichever file system Spark reads tables from."""
 
 import uuid
+from urllib.parse import quote, unquote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# The file systems that Arrow knows under another name than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,22 +20,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
+def plain_path(uri: str) -> str:
+    """An address as Spark reports it, in the form in which Spark's readers take it."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` in the form of `plain_path`, with its file system spelt out."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return plain_path(system.makeQualified(location).toUri().toString())
 
 
-def copy_matching(spark: SparkSession, pattern: str, destination_prefix: str) -> int:
-    """Copy the files that match a glob pattern, with their times, and return their number."""
-    system, location = _locate(spark, pattern)
-    files = [status for status in system.globStatus(location) or () if status.isFile()]
-    for status in files:
-        target_system, target = _locate(spark, destination_prefix + status.getPath().getName())
-        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            system, status.getPath(), target_system, target, False, system.getConf()
-        )
-        target_system.setTimes(target, status.getModificationTime(), -1)
-    return len(files)
+def direct_path(spark: SparkSession, path: str) -> str:
+    """The `full_path` behind any mount table, for `in_arrow`. A missing path is an error."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return plain_path(system.resolvePath(location).toUri().toString())
+
+
+def in_arrow(path: str) -> tuple[FileSystem, str]:
+    """The file system and the name under which a Python task reaches a `direct_path`."""
+    scheme, _, rest = path.partition("://")
+    host, _, name = rest.partition("/")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/{quote(name)}")
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:

@@ -10,26 +10,16 @@ application writes to a lake at a time.
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cache, partial, reduce
-from urllib.parse import unquote, urlsplit
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creaseline.operators.keyed import KeySet, without_stale
 from creaseline.runtime import cached, concurrently, scratch_folder
-from creaseline.sources import filesystem
-
-# The folder names of a partitioned table. The prefix keeps empty text apart from null.
-_PARTITION, _PARTITION_PREFIX = "partition", "of-"
-
-
-def short_name(table: str) -> str:
-    """A table's name without its layer."""
-    return table.rpartition(".")[2]
+from creaseline.sources import catalog, filesystem, layout
 
 
 class Lake:
@@ -54,6 +44,13 @@ class Lake:
         """An empty lake in the session's shared folder, for one-off runs."""
         return Lake(spark, scratch_folder(spark, "lake"))
 
+    @staticmethod
+    def existing(spark: SparkSession, root: str) -> "Lake":
+        """For readers, to whom a folder in which nothing was ever published is an error."""
+        if not (lake := Lake(spark, root))._version:
+            raise FileNotFoundError(f"no lake in {root}")
+        return lake
+
     def tables(self) -> list[str]:
         return sorted(self._state["tables"])
 
@@ -67,23 +64,12 @@ class Lake:
         """The table as it is now. The result stays valid whatever is published later."""
         if not self.has(name):
             raise LookupError(f"no table {name} in {self.root}")
-        return self._scan(self._state["tables"][name])
+        return layout.scan(self.spark, self._state["tables"][name])
 
     def sql(self, query: str) -> DataFrame:
-        """Run a query in which `gold.dim_teams` is called `gold_dim_teams` or `dim_teams`.
-
-        The short form exists only where no other layer has a table of that name. The names are
-        local to the query, so several lakes can be queried from one session.
-        """
-        short = {table: short_name(table) for table in self.tables()}
-        names = {table.replace(".", "_"): table for table in short}
-        names |= {n: table for table, n in short.items() if list(short.values()).count(n) == 1}
-        used = {name: self.read(table) for name, table in names.items() if name in query.lower()}
-        if not used:
-            return self.spark.sql(query)
-        views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
-        body = query.rstrip("; \n").replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {views} (\n{body}\n)", **used)
+        """Run a query that names tables as `gold.dim_teams`, `gold_dim_teams` or `dim_teams`."""
+        with catalog.layer_views(self.spark, catalog.named_by_layer(self._state["tables"], query)):
+            return catalog.with_short_names(self.spark, query, self.tables(), self.read)
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}/write={uuid.uuid4().hex}"
@@ -102,15 +88,15 @@ class Lake:
             writes = (partial(pending.replace, name, rows) for name, rows in tables.items())
             concurrently(self.spark, writes)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small writes have scattered, in the layout that they chose."""
-        rows, table = self.read(name), self._state["tables"][name]
+    def compact(self, name: str, buckets: catalog.Buckets | None = None) -> None:
+        """Rewrite a table that many small writes have scattered, in the layout that they chose.
+
+        With `buckets` it is hashed by a column instead, and stays so until it is replaced. Joins
+        and aggregations on that column then shuffle none of its rows.
+        """
+        table = self._state["tables"][name] | ({"buckets": buckets} if buckets else {})
         with self.transaction() as pending:
-            pending.drop(name)
-            if keys := table.get("keys"):
-                pending.upsert(name, rows, keys)
-            else:
-                pending.append(name, rows.hint("rebalance"), table.get("partition_by"))
+            pending._set("tables", name, layout.rewrite(self.spark, table, self.new_folder(name)))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
@@ -133,18 +119,6 @@ class Lake:
         self._changed_in |= dict.fromkeys(changes["tables"], version)
         self._state, self._version = state, version
 
-    def _scan(self, table: dict) -> DataFrame:
-        schema, scans = StructType.fromJson(table["schema"]), []
-        if table["paths"]:
-            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            scans.append(reader.parquet(*table["paths"]))
-        if folders := table.get("partitioned"):
-            reader = self.spark.read.schema(StructType([*schema]).add(_PARTITION, "string"))
-            rows = reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
-            value = F.url_decode(F.substr(_PARTITION, F.lit(len(_PARTITION_PREFIX) + 1)))
-            scans.append(rows.withColumn(table["partition_by"], value).select(schema.names))
-        return reduce(DataFrame.union, scans)
-
 
 class Transaction(Lake):
     """A lake with unpublished changes. It reads its own writes and can be passed to any job.
@@ -163,27 +137,30 @@ class Transaction(Lake):
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._set("tables", name, {"schema": schema.toNullable().jsonValue(), "paths": [path]})
+        self._set("tables", name, layout.plain_files(schema, [path]))
+
+    def pin(self, name: str, source: str) -> None:
+        """Keep the table `source`, as it is now, under another name. Nothing is copied."""
+        self._set("tables", name, self._state["tables"][source])
 
     def drop(self, name: str) -> None:
         self._set("tables", name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        self.adopt(name, self._write(name, rows), rows.schema)
+    def replace(self, name: str, rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """With `keys`, the rows are laid out for later upserts by these."""
+        self._set("tables", name, layout.write(rows, self.new_folder(name), keys=keys))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add `rows`. With `partition_by`, a filter on that text column skips whole folders."""
-        rows = self._shaped_for(name, rows)
-        added = {"schema": rows.schema.toNullable().jsonValue(), "paths": []}
-        if partition_by:
-            value = F.concat(F.lit(_PARTITION_PREFIX), F.url_encode(partition_by))
-            folder = self._write(name, rows.withColumn(_PARTITION, value), _PARTITION)
-            added |= {"partition_by": partition_by, "partitioned": [folder]}
-        else:
-            added["paths"] = [self._write(name, rows)]
+        added = self._write(name, rows, partition_by=partition_by)
         self._extend(name, added)
-        return self._scan(added)
+        return layout.scan(self.spark, added)
+
+    def remove(self, name: str, condition: Column) -> None:
+        """Take out the rows that meet `condition`, rewriting only the files that hold any."""
+        stays = ~condition.eqNullSafe(True)
+        self._clear(name, lambda rows: rows.filter(condition), lambda rows: rows.filter(stays))
 
     def upsert(
         self,
@@ -202,60 +179,45 @@ class Transaction(Lake):
         than `rows` has, as when a parent has lost all of its children. The written rows are also
         added to the table `queue`, without a copy, for a later job that wants only what changed.
 
-        Rows are written in key ranges. The search for replaced keys skips whatever lies outside
-        their range by the Parquet statistics, and only files that hold one are rewritten.
+        New and rewritten rows go into key ranges. The search for replaced keys skips whatever lies
+        outside their ranges by the Parquet statistics, and only files that hold one are rewritten.
         """
         with cached(rows):
             if version and self.has(name):
                 newer = without_stale(rows, self.read(name), keys, version)
                 return self.upsert(name, newer, keys, replaces=replaces, queue=queue)
-            shaped = self._shaped_for(name, rows)
-            folder = self._write(name, shaped.repartitionByRange(*keys).sortWithinPartitions(*keys))
-        added = {"schema": shaped.schema.toNullable().jsonValue(), "paths": [folder]}
-        written = self._scan(added)
+            added = self._write(name, rows, keys=keys)
+        written = layout.scan(self.spark, added)
         if self.has(name):
-            self._clear(name, KeySet.of(written if replaces is None else replaces, keys))
-        self._extend(name, added | {"keys": keys})
+            cleared = KeySet.of(written if replaces is None else replaces, keys)
+            self._clear(name, cleared.matching, cleared.others, keys=keys)
+        self._extend(name, added)
         if queue:
-            self._extend(queue, added)
+            self._extend(queue, layout.plain_files(written.schema, added["paths"]))
         return written
 
-    def _clear(self, name: str, cleared: KeySet) -> None:
-        """Swap the files that hold any of the `cleared` keys for copies without them."""
+    def _clear(self, name: str, cleared: Callable, others: Callable, **arrangement) -> None:
+        """Swap the files that hold any `cleared` rows for new ones with only their `others`."""
         table = self._state["tables"][name]
         if "partitioned" in table:
             raise ValueError(f"{name} is partitioned, so it can only be appended to")
-        hits = cleared.matching(self.read(name).select(*cleared.names, "_metadata.file_path"))
-        touched = {_plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
-        if not touched:
-            return
-        survivors = cleared.others(self._scan(table | {"paths": sorted(touched)}))
-        affected = {file.rsplit("/", up)[0] for file in touched for up in range(file.count("/"))}
-        kept = []
-        for path in table["paths"]:
-            if _plain_path(filesystem.full_uri(self.spark, path)) in affected:
-                files = self._scan(table | {"paths": [path]}).inputFiles()
-                kept += sorted(set(map(_plain_path, files)) - touched)
-            else:
-                kept.append(path)
-        self._set("tables", name, table | {"paths": [*kept, self._write(name, survivors)]})
+        touched, kept = layout.split_files(self.spark, table, cleared)
+        if touched is not None:
+            self._set("tables", name, table | {"paths": kept})
+            self._extend(name, self._write(name, others(touched), **arrangement))
 
     def _extend(self, name: str, added: dict) -> None:
         table = self._state["tables"].get(name, {})
         lists = {n: table.get(n, []) + added[n] for n in ("paths", "partitioned") if n in added}
         self._set("tables", name, added | table | lists)
 
-    def _shaped_for(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` with the stored table's columns and types; a missing column is an error."""
-        if not self.has(name):
-            return rows
-        schema = StructType.fromJson(self._state["tables"][name]["schema"])
-        return rows.select(schema.names).to(schema)
-
-    def _write(self, name: str, rows: DataFrame, partition: str | None = None) -> str:
-        folder = self.new_folder(name)
-        rows.write.parquet(folder, partitionBy=partition)
-        return folder
+    def _write(self, name: str, rows: DataFrame, **arrangement) -> dict:
+        """Write `rows` with the table's columns, types and buckets. No column may be missing."""
+        if table := self._state["tables"].get(name):
+            schema = StructType.fromJson(table["schema"])
+            rows = rows.select(schema.names).to(schema)
+            arrangement["buckets"] = table.get("buckets")
+        return layout.write(rows, self.new_folder(name), **arrangement)
 
     def _set(self, section: str, name: str, value: object) -> None:
         with self._lock:
@@ -274,8 +236,3 @@ def _with_changes(state: dict, changes: dict) -> dict:
         section: {name: value for name, value in entries.items() if value is not None}
         for section, entries in merged.items()
     }
-
-
-def _plain_path(uri: str) -> str:
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

@@ -26,6 +26,40 @@ LISTED_COLUMNS = (
 # 2^14 registers give a distinct count a standard error of about 0.8%.
 SKETCH_PRECISION = 14
 
+# Each team's record, mean form and open fixtures, for the warehouse or its serving copy. Every
+# table is reduced to a row per team before any join on teams, so a busy team is no hot key.
+TEAM_OVERVIEW = """
+    WITH results AS (
+        SELECT team, venue, count(*) AS played, count_if(winner = team) AS won
+        FROM gold.fact_matches
+        LATERAL VIEW explode(array(team_home, nullif(team_away, team_home))) AS team
+        GROUP BY team, venue
+    ), records AS (
+        SELECT team, sum(played) AS played, sum(won) AS won,
+               sum(played) FILTER (WHERE display_title IS NOT NULL) AS at_known_venues
+        FROM results
+        LEFT JOIN (SELECT DISTINCT display_title FROM gold.dim_venues) ON venue = display_title
+        GROUP BY team
+    ), forms AS (
+        SELECT team, avg(if(team = team_home, team_home_form_5, team_away_form_5)) AS mean_form
+        FROM features.match_set
+        LATERAL VIEW explode(array(team_home, nullif(team_away, team_home))) AS team
+        GROUP BY team
+    ), planned AS (
+        SELECT team, count(*) AS upcoming
+        FROM gold.upcoming_fixtures
+        LATERAL VIEW explode(array(team_1, nullif(team_2, team_1))) AS team
+        GROUP BY team
+    )
+    SELECT team, coalesce(played, 0) AS played, coalesce(won, 0) AS won,
+           coalesce(at_known_venues, 0) AS at_known_venues, mean_form,
+           coalesce(upcoming, 0) AS upcoming
+    FROM (SELECT DISTINCT team_canonical AS team FROM gold.dim_teams)
+    LEFT JOIN records USING (team)
+    LEFT JOIN forms USING (team)
+    LEFT JOIN planned USING (team)
+"""
+
 
 def overview(facts: DataFrame) -> DataFrame:
     """One row: decided matches, seasons and how often the side batting first won."""
@@ -56,6 +90,33 @@ def latest(facts: DataFrame, count: int = 20) -> DataFrame:
     return top_rows(facts.select(*LISTED_COLUMNS), ["match_date", "match_id"], count, last=True)
 
 
+def scorecards(balls: DataFrame) -> DataFrame:
+    """The totals of each innings of the ball facts."""
+    return balls.groupBy("match_id", "innings", "season", "match_date", "venue").agg(
+        F.count("*").alias("balls"),
+        F.sum("runs_total").alias("runs"),
+        F.sum("runs_extras").alias("extras"),
+        F.count_if(F.col("runs_batter").isin(4, 6)).alias("boundaries"),
+        F.count("wicket_kind").alias("wickets"),
+    )
+
+
+def star_digest(facts: DataFrame, balls: DataFrame, players: DataFrame) -> DataFrame:
+    """A row per match and per player, by which two builds of the star schema can be compared."""
+    totals = balls.groupBy("match_id").agg(
+        F.count("*").alias("balls"), F.sum("runs_total").alias("runs")
+    )
+    shown = facts.select("match_id", "season", "match_date", "venue", "winner", "batting_first_won")
+    played = shown.join(totals, "match_id", "full").fillna({"balls": 0, "runs": 0})
+
+    def entities(kind: str, rows: DataFrame) -> DataFrame:
+        key, *figures = rows.columns
+        return rows.select(F.lit(kind).alias("kind"), F.col(key).alias("entity_id"), *figures)
+
+    matches = entities("match", played)
+    return matches.unionByName(entities("player", players), allowMissingColumns=True)
+
+
 def choice_lists(teams: DataFrame, facts: DataFrame, alias_entries: DataFrame) -> DataFrame:
     """The sorted teams, venues and venue pages that requests and fetches can choose from."""
     values = (

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.sources.lake import Lake, short_name
+from creaseline.sources.catalog import short_name
+from creaseline.sources.lake import Lake
 
 SERVED_TABLES = (
     "gold.fact_matches",
@@ -27,6 +28,14 @@ def export_tables(tables: Mapping[str, DataFrame], copy: Lake) -> None:
         pending.replace_together(tables)
 
 
+def answer(spark: SparkSession, root: str, query: str) -> DataFrame:
+    """Answer report SQL from the newest tables under `root`, the warehouse's or its copy's.
+
+    Tables go by layer and name, as in `gold.fact_matches`. A missing copy is an error.
+    """
+    return Lake.existing(spark, root).sql(query)
+
+
 def table_profile(lake: Lake) -> DataFrame:
     """Per table of `lake`: its rows, and those with a null in any column."""
 

@@ -2,9 +2,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from creaseline import runtime
 from creaseline.ingest import bronze, matches
+from creaseline.operators import keyed
 from creaseline.runtime import local_table
+from creaseline.sources import layout
 from creaseline.sources.lake import Lake
 from tests import builders as make
 from tests.support import physical_plan, tuples
@@ -148,3 +152,63 @@ def test_a_filter_skips_the_other_partitions(lake, rows):
         assert "PartitionFilters" in physical_plan(stored.filter("key = 'a'"))
         assert stored.filter("key = 'a'").count() == 3
         lake.compact("bronze.log")
+
+
+@pytest.fixture
+def ranged(spark, lake, configure, many_partitions):
+    """Upserts into a table of 16,000 keys in 16 files. Each returns the files that it rewrote."""
+
+    def numbered(condition: str, version: int):
+        ids = spark.range(10_000, 30_000).filter(condition)
+        return ids.selectExpr("string(id) AS key", f"{version} AS version")
+
+    def upsert(condition: str, version: int) -> set[str]:
+        before = layout.files_of(lake.read("silver.one"))
+        with lake.transaction() as pending:
+            pending.upsert("silver.one", numbered(condition, version), ["key"])
+        return before - layout.files_of(lake.read("silver.one"))
+
+    configure("spark.sql.shuffle.partitions", "16")
+    with lake.transaction() as pending:
+        pending.replace("silver.one", numbered("id < 26000", 0), ["key"])
+    return upsert
+
+
+def test_key_ranges_survive_a_batch_too_big_to_broadcast(spark, lake, ranged, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    assert len(ranged("id % 100 = 0", 1)) == 16
+    rewritten = ranged("id BETWEEN 17301 AND 17340", 2)
+    assert 1 <= len(rewritten) <= 2 and spark.read.parquet(*rewritten).count() < 16_000 / 5
+    assert tuples(lake.read("silver.one").groupBy("version").count()) == [
+        (0, 15_800),
+        (1, 200),
+        (2, 40),
+    ]
+
+
+@pytest.mark.parametrize("max_cells", [keyed.MAX_CELLS, 100])
+def test_an_old_key_among_new_ones_skips_the_files_between(
+    spark, lake, ranged, monkeypatch, max_cells
+):
+    monkeypatch.setattr(keyed, "MAX_CELLS", max_cells)
+    batch = spark.range(29_000).filter("id = 10007 OR id >= 26000").selectExpr("string(id) AS key")
+    searched = lake.read("silver.one").filter(keyed.KeySet.of(batch, ["key"]).in_range)
+    assert [row.key for row in searched.collect()] == ["10007"]
+    scan = searched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 16_000 / 8
+
+
+@pytest.mark.parametrize("key", ["id - 90", "timestamp_seconds(id * id)", "repeat('é', int(id))"])
+def test_ranges_cover_every_key_of_any_type(spark, monkeypatch, key):
+    monkeypatch.setattr(keyed, "MAX_CELLS", 30)
+    stored = spark.range(200).selectExpr("id", f"if(id = 3, NULL, {key}) AS key")
+    found = keyed.with_keys_of(stored, stored.filter("id % 3 = 0"), ["key"])
+    assert tuples(found, "id") == [(number,) for number in range(0, 200, 3) if number != 3]
+
+
+def test_too_many_touched_files_are_not_listed(lake, ranged, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_TOUCHED_FILES", 2)
+    assert len(ranged("id IN (10001, 15001, 25001)", 1)) == 16
+    with lake.transaction() as pending:
+        pending.remove("silver.one", F.nullif("version", F.lit(1)) == 0)
+    assert tuples(lake.read("silver.one")) == [("10001", 1), ("15001", 1), ("25001", 1)]
