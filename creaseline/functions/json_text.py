@@ -28,14 +28,16 @@ def is_well_formed(text: Column) -> Column:
     Spark's parser is quick but refuses deep nesting, long numbers and long keys, so what it
     refuses is checked again against the grammar itself.
     """
-    return F.coalesce(F.is_valid_utf8(text) & (_parses(text) | _fits_grammar(text)), F.lit(False))
+    is_json = is_parsable(text) | _fits_grammar(text)
+    return F.coalesce(F.is_valid_utf8(text) & is_json, F.lit(False))
 
 
-def _parses(text: Column) -> Column:
-    """Spark's parsers stop after the first value and ignore what follows it.
+def is_parsable(text: Column) -> Column:
+    """True if `text` is exactly one JSON value within the limits of Spark's parser.
 
-    So the text is put in a list in front of a seal made from its own hash, and the seal has to come
-    out second. Reading it as a struct skips over an object without building it.
+    That parser ignores what follows the first value. So the text is put in a list in front of a
+    seal made from its own hash, and the seal has to come out second. Reading it as a struct skips
+    over an object without building it.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))

@@ -48,7 +48,12 @@ def newest_documents(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFr
 
 def malformed_files(checked: DataFrame) -> DataFrame:
     malformed = checked.filter("NOT well_formed").select("file_name", "ingested_at", "raw_content")
-    return malformed.distinct().withColumn("reason", F.lit("malformed JSON"))
+    return malformed.distinct().withColumn("reason", malformation())
+
+
+def malformation() -> Column:
+    """What is wrong with a malformed file. An empty one is what a failed download leaves."""
+    return F.when(F.col("raw_content") == "", "empty file").otherwise("malformed JSON")
 
 
 def _as_documents(files: DataFrame, source_url: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.runtime import local_table, scratch_folder
+from creaseline.runtime import local_table
 from creaseline.sources import filesystem
+from creaseline.sources.loose_files import read_loose_files
 from creaseline.sources.tables import SCHEMAS
 
 try:
@@ -23,45 +24,29 @@ CSV_DIALECT = {
 }
 
 
-def _whole_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """The `file_name`, `modificationTime` and `content` of a folder's files with one `ending`.
-
-    Spark's readers pass over names that start with `_` or `.`, even when given their paths. Such
-    files are read from copies in the shared folder, under names with one more character.
-    """
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(folder)
-
-    def read(path: str, added_chars: int) -> DataFrame:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ending}").load(path)
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        file_name = F.substr(name, F.lit(added_chars + 1)).alias("file_name")
-        return files.select(file_name, "modificationTime", "content")
-
-    copies = scratch_folder(spark, "unhidden")
-    if filesystem.copy_matching(spark, f"{folder}/{{[_.]*,}}{ending}", f"{copies}/x"):
-        return read(folder, 0).union(read(copies, 1))
-    return read(folder, 0)
-
-
 def read_match_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `*.json` files of a folder as `match_files` rows, dated by their last change.
 
-    A missing folder is an error, while an empty one gives no rows.
+    Empty files and hidden names count too. A missing folder is an error, while an empty one gives
+    no rows.
     """
-    return _whole_files(spark, folder, ".json").select(
+    return read_loose_files(spark, folder, ".json").select(
         "file_name",
-        F.col("modificationTime").alias("ingested_at"),
+        F.col("modified_at").alias("ingested_at"),
         F.col("content").cast("string").alias("raw_content"),
     )
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.zip` files of a folder as `match_archives` rows, identified by a hash of the name."""
-    return _whole_files(spark, folder, ".zip").select(
+    """The `*.zip` files of a folder, identified by a hash of the name.
+
+    The rows are those of `match_archives`, but with a `path` in place of the content, so that an
+    archive of any size can be read in ranges.
+    """
+    return read_loose_files(spark, folder, ".zip", with_content=False).select(
         F.xxhash64("file_name").alias("archive_id"),
-        F.col("modificationTime").alias("downloaded_at"),
-        "content",
+        F.col("modified_at").alias("downloaded_at"),
+        "path",
     )
 
 

@@ -50,6 +50,7 @@ def test_extraction_reports_what_it_skips_and_replaces_earlier_files(spark, lake
         "other_season": 2,
         "not_json": 2,
         "malformed": 1,
+        "beyond_parser_limits": 0,
         "unreadable_archive": 1,
         "files": 1,
     }

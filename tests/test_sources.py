@@ -1,8 +1,12 @@
+import io
 import os
+import zipfile
 
 import pytest
 
-from creaseline.ingest import bronze
+from creaseline.ingest import bronze, matches
+from creaseline.ingest.archives import DAMAGED_MEMBERS, EXTRACTED_FILES, extract_archives
+from creaseline.ingest.folders import ingest_match_folder
 from creaseline.ingest.teams import load_team_alias_csv
 from creaseline.sources import archives, files
 from tests import builders as make
@@ -62,8 +66,8 @@ def test_venue_aliases_keep_their_list_order(spark, tmp_path):
     assert tuples(entries) == [(1, "X, Town", "Old"), (2, "X, Town", "New")]
 
 
-def test_a_large_archive_is_unpacked_in_several_batches(spark, monkeypatch):
-    monkeypatch.setattr(archives, "BATCH_BYTES", 50)
+def test_a_large_archive_is_unpacked_in_several_pieces(spark, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_BYTES", 5000)
     members = [(f"{number:02}.json", str(number) * 20) for number in range(30)]
     packed = make.table(spark, "match_archives", [make.archive(1, 5, make.zipped(members))])
     unpacked = archives.archive_members(packed, ".json")
@@ -89,3 +93,81 @@ def test_hidden_names_and_huge_values_are_loaded_too(spark, lake, tmp_path):
     assert report == {"loaded": 5, "malformed": 0}
     stored = tuples(lake.read(bronze.BRONZE_MATCHES), "match_id", "raw_content", "ingested_at")
     assert stored == sorted((*item, make.moment(5)) for item in contents.items())
+
+
+def test_every_file_of_a_folder_is_accounted_for(lake, tmp_path):
+    def put(match_id: str, content: object, hours: int = 5) -> int:
+        path = folder / f"{match_id}.json"
+        size = path.write_bytes(make.as_text(content).encode())
+        os.utime(path, (0, make.moment(hours).timestamp()))
+        return size
+
+    folder = tmp_path / "in box é"
+    (folder / "folder.json").mkdir(parents=True)
+    # The empty, the cut-off and the invalid file are made up for this test.
+    two_balls = make.match_document(make.innings("A", make.ball(), make.ball()))
+    expected = [
+        (".3", put(".3", make.match_document()), "parsed", 0, None),
+        ("_2", put("_2", two_balls), "parsed", 2, None),
+        ("cut", put("cut", '{"é":'), "malformed", 0, "malformed JSON"),
+        ("empty", put("empty", ""), "malformed", 0, "empty file"),
+        ("other", put("other", {}), "rejected", 0, "$.info is missing"),
+    ]
+    assert tuples(ingest_match_folder(lake, str(folder))) == expected
+    assert tuples(lake.read(bronze.BRONZE_MATCHES), "match_id") == [(".3",), ("_2",), ("other",)]
+    assert lake.read(bronze.MALFORMED_FILES).count() == 2
+
+    older_size = put("_2", make.match_document(), hours=4)
+    expected[1] = ("_2", older_size, "superseded", 0, "a newer file is loaded")
+    assert tuples(ingest_match_folder(lake, str(folder))) == expected
+    assert tuples(lake.read(matches.DELIVERIES), "match_id") == [("_2",)] * 2
+
+
+def mixed_archive(count: int) -> tuple[bytes, list[tuple[str, bytes]]]:
+    """An archive behind a stub, whose members use every method of compression in turn."""
+    buffer = io.BytesIO()
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    documents = (make.match_document(city=f"town {n:03}" * 20) for n in range(count))
+    members = [(f"é/{n:03}.json", make.as_text(own).encode()) for n, own in enumerate(documents)]
+    with zipfile.ZipFile(buffer, "w") as packed:
+        for number, (path, content) in enumerate(members):
+            packed.writestr(path, content, methods[number % len(methods)])
+    return b"stub" + buffer.getvalue(), members
+
+
+def test_one_archive_file_is_unpacked_by_several_tasks(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_BYTES", 5000)
+    content, members = mixed_archive(100)
+    # The damage and the deep document are made up for this test.
+    damaged = mixed_archive(140)[0].replace(b"town 120", b"TOWN 120")
+    deep = '{"x": ' + "[" * 1100 + "]" * 1100 + ', "info": {"season": 2023}}'
+    given = [content, damaged, content[:-30], b"", make.zipped([]), make.zipped([("d.json", deep)])]
+    for number, packed in enumerate(given):
+        (tmp_path / f"_{number}.zip").write_bytes(packed)
+    listed = files.read_archive_folder(spark, str(tmp_path))
+    assert len(archives.archive_members(listed, ".json").inputFiles()) > len(given)
+
+    assert extract_archives(lake, listed)["kept"] == 100
+    stored = tuples(lake.read(EXTRACTED_FILES), "member_path", "raw_content")
+    assert stored == [(path, text.decode()) for path, text in members]
+    reasons = [reason for (reason,) in tuples(lake.read(DAMAGED_MEMBERS), "reason")]
+    assert reasons == ["beyond_parser_limits", *["unreadable_archive"] * 3]
+
+
+def test_each_byte_of_an_archive_is_fetched_once(monkeypatch):
+    class Counting(io.BytesIO):
+        def read(self, size: int = -1) -> bytes:
+            fetched.append(super().read(size))
+            return fetched[-1]
+
+        def read_at(self, size: int, offset: int) -> bytes:
+            self.seek(offset)
+            return self.read(size)
+
+    (content, members), fetched = mixed_archive(60), []
+    monkeypatch.setattr(archives, "_open", lambda path: Counting(content))
+    pieces = list(archives._pieces(5000, {"path": "remote"}))
+    assert len(pieces) > 10 and sum(map(len, fetched)) < len(content) / 5
+    found = [member for piece in pieces for member in archives._members(".json", piece)]
+    assert [(member["member_path"], member["content"]) for member in found] == members
+    assert sum(map(len, fetched)) < len(content) + 100
