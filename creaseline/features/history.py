@@ -32,31 +32,34 @@ def pair_key() -> Column:
     return F.expr(f"IF(team_home IS NULL OR team_away IS NULL, NULL, {pair})")
 
 
-def team_timeline(facts: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
-    team, day, match_id = F.col("team"), F.col("match_date"), F.col("match_id")
-    return recent_totals(team_results(facts), team, day, match_id, form_length, wins=F.col("won"))
+def team_timeline(
+    facts: DataFrame, form_length: int = FORM_LENGTH, start: DataFrame | None = None
+) -> DataFrame:
+    team, day, match_id, won = map(F.col, ("team", "match_date", "match_id", "won"))
+    return recent_totals(team_results(facts), team, day, match_id, form_length, start, wins=won)
 
 
-def pair_timeline(facts: DataFrame) -> DataFrame:
+def pair_timeline(facts: DataFrame, start: DataFrame | None = None) -> DataFrame:
     pair, winner = pair_key(), F.col("winner")
     return running_totals(
         facts,
         pair,
         F.col("match_date"),
+        start,
         first_wins=winner == pair["first"],
         second_wins=winner == pair["second"],
     )
 
 
-def venue_timeline(facts: DataFrame, venue: str = "venue") -> DataFrame:
+def venue_timeline(facts: DataFrame, start: DataFrame | None = None) -> DataFrame:
     label = F.col("batting_first_won")
     return running_totals(
-        facts, F.col(venue), F.col("match_date"), wins=label, labelled=label.isNotNull()
+        facts, F.col("venue"), F.col("match_date"), start, wins=label, labelled=label.isNotNull()
     )
 
 
-def period_timeline(facts: DataFrame, period: Column) -> DataFrame:
-    return running_totals(facts, period, F.col("match_date"))
+def period_timeline(facts: DataFrame, period: Column, start: DataFrame | None = None) -> DataFrame:
+    return running_totals(facts, period, F.col("match_date"), start)
 
 
 def facts_before(facts: DataFrame, day: date) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from creaseline.features import requests, tables
 from creaseline.features.definitions import FEATURE_NAMES, differs
 from creaseline.features.history import ScoringHistory
+from creaseline.features.incremental import refresh_features
 from creaseline.features.tables import MATCH_SET
 from creaseline.runtime import checkpoint
 from creaseline.sources.lake import Lake
+from creaseline.warehouse.gold import FACT_MATCHES
 
 WATCHED_PERCENTS = (5, 25, 50, 75, 95)
 
@@ -38,15 +40,12 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.select("match_id", change_type.alias("change_type"), "new.*")
 
 
-def refresh_match_set(lake: Lake, facts: DataFrame, old: DataFrame | None = None) -> DataFrame:
-    """Rebuild the training table from `facts`, and return its `row_changes`.
-
-    One late result shifts the counts of every later match of its teams, ground and season, so
-    the table is rebuilt rather than patched. `old` defaults to the table that is being replaced.
-    """
-    old = lake.read(MATCH_SET) if old is None else old
+def refresh_match_set(lake: Lake, facts: DataFrame) -> DataFrame:
+    """Publish `facts` with features to match, and return the training table's `row_changes`."""
+    old = lake.read(MATCH_SET)
     with lake.transaction() as pending:
-        pending.replace(MATCH_SET, tables.match_set(facts))
+        pending.replace(FACT_MATCHES, facts, ["match_id"])
+        refresh_features(pending)
     return row_changes(old, lake.read(MATCH_SET))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.features import chase, maintenance, players, requests, tables
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.features.history import ScoringHistory
+from creaseline.features.incremental import refresh_features
 from creaseline.ingest.queries import silver_match_load
 from creaseline.ingest.venues import alias_rows
 from creaseline.sources.lake import Lake
@@ -81,10 +82,12 @@ def lineup_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load late and corrected matches, rebuild the training table and mark what changed."""
-    aliases = read_table(spark, data_dir, "team_aliases")
+    """Load late and corrected matches, resume the stored features and mark what changed."""
+    lake, aliases = Lake.scratch(spark), read_table(spark, data_dir, "team_aliases")
+    lake.replace_together({gold.FACT_MATCHES: fact_matches(spark, data_dir)})
+    refresh_features(lake)
     facts = gold.fact_matches(silver_match_load(spark, data_dir), aliases)
-    return maintenance.refresh_match_set(Lake.scratch(spark), facts, match_set(spark, data_dir))
+    return maintenance.refresh_match_set(lake, facts)
 
 
 def feature_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:

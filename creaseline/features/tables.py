@@ -1,6 +1,6 @@
 """The feature tables of decided matches, and the wide training table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +12,14 @@ from creaseline.operators.timelines import Lookup, with_prior_states
 from creaseline.runtime import broadcast_if_small, checkpoint
 
 MATCH_SET = "features.match_set"
+FEATURE_TABLES = (
+    "features.team_form",
+    "features.head_to_head",
+    "features.venue_effects",
+    "features.temporal_features",
+    MATCH_SET,
+)
+TIMELINES = ("pair", "team", "ground", "season")
 
 # The date of the newest match behind a feature row, which the leakage check audits.
 NEWEST_SOURCE = "newest_source_date"
@@ -85,13 +93,21 @@ def match_set(facts: DataFrame, split_rule: SplitRule = DEFAULT_SPLIT) -> DataFr
 def feature_layer(facts: DataFrame, split_rule: SplitRule = DEFAULT_SPLIT) -> dict[str, DataFrame]:
     """All five tables by name, as projections of one checkpointed pass over the facts."""
     rows = checkpoint(_with_states(facts, _pair, _teams, _ground, _season))
-    return {
-        "features.team_form": _team_form(rows),
-        "features.head_to_head": _head_to_head(rows),
-        "features.venue_effects": _venue_effects(rows),
-        "features.temporal_features": _temporal_features(rows),
-        MATCH_SET: _match_set(rows, split_rule),
-    }
+    return feature_tables(rows, split_rule)
+
+
+def feature_tables(rows: DataFrame, split_rule: SplitRule) -> dict[str, DataFrame]:
+    """The `FEATURE_TABLES`, from facts with the prior states of all their `timelines_of`."""
+    narrow = (_team_form, _head_to_head, _venue_effects, _temporal_features)
+    projections = [*(table(rows) for table in narrow), _match_set(rows, split_rule)]
+    return dict(zip(FEATURE_TABLES, projections, strict=True))
+
+
+def timelines_of(facts: DataFrame, start: Mapping[str, DataFrame]) -> dict[str, Lookup]:
+    """The `TIMELINES`, each resumed from its closing states in `start` if it has any."""
+    results = history.narrow_results(facts)
+    lookups = zip(TIMELINES, (_pair, _teams, _ground, _season), strict=True)
+    return {name: lookup(results, start.get(name)) for name, lookup in lookups}
 
 
 def ground_effects(facts: DataFrame, venue_aliases: DataFrame) -> DataFrame:
@@ -106,20 +122,21 @@ def ground_effects(facts: DataFrame, venue_aliases: DataFrame) -> DataFrame:
     )
 
 
-def _teams(facts: DataFrame) -> Lookup:
-    return history.team_timeline(facts), {"home": F.col("team_home"), "away": F.col("team_away")}
+def _teams(facts: DataFrame, start: DataFrame | None = None) -> Lookup:
+    sides = {"home": F.col("team_home"), "away": F.col("team_away")}
+    return history.team_timeline(facts, start=start), sides
 
 
-def _pair(facts: DataFrame) -> Lookup:
-    return history.pair_timeline(facts), {"pair": history.pair_key()}
+def _pair(facts: DataFrame, start: DataFrame | None = None) -> Lookup:
+    return history.pair_timeline(facts, start), {"pair": history.pair_key()}
 
 
-def _ground(facts: DataFrame) -> Lookup:
-    return history.venue_timeline(facts), {"ground": F.col("venue")}
+def _ground(facts: DataFrame, start: DataFrame | None = None) -> Lookup:
+    return history.venue_timeline(facts, start), {"ground": F.col("venue")}
 
 
-def _season(facts: DataFrame) -> Lookup:
-    return history.period_timeline(facts, F.col("season")), {"period": F.col("season")}
+def _season(facts: DataFrame, start: DataFrame | None = None) -> Lookup:
+    return history.period_timeline(facts, F.col("season"), start), {"period": F.col("season")}
 
 
 def _with_states(facts: DataFrame, *lookups: Callable[[DataFrame], Lookup]) -> DataFrame:

@@ -6,9 +6,13 @@ that is looked up carries the date of the newest event behind it.
 
 Events are reduced to their day before any window sees them. A window's partition is therefore
 bounded by the calendar, however many events one key has.
+
+A timeline can be resumed: pass its `closing_states` before some day as `start`, with only the
+events from that day on. The result is right from each key's closing state onwards.
 """
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +28,9 @@ def _dated(events: DataFrame, key: Column, day: Column, values: dict[str, Column
     return events.select(key.alias("key"), day.alias("day"), *named).filter("key IS NOT NULL")
 
 
-def running_totals(events: DataFrame, key: Column, day: Column, **values: Column) -> DataFrame:
+def running_totals(
+    events: DataFrame, key: Column, day: Column, start: DataFrame | None = None, **values: Column
+) -> DataFrame:
     """A timeline whose state is the number of `events` so far and the sum of each value.
 
     True counts as 1 and null as 0. Events without a key are left out.
@@ -32,28 +38,46 @@ def running_totals(events: DataFrame, key: Column, day: Column, **values: Column
     amounts = _amounts(values)
     daily = _dated(events, key, day, amounts).groupBy("key", "day")
     daily = daily.agg(*(F.sum(name).alias(name) for name in amounts))
+    if start is not None:
+        daily = daily.unionByName(start.select("key", "day", "state.*").drop("last_day"))
     so_far = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     totals = (F.sum(name).over(so_far).alias(name) for name in amounts)
     return daily.select("key", "day", _state(*totals))
 
 
 def recent_totals(
-    events: DataFrame, key: Column, day: Column, tie_break: Column, length: int, **values: Column
+    events: DataFrame,
+    key: Column,
+    day: Column,
+    tie_break: Column,
+    length: int,
+    start: DataFrame | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Like `running_totals`, but over the key's `length` latest events only.
 
-    Within a day, events are ordered by `tie_break`.
+    Within a day, events are ordered by `tie_break`. The further column `latest` lists the events
+    behind a state, which resuming needs.
     """
     amounts = _amounts(values)
     dated = _dated(events, key, day, {"tie_break": tie_break, **amounts})
     candidates = latest_per_key(dated, ["key", "day"], ["tie_break"], length)
+    if start is not None:
+        candidates = candidates.unionByName(start.select("key", F.inline("latest")))
     in_order = Window.partitionBy("key").orderBy("day", "tie_break")
-    totals = (F.sum(name).over(in_order.rowsBetween(1 - length, 0)).alias(name) for name in amounts)
+    recent = in_order.rowsBetween(1 - length, 0)
+    totals = (F.sum(name).over(recent).alias(name) for name in amounts)
+    latest = F.collect_list(F.struct("day", "tie_break", *amounts)).over(recent).alias("latest")
     ends_day = ~F.lead("day").over(in_order).eqNullSafe(F.col("day"))
-    states = candidates.select("key", "day", _state(*totals), ends_day.alias("ends_day"))
+    states = candidates.select("key", "day", _state(*totals), latest, ends_day.alias("ends_day"))
     return states.filter("ends_day").drop("ends_day")
 
 
+def closing_states(timeline: DataFrame, day: date) -> DataFrame:
+    """Each key's last row of a timeline before `day`."""
+    return latest_per_key(timeline.filter(F.col("day") < day), ["key"], ["day"])
+
+
 def _amounts(values: dict[str, Column]) -> dict[str, Column]:
     numbers = {name: F.coalesce(value.cast("bigint"), F.lit(0)) for name, value in values.items()}
     return {"events": F.lit(1), **numbers}
@@ -75,6 +99,7 @@ def with_prior_states(
     """
     found = rows
     for timeline, keys in lookups:
+        timeline = timeline.select("key", "day", "state")
         if own_events:
             states = _opening_states(timeline)
         else:

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.features.queries import match_set
+from creaseline.ingest.matches import DELIVERIES, MATCHES
 from creaseline.ingest.stored import adopt_stored_tables
+from creaseline.ingest.teams import TEAM_ALIASES
 from creaseline.plans.backfill import backfill, season_counts
 from creaseline.plans.refresh import RefreshInputs, refresh, table_sizes
 from creaseline.plans.release import build_release
-from creaseline.plans.warehouse import build_warehouse
+from creaseline.plans.warehouse import bucket_by_match, build_warehouse, load_into_star_schema
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
+from creaseline.warehouse import gold, reports, serving
 from creaseline.warehouse import queries as warehouse
-from creaseline.warehouse import serving
+from creaseline.warehouse.incremental import refresh_star_schema
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,23 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema, then update it from the match files; a row per match and player."""
+    lake = adopt_stored_tables(Lake.scratch(spark), data_dir)
+    lake.replace_together({TEAM_ALIASES: read_table(spark, data_dir, "team_aliases")})
+    refresh_star_schema(lake)
+    load_into_star_schema(lake, read_table(spark, data_dir, "match_files"))
+    tables = (gold.FACT_MATCHES, gold.FACT_BALLS, gold.DIM_PLAYERS)
+    return reports.star_digest(*map(lake.read, tables))
+
+
+def innings_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the matches and balls by id, then sum up each decided innings without a shuffle."""
+    lake = adopt_stored_tables(Lake.scratch(spark), data_dir)
+    bucket_by_match(lake, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return reports.scorecards(gold.fact_ball_by_ball(lake.read(DELIVERIES), lake.read(MATCHES)))
+
+
 def _served_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     builders = {
         "gold.fact_matches": warehouse.fact_matches,
@@ -49,6 +69,19 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.table_profile(copy)
 
 
+def layered_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team overview from the live tables and from their serving copy, by the same SQL."""
+    live, copy = Lake.scratch(spark), Lake.scratch(spark)
+    live.replace_together(_served_tables(spark, data_dir))
+    serving.export_tables({name: live.read(name) for name in serving.SERVED_TABLES}, copy)
+
+    def overview(backend: str, lake: Lake) -> DataFrame:
+        rows = serving.answer(spark, lake.root, reports.TEAM_OVERVIEW)
+        return rows.selectExpr(f"'{backend}' AS backend", "*")
+
+    return overview("live", live).union(overview("copy", copy))
+
+
 def serving_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the serving tables with the production model, and judge it against the baselines."""
     return build_release(_served_tables(spark, data_dir), Lake.scratch(spark))

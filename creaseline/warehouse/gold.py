@@ -7,6 +7,9 @@ from creaseline.functions.text import surrogate_key
 from creaseline.runtime import broadcast_if_small
 
 FACT_MATCHES = "gold.fact_matches"
+FACT_BALLS = "gold.fact_ball_by_ball"
+DIM_TEAMS = "gold.dim_teams"
+DIM_PLAYERS = "gold.dim_players"
 
 TEAM_COLUMNS = ("team_home", "team_away", "toss_winner", "winner")
 
@@ -75,8 +78,17 @@ def fact_ball_by_ball(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 def dim_teams(matches: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """The current and short names of the listed teams that appear in any match."""
+    return teams_spelt(team_spellings(matches), team_aliases)
+
+
+def team_spellings(matches: DataFrame) -> DataFrame:
+    """Each `team_variant` that plays, with the `count` of its appearances."""
     spellings = matches.select(F.explode(F.array("team_home", "team_away")).alias("team_variant"))
-    played = team_aliases.join(spellings.distinct(), "team_variant", "left_semi")
+    return spellings.dropna().groupBy("team_variant").count()
+
+
+def teams_spelt(spellings: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    played = team_aliases.join(spellings, "team_variant", "left_semi")
     named = played.filter("team_canonical IS NOT NULL")
     return named.select("team_canonical", "team_short_name").distinct()
 
