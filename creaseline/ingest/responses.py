@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from creaseline.functions.json_text import is_json_null, is_well_formed
 from creaseline.functions.text import redact_url
 from creaseline.operators.ordered import value_versions, with_position
-from creaseline.runtime import broadcast_if_small, checkpoint, concurrently, spread
+from creaseline.runtime import BROADCAST_ROW_OVERHEAD, concurrently, hint_by_size, spread
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import SCHEMAS
 
@@ -34,6 +34,8 @@ PARSED_ID = "responses.parsed_id"
 # on the batches that captures happened to arrive in.
 NEWNESS = ("fetched_at", "capture_id", "raw_response_id")
 
+_ID_ROW_BYTES = 2 * 8 + BROADCAST_ROW_OVERHEAD
+
 
 def is_usable() -> Column:
     """Whether a logged response is a successful one with a JSON body."""
@@ -66,7 +68,8 @@ def with_response_ids(captures: DataFrame, last_id: int) -> DataFrame:
     """Number the captures on from `last_id` by their capture ids. Only the ids are sorted."""
     ranked = with_position(captures.select("capture_id").distinct(), [], ["capture_id"])
     ids = ranked.select("capture_id", (F.col("position") + last_id).alias("response_id"))
-    return spread(captures, "capture_id").join(broadcast_if_small(checkpoint(ids)), "capture_id")
+    sized = hint_by_size(ids, captures.count() * _ID_ROW_BYTES)
+    return spread(captures, "capture_id").join(sized, "capture_id")
 
 
 def _last_id(lake: Lake) -> int:
