@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.evaluation import metrics, reliability, run_log
 from creaseline.evaluation.isotonic import isotonic_calibrated
 from creaseline.evaluation.sigmoid import sigmoid_calibrated
+from creaseline.evaluation.significance import compare_with_baseline
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
 
@@ -83,3 +84,8 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, measured = Lake.scratch(spark), prediction_metrics(spark, data_dir)
     run_log.log_runs(lake, measured.withColumnRenamed("model", "run_name"))
     return lake.read(run_log.RUN_METRICS).select("run_name", "split", "metric", "value")
+
+
+def baseline_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's gap to the baseline in four metrics, with a 95% bootstrap interval."""
+    return compare_with_baseline(_scores(spark, data_dir))

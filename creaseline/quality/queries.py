@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creaseline.features.tables import feature_layer
 from creaseline.ingest.queries import current_fixtures, current_venues
 from creaseline.ingest.venues import alias_rows
-from creaseline.quality import audits, checks, delivery_keys
+from creaseline.quality import audits, checks, delivery_keys, drift
 from creaseline.quality.suites import SUITES
 from creaseline.runtime import checkpoint, concurrently
 from creaseline.sources.lake import Lake
@@ -109,3 +109,10 @@ def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "silver_matches"),
         read_table(spark, data_dir, "silver_deliveries"),
     )
+
+
+def schema_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that each source has sent, since when, and whether it is parsed."""
+    files = drift.file_documents(read_table(spark, data_dir, "match_files"))
+    responses = drift.response_documents(read_table(spark, data_dir, "http_responses"))
+    return drift.field_census(files.union(responses))
