@@ -1,17 +1,11 @@
-"""The production model on disk: its trees, vocabulary, input names and holdout metrics."""
+"""The production model on disk: a saved `pyspark.ml` stage, with its holdout metrics beside it."""
 
 import json
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
-from creaseline.evaluation.sigmoid import Sigmoid
-from creaseline.models.boosted import TreeScorer
 from creaseline.models.calibrated import CalibratedModel
-from creaseline.models.encoding import Encoder
-from creaseline.runtime import concurrently
 from creaseline.sources import filesystem
 from creaseline.sources.lake import Lake
 
@@ -33,15 +27,7 @@ class Bundle:
 
 def save_model(spark: SparkSession, folder: str, model: CalibratedModel) -> None:
     """Start a bundle in a new folder."""
-    scorers, sigmoids = zip(*model.members, strict=True)
-    writes = (partial(s.model.save, f"{folder}/member-{n}") for n, s in enumerate(scorers))
-    concurrently(spark, writes)
-    description = {
-        "input_names": model.encoder.input_names,
-        "indicators": model.encoder.indicators,
-        "sigmoids": [asdict(sigmoid) for sigmoid in sigmoids],
-    }
-    filesystem.create_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
+    model.write().session(spark).save(folder)
 
 
 def save_metrics(spark: SparkSession, folder: str, metrics: dict[str, float | None]) -> None:
@@ -50,14 +36,7 @@ def save_metrics(spark: SparkSession, folder: str, metrics: dict[str, float | No
 
 
 def load_model(spark: SparkSession, folder: str) -> CalibratedModel:
-    description = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
-    encoder = Encoder(tuple(map(tuple, description["indicators"])))
-    if encoder.input_names != description["input_names"]:
-        raise ValueError(f"the model in {folder} was trained on other features")
-    sigmoids = [Sigmoid(**values) for values in description["sigmoids"]]
-    members = (f"{folder}/member-{number}" for number in range(len(sigmoids)))
-    trees = concurrently(spark, (partial(GBTClassificationModel.load, path) for path in members))
-    return CalibratedModel(encoder, tuple(zip(map(TreeScorer, trees), sigmoids, strict=True)))
+    return CalibratedModel.read().session(spark).load(folder)
 
 
 def production_bundle(lake: Lake) -> str:

@@ -1,5 +1,6 @@
 """L2-regularised logistic regression, fitted by MLlib."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -11,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.features.definitions import FEATURE_NAMES
@@ -19,6 +20,7 @@ from creaseline.functions.json_text import constant
 from creaseline.models.encoding import assemble, set_indicators
 from creaseline.models.scaling import fill_value, squared_deviations
 from creaseline.runtime import cached
+from creaseline.sources import filesystem
 
 Solver = Literal["newton", "lbfgs"]
 
@@ -101,6 +103,16 @@ class LinearScorer:
     centers: np.ndarray
     deviations: np.ndarray
 
+    @classmethod
+    def load(cls, path: str) -> "LinearScorer":
+        values = json.loads(filesystem.read_text(SparkSession.active(), path))
+        arrays = {name: np.array(values[name]) for name in ("weights", "centers", "deviations")}
+        return cls(**values | arrays)
+
+    def save(self, path: str) -> None:
+        text = json.dumps(vars(self), default=np.ndarray.tolist)
+        filesystem.create_text(SparkSession.active(), path, text)
+
     def with_score(self, encoded: DataFrame, name: str) -> DataFrame:
         numeric = zip(self.numbers, self.weights.tolist(), self.centers.tolist(), strict=False)
         terms = (f"{weight}D * coalesce({feature}, {fill}D)" for feature, weight, fill in numeric)

@@ -1,6 +1,5 @@
 """The model jobs, run from a folder of input tables into a scratch lake."""
 
-from dataclasses import fields
 from datetime import date
 from functools import partial
 
@@ -26,7 +25,6 @@ from creaseline.models import (
     strength,
     training,
 )
-from creaseline.models.boosted import Boosted
 from creaseline.models.folds import with_folds
 from creaseline.runtime import concurrently
 from creaseline.sources.lake import Lake
@@ -107,7 +105,7 @@ def logistic_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled match, scored by the calibrated winner of the boosted-tree search."""
     run = training.train_boosted(Lake.scratch(spark), match_set(spark, data_dir))
-    return run.scores.withColumns({s.name: F.lit(run.parameters[s.name]) for s in fields(Boosted)})
+    return run.scores.withColumns({name: F.lit(run.parameters[name]) for name in training.SEARCHED})
 
 
 def calibration_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from creaseline.evaluation.metrics import classification_metrics, leaderboard, u
 from creaseline.evaluation.run_log import log_runs
 from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.models.baselines import PriorModel
-from creaseline.models.boosted import Boosted, fit_boosted
+from creaseline.models.boosted import PRODUCTION_SETTINGS, Boosted, fit_boosted
 from creaseline.models.bundle import PRODUCTION_BUNDLE, Bundle, load_model, save_metrics, save_model
-from creaseline.models.calibrated import CalibratedModel, TrainingSet
+from creaseline.models.calibrated import CalibratedClassifier, CalibratedModel, TrainingSet
 from creaseline.models.encoding import CATEGORICAL_FEATURES, in_split, labelled
 from creaseline.models.folds import FOLDS
 from creaseline.models.logistic import Logistic, Solver
@@ -26,11 +26,11 @@ log = logging.getLogger(__name__)
 BEST_CANDIDATES = "runs.best_candidates"
 HOLDOUT_PREDICTIONS = "models.holdout_predictions"
 
-# The searched values of n_trees, max_depth, learning_rate and min_child_weight.
+# The searched settings, and the values that each takes.
+SEARCHED = ("n_trees", "max_depth", "learning_rate", "min_child_weight")
 SEARCH_GRID = tuple(
     itertools.starmap(Boosted, itertools.product((50, 100, 200), (3, 5), (0.05, 0.1), (1, 5)))
 )
-PRODUCTION_SETTINGS = Boosted(n_trees=50, max_depth=3, learning_rate=0.05, min_child_weight=1)
 
 _CALIBRATION = {"calibration": "sigmoid", "folds": FOLDS}
 
@@ -146,8 +146,8 @@ def publish_model(
     which proves that the bundle works before anyone depends on it.
     """
     spark, folder, examples = lake.spark, lake.new_folder("bundle"), examples_of(match_set)
-    train = TrainingSet.of(in_split(examples, "train"))
-    save_model(spark, folder, CalibratedModel.fit(settings, train))
+    classifier = CalibratedClassifier.boosting(settings)
+    save_model(spark, folder, classifier.fit(in_split(examples, "train")))
     model = load_model(spark, folder)
     predictions = model.transform(in_split(examples, "holdout")).select(
         "match_id",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Row
 from creaseline.evaluation.metrics import classification_metrics
 from creaseline.features.tables import MATCH_SET
 from creaseline.models.baselines import rules_of_thumb, toss_venue_probabilities
-from creaseline.models.boosted import Boosted
+from creaseline.models.boosted import PRODUCTION_SETTINGS, Boosted
 from creaseline.models.encoding import in_split, labelled
-from creaseline.models.training import HOLDOUT_PREDICTIONS, PRODUCTION_SETTINGS, publish_model
+from creaseline.models.training import HOLDOUT_PREDICTIONS, publish_model
 from creaseline.runtime import concurrently, local_table
 from creaseline.sources.lake import Lake
 from creaseline.warehouse.gold import FACT_MATCHES

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from creaseline.features.tables import MATCH_SET
 from creaseline.models import boosted, comparison, scoring, training
 from creaseline.models.boosted import Boosted, fit_boosted
 from creaseline.models.bundle import Bundle, load_model, production_bundle, save_model
-from creaseline.models.calibrated import CalibratedModel, TrainingSet
+from creaseline.models.calibrated import CalibratedClassifier, CalibratedModel, TrainingSet
 from creaseline.models.encoding import Encoder, in_split
+from creaseline.models.levels import choose_levels
 from creaseline.runtime import checkpoint
 from creaseline.sources.tables import read_table
 from creaseline.statements import statement
@@ -72,6 +75,46 @@ def test_a_fit_is_the_same_in_any_number_of_tasks(spark, monkeypatch):
     assert in_three.std() > 0.1 and np.abs(in_three - in_seven).max() < 1e-9
 
 
+def test_levels_keep_few_values_whole_and_reach_into_the_tail():
+    values = np.concatenate([np.arange(200.0), [400, 900, 5000]])
+    counts = np.where(values < 3, 10**6, np.where(values < 200, 50, 1))
+    assert choose_levels(values, counts, 203).tolist() == values.tolist()
+    levels = choose_levels(values, counts, 32)
+    assert len(set(levels)) == 32 and {0, 1, 2, 400, 900, 5000} < set(levels)
+    assert np.diff(levels[levels < 200]).max() <= 10
+
+
+@pytest.mark.parametrize("if_missing", [0, 1])
+def test_one_split_learns_long_rests_and_the_side_of_missing_ones(spark, if_missing):
+    rest = "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN 4 + id div 100 % 24 * 13 ELSE id % 3 + 1 END"
+    rows = spark.range(20_000).withColumns(
+        dict.fromkeys(FEATURE_NAMES, F.lit(1))
+        | {"match_id": F.col("id"), "days_since_team_home_last_match": F.expr(rest)}
+        | {"label": F.expr(f"nvl(int({rest} > 30), {if_missing})")}
+    )
+    scored = Boosted(1, 1, 0.1, 1).fit(rows).with_score(rows, "score")
+    assert tuples(scored.select("label", F.col("score") > 0.5).distinct()) == [(0, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("learner", ["boosted", "logistic"])
+def test_the_classifier_fits_and_reloads_inside_a_pipeline(planted, tmp_path, learner):
+    classifier = CalibratedClassifier(
+        learner=learner, labelCol="batting_first_won", categoricalCols=["ground"], numTrees=3
+    )
+    renaming = SQLTransformer(statement="SELECT *, lower(venue) AS ground FROM __THIS__")
+    Pipeline(stages=[renaming, classifier]).save(str(tmp_path / "unfitted"))
+    pipeline = Pipeline.load(str(tmp_path / "unfitted"))
+    fitted = pipeline.fit(in_split(planted, "train"), {classifier.probabilityCol: "chance"})
+    fitted.save(str(tmp_path / "fitted"))
+    # Between teams that have met, only the ground decides, which comes from the first stage.
+    acquainted = in_split(planted, "holdout").filter("h2h_matches_played > 0")
+    before, after = (
+        tuples(model.transform(acquainted), "batting_first_won", "chance")
+        for model in (fitted, PipelineModel.load(str(tmp_path / "fitted")))
+    )
+    assert before == after and brute_force.metrics(*np.array(after).T)["roc_auc"] > 0.95
+
+
 def test_the_search_finds_a_planted_rule_without_looking_at_holdout(lake, planted):
     unsplittable = Boosted(n_trees=2, max_depth=2, learning_rate=0.3, min_child_weight=99)
     grid = [unsplittable, Boosted(2, 2, 0.3, 98), QUICK]
