@@ -10,14 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from creaseline.evaluation.metrics import usable_scores
+from creaseline.evaluation.significance import compare_with_baseline
 from creaseline.features.history import ScoringHistory
 from creaseline.features.tables import MATCH_SET
 from creaseline.ingest import archives, bronze, fixtures, matches, responses, teams, venues
+from creaseline.ingest.folders import ingest_match_folder
 from creaseline.ingest.stored import adopt_stored_tables
 from creaseline.models import chases, comparison, ground_model, grounds, outlook, scoring, training
 from creaseline.models.bundle import Bundle, production_bundle
 from creaseline.plans import backfill, refresh, release, warehouse
-from creaseline.quality import delivery_keys
+from creaseline.quality import delivery_keys, drift
 from creaseline.runtime import build_session
 from creaseline.sources import files
 from creaseline.sources.lake import Lake
@@ -101,6 +104,18 @@ def _load_matches(lake: Lake, args: Namespace) -> dict:
     return matches.load_unparsed_matches(lake)
 
 
+@_command("ingest-folder", {"folder": {}})
+def _ingest_folder(lake: Lake, args: Namespace) -> DataFrame:
+    """Take a folder of JSON files through bronze to silver, and say what became of each."""
+    return ingest_match_folder(lake, args.folder)
+
+
+@_command("correct", {"folder": {}})
+def _correct(lake: Lake, args: Namespace) -> dict:
+    """Take a folder of new and corrected JSON files all the way into the star schema."""
+    return warehouse.load_into_star_schema(lake, files.read_match_folder(lake.spark, args.folder))
+
+
 @_command("reparse", {"--limit": {"type": int, "default": 0, "help": "first N ids only"}})
 def _reparse(lake: Lake, args: Namespace) -> dict:
     """Parse all of bronze again, as after a change to the parser."""
@@ -131,10 +146,11 @@ def _backfill(lake: Lake, args: Namespace) -> DataFrame:
     return backfill.season_counts(lake)
 
 
-@_command("build", _STRICT)
+@_command("build", _STRICT | {"--rebuild": {"action": "store_true", "help": "start from nothing"}})
 def _build(lake: Lake, args: Namespace) -> DataFrame:
-    """Build the gold and feature layers, and list the checks that failed."""
-    report = warehouse.build_layers(lake, lake.read(teams.TEAM_ALIASES), strict=args.strict)
+    """Bring the gold and feature layers up to date, and list the checks that failed."""
+    aliases = lake.read(teams.TEAM_ALIASES)
+    report = warehouse.build_layers(lake, aliases, strict=args.strict, rebuild=args.rebuild)
     return report.filter("failures > 0")
 
 
@@ -144,6 +160,22 @@ def _check_keys(lake: Lake, args: Namespace) -> dict:
     return {"passed": delivery_keys.check_delivery_keys(lake, lake.read(matches.DELIVERIES))}
 
 
+@_command("drift")
+def _drift(lake: Lake, args: Namespace) -> DataFrame:
+    """List every field and type in the bronze documents and responses, ignored ones first."""
+    landed = lake.read(bronze.BRONZE_MATCHES).withColumnRenamed("match_id", "file_name")
+    logged = drift.response_documents(lake.read(responses.RESPONSES))
+    census = drift.field_census(drift.file_documents(landed).union(logged))
+    return census.orderBy("modelled", "source", "path")
+
+
+@_command("significance", {"log": {}, "--baseline": {"default": "baseline"}})
+def _significance(lake: Lake, args: Namespace) -> DataFrame:
+    """Tell which models in a Parquet log of predictions differ clearly from the baseline."""
+    scores = usable_scores(_parquet(lake, args.log, "prediction_log"))
+    return compare_with_baseline(scores, args.baseline)
+
+
 @_command("train", {"model": {"choices": list(_TRAINERS)}})
 def _train(lake: Lake, args: Namespace) -> DataFrame:
     """Train one model, log the run and show its metrics."""
@@ -224,10 +256,16 @@ def _compact(lake: Lake, args: Namespace) -> None:
     lake.compact(args.table)
 
 
+@_command("bucket", {"number": {"type": int}})
+def _bucket(lake: Lake, args: Namespace) -> None:
+    """Hash the silver matches and balls by id, so that joining them needs no shuffle."""
+    warehouse.bucket_by_match(lake, args.number)
+
+
 @_command("sql", {"query": {}})
 def _sql(lake: Lake, args: Namespace) -> DataFrame:
-    """Run a SQL query over the lake's tables."""
-    return lake.sql(args.query)
+    """Run a SQL query over the lake's tables, named as in gold.fact_matches."""
+    return serving.answer(lake.spark, lake.root, args.query)
 
 
 @_command("refresh", {"data_dir": {}, "run_id": {}} | _STRICT | _SEASONS | _MARKERS)
