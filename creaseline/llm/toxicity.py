@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import list_array
@@ -31,7 +31,7 @@ from creaseline.runtime import checkpoint, concurrently
 log = logging.getLogger(__name__)
 
 MAX_EXAMPLES = 20_000
-LEXICON_TERMS = 20_000
+MAX_LEXICON_TERMS = 1_000_000
 FOLDS = 4
 THRESHOLD = 0.5
 
@@ -56,15 +56,16 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        lexicon_terms: int = LEXICON_TERMS,
+        max_lexicon_terms: int = MAX_LEXICON_TERMS,
         trees: int = 15,
     ) -> "ToxicityModel":
         """Learn from the `text` of those `docs` whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-        At most `max_examples` ids are used, chosen by their hash, and the lexicon keeps its
-        `lexicon_terms` most telling terms. An id with both labels is toxic, other labels and null
-        ids are ignored, and repeated rows count once. Too few examples for two folds to hold both
-        labels give the model that scores 0.
+        At most `max_examples` ids are used, chosen by their hash, and all of them reach the fit.
+        The lexicon travels with the tasks, so more than about `max_lexicon_terms` telling terms are
+        an error, never a cut. An id with both labels is toxic, other labels and null ids are
+        ignored, and repeated rows count once. Too few examples for two folds to hold both labels
+        give the model that scores 0.
         """
         examples = _examples(docs, labels, max_examples)
         folds = examples.groupBy("fold").agg(F.min("label") < F.max("label")).collect()
@@ -72,14 +73,14 @@ class ToxicityModel:
             log.warning("too few labelled texts to learn toxicity from: all scores will be 0")
             return ToxicityModel()
 
-        *without_fold, lexicon = _lexicons(examples, lexicon_terms)
+        *without_fold, lexicon = _lexicons(examples, max_lexicon_terms)
         described = (
             examples.filter(F.col("fold") == fold).withColumn("features", _features(others))
             for fold, others in enumerate(without_fold)
         )
         # One sorted partition makes the trees the same on any cluster; the sample is bounded.
         rows = reduce(DataFrame.union, described).drop("text")
-        rows = checkpoint(rows.repartition(1).sortWithinPartitions("family", "label"))
+        rows = checkpoint(rows.repartition(1).sortWithinPartitions("doc_id"))
 
         booster = partial(GBTClassifier, maxIter=trees, maxDepth=3, stepSize=0.2, seed=0)
         fits = (
@@ -137,7 +138,11 @@ def _families(texts: list[bytes]) -> list[int]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One `text` per `family` and `label` among at most `limit` labelled ids, with its `fold`."""
+    """The `text`, `label` and `fold` of at most `limit` labelled ids.
+
+    A family shares a fold, unless it would fill half of one. It then stems from a common footer or
+    the like rather than from copies, and is dealt out text by text.
+    """
     known = labels.select("doc_id", F.col("toxic").try_cast("int")).filter("toxic IN (0, 1)")
     chosen = (
         known.groupBy("doc_id")
@@ -148,13 +153,14 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     family = map_texts(F.col("text"), _families, "long")
-    texts = latest_per_key(texts, ["doc_id"], ["text"]).withColumn("family", family)
-    fold = F.pmod("family", F.lit(FOLDS)).cast("int").alias("fold")
-    examples = latest_per_key(texts, ["family", "label"], ["text"])
-    return checkpoint(examples.select("family", "label", "text", fold))
+    texts = checkpoint(latest_per_key(texts, ["doc_id"], ["text"]).withColumn("family", family))
+    large = texts.groupBy("family").count().filter(F.col("count") > texts.count() / (2 * FOLDS))
+    is_large = F.col("family").isin([row.family for row in large.collect()])
+    fold = F.pmod(F.when(is_large, F.xxhash64("text")).otherwise(F.col("family")), F.lit(FOLDS))
+    return texts.select("doc_id", "label", "text", fold.cast("int").alias("fold"))
 
 
-def _lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
+def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """The lexicon learned without each fold in turn, and then that of all examples."""
     term_lists = map_texts(F.col("text"), distinct_terms, "array<long>")
     uses = examples.select("fold", "label", term_lists.alias("terms")).select(
@@ -167,7 +173,7 @@ def _lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
         )
         for fold in range(FOLDS + 1)
     ]
-    most_telling = Window.partitionBy("without").orderBy(F.desc("evidence"), "term")
+    most_rows = max_terms * len(tallies)
     learned = (
         uses.groupBy("term")
         .agg(F.array(tallies).alias("tallies"))
@@ -175,11 +181,13 @@ def _lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
         .select("term", F.posexplode("tallies").alias("without", "tally"))
         .withColumn("evidence", F.col("tally.toxic") / (F.col("tally.texts") + _DOUBT))
         .filter((F.col("tally.toxic") >= _MIN_TOXIC_TEXTS) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .select("without", "term", "evidence", F.row_number().over(most_telling).alias("place"))
-        .filter(F.col("place") <= size)
+        .select("without", "term", "evidence")
+        .limit(most_rows + 1)
         .toArrow()
     )
-    without, term, evidence, _ = (column.to_numpy() for column in learned.columns)
+    if len(learned) > most_rows:
+        raise ValueError(f"more than {max_terms} telling terms; fit on fewer examples")
+    without, term, evidence = (column.to_numpy() for column in learned.columns)
     return [
         Lexicon(term[without == fold].view(np.uint64), evidence[without == fold])
         for fold in range(FOLDS + 1)

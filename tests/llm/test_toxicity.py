@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creaseline.llm import toxicity
 from creaseline.llm.queries import is_held_out, read_corpus_table, toxicity_scores
 from creaseline.llm.toxicity import ToxicityModel
 from creaseline.llm.toxicity_features import FEATURES, Lexicon
@@ -72,6 +73,18 @@ def test_an_unknown_slur_is_learned_despite_awkward_rows(spark):
     assert records(model.score(docs.limit(0))) == []
 
 
+def test_texts_with_one_footer_all_reach_the_fit_in_even_folds(spark):
+    rng = random.Random(3)
+    footer = corpus.prose(rng, 2000)
+    docs = corpus.texts(spark, [(n, " ".join(corpus.prose(rng, 9) + footer)) for n in range(400)])
+    labels = local_table(spark, [(n, n % 2) for n in range(400)], LABELS)
+    examples = toxicity._examples(docs, labels, 400)
+    sizes = [size for *_, size in tuples(examples.groupBy("fold", "label").count())]
+    assert sum(sizes) == 400 and len(sizes) == 8 and min(sizes) > 30
+    with pytest.raises(ValueError, match="telling terms"):
+        toxicity._lexicons(examples, 10)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 1), (2, 1)]])
 def test_without_both_labels_nothing_is_rejected(spark, marks):
     docs = corpus.texts(spark, [(1, "one text"), (2, None)])
