@@ -9,7 +9,7 @@ shard with one bounded block of its visitors, so neither table is broadcast.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -21,11 +21,12 @@ from creaseline.llm.arrays import flat_lists, offsets_of, owners, ranges
 from creaseline.llm.batches import arrow_type
 from creaseline.llm.multi_index import Codebooks
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import checkpoint, local_table, lookup
+from creaseline.runtime import checkpoint, collect_bounded, local_table, lookup
 
 SAMPLE_ROWS = 16_384
 SHARD_ROWS = 16_384
 QUERY_BLOCK = 1024
+MAX_LENGTHS = 64
 
 _CELL_ROWS = 12
 _SCANNED_AT_ONCE = 256
@@ -48,6 +49,21 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return latest_per_key(usable, ["vec_id"], ["embedding"])
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97
+) -> DataFrame:
+    """`VectorIndex.search` for a table of mixed lengths, where each length gets its own index.
+
+    A query's candidates are the vectors as long as itself. More than `MAX_LENGTHS` lengths among
+    the queries are an error.
+    """
+    length = F.size("embedding")
+    lengths = usable_vectors(queries).select(length).distinct()
+    asked = collect_bounded(lengths, MAX_LENGTHS, "vector lengths")
+    indexes = (VectorIndex.build(vectors.filter(length == size)) for (size,) in asked or [(0,)])
+    return reduce(DataFrame.union, (index.search(queries, k, recall) for index in indexes))
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
 
@@ -66,14 +82,13 @@ class VectorIndex:
     def build(
         vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, shard_rows: int = SHARD_ROWS
     ) -> "VectorIndex":
-        """Index all `usable_vectors` of the most common length; others take no part.
+        """Index all `usable_vectors`. Several lengths are an error; see `nearest_neighbours`.
 
         The codebooks are fitted on at most `sample_rows` vectors, chosen by a hash of their ids.
         """
         vectors = checkpoint(usable_vectors(vectors))
-        lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-        length, rows = lengths.orderBy(F.desc("count"), "length").first() or (2, 0)
-        vectors = vectors.filter(F.size("embedding") == length)
+        lengths = vectors.groupBy(F.size("embedding")).count()
+        ((length, rows),) = collect_bounded(lengths, 1, "vector length") or [(2, 0)]
         drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"]
         sample = _matrix(drawn) if rows else np.ones((1, length))
         sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
@@ -101,7 +116,7 @@ class VectorIndex:
 
         Each query visits as many cells as reach `recall` against brute force within the sample,
         and more until it has met `k` other entries. A `recall` of 1 visits all cells and is exact.
-        Queries that could not be indexed get no rows, and neither does any if the index is empty.
+        Unusable queries and those of another length get no rows, nor any if the index is empty.
         Columns other than `vec_id` and `embedding` are ignored.
         """
         books = self.codebooks
@@ -116,6 +131,9 @@ class VectorIndex:
                     yield pa.array([route(query) for query in some], visits_type)
 
         queries = usable_vectors(queries).filter(F.size("embedding") == self.sample.shape[1])
+        # Routing is costly for its few bytes, so Spark would give it too few tasks.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        queries = queries.repartition(tasks, "vec_id")
         visits = checkpoint(queries.select("vec_id", "embedding", F.inline(visits_of("embedding"))))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")

@@ -17,7 +17,7 @@ from creaseline.llm.mixing import (
     with_targets,
     word_count,
 )
-from creaseline.llm.neighbours import VectorIndex
+from creaseline.llm.neighbours import nearest_neighbours
 from creaseline.llm.sharding import assign_shards
 from creaseline.llm.toxicity import THRESHOLD, ToxicityModel
 from creaseline.runtime import checkpoint
@@ -116,7 +116,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 embeddings with the largest inner product among all."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return VectorIndex.build(vectors).search(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0))
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

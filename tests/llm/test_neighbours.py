@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from creaseline.llm.multi_index import Codebooks
-from creaseline.llm.neighbours import VectorIndex, measured_recall
+from creaseline.llm.neighbours import VectorIndex, measured_recall, nearest_neighbours
 from creaseline.llm.queries import nearest_embeddings
 from creaseline.runtime import local_table
 from tests.llm import corpus
@@ -65,9 +65,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [-1.0, 5.0]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 9]
     rows = [*usable.items(), *enumerate(broken, start=4), (1, usable[1]), (None, [9.0, 9.0])]
+    longer = {10: broken[-1], 20: [2.0] * 9}
+    rows.append((20, longer[20]))
     table = corpus.with_clutter(local_table(spark, rows, VECTORS), "cell", "shard", "score")
-    found = VectorIndex.build(table).search(table)
-    assert_same_records(records(found), compare_with_all(usable, list(usable), 20))
+    expected = [row for own in (usable, longer) for row in compare_with_all(own, list(own), 20)]
+    assert_same_records(records(nearest_neighbours(table, table)), expected)
+    with pytest.raises(ValueError, match="vector length"):
+        VectorIndex.build(table)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.5])]])
