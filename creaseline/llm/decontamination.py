@@ -7,10 +7,11 @@ short, common words count for little. Windows that have too few benchmark shingl
 verification are skipped before hashing, which changes no result.
 
 The documents are never shuffled. The benchmark travels to them in blocks of bounded size, and each
-block costs one pass over the corpus.
+block costs one pass. With several blocks, the corpus is therefore screened once against a Bloom
+filter of all their shingles, and those passes only go over the suspects.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import HashIndex, offsets_of, owners, ranges
 from creaseline.llm.batches import map_texts
+from creaseline.llm.packing import packed, unpack
 from creaseline.llm.simhash import HammingIndex, fingerprints
 from creaseline.llm.words import AT_PUNCTUATION, run_hashes, split_words
 from creaseline.runtime import checkpoint, scratch_table
@@ -29,9 +31,14 @@ LEAKS = "array<struct<item_id: long, similarity: double, distance: int, start: l
 
 BLOCK_BYTES = 4 << 20
 
-# The Unicode ranges of Latin-1 signs, general punctuation and CJK punctuation.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_HEAVIEST_WORD = 16
+# The Unicode ranges of Latin-1 signs and of general, CJK and full-width punctuation.
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# The scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_MAX_SCREEN_BYTES = 64 << 20
 _SHINGLES_AT_ONCE = 1 << 19
 
 
@@ -53,12 +60,13 @@ class Shingles:
 
     def __init__(self, texts: list[bytes], width: int):
         lower = pc.utf8_lower(pa.array(texts, pa.large_string()))
-        plain = pc.replace_substring_regex(lower, _WIDE_PUNCTUATION, " ").cast(pa.large_binary())
-        words = split_words(plain.to_pylist(), AT_PUNCTUATION)
+        plain = pc.replace_substring_regex(lower, _WIDE_PUNCTUATION, " ")
+        spaced = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ").cast(pa.large_binary())
+        words = split_words(spaced.to_pylist(), AT_PUNCTUATION)
         self.counts = np.maximum(words.counts - width + 1, 0)
         self.offsets = offsets_of(self.counts)
         first_words = ranges(words.offsets[:-1], self.counts)
-        weight_before = offsets_of(np.minimum(words.lengths, _HEAVIEST_WORD))
+        weight_before = offsets_of(words.lengths)
         self.hashes = run_hashes(words.hashes, width)[first_words]
         self.weights = weight_before[first_words + width] - weight_before[first_words]
 
@@ -165,16 +173,62 @@ class BenchmarkBlock:
         return [list(leaks.values()) for leaks in best]
 
 
-def _searches(benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> Iterator[Column]:
-    """For each block of about `block_bytes` of the benchmark, the leaks of the column `text`."""
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    items = benchmark.select(F.col("item_id").cast("long"), text.cast("binary").alias("text"))
-    items = checkpoint(items.filter("text IS NOT NULL").distinct())
-    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
-    for number in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        block = BenchmarkBlock(own["item_id"].to_pylist(), own["text"].to_pylist(), rule)
-        yield map_texts(text, block.search, LEAKS)
+class Screen:
+    """A Bloom filter of all item shingles. It clears most texts, and never one that leaks."""
+
+    def __init__(self, blocks: Iterable[list[bytes]], size: int, rule: LeakRule):
+        self._bits, self._rule, self._fewest = np.zeros(size, np.uint8), rule, np.inf
+        for items in (Shingles(texts, rule.shingle_words) for texts in blocks):
+            np.bitwise_or.at(self._bits, *self._probes(items.hashes))
+            self._fewest = min([self._fewest, *items.counts[items.counts > 0].tolist()])
+
+    def suspects(self, texts: list[bytes]) -> list[bool]:
+        """Whether known shingles weigh enough in any stretch as long as the shortest item."""
+        shingles = Shingles(texts, self._rule.shingle_words)
+        places, masks = self._probes(shingles.hashes)
+        surplus = shingles.weights * ((self._bits[places] & masks == masks) - self._rule.similarity)
+        return list(map(self._breaks_even, np.split(surplus, shingles.offsets[1:-1])))
+
+    def _breaks_even(self, surplus: np.ndarray) -> bool:
+        totals, width = np.append(0, surplus.cumsum()), min(self._fewest, len(surplus))
+        lowest = np.minimum.accumulate(totals)
+        return bool(width and (totals[width:] - lowest[:-width]).max() > -0.01)
+
+    def _probes(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's byte of the filter, and its two bits there."""
+        masks = 1 << (hashes >> 61) | 1 << (hashes >> 58 & 7)
+        return hashes % len(self._bits), masks.astype(np.uint8)
+
+
+class Benchmark:
+    """The distinct items, fetched in `blocks` of about `block_bytes`, one at a time."""
+
+    def __init__(self, items: DataFrame, rule: LeakRule, block_bytes: int):
+        items = items.select(F.col("item_id").cast("long"), _text().cast("binary").alias("text"))
+        self._items, self._rule = checkpoint(items.filter("text IS NOT NULL").distinct()), rule
+        self._bytes = self._items.agg(F.sum(F.length("text"))).first()[0] or 0
+        self.blocks = self._bytes // block_bytes + 1
+
+    def searches(self) -> Iterator[Column]:
+        """For each block, the leaks of the column `text`."""
+        for ids, texts in self._fetch():
+            yield map_texts(_text(), BenchmarkBlock(ids, texts, self._rule).search, LEAKS)
+
+    def suspicion(self) -> Column:
+        """Whether the column `text` has to be searched at all."""
+        size = min(self._bytes, _MAX_SCREEN_BYTES)
+        screen = Screen((texts for _, texts in self._fetch()), size, self._rule)
+        return map_texts(_text(), screen.suspects, "boolean")
+
+    def _fetch(self) -> Iterator[tuple[list, list]]:
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.blocks))
+        for number in range(self.blocks):
+            own = self._items.filter(block == number).toArrow()
+            yield own["item_id"].to_pylist(), own["text"].to_pylist()
+
+
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
 
 def find_leaks(
@@ -190,8 +244,10 @@ def find_leaks(
     nothing, on either side. Null ids are reported as they are, repeated rows once, and other
     columns are ignored. If either table is empty, so is the result.
     """
-    found = None
-    for search in _searches(benchmark, rule, block_bytes):
+    items, found = Benchmark(benchmark, rule, block_bytes), None
+    if items.blocks > 1:
+        docs = scratch_table(docs.select("doc_id", "text").filter(items.suspicion()), "suspects")
+    for search in items.searches():
         leaks = docs.select("doc_id", search.alias("leaks")).select("doc_id", F.inline("leaks"))
         found = leaks if found is None else checkpoint(found).union(leaks)
     window = F.struct("similarity", "distance", "start", "end")
@@ -207,6 +263,10 @@ def decontaminate(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in whose own text `find_leaks` finds nothing."""
-    for number, search in enumerate(_searches(benchmark, rule, block_bytes)):
-        docs = (scratch_table(docs, "clean") if number else docs).filter(F.size(search) == 0)
-    return docs
+    items, cleared = Benchmark(benchmark, rule, block_bytes), docs.limit(0)
+    if items.blocks > 1:
+        marked = scratch_table(docs.select(packed(), items.suspicion().alias("suspect")), "marked")
+        docs, cleared = unpack(marked.filter("suspect")), unpack(marked.filter("NOT suspect"))
+    for number, search in enumerate(items.searches()):
+        docs = (scratch_table(docs, "suspects") if number else docs).filter(F.size(search) == 0)
+    return docs.union(cleared)

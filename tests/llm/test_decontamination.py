@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from creaseline.llm.decontamination import (
     BenchmarkBlock,
     LeakRule,
+    Screen,
     Shingles,
     decontaminate,
     find_leaks,
@@ -80,6 +82,19 @@ def test_skipping_windows_loses_nothing(rule):
     expected = [try_every_window(words, items, rule) for words in docs]
     assert list(map(sorted, found)) == expected and sum(map(bool, expected)) > 40
 
+    screen = Screen(([" ".join(item).encode()] for item in items), 4096, rule)
+    suspects = screen.suspects([" ".join(words).encode() for words in docs])
+    assert all(compress(suspects, expected)) and suspects.count(False) > 25
+
+
+def test_items_in_scripts_without_spaces_are_found():
+    # Both sentences are made up for the test.
+    items = ["这条河流经哪座古城，桥是哪一年建成的？", "แม่น้ำสายใดไหลผ่านเมืองเก่า"]
+    docs = [items[0], f"请回答：{items[0].replace('，', ', ')}谢谢", f"ถาม{items[1]}", "这条河很长。"]
+    block = BenchmarkBlock([0, 1], [item.encode() for item in items], LeakRule())
+    found = block.search([text.encode() for text in docs])
+    assert [[leak[:2] for leak in own] for own in found] == [[(0, 1)], [(0, 1)], [(1, 1)], []]
+
 
 def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark, data_dir):
     quoted = [
