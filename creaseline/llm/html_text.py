@@ -1,12 +1,14 @@
 """The main text of web pages, found by scoring the element tree.
 
-Elements that declare themselves as page furniture are dropped first. Each remaining paragraph
-earns points for its length and commas and passes them to its ancestors, less with each level. A
-container's points are discounted by the share of its text that lies in links. The best container
-is kept, with those of its siblings that also read like the article.
+Elements that declare themselves as page furniture are dropped first; where a name leaves doubt, it
+only lowers the score. Each remaining paragraph earns points for its length and commas and passes
+them to its ancestors, less with each level. A container's points are discounted by the share of its
+text that lies in links. The best container is kept, with those of its siblings and cousins that
+also read like the article.
 """
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +29,17 @@ _FURNITURE_WORDS = frozenset(
     navigation menu breadcrumb breadcrumbs pagination pager masthead topbar footer sidebar aside
     widget related recommended share sharing social cookie cookies consent gdpr notice newsletter
     subscribe signup login popup modal comment comments commentlist reply replies respond
-    discussion copyright""".split()
+    discussion copyright adsbygoogle adsense""".split()
 )
+# Those of the words that mark reader comments, and those that can also be a section's topic.
+_COMMENT_WORDS = frozenset("comment comments commentlist reply replies respond discussion".split())
+_TOPIC_WORDS = frozenset("related discussion sharing social consent navigation copyright".split())
 # Words in a class or id that mark the article, and those that turn a name into a layout state.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset("has with without no tag category open enabled".split())
+_STATE_WORDS = frozenset("has with without no tag topic category open enabled".split())
+# Words for an element that holds a page's columns, and for one that holds an article's title.
+_WRAPPER_WORDS = _ARTICLE_WORDS | set("wrap wrapper container layout page".split())
+_TITLE_WORDS = _ARTICLE_WORDS | {"title", "headline"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -40,6 +48,7 @@ _TEXT_STRUCTURES = frozenset("ul ol dl blockquote figure table thead tbody tfoot
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SHORT_PARAGRAPH = 25
 SIBLING_SHARE = 0.2
+COUSIN_SHARE = 0.4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -63,13 +72,23 @@ def main_text(html: str) -> str:
     paragraphs = _score_paragraphs(page)
     if not paragraphs:
         return ""
-    kept = _article_parts(page)
+    scores = {element: _score(element) for element in page.elements if element.points}
+    best = max(scores, key=scores.get)
+    for ancestor in _lineage(best):
+        ancestor.doubted = False
+    kept = {part for part in _article_parts(page, best, scores) if not part.doubted}
     for element in page.elements:
-        if element.parent in kept and not _is_link_list(element):
+        if element.parent in kept and not element.doubted and not _is_link_list(element):
             kept.add(element)
     return "\n\n".join(text for holder, text in paragraphs if holder in kept)
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _name_words(element: Element) -> set[str]:
     """The words that say what an element is. A heading's id is only an anchor made of its text."""
     is_anchor = element.tag in HEADINGS or element.parent and element.parent.tag in HEADINGS
@@ -86,7 +105,7 @@ def _is_main(element: Element) -> bool:
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     return element.tag in _FURNITURE_TAGS or bool(
-        attributes.get("role") in _FURNITURE_ROLES
+        not _FURNITURE_ROLES.isdisjoint((attributes.get("role") or "").split())
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style") or "")
@@ -96,39 +115,66 @@ def _is_furniture(element: Element) -> bool:
 def _drop_furniture(page: Page) -> None:
     """Mark what is not the article.
 
-    Names and forms are only a hint, since sites wrap whole pages in them. The hint is ignored for
-    an element that has most of the page's text and also its title or main region. An article within
-    an article is a reader's comment, unless it has the title or most of the outer one's text.
+    An article within an article is a reader's comment, unless it has the title or most of the outer
+    one's text. No name removes words from the middle of a sentence.
     """
-    sizes = dict.fromkeys(page.elements, 0)
+    in_sentences = _measure(page)
+    root, article_of = page.elements[0], {}
+    for element in page.elements[1:]:
+        element.dropped |= element.parent.dropped
+        if element.dropped:
+            continue
+        element.trust, outer = element.parent.trust, article_of.get(element.parent)
+        article_of[element] = element if element.tag == "article" else outer
+        if outer and element.tag == "article" and not element.has_landmark:
+            element.dropped = 2 * element.size < outer.size
+        if not element.dropped and element not in in_sentences:
+            _judge_by_name(element, root, article_of[element])
+
+
+def _measure(page: Page) -> set[Element]:
+    """Drop the declared furniture and size up the rest. Returns the inline parts of sentences."""
+    in_sentences = set()
     for block in page.blocks:
         for text, element, _ in block.runs:
-            sizes[element] += len(text)
+            element.size += len(text)
+        speakers = {element for text, element, _ in block.runs if not text.isspace()}
+        if len(speakers) > 1:
+            in_sentences |= speakers - {block.holder}
     for element in reversed(page.elements[1:]):
-        element.dropped = _is_furniture(element)
+        parent, element.dropped = element.parent, _is_furniture(element)
         if not element.dropped:
-            sizes[element.parent] += sizes[element]
             element.has_landmark |= element.tag == "h1" or _is_main(element)
-            element.parent.has_landmark |= element.has_landmark
+            element.has_article |= element.tag == "article"
+            parent.size += element.size
+            parent.has_landmark |= element.has_landmark
+            parent.has_article |= element.has_article
+    return in_sentences
 
-    article_of = {}
-    for element in page.elements[1:]:
-        if element.dropped or element.parent.dropped:
-            element.dropped = True
-            continue
-        outer = article_of.get(element.parent)
-        article_of[element] = element if element.tag == "article" else outer
-        if outer and element.tag == "article" and not element.has_landmark:
-            element.dropped = 2 * sizes[element] < sizes[outer]
-        # Within listings, names such as "comment" only colour the code.
-        is_named = element.attributes and element.parent.tag not in ("pre", "code")
-        words = _name_words(element) if is_named else set()
-        is_header = element.tag == "header" or "header" in words and element.tag not in HEADINGS
-        heads_article = article_of[element] or not words.isdisjoint(_ARTICLE_WORDS)
-        hinted = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        if (hinted or is_header and not heads_article) and element.tag not in ("html", "body"):
-            wraps_page = element.has_landmark and 2 * sizes[element] > sizes[page.elements[0]]
-            element.dropped = element.tag == "header" or not wraps_page
+
+def _judge_by_name(element: Element, root: Element, article: Element | None) -> None:
+    """Drop a form, a header or an element with a furniture word in its name, or only doubt it.
+
+    Sites also wrap their whole page in such elements. One that could be a wrapper competes for the
+    best container, with its score discounted to its share of the page, and goes if it loses.
+    """
+    # Within listings, names such as "comment" only colour the code.
+    is_named = element.attributes and element.parent.tag not in ("pre", "code")
+    words = _name_words(element) if is_named else set()
+    if article and element.tag == "section" and "class" not in element.attributes:
+        words -= _TOPIC_WORDS
+    is_header = element.tag == "header" or "header" in words and element.tag not in HEADINGS
+    heads_page = is_header and not article and words.isdisjoint(_ARTICLE_WORDS)
+    hinted = heads_page or element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+    if not hinted or element.tag in ("html", "body"):
+        return
+    share = element.size / max(root.size, 1)
+    if element.tag != "header" and element.has_landmark and share > 0.5:
+        return
+    is_wrapper = not words.isdisjoint(_WRAPPER_WORDS) or element.tag == "form" and share > 0.5
+    may_hold_article = element.has_article if root.has_article else is_wrapper
+    element.doubted = may_hold_article and not heads_page and words.isdisjoint(_COMMENT_WORDS)
+    element.dropped, element.trust = not element.doubted, min(element.trust, share)
 
 
 def _score_paragraphs(page: Page) -> list[tuple[Element, str]]:
@@ -170,7 +216,7 @@ def _container_of(element: Element) -> Element:
 def _score(element: Element) -> float:
     declared = element.tag == "article" or _is_main(element)
     factor = 3 if declared else 1 if _name_words(element).isdisjoint(_ARTICLE_WORDS) else 1.5
-    return factor * element.points * (1 - element.link_density)
+    return factor * element.trust * element.points * (1 - element.link_density)
 
 
 def _is_link_list(element: Element) -> bool:
@@ -179,28 +225,32 @@ def _is_link_list(element: Element) -> bool:
     return is_linked and element.tag in CONTAINERS and element.prose_chars < 2 * SHORT_PARAGRAPH
 
 
-def _article_parts(page: Page) -> set[Element]:
-    """The best container and its worthy siblings, or the whole `article` element around it."""
-    scores = {element: _score(element) for element in page.elements if element.points}
-    best = max(scores, key=scores.get)
+def _article_parts(page: Page, best: Element, scores: dict[Element, float]) -> set[Element]:
+    """The best container and its worthy relatives, or the whole `article` element around it."""
     if _is_link_list(best):
         return set()
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    if ancestor or _is_main(best):
-        return {ancestor or best}
-
-    needed = max(SIBLING_SHARE * best.points, 4)
-
-    def reads_like_article(sibling: Element) -> bool:
-        if sibling.tag in PARAGRAPHS or sibling.tag in _TEXT_STRUCTURES or sibling.has_landmark:
-            return sibling.link_density < 0.5
-        style = sibling.attributes.get("class")
-        is_twin = style and sibling.tag == best.tag and style == best.attributes.get("class")
-        return sibling.link_density < 0.3 and (is_twin or scores.get(sibling, 0) >= needed)
+    article = next((element for element in _lineage(best) if element.tag == "article"), None)
+    if article or _is_main(best):
+        return {article or best}
 
+    points = best.points
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
-    siblings = (e for e in page.elements if e.parent is best.parent and e.chars)
-    return {best, *filter(reads_like_article, siblings)}
+    grandparent = best.parent and best.parent.parent
+
+    def rivals_best(other: Element, share: float) -> bool:
+        style = other.attributes.get("class")
+        is_twin = style and other.tag == best.tag and style == best.attributes.get("class")
+        is_strong = scores.get(other, 0) >= max(share * points, 4) * best.trust
+        return other.link_density < 0.3 and (is_twin or is_strong)
+
+    def reads_like_article(other: Element) -> bool:
+        if other.parent is not best.parent:
+            is_cousin = grandparent and other.parent.parent is grandparent
+            return is_cousin and not other.parent.doubted and rivals_best(other, COUSIN_SHARE)
+        is_title = other.has_landmark and not _name_words(other).isdisjoint(_TITLE_WORDS)
+        if other.tag in PARAGRAPHS or other.tag in _TEXT_STRUCTURES or is_title:
+            return other.link_density < 0.5
+        return rivals_best(other, SIBLING_SHARE)
+
+    return {best, *filter(reads_like_article, (e for e in page.elements[1:] if e.chars))}

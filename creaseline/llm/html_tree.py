@@ -1,7 +1,7 @@
 """Reading a page, however broken, as a tree of elements and the blocks of text in them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -32,7 +32,10 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """The counts cover the element's own blocks until they are summed up the tree."""
+    """The counts cover the element's own blocks until they are summed up the tree.
+
+    `size` is the length of its visible text before any names have been looked at.
+    """
 
     tag: str
     attributes: dict[str, str | None]
@@ -42,7 +45,11 @@ class Element:
     links: int = 0
     prose_chars: int = 0
     points: float = 0.0
+    size: int = 0
+    trust: float = 1.0
     has_landmark: bool = False
+    has_article: bool = False
+    doubted: bool = False
     dropped: bool = False
 
     @property
@@ -65,7 +72,7 @@ class Page(HTMLParser):
         super().__init__()
         root = Element("body", {}, None)
         self.elements, self.blocks = [root], []
-        self._open, self._holders, self._open_tags = [root], [root], Counter()
+        self._open, self._holders, self._open_depths = [root], [root], defaultdict(list)
         self._runs, self._after_break = [], False
         self.feed(_ENDLESS_REFERENCE.sub("�", html))
         self.close()
@@ -75,6 +82,10 @@ class Page(HTMLParser):
         """Skip the parser's counting of lines, which nothing here reads."""
         return end
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read `<![...>` as a comment, as browsers do. The parser raises on most such sections."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             if self._after_break:
@@ -90,15 +101,15 @@ class Page(HTMLParser):
             element = Element(tag, dict(attributes), self._open[-1])
             self.elements.append(element)
             self._open.append(element)
-            self._open_tags[tag] += 1
+            self._open_depths[tag].append(len(self._open))
             if tag in _BLOCKS:
                 self._holders.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        closed = None if self._open_tags.get(tag) else tag
+        closed = None if self._open_depths.get(tag) else tag
         while closed != tag:
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._open_depths[closed].pop()
             if closed in _BLOCKS:
                 self._end_block()
                 self._holders.pop()
@@ -108,11 +119,11 @@ class Page(HTMLParser):
             self._after_break = False
         elif not self._runs:
             return
-        self._runs.append((text, self._open[-1], bool(self._open_tags.get("a"))))
+        self._runs.append((text, self._open[-1], bool(self._open_depths.get("a"))))
 
     def _end_implied(self, tags: set[str], limits: set[str]) -> None:
-        if any(map(self._open_tags.get, tags)):
-            nearest = next(e.tag for e in reversed(self._open) if e.tag in tags or e.tag in limits)
+        if any(map(self._open_depths.get, tags)):
+            nearest = max(tags | limits, key=lambda tag: self._open_depths[tag][-1:])
             if nearest in tags:
                 self.handle_endtag(nearest)
 
