@@ -67,9 +67,9 @@ def format_chats(
     text is dropped.
 
     There is a row per `conv_id` and `part` (from 0) of at most `part_turns` turns; the `text` of
-    the parts, end to end, is the conversation. A row also has the `roles` of the messages that it
-    opens, the `assistant_spans` of its text in code points, which leave out inserted messages, and
-    its `n_turns`, `merges`, `relabels`, `insertions` and `cost`.
+    all `n_parts`, end to end, is the conversation. A row also has the `roles` of the messages that
+    it opens, the `assistant_spans` of its text in code points, which leave out inserted messages,
+    and its `n_turns`, `merges`, `relabels`, `insertions` and `cost`.
 
     Repeated rows count once. Equal turn numbers are ordered by role and text, and null ones come
     last. Null text is empty, a null or unknown role is whichever fits best, and rows without a
@@ -80,7 +80,7 @@ def format_chats(
     automaton, parts = TurnAutomaton(costs), _parts(turns, part_turns)
     most_parts = parts.agg(F.max("part") + 1).first()[0] or 1
     table = _per_row(partial(_table_of_turns, automaton), "array<double>", "roles")
-    tables = parts.filter("is_split").select("conversation", "part", table.alias("table"))
+    tables = parts.filter("n_parts > 1").select("conversation", "part", table.alias("table"))
     rendered = _per_row(
         partial(_render, automaton, template),
         _RENDERED,
@@ -91,8 +91,8 @@ def format_chats(
     )
     return (
         parts.join(_borders(tables, most_parts, part_turns), ["conversation", "part"], "left")
-        .select("conversation.conv_id", "part", rendered.alias("rendered"))
-        .select("conv_id", "part", "rendered.*")
+        .select("conversation.conv_id", "part", "n_parts", rendered.alias("rendered"))
+        .select("conv_id", "part", "n_parts", "rendered.*")
     )
 
 
@@ -123,11 +123,11 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     gathered = numbered.groupBy("conversation", part).agg(
         F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"),
         F.max(F.col("position") == F.col("group_size")).alias("is_last"),
-        F.max(F.col("group_size") > part_turns).alias("is_split"),
+        F.ceil(F.max("group_size") / part_turns).alias("n_parts"),
     )
     roles = "if(is_last, array_append(turns.role, 'end'), turns.role) AS roles"
     return checkpoint(
-        gathered.selectExpr("conversation", "part", "is_split", roles, "turns.text AS texts")
+        gathered.selectExpr("conversation", "part", "n_parts", roles, "turns.text AS texts")
     )
 
 

@@ -48,12 +48,13 @@ _BSD_THIRD_CLAUSE = """
 """
 _GPL_NOTICE = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
-    GNU General Public License as published by the Free Software Foundation, either version {} of
+    {} General Public License as published by the Free Software Foundation, either version {} of
     the License, or (at your option) any later version.
 """
 
 # The grants and standard notices of well-known public licences.
 NOTICES = (
+    Template("agpl-3", _GPL_NOTICE.format("GNU Affero", 3)),
     Template(
         "apache-2",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -61,14 +62,16 @@ NOTICES = (
     ),
     Template("bsd-2-clause", _BSD_TERMS),
     Template("bsd-3-clause", _BSD_TERMS + _BSD_THIRD_CLAUSE),
-    Template("gpl-2", _GPL_NOTICE.format(2)),
-    Template("gpl-3", _GPL_NOTICE.format(3)),
+    Template("gpl-2", _GPL_NOTICE.format("GNU", 2)),
+    Template("gpl-3", _GPL_NOTICE.format("GNU", 3)),
     Template(
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ),
+    Template("lgpl-2.1", _GPL_NOTICE.format("GNU Lesser", 2.1).replace("program", "library")),
+    Template("lgpl-3", _GPL_NOTICE.format("GNU Lesser", 3).replace("program", "library")),
     Template(
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this

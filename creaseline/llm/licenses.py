@@ -112,15 +112,19 @@ class LicenseScanner:
         return sorted([*phrases, *self._covered_templates(matches)])
 
     def _covered_templates(self, matches: dict[int, list[Match]]) -> Iterator[Span]:
-        """Chains that cover enough of their template. Of overlapping ones the fullest stays."""
+        """Chains that cover enough of their template.
+
+        Of overlapping ones the fullest stays, and of equally full ones the shorter template.
+        """
         found = [
             (covered, Span(start, end, number, self._templates[number].label, coverage))
             for number, own in matches.items()
             for covered, start, end in chains(own, self._max_gap)
-            if (coverage := covered / self._sizes[number]) >= self._min_coverage
+            if (coverage := covered / max(self._sizes[number], end - start)) >= self._min_coverage
         ]
         taken: set[int] = set()
-        for _, span in sorted(found, key=lambda chain: (-chain[0], -chain[1].coverage, chain[1])):
+        found.sort(key=lambda chain: (-chain[1].coverage, chain[1]))
+        for _, span in sorted(found, key=lambda chain: (-chain[0], self._sizes[chain[1].template])):
             if taken.isdisjoint(range(span.start, span.end)):
                 taken.update(range(span.start, span.end))
                 yield span
@@ -139,7 +143,8 @@ def scan_licenses(
     has its `start` and exclusive `end` in words from 0, the `template`'s place in `templates`, its
     `label`, and the share of it that is there as `coverage`. Every place of a phrase is a span. For
     other templates, matches of at least `min_match` words are chained across gaps of up to
-    `max_gap` words, and have to reach `min_coverage`.
+    `max_gap` words, and have to reach `min_coverage`. Words that make a span longer than its
+    template lower the coverage too.
 
     Null and empty texts have no words and no spans. Every row is scanned on its own, repeated or
     not, and keeps its columns, except that one named `licenses` is replaced.

@@ -26,9 +26,11 @@ _COUNTED = f"""struct<
 # The pre-token pattern of byte-level BPE vocabularies in the style of GPT-2.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A run of anything but white space, with the white space before it. Python also takes the four
-# separator controls for white space, which the pre-token pattern does not.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+# A run of anything but white space with one white space before it, or the rest of a run of white
+# space. Python also takes the four separator controls for white space, which the pre-token pattern
+# does not. Words so cut need no look-ahead, which overflows the tokenizer's stack on a long run.
+_WORD = re.compile(r"[^\S\x1c-\x1f]?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])")
+_PRE_TOKENS_OF_WORD = PRE_TOKENS.replace(r"|\s+(?!\S)", "")
 _REMEMBERED_WORDS = 1 << 18
 
 
@@ -41,17 +43,19 @@ class Vocabulary:
     @staticmethod
     def read(path: str | None = None) -> "Vocabulary":
         """Read a `.tiktoken` rank file, by default the 50k one in the folder `TOKENIZER_DIR`."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("pass the path of a vocabulary, or set TOKENIZER_DIR")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         entries = (line.partition(b" ") for line in file.read_bytes().splitlines() if line)
         return Vocabulary({base64.b64decode(token): int(rank) for token, _, rank in entries})
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = PRE_TOKENS) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "corpus", pat_str=PRE_TOKENS, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
     def counter(self) -> Count:
-        encode = self.encoding().encode_ordinary
+        encode = self.encoding(_PRE_TOKENS_OF_WORD).encode_ordinary
         count_word = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(word)))
         return lambda text: sum(map(count_word, _WORD.findall(text)))
 

@@ -2,10 +2,13 @@
 
 import random
 import re
+import subprocess
+import sys
 from functools import cache
 from itertools import pairwise, product
 
 import pytest
+from pyspark import cloudpickle
 
 from creaseline.llm.conversation_repair import COUNTS, repair_conversations
 from creaseline.llm.turn_edits import CLOSING, START, cheapest_edits
@@ -98,6 +101,12 @@ def test_a_huge_run_is_crossed_by_powers():
     )
 
 
+def test_the_solver_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)(('u.', '$'), 0, 0))"
+    command, solver = [sys.executable, "-E", "-c", script], cloudpickle.dumps(cheapest_edits)
+    assert subprocess.check_output(command, input=solver, cwd=tmp_path).strip() == b"(3, 'KI')"
+
+
 @pytest.mark.parametrize("part_turns", [1024, 6])
 def test_conversations_are_repaired_alike_whole_and_in_parts(spark, part_turns):
     rng = random.Random(part_turns)

@@ -84,6 +84,11 @@ def test_a_notice_is_told_from_its_close_relatives(label):
     assert {(span.label, span.coverage) for span in spans} == {(label, 1.0)}
 
 
+def test_an_inserted_word_lowers_the_coverage():
+    (span,) = spans_of(NOTICE["gpl-3"].replace("GNU", "GNU Lavish"))
+    assert span.label == "gpl-3" and 0.9 < span.coverage < 1
+
+
 def test_matches_are_chained_across_edits_but_not_across_distance():
     words = re.findall(r"\w+", NOTICE["mit"])
     edited = ["first", *words[:15], "kindly", "and", "gladly", *words[15:30], *words[33:], "last"]
