@@ -2,7 +2,8 @@
 
 Run it as `spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER`. The input folder holds the
 tables `documents`, `labels` and `benchmark`. Every stage passes extra columns through, takes null
-text for empty, and gives no rows for no rows.
+text for empty, and gives no rows for no rows. With `--work-folder`, a run that has stopped resumes
+after its last finished stage.
 """
 
 import argparse
@@ -15,7 +16,8 @@ from creaseline.llm.jaccard import drop_near_duplicates
 from creaseline.llm.mixing import mix_sources, word_count
 from creaseline.llm.queries import mixture_targets, read_corpus_table, toxicity_model
 from creaseline.llm.sharding import assign_shards, write_shards
-from creaseline.runtime import build_session, scratch_table
+from creaseline.runtime import build_session
+from creaseline.sources.lake import Lake
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +57,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, keeping each one's result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    return run_in(Lake.scratch(spark), sf_dir)
+
+
+def run_in(work: Lake, sf_dir: str) -> DataFrame:
+    """Like `run`, but skipping the stages that `work` holds already. It serves one input only."""
+    if work.mark("input") not in (None, sf_dir):
+        raise ValueError(f"{work.root} holds the stages of {work.mark('input')}")
+    docs = read_corpus_table(work.spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        if not work.has(table := f"stages.{name}"):
+            with work.transaction() as pending:
+                pending.replace(table, stage(work.spark, docs, sf_dir))
+                pending.set_mark("input", sf_dir)
+        docs = work.read(table)
     return docs
 
 
@@ -65,5 +78,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input_folder")
     parser.add_argument("output_folder")
-    arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.input_folder), arguments.output_folder)
+    parser.add_argument("--work-folder", help="where the stages are kept; default: a new folder")
+    arguments, session = parser.parse_args(), build_session()
+    folder = arguments.work_folder
+    stages = Lake(session, folder) if folder else Lake.scratch(session)
+    write_shards(run_in(stages, arguments.input_folder), arguments.output_folder)
