@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from creaseline.runtime import local_table, scratch_table
+from creaseline.sources.lake import Lake
 from tests.llm import corpus
 from tests.support import records
 
@@ -53,6 +55,24 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
     assert sharded == mixed
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, lake, planted_dir, monkeypatch):
+    def stage(name: str, spark, docs, folder):
+        started.append(name)
+        if started == ["one", "two", "three"]:
+            raise OSError("power cut")
+        return docs.selectExpr("doc_id + 1 AS doc_id")
+
+    started, stages = [], [(name, partial(stage, name)) for name in ("one", "two", "three")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.run_in(lake, planted_dir)
+    result = corpus_pipeline.run_in(Lake(spark, lake.root), planted_dir)
+    assert started == ["one", "two", "three", "three"]
+    assert result.selectExpr("min(doc_id)").first()[0] == 3
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_in(Lake(spark, lake.root), "another folder")
+
+
 def test_an_empty_corpus_runs_through(spark, planted_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{planted_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
