@@ -163,7 +163,7 @@ def _check_keys(lake: Lake, args: Namespace) -> dict:
 @_command("drift")
 def _drift(lake: Lake, args: Namespace) -> DataFrame:
     """List every field and type in the bronze documents and responses, ignored ones first."""
-    landed = lake.read(bronze.BRONZE_MATCHES).withColumnRenamed("match_id", "file_name")
+    landed = lake.read(bronze.BRONZE_MATCHES).selectExpr("*", "match_id || '.json' AS file_name")
     logged = drift.response_documents(lake.read(responses.RESPONSES))
     census = drift.field_census(drift.file_documents(landed).union(logged))
     return census.orderBy("modelled", "source", "path")

@@ -47,7 +47,7 @@ def file_documents(match_files: DataFrame) -> DataFrame:
 
 def response_documents(responses: DataFrame) -> DataFrame:
     """The successful responses with a well-formed body, in the form of `file_documents`."""
-    usable = responses.filter(is_usable() & is_well_formed(F.col("response_body")))
+    usable = spread(responses.filter(is_usable())).filter(is_well_formed(F.col("response_body")))
     return usable.select("source", "fetched_at", "response_body").toDF(*_DOCUMENT)
 
 
@@ -63,7 +63,7 @@ def field_census(documents: DataFrame, shapes: Mapping[str, str] = SHAPES) -> Da
     def census(texts: pa.Array) -> pa.Array:
         return pa.array([_values_by_path(text.as_py()) for text in texts], census_type)
 
-    counted = spread(documents).select("source", "seen_at", census("text").alias("found"))
+    counted = documents.select("source", "seen_at", census("text").alias("found"))
     return (
         counted.select("source", "seen_at", F.inline("found"))
         .groupBy("source", "path", "json_type")

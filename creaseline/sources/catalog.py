@@ -46,9 +46,11 @@ def layer_views(spark: SparkSession, tables: Mapping[str, dict]) -> Iterator[Non
     """
     with _NAMES_LOCK, ExitStack() as entries:
         for name, table in tables.items():
-            schema = StructType.fromJson(table["schema"])
-            patterns = _patterns(spark, table["paths"] + table.get("partitioned", []))
-            sources = [entries.enter_context(_files_table(spark, schema, p)) for p in patterns]
+            schema, buckets = StructType.fromJson(table["schema"]), table.get("buckets")
+            sources = [
+                entries.enter_context(_files_table(spark, schema, pattern, buckets))
+                for pattern in _patterns(spark, table["paths"] + table.get("partitioned", []))
+            ]
             rows = " UNION ALL ".join(f"SELECT * FROM {source}" for source in sources)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
             spark.sql(f"CREATE VIEW {name} AS {rows}")

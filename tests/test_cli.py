@@ -53,6 +53,8 @@ def test_from_loose_files_to_predictions(spark, tmp_path, run, published):
     assert "train" in run("train", "baseline")
     assert "|dim_venues|1|1|" in run("export", tmp_path / "copy").replace(" ", "")
     assert "|2 " in run("sql", "SELECT count(*) FROM match_set", lake="copy")
+    assert "|2 " in run("sql", "SELECT count(*) FROM gold.fact_matches", lake="copy")
+    assert "$.info.toss" in run("drift")
 
     request = {"request_id": 1, "target_date": make.day(9), "team_home": "A", "team_away": "B"}
     requests = stored("requests", "prediction_requests", [request])
@@ -63,6 +65,11 @@ def test_from_loose_files_to_predictions(spark, tmp_path, run, published):
     assert tuples(scored, "request_id", "h2h_matches_played") == [(1, 2)]
     assert "|1 " in run("sql", "SELECT count(*) FROM request_predictions")
 
+    (inbox / "3.json").write_text(json.dumps(document))
+    run("bucket", 2)
+    assert json.loads(run("correct", inbox))["refreshed"] == 1
+    assert "parsed" not in run("ingest-folder", tmp_path / "copy")
+
 
 def test_from_stored_tables_to_a_release(spark, tmp_path, run, data_dir, monkeypatch):
     fit = Boosted.fit
