@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,11 @@ def edited(rng: random.Random, words: Sequence[str], changes: int) -> list[str]:
     return words
 
 
+def hashed(value: int, size: int = 8, seed: int = 42) -> int:
+    """Spark's `xxhash64` of an integer of `size` bytes, without its sign."""
+    return xxhash.xxh64_intdigest((value % (1 << 8 * size)).to_bytes(size, "little"), seed)
+
+
 def texts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return local_table(spark, rows, "doc_id long, text string")
 

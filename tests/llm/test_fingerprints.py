@@ -15,14 +15,10 @@ from creaseline.llm.fingerprints import (
     weighted_signatures,
 )
 from creaseline.runtime import local_table
-from tests.llm.corpus import prose, texts, with_clutter
+from tests.llm.corpus import hashed, prose, texts, with_clutter
 from tests.support import physical_plan, tuples
 
 
-def hashed(value: int, size: int = 8, seed: int = 42) -> int:
-    return xxhash.xxh64_intdigest((value % (1 << 8 * size)).to_bytes(size, "little"), seed)
-
-
 def plain_signature(text: str | None) -> list[int]:
     """The published algorithm, with a bid from every term for every sample."""
 

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import xxhash
 
 from creaseline.llm.queries import shard_plan
 from creaseline.llm.sharding import assign_shards, write_shards
@@ -61,3 +62,18 @@ def test_the_plan_describes_fewer_rows_than_shards(spark, tmp_path):
         (2, 1, 0, "rows", 0, None),
         (3, 1, 0, "rows", 0, None),
     ]
+
+
+def test_the_order_is_that_of_a_plain_interleaving(spark):
+    seeded, spaced = corpus.hashed(0, size=4), []
+
+    def draw(doc_id: int) -> int:
+        return corpus.hashed(1, seed=corpus.hashed(doc_id, seed=seeded)) ^ 1 << 63
+
+    for source in set(SOURCES):
+        ids = sorted((n for n, own in enumerate(SOURCES) if own == source), key=draw)
+        phase = (xxhash.xxh64_intdigest(source.encode(), seeded) if source else seeded) % 2**20
+        spaced += [((rank + phase / 2**20) / len(ids), n) for rank, n in enumerate(ids)]
+    docs = corpus.documents(spark, ((n, "text", source) for n, source in enumerate(SOURCES)))
+    placed = tuples(assign_shards(docs, shards=7), "shard", "slot", "doc_id")
+    assert [doc_id for *_, doc_id in placed] == [doc_id for _, doc_id in sorted(spaced)]
