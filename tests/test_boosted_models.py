@@ -101,13 +101,14 @@ def test_the_classifier_fits_and_reloads_inside_a_pipeline(planted, tmp_path, le
     classifier = CalibratedClassifier(
         learner=learner, labelCol="batting_first_won", categoricalCols=["ground"], numTrees=3
     )
-    renaming = SQLTransformer(statement="SELECT *, lower(venue) AS ground FROM __THIS__")
+    renaming = SQLTransformer(statement="SELECT *, 'at ' || venue AS ground FROM __THIS__")
     Pipeline(stages=[renaming, classifier]).save(str(tmp_path / "unfitted"))
     pipeline = Pipeline.load(str(tmp_path / "unfitted"))
-    fitted = pipeline.fit(in_split(planted, "train"), {classifier.probabilityCol: "chance"})
+    # Within the training season alone, a ground's count of matches would give the label away.
+    fitted = pipeline.fit(planted.filter("split != 'val'"), {classifier.probabilityCol: "chance"})
     fitted.save(str(tmp_path / "fitted"))
     # Between teams that have met, only the ground decides, which comes from the first stage.
-    acquainted = in_split(planted, "holdout").filter("h2h_matches_played > 0")
+    acquainted = in_split(planted, "val").filter("h2h_matches_played > 0")
     before, after = (
         tuples(model.transform(acquainted), "batting_first_won", "chance")
         for model in (fitted, PipelineModel.load(str(tmp_path / "fitted")))
