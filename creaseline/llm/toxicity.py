@@ -10,23 +10,22 @@ examples and the mean of all those ensembles.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import list_array
-from creaseline.llm.batches import map_texts
+from creaseline.llm.arrays import flat_lists, list_array
+from creaseline.llm.batches import arrow_type, map_texts
+from creaseline.llm.boosting import Tree, boost, chances
 from creaseline.llm.packing import packed, unpack
 from creaseline.llm.toxicity_features import FEATURES, Lexicon, distinct_terms
 from creaseline.llm.words import shingle_sets
 from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import checkpoint, concurrently
+from creaseline.runtime import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +41,15 @@ _DOUBT = 2
 # The share of the trees' own score that is kept to order texts within a step of the calibration.
 _TIE_BREAK = 0.001
 
+_TREES = "array<struct<columns: array<long>, thresholds: array<double>, leaves: array<double>>>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Without `ensembles`, nothing could be learned and every text scores 0."""
 
     lexicon: Lexicon | None = None
-    ensembles: Sequence[GBTClassificationModel] = ()
+    ensembles: Sequence[list[Tree]] = ()
     calibration: IsotonicRegressionModel | None = None
 
     @staticmethod
@@ -78,18 +79,9 @@ class ToxicityModel:
             examples.filter(F.col("fold") == fold).withColumn("features", _features(others))
             for fold, others in enumerate(without_fold)
         )
-        # One sorted partition makes the trees the same on any cluster; the sample is bounded.
-        rows = reduce(DataFrame.union, described).drop("text")
-        rows = checkpoint(rows.repartition(1).sortWithinPartitions("doc_id"))
-
-        booster = partial(GBTClassifier, maxIter=trees, maxDepth=3, stepSize=0.2, seed=0)
-        fits = (
-            partial(booster(minInstancesPerNode=2).fit, rows.filter(F.col("fold") != fold))
-            for fold in range(FOLDS)
-        )
-        ensembles = concurrently(docs.sparkSession, fits)
-        unseen = F.get("chances", "fold").alias("raw")
-        scored = _with_chances(rows, ensembles).select("label", unseen)
+        rows = checkpoint(reduce(DataFrame.union, described).drop("text").repartition("fold"))
+        ensembles = _ensembles(rows, trees)
+        scored = checkpoint(rows.select("label", _unseen_chance(ensembles).alias("raw")))
         calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(scored)
         return ToxicityModel(lexicon, ensembles, calibration)
 
@@ -108,9 +100,7 @@ class ToxicityModel:
     def _scored(self, docs: DataFrame) -> DataFrame:
         if not self.ensembles:
             return docs.select(packed(), F.lit(0.0).alias("score"))
-        rows = docs.select(packed(), _features(self.lexicon).alias("features"))
-        mean = F.aggregate("chances", F.lit(0.0), lambda a, b: a + b) / len(self.ensembles)
-        rows = _with_chances(rows, self.ensembles).withColumn("raw", mean)
+        rows = docs.select(packed(), _mean_chance(self.lexicon, self.ensembles).alias("raw"))
         score = (1 - _TIE_BREAK) * F.col("calibrated") + _TIE_BREAK * F.col("raw")
         return self.calibration.transform(rows).withColumn("score", score)
 
@@ -120,16 +110,46 @@ def _features(lexicon: Lexicon) -> Column:
         offsets = np.arange(len(texts) + 1) * len(FEATURES)
         return list_array(offsets, lexicon.features(texts).ravel())
 
-    return array_to_vector(map_texts(F.col("text"), describe, "array<double>"))
+    return map_texts(F.col("text"), describe, "array<double>")
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flat_lists(features)[0].reshape(-1, len(FEATURES))
+
+
+def _ensembles(rows: DataFrame, trees: int) -> list[list[Tree]]:
+    """The trees fitted without each fold in turn. Sorted rows make them the same on any cluster."""
+    trees_type = arrow_type(_TREES)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("doc_id")
+        fitted = boost(_matrix(examples["features"]), examples["label"].to_numpy(), trees)
+        ensemble = pa.array([list(map(vars, fitted))], trees_type)
+        return pa.table({"without": examples["without"][:1], "trees": ensemble})
+
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
+    training_sets = rows.withColumn("without", F.explode(other_folds)).groupBy("without")
+    fits = dict(training_sets.applyInArrow(fit, f"without int, trees {_TREES}").collect())
+    return [[Tree(*map(np.array, tree)) for tree in fits[fold]] for fold in range(FOLDS)]
+
+
+def _unseen_chance(ensembles: Sequence[list[Tree]]) -> Column:
+    """An example's uncalibrated score from the trees that were fitted without its fold."""
+
+    @F.arrow_udf("double")
+    def judge(features: pa.Array, folds: pa.Array) -> pa.Array:
+        by_fold = [chances(trees, _matrix(features)) for trees in ensembles]
+        return pa.array(np.choose(folds.to_numpy(), by_fold))
+
+    return judge("features", "fold")
+
 
+def _mean_chance(lexicon: Lexicon, ensembles: Sequence[list[Tree]]) -> Column:
+    def judge(texts: list[bytes]) -> pa.Array:
+        features = lexicon.features(texts)
+        return pa.array(sum(chances(trees, features) for trees in ensembles) / len(ensembles))
 
-def _with_chances(rows: DataFrame, ensembles: Sequence[GBTClassificationModel]) -> DataFrame:
-    """Add `chances`: each ensemble's uncalibrated probability of label 1."""
-    names = [f"classes_{number}" for number in range(len(ensembles))]
-    for name, trees in zip(names, ensembles, strict=True):
-        trees = trees.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
-        rows = trees.transform(rows)
-    return rows.withColumn("chances", F.array([vector_to_array(name)[1] for name in names]))
+    return map_texts(F.col("text"), judge, "double")
 
 
 def _families(texts: list[bytes]) -> list[int]:
