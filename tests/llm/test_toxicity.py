@@ -1,18 +1,64 @@
 import random
+import re
+import string
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creaseline.llm import toxicity
 from creaseline.llm.queries import is_held_out, read_corpus_table, toxicity_scores
 from creaseline.llm.toxicity import ToxicityModel
-from creaseline.llm.toxicity_features import FEATURES, Lexicon
+from creaseline.llm.toxicity_features import FEATURES, INSULTS, SECOND_PERSON, Lexicon, Reading
 from creaseline.runtime import local_table
 from tests.llm import corpus
 from tests.support import assert_same_records, records, tuples
 
 LABELS = "doc_id long, toxic int"
+# These insults, disguised ones and learned words are made up for the test.
+WORDS = "You du idiot MORON st*pid l0ser a calm sooo grolch meh ! ?, 1".split()
+EVIDENCE = {"grolch": 0.8, "meh": 0.4}
+
+
+def describe_plainly(text: str) -> dict[str, float]:
+    disguise = re.compile(r"(?<=[a-zA-Z])[013457@$!*](?=[a-zA-Z])")
+    plain = disguise.sub(lambda sign: sign[0].translate(str.maketrans("@$!*", "asiu")), text)
+    words = re.findall("[a-z0-9]+", plain.lower().translate(str.maketrans("013457", "oieast")))
+    evidence = [EVIDENCE.get(word, 0) for word in words]
+    insults = {at for at, word in enumerate(words) if word in INSULTS.split()}
+    addresses = {at for at, word in enumerate(words) if word in SECOND_PERSON.split()}
+    strong = {at for at, weight in enumerate(evidence) if weight >= 0.55}
+    closeness = [1 / abs(at - address) for at in insults | strong for address in addresses]
+    n_words, n_chars = max(len(words), 1), max(len(text), 1)
+    return {
+        "insults": len(insults),
+        "insult_density": len(insults) / n_words,
+        "strong_terms": len(strong),
+        "strong_term_density": len(strong) / n_words,
+        "evidence_density": sum(weight**4 for weight in evidence) / n_words,
+        "top_evidence": max(evidence, default=0),
+        "flagged": len(insults | strong),
+        "flagged_density": len(insults | strong) / n_words,
+        "second_person_density": len(addresses) / n_words,
+        "second_person_proximity": max(closeness, default=0),
+        "capital_rate": sum(map(str.isupper, text)) / n_chars,
+        "punctuation_rate": sum(char in string.punctuation for char in text) / n_chars,
+        "exclamation_rate": sum(char in "!?" for char in text) / n_chars,
+        "lookalike_rate": len(disguise.findall(text)) / n_words,
+        "stretch_rate": len(re.findall(r"(?=([a-zA-Z])\1\1)", text)) / n_words,
+        "single_letter_rate": sum(len(word) == 1 for word in words) / n_words,
+    }
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join), min_size=1))
+def test_features_equal_a_plain_count(texts):
+    hashes = Reading([" ".join(EVIDENCE).encode()]).words.hashes
+    lexicon = Lexicon(hashes, np.array(list(EVIDENCE.values())))
+    for text, row in zip(texts, lexicon.features([text.encode() for text in texts]), strict=True):
+        assert dict(zip(FEATURES, row, strict=True)) == pytest.approx(describe_plainly(text))
 
 
 def test_features_read_through_disguises_and_keep_texts_apart():
