@@ -17,6 +17,8 @@ from creaseline.runtime import hint_by_size, total_bytes
 # A batch's keys are summed up in at most this many cells, and covered by this many ranges.
 MAX_CELLS = 50_000
 MAX_RANGES = 16
+# Up to this many keys are also named to the scan one by one.
+MAX_NAMED_KEYS = 256
 
 _CELL_BYTES = 128
 
@@ -40,6 +42,8 @@ class KeySet:
 
     `in_range` covers the first key column by ranges that leave out the widest gaps. It reaches the
     Parquet scan, so a batch of new keys with a few old ones skips the files that lie between them.
+    A small batch also names its keys, by which Parquet's Bloom filters and dictionaries rule out
+    row groups within the ranges.
     """
 
     names: list[str]
@@ -51,8 +55,10 @@ class KeySet:
         keys, first = batch.select(names).distinct(), F.col(names[0])
         cells = _cells(keys)
         ranges = (first.between(F.lit(low), F.lit(high)) for low, high in _covering_ranges(cells))
-        size = sum(cells["size"].to_pylist())
-        return KeySet(names, hint_by_size(keys, size), reduce(or_, ranges, F.lit(False)))
+        in_range = reduce(or_, ranges, F.lit(False))
+        if len(cells) <= MAX_NAMED_KEYS and cells["low"].equals(cells["high"]):
+            in_range &= first.isin(cells["low"].drop_null().to_pylist())
+        return KeySet(names, hint_by_size(keys, sum(cells["size"].to_pylist())), in_range)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         found = rows.filter(self.in_range).join(self.keys, self.names, "left_semi")

@@ -2,7 +2,7 @@
 
 A table is described by a plain mapping: its `schema`, the `paths` of its files and folders, and
 at most one of `keys`, `buckets` and `partition_by`. Partitioned folders are listed apart from the
-others, as `partitioned`.
+others, as `partitioned`. Files in key ranges also carry a Bloom filter of their first key column.
 """
 
 from collections.abc import Callable, Iterable
@@ -45,12 +45,27 @@ def write(
         rows.withColumn(_PARTITION, value).write.parquet(folder, partitionBy=_PARTITION)
         return table | {"paths": [], "partition_by": partition_by, "partitioned": [folder]}
     if keys:
-        rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(folder)
+        ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        ranged.write.options(**_bloom_filter(keys[0])).parquet(folder)
         return table | {"keys": keys}
     rows.write.parquet(folder)
     return table
 
 
+def _bloom_filter(column: str) -> dict[str, object]:
+    """Parquet options for a filter of up to 4 MB per row group, the smallest that holds its keys.
+
+    A search asks for hundreds of keys at once, so a false hit has to be far rarer than usual.
+    """
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 1e-5,
+        f"parquet.bloom.filter.candidates.number#{column}": 10,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 4 << 20,
+    }
+
+
 def rewrite(spark: SparkSession, table: dict, folder: str) -> dict:
     """Write all of a table to one new folder, in files of an even size."""
     chosen = {name: table.get(name) for name in ("keys", "buckets", "partition_by")}

@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline import runtime
@@ -25,6 +26,11 @@ def reopened(lake: Lake) -> Lake:
     return Lake(lake.spark, lake.root)
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_tables_and_marks_appear_together(lake, rows):
     with lake.transaction() as pending:
         assert pending.replace("silver.one", rows(("a", 1), ("b", 1))).count() == 2
@@ -194,8 +200,24 @@ def test_an_old_key_among_new_ones_skips_the_files_between(
     batch = spark.range(29_000).filter("id = 10007 OR id >= 26000").selectExpr("string(id) AS key")
     searched = lake.read("silver.one").filter(keyed.KeySet.of(batch, ["key"]).in_range)
     assert [row.key for row in searched.collect()] == ["10007"]
-    scan = searched._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 16_000 / 8
+    assert rows_scanned(searched) < 16_000 / 8
+
+
+def test_scattered_new_keys_skip_the_files_in_whose_ranges_they_lie(
+    spark, lake, ranged, monkeypatch
+):
+    def search() -> int:
+        batch = spark.range(10_007, 26_000, 160).selectExpr("id || if(id = 10007, '', 'b') AS key")
+        searched = lake.read("silver.one").filter(keyed.KeySet.of(batch, ["key"]).in_range)
+        assert [row.key for row in searched.collect()] == ["10007"]
+        return rows_scanned(searched)
+
+    assert search() < 16_000 / 8
+    ranged("id % 100 = 0", 1)
+    assert search() < 16_000 / 8
+    monkeypatch.setattr(layout, "_bloom_filter", lambda column: {})
+    lake.compact("silver.one")
+    assert search() > 16_000 / 2
 
 
 @pytest.mark.parametrize("key", ["id - 90", "timestamp_seconds(id * id)", "repeat('é', int(id))"])
