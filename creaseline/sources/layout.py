@@ -6,6 +6,7 @@ others, as `partitioned`. Files in key ranges also carry a Bloom filter of their
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,10 +116,38 @@ def split_files(
     return scan_files(spark, schema, sorted(touched)), kept
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Two versions of a stored table, with the files that it had `before` and has `after`."""
+
+    old: DataFrame
+    new: DataFrame
+    before: set[str]
+    after: set[str]
+
+    @staticmethod
+    def of(old: DataFrame, new: DataFrame) -> "Versions":
+        return Versions(old, new, files_of(old), files_of(new))
+
+    @property
+    def differ(self) -> bool:
+        return self.before != self.after
+
+    @property
+    def overlap(self) -> bool:
+        return self.old.schema == self.new.schema and not self.before.isdisjoint(self.after)
+
+    def removed(self) -> DataFrame:
+        return scan_files(self.old.sparkSession, self.old.schema, sorted(self.before - self.after))
+
+    def added(self) -> DataFrame:
+        return scan_files(self.new.sparkSession, self.new.schema, sorted(self.after - self.before))
+
+    def shared(self) -> DataFrame:
+        return scan_files(self.new.sparkSession, self.new.schema, sorted(self.after & self.before))
+
+
 def without_shared_files(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two versions of a stored table, less the files that they have in common."""
-    spark, before, after = new.sparkSession, files_of(old), files_of(new)
-    return (
-        scan_files(spark, old.schema, sorted(before - after)),
-        scan_files(spark, new.schema, sorted(after - before)),
-    )
+    versions = Versions.of(old, new)
+    return versions.removed(), versions.added()
