@@ -1,12 +1,15 @@
 """Folds that keep both the class balance and the order of time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creaseline.operators.ordered import with_position
+from creaseline.runtime import collect_bounded
 
 FOLDS = 3
 
+_ORDER = ("match_date", "match_id")
+
 
 def require_labels(train: DataFrame, at_least: int) -> None:
     """Refuse training rows that have fewer than `at_least` of either label."""
@@ -19,10 +22,17 @@ def with_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add `fold`, from 1: each label's rows in date order, cut into near-equal blocks.
 
     Earlier blocks take the extra rows. This is `ntile`, without sorting a whole class in one task.
+    Only the keys are ranked. The rows stay where they are and are compared with the key that opens
+    each block, so copies of a row always share a fold. Labels are 0 and 1.
     """
-    ranked = with_position(train, ["label"], ["match_date", "match_id"])
-    place, size = F.col("position") - 1, F.col("group_size")
-    short, extra = F.floor(size / folds), size % folds
-    in_long_block = place < extra * (short + 1)
-    block = F.when(in_long_block, place / (short + 1)).otherwise(F.try_divide(place - extra, short))
-    return ranked.select(*train.columns, (F.floor(block) + 1).cast("int").alias("fold"))
+    ranked = with_position(train.select("label", *_ORDER), ["label"], _ORDER)
+    short, extra = F.expr(f"group_size div {folds}"), F.col("group_size") % folds
+    openings = [block * short + F.least(F.lit(block), extra) + 1 for block in range(1, folds)]
+    borders = ranked.filter(F.col("position").isin(openings))
+
+    def has_reached(border: Row) -> Column:
+        key = (F.lit(border[name]).cast(train.schema[name].dataType).alias(name) for name in _ORDER)
+        return F.col("label").eqNullSafe(border["label"]) & (F.struct(*_ORDER) >= F.struct(*key))
+
+    reached = map(has_reached, collect_bounded(borders, 2 * (folds - 1), "borders between folds"))
+    return train.withColumn("fold", sum((passed.cast("int") for passed in reached), F.lit(1)))

@@ -1,8 +1,9 @@
 """L2-regularised logistic regression, fitted by MLlib."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -19,7 +20,7 @@ from creaseline.features.definitions import FEATURE_NAMES
 from creaseline.functions.json_text import constant
 from creaseline.models.encoding import assemble, set_indicators
 from creaseline.models.scaling import fill_value, squared_deviations
-from creaseline.runtime import cached
+from creaseline.runtime import cached, concurrently
 from creaseline.sources import filesystem
 
 Solver = Literal["newton", "lbfgs"]
@@ -151,3 +152,8 @@ class Logistic:
         inputs = assemble(encoded, means, numbers=self.numbers)
         fitted = fit_weights(inputs, "features", scales, self.solver)
         return LinearScorer(self.numbers, *fitted, np.concatenate([means, shares]), deviations)
+
+    def fit_without(self, encoded: DataFrame, folds: Iterable[int]) -> list[LinearScorer]:
+        """Fit without each `fold` in turn. Every fit has its own means and scales."""
+        others = (encoded.filter(F.col("fold") != fold) for fold in folds)
+        return concurrently(encoded.sparkSession, (partial(self.fit, own) for own in others))

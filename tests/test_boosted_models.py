@@ -55,6 +55,23 @@ def test_a_longer_fit_starts_with_the_shorter_one(planted):
     assert cut == alone != whole
 
 
+def test_folds_share_their_levels_but_not_their_labels(planted, monkeypatch):
+    def noting_levels(*arguments):
+        fitted.append(fit_levels(*arguments))
+        return fitted[-1]
+
+    def scores(train) -> list[list[tuple]]:
+        scorers = QUICK.fit_without(train, (1, 2))
+        return [tuples(scorer.with_score(rows, "p"), "match_id", "p") for scorer in scorers]
+
+    fitted, fit_levels = [], boosted.Levels.fit
+    monkeypatch.setattr(boosted.Levels, "fit", noting_levels)
+    rows = TrainingSet.of(in_split(training.examples_of(planted), "train")).rows
+    flipped = rows.withColumn("label", F.expr("if(fold = 1, 1 - label, label)"))
+    before, after = scores(rows), scores(flipped)
+    assert before[0] == after[0] and before[1] != after[1] and len(fitted) == 2
+
+
 def test_a_fit_is_the_same_in_any_number_of_tasks(spark, monkeypatch):
     def draw(name: str, steps: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(steps))

@@ -14,7 +14,7 @@ from creaseline.statements import statement
 from tests import brute_force
 from tests import builders as make
 from tests.builders import day
-from tests.support import records, run_sql, tuples
+from tests.support import physical_plan, records, run_sql, tuples
 
 
 def labelled_and_train(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -154,6 +154,15 @@ def test_a_scarce_label_fills_only_the_first_folds(spark):
     assert in_order(folded, "match_id", "fold").tolist() == [1, 2, 1, 1, 1, 2, 2, 3, 3]
 
 
+def test_folds_equal_ntile_without_moving_the_rows(spark, many_partitions):
+    rows = [(str(n), day(n % 7) if n % 3 else None, int(n % 5 < 2)) for n in range(50)]
+    table = local_table(spark, rows, "match_id string, match_date date, label int")
+    ntile = "ntile(4) OVER (PARTITION BY label ORDER BY match_date, match_id)"
+    folded = with_folds(table, 4)
+    assert tuples(folded) == tuples(table.selectExpr("*", ntile))
+    assert "Exchange" not in physical_plan(folded)
+
+
 def test_the_baseline_logs_its_run_and_needs_training_rows(spark, lake):
     rows = [("1", "train", True), ("2", "train", None), ("3", "val", False)]
     table = local_table(spark, rows, "match_id string, split string, batting_first_won boolean")
