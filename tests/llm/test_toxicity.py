@@ -136,3 +136,32 @@ def test_without_both_labels_nothing_is_rejected(spark, marks):
     docs = corpus.texts(spark, [(1, "one text"), (2, None)])
     model = ToxicityModel.fit(docs, local_table(spark, marks, LABELS))
     assert tuples(model.score(docs), "doc_id", "toxicity") == [(1, 0.0), (2, 0.0)]
+
+
+def pool_adjacent_violators(pairs: list[tuple[float, int]]) -> dict[float, float]:
+    """The least-squares fit of labels to scores that never falls as the score rises."""
+    blocks = []
+    for score in sorted({score for score, _ in pairs}):
+        blocks.append(([score], [label for own, label in pairs if own == score]))
+        while len(blocks) > 1 and np.mean(blocks[-2][1]) > np.mean(blocks[-1][1]):
+            scores, labels = blocks.pop()
+            blocks[-1] = blocks[-1][0] + scores, blocks[-1][1] + labels
+    return {score: np.mean(labels) for scores, labels in blocks for score in scores}
+
+
+def test_the_calibration_equals_plain_pooling_of_unseen_scores(spark, monkeypatch):
+    def noting_fit(regression, scored):
+        given_scores.append(scored)
+        return fit(regression, scored)
+
+    rng, given_scores, fit = random.Random(5), [], toxicity.IsotonicRegression.fit
+    texts = [" ".join(rng.choices(WORDS, k=9)) for _ in range(300)]
+    noisy = [int(("idiot" in text) != (rng.random() < 0.2)) for text in texts]
+    docs = local_table(spark, enumerate(texts), "doc_id long, text string")
+    monkeypatch.setattr(toxicity.IsotonicRegression, "fit", noting_fit)
+    model = ToxicityModel.fit(docs, local_table(spark, enumerate(noisy), LABELS))
+
+    found = tuples(model.calibration.transform(*given_scores), "raw", "label", "calibrated")
+    expected = pool_adjacent_violators([(raw, label) for raw, label, _ in found])
+    assert len(found) == 300 and 2 < len(set(expected.values())) < len(expected)
+    assert {raw: calibrated for raw, _, calibrated in found} == pytest.approx(expected)
