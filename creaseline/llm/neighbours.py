@@ -131,9 +131,10 @@ class VectorIndex:
                     yield pa.array([route(query) for query in some], visits_type)
 
         queries = usable_vectors(queries).filter(F.size("embedding") == self.sample.shape[1])
-        # Routing is costly for its few bytes, so Spark would give it too few tasks.
+        # Routing is costly for its few bytes, so Spark would give it too few tasks. It would also
+        # drop a shuffle by the id itself, since the rows have just been grouped by that.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        queries = queries.repartition(tasks, "vec_id")
+        queries = queries.repartition(tasks, F.xxhash64("vec_id"))
         visits = checkpoint(queries.select("vec_id", "embedding", F.inline(visits_of("embedding"))))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")

@@ -3,10 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from creaseline.llm import neighbours
 from creaseline.llm.multi_index import Codebooks
 from creaseline.llm.neighbours import VectorIndex, measured_recall, nearest_neighbours
 from creaseline.llm.queries import nearest_embeddings
-from creaseline.runtime import local_table
+from creaseline.runtime import checkpoint, local_table
 from tests.llm import corpus
 from tests.support import assert_same_records, input_records, records, tuples
 
@@ -61,6 +62,19 @@ def test_a_small_sample_many_shards_uneven_norms_and_a_hot_vector(spark):
     assert index.codebooks.probes_for(index.sample, 10, 0.97) < index.codebooks.cells / 2
 
 
+def test_a_few_queries_are_still_routed_in_many_tasks(spark, monkeypatch):
+    def noting(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    points = np.random.default_rng(3).normal(size=(200, 4))
+    table, stored = local_table(spark, enumerate(points.tolist()), VECTORS), []
+    index = VectorIndex.build(table)
+    monkeypatch.setattr(neighbours, "checkpoint", noting)
+    index.search(table)
+    assert stored[0].selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [-1.0, 5.0]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 9]
