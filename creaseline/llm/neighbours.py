@@ -25,7 +25,8 @@ from creaseline.runtime import checkpoint, collect_bounded, local_table, lookup
 
 SAMPLE_ROWS = 16_384
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 1024
+# A shard travels once per block, so far smaller blocks would shuffle mostly copies of shards.
+QUERY_BLOCK = 8192
 MAX_LENGTHS = 64
 
 _CELL_ROWS = 12
