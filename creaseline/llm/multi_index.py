@@ -1,7 +1,7 @@
 """The cells of an inverted multi-index (Babenko and Lempitsky, 2012) for inner-product search."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,14 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+@dataclass(frozen=True)
+class Depth:
+    """The number of `cells` that a query visits, and the `share` of all entries that they hold."""
+
+    cells: int
+    share: float
+
+
 @dataclass(frozen=True)
 class Codebooks:
     """Centroids for each half of a vector. A cell is a pair of them, one from either side."""
@@ -61,15 +69,22 @@ class Codebooks:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
-    def probes_for(self, sample: np.ndarray, k: int, recall: float, trials: int = 400) -> int:
-        """How many cells hold a share `recall` of the true `k` neighbours within `sample`."""
-        cells, depths = self.cell_of(sample), []
-        for number, query in enumerate(sample[-trials:], max(len(sample) - trials, 0)):
-            nearest = np.argpartition(-(sample @ query), min(k, len(sample) - 1))[: k + 1]
-            summed = np.add.outer(*self._distances(query)).ravel()
-            wanted = summed[cells[nearest[nearest != number]]]
-            depths.extend(np.searchsorted(np.sort(summed), wanted, "right"))
-        return int(np.quantile(depths, recall, method="higher")) if depths else self.cells
+    def depth_for(
+        self, queries: np.ndarray, wanted: Sequence[np.ndarray], recall: float, sizes: np.ndarray
+    ) -> Depth:
+        """How far the `queries` walk to meet a share `recall` of their `wanted` cells."""
+        if not any(map(len, wanted)):
+            return Depth(self.cells, 1.0)
+        places = [
+            np.searchsorted(np.sort(summed), summed[cells], "right")
+            for summed, cells in zip(map(self._summed, queries), wanted, strict=True)
+        ]
+        depth = int(np.quantile(np.concatenate(places), recall, method="higher"))
+        visited = (np.argpartition(self._summed(query), depth - 1)[:depth] for query in queries)
+        return Depth(depth, float(np.mean([sizes[cells].sum() for cells in visited]) / sizes.sum()))
+
+    def _summed(self, query: np.ndarray) -> np.ndarray:
+        return np.add.outer(*self._distances(query)).ravel()
 
     def _distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Negated inner products, which add up over the halves just as squared distances do."""

@@ -4,8 +4,12 @@ Every vector is filed under its cell, and the cells are packed into shards of bo
 that outgrows a shard is spread over several. A query walks the cells nearest first and is sent to
 the shards that hold them, where the entries of those cells are scored exactly. One task joins one
 shard with one bounded block of its visitors, so neither table is broadcast.
+
+How far to walk is measured for each search, on some of its queries against all entries. The more
+vectors there are, the closer the true neighbours lie, so the share that is scanned falls.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import flat_lists, offsets_of, owners, ranges
 from creaseline.llm.batches import arrow_type
-from creaseline.llm.multi_index import Codebooks
+from creaseline.llm.multi_index import Codebooks, Depth
 from creaseline.operators.keyed import latest_per_key
 from creaseline.runtime import checkpoint, collect_bounded, local_table, lookup
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 16_384
+TRIAL_QUERIES = 400
 SHARD_ROWS = 16_384
 # A shard travels once per block, so far smaller blocks would shuffle mostly copies of shards.
 QUERY_BLOCK = 8192
@@ -31,6 +38,7 @@ MAX_LENGTHS = 64
 
 _CELL_ROWS = 12
 _SCANNED_AT_ONCE = 256
+_TRIED_AT_ONCE = 2048
 _ROUNDING = 1e-12
 _CENTROID_RANGE = 32, 512
 _VISITS = "array<struct<shard: long, cells: array<int>>>"
@@ -77,7 +85,7 @@ class VectorIndex:
     codebooks: Codebooks
     cell_sizes: np.ndarray
     shard_rows: int
-    sample: np.ndarray
+    length: int
 
     @staticmethod
     def build(
@@ -107,22 +115,45 @@ class VectorIndex:
         cells = local_table(filed.sparkSession, layout.tolist(), "cell long, start long, size long")
         shard = F.expr(f"(start + pmod(hash(vec_id), size)) div {shard_rows}").alias("shard")
         entries = filed.join(F.broadcast(cells), "cell").select(*filed.columns, shard)
-        return VectorIndex(entries, codebooks, sizes, shard_rows, sample)
+        return VectorIndex(entries, codebooks, sizes, shard_rows, length)
 
-    def search(self, queries: DataFrame, k: int = 20, recall: float = 0.97) -> DataFrame:
+    def depth_for(
+        self, queries: DataFrame, k: int, recall: float, trials: int = TRIAL_QUERIES
+    ) -> Depth:
+        """How far a search has to go to find a share `recall` of the true `k` neighbours.
+
+        Those of at most `trials` queries, chosen by a hash of their ids, are found by one pass over
+        all entries. Only their cells reach the driver.
+        """
+        drawn = self._answerable(queries).orderBy(F.xxhash64("vec_id")).limit(trials)
+        if recall >= 1 or not len(drawn := drawn.toArrow()):
+            return Depth(self.codebooks.cells, 1.0)
+        tried = _matrix(drawn["embedding"])
+        best = self.entries.select("vec_id", "embedding", "cell").mapInArrow(
+            partial(_best_cells, drawn["vec_id"].to_numpy(), tried, k),
+            "trial long, score double, cell long",
+        )
+        nearest = latest_per_key(best, ["trial"], ["score", "cell"], k).toArrow()
+        trial, cell = nearest["trial"].to_numpy(), nearest["cell"].to_numpy()
+        wanted = [cell[trial == number] for number in range(len(tried))]
+        return self.codebooks.depth_for(tried, wanted, recall, self.cell_sizes)
+
+    def search(
+        self, queries: DataFrame, k: int = 20, recall: float = 0.97, trials: int = TRIAL_QUERIES
+    ) -> DataFrame:
         """The `k` entries found with the largest inner product, for each row of `queries`.
 
         Rows have `query_id`, `rank` from 1, `vec_id` and the exact `score` in double precision.
         Ties go to the smaller id, and an entry is no neighbour of the query with its own id.
 
-        Each query visits as many cells as reach `recall` against brute force within the sample,
+        Each query visits as many cells as reach `recall` against brute force (see `depth_for`),
         and more until it has met `k` other entries. A `recall` of 1 visits all cells and is exact.
         Unusable queries and those of another length get no rows, nor any if the index is empty.
         Columns other than `vec_id` and `embedding` are ignored.
         """
-        books = self.codebooks
-        probes = books.cells if recall >= 1 else books.probes_for(self.sample, k, recall)
-        route = partial(_route, books, self.cell_sizes, self.shard_rows, probes, k + 1)
+        books, depth = self.codebooks, self.depth_for(queries, k, recall, trials)
+        log.info("a query visits %d cells, with %.1f%% of the rows", depth.cells, 100 * depth.share)
+        route = partial(_route, books, self.cell_sizes, self.shard_rows, depth.cells, k + 1)
         visits_type = arrow_type(_VISITS)
 
         @F.arrow_udf(_VISITS)
@@ -131,17 +162,19 @@ class VectorIndex:
                 for some in np.array_split(_matrix(embeddings), len(embeddings) // 64 + 1):
                     yield pa.array([route(query) for query in some], visits_type)
 
-        queries = usable_vectors(queries).filter(F.size("embedding") == self.sample.shape[1])
         # Routing is costly for its few bytes, so Spark would give it too few tasks. It would also
         # drop a shuffle by the id itself, since the rows have just been grouped by that.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        queries = queries.repartition(tasks, F.xxhash64("vec_id"))
+        queries = self._answerable(queries).repartition(tasks, F.xxhash64("vec_id"))
         visits = checkpoint(queries.select("vec_id", "embedding", F.inline(visits_of("embedding"))))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         ranked = self._scored(visits, k).select("query_id", rank, "vec_id", "score")
         return ranked.filter(F.col("rank") <= k)
 
+    def _answerable(self, queries: DataFrame) -> DataFrame:
+        return usable_vectors(queries).filter(F.size("embedding") == self.length)
+
     def _scored(self, visits: DataFrame, k: int) -> DataFrame:
         """Each visit's best entries. A shard is repeated for every block of its visitors."""
         blocks = F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks")
@@ -163,6 +196,24 @@ class VectorIndex:
         return meetings.applyInArrow(rerank, _SCORED)
 
 
+def _best_cells(
+    ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The scores and cells of each query's `k` best entries in one partition, but for its own."""
+    scores, cells = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+    for batch in batches:
+        for start in range(0, len(batch), _TRIED_AT_ONCE):
+            some = batch.slice(start, _TRIED_AT_ONCE)
+            products = queries @ _matrix(some["embedding"]).T
+            products[ids[:, None] == some["vec_id"].to_numpy()] = -np.inf
+            scores = np.hstack([scores, products])
+            cells = np.hstack([cells, np.broadcast_to(some["cell"].to_numpy(), products.shape)])
+            best = np.argpartition(scores, -k)[:, -k:]
+            scores, cells = (np.take_along_axis(values, best, 1) for values in (scores, cells))
+    found = np.nonzero(scores > -np.inf)
+    yield pa.record_batch([found[0], scores[found], cells[found]], names=["trial", "score", "cell"])
+
+
 def _route(
     codebooks: Codebooks,
     sizes: np.ndarray,

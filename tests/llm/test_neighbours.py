@@ -59,7 +59,19 @@ def test_a_small_sample_many_shards_uneven_norms_and_a_hot_vector(spark):
     exact = index.search(queries, k=10, recall=1)
     assert_same_records(records(exact), compare_with_all(vectors, list(range(0, 3000, 20)), 10))
     assert measured_recall(index.search(queries, k=10), exact) >= 0.93
-    assert index.codebooks.probes_for(index.sample, 10, 0.97) < index.codebooks.cells / 2
+    assert index.depth_for(queries, 10, 0.97).cells < index.codebooks.cells / 2
+
+
+def test_the_scanned_share_falls_as_clustered_vectors_grow(spark):
+    rng, shares = np.random.default_rng(4), []
+    points = rng.normal(size=(300, 16))[rng.integers(300, size=30_000)]
+    points += 0.4 * rng.normal(size=points.shape)
+    for rows in (2000, 30_000):
+        table = local_table(spark, enumerate(points[:rows].tolist()), VECTORS).repartition(5)
+        index, queries = VectorIndex.build(table, sample_rows=2000), table.filter("vec_id % 20 = 0")
+        shares.append(index.depth_for(queries, 20, 0.97).share)
+    assert shares[1] < 0.6 * shares[0]
+    assert measured_recall(index.search(queries), index.search(queries, recall=1)) >= 0.95
 
 
 def test_a_few_queries_are_still_routed_in_many_tasks(spark, monkeypatch):
