@@ -1,15 +1,17 @@
 """The bronze table: one raw, well-formed document per match."""
 
 import logging
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.json_text import is_well_formed
-from creaseline.operators.keyed import latest_per_key
-from creaseline.runtime import cached, count_written
+from creaseline.operators.keyed import latest_per_key, without_stale
+from creaseline.runtime import count_written
 from creaseline.sources.lake import Lake
+from creaseline.sources.staging import ROW_NUMBER, fetch, numbered, staged
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +36,23 @@ def checked_files(*file_sets: DataFrame) -> DataFrame:
     return named.withColumn("well_formed", is_well_formed(F.col("raw_content")))
 
 
+def staged_files(*file_sets: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The `checked_files` with their `size_bytes`, read once for all uses within the block."""
+    size = F.octet_length("raw_content").cast("bigint")
+    return staged(numbered(checked_files(*file_sets).withColumn("size_bytes", size)))
+
+
 def document_versions(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
     """A bronze row for every well-formed one of the `checked_files`."""
     return _as_documents(checked.filter("well_formed"), source_url)
 
 
+def without_copies(files: DataFrame) -> DataFrame:
+    """One of the well-formed `staged_files` per name and time."""
+    version = ["file_name", "ingested_at"]
+    return fetch(files, _first_of_latest(files.filter("well_formed"), version, []))
+
+
 def newest_documents(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
     """The newest well-formed version of each match. On equal times the earlier set wins."""
     version = ["ingested_at", "precedence"]
@@ -77,19 +91,21 @@ def load_bronze(
     A file only displaces an older version of its match. What is loaded also joins the `queue` of
     documents that wait to be parsed. Returns the number of rows `loaded` and of `malformed` files.
     """
-    with cached(checked_files(*file_sets)) as checked:
+    with staged_files(*file_sets) as checked:
         return load_checked_files(lake, checked, source_url, queue)
 
 
 def load_checked_files(
     lake: Lake, checked: DataFrame, source_url: str = SOURCE_URL, queue: str | None = None
 ) -> dict[str, int]:
-    """`load_bronze` for a caller that has cached the `checked_files` for a use of its own."""
-    newest, malformed = newest_documents(checked, source_url), malformed_files(checked)
+    """`load_bronze` for a caller that has a use of its own for the `staged_files`."""
+    news, malformed = _news(lake, checked), malformed_files(checked)
+    documents = _as_documents(news, source_url)
+    size = news.agg(F.sum("size_bytes")).first()[0] or 0
     with lake.transaction() as pending:
         writes = {
             "loaded": lambda: pending.upsert(
-                BRONZE_MATCHES, newest, ["match_id"], version=["ingested_at"], queue=queue
+                BRONZE_MATCHES, documents, ["match_id"], queue=queue, size=size
             ),
             "malformed": lambda: pending.upsert(
                 MALFORMED_FILES, malformed, ["file_name", "ingested_at"]
@@ -98,3 +114,17 @@ def load_checked_files(
         report = count_written(lake.spark, writes)
     log.info("loaded bronze: %s", report)
     return report
+
+
+def _news(lake: Lake, files: DataFrame) -> DataFrame:
+    """Each match's newest well-formed file, unless bronze has one as new. Chosen by keys alone."""
+    usable = files.filter("well_formed").withColumn("match_id", match_id_of(F.col("file_name")))
+    newest = _first_of_latest(usable, ["match_id"], ["ingested_at", "precedence"])
+    if lake.has(BRONZE_MATCHES):
+        newest = without_stale(newest, lake.read(BRONZE_MATCHES), ["match_id"], ["ingested_at"])
+    return fetch(files, newest)
+
+
+def _first_of_latest(files: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
+    """Among files of the same version, the one that was read first wins."""
+    return latest_per_key(files.withColumn("_lead", -F.col(ROW_NUMBER)), keys, [*version, "_lead"])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from creaseline.ingest import bronze, matches
 from creaseline.operators.keyed import KeySet
-from creaseline.runtime import cached
 from creaseline.sources.files import read_match_folder
 from creaseline.sources.lake import Lake
 
@@ -21,8 +20,8 @@ def ingest_match_folder(lake: Lake, folder: str) -> DataFrame:
 
     A missing folder is an error, and an empty one loads nothing. A second run changes nothing.
     """
-    files = bronze.checked_files(read_match_folder(lake.spark, folder))
-    with cached(files), lake.transaction() as pending:
+    found = read_match_folder(lake.spark, folder)
+    with bronze.staged_files(found) as files, lake.transaction() as pending:
         bronze.load_checked_files(pending, files, queue=bronze.UNPARSED_DOCUMENTS)
         matches.load_unparsed_matches(pending)
         return pending.replace(FOLDER_REPORT, _outcomes(pending, files))
@@ -32,7 +31,7 @@ def _outcomes(lake: Lake, checked: DataFrame) -> DataFrame:
     files = checked.select(
         bronze.match_id_of(F.col("file_name")).alias("match_id"),
         F.col("ingested_at").alias("raw_ingested_at"),
-        F.octet_length("raw_content").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         F.when(~F.col("well_formed"), bronze.malformation()).alias("malformation"),
     )
     own = KeySet.of(files, ["match_id"])

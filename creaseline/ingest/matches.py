@@ -14,6 +14,7 @@ from creaseline.operators.keyed import latest_per_key, with_keys_of, without_sta
 from creaseline.operators.ordered import with_position
 from creaseline.runtime import cached, checkpoint, count_written
 from creaseline.sources.lake import Lake, Transaction
+from creaseline.sources.staging import staged
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,10 @@ MATCH_SHAPE = """
 
 OFFICIAL_ROLES = ("umpires", "tv_umpires", "reserve_umpires", "match_referees")
 
-_NOT_MATCH_COLUMNS = ("innings_list", "reason", "rejected_content")
+_NOT_MATCH_COLUMNS = ("innings_list", "balls", "reason", "rejected_content")
+
+# About what one of the `delivery_rows` takes in a sort.
+_BALL_BYTES = 280
 
 
 def _is_regular(innings: Column) -> Column:
@@ -229,16 +233,19 @@ def load_matches(
     Returns the number of `matches` and `deliveries` written and of `errors`.
     """
     parsed = parse_matches(documents)
-    if not with_deliveries:
+    if with_deliveries:
+        parsed = parsed.withColumn("balls", delivery_count())
+    else:
         parsed = parsed.drop("innings_list")
-    with cached(parsed), lake.transaction() as pending:
+    with staged(parsed) as parsed, lake.transaction() as pending:
         errors = _quarantine(pending, parsed).count()
         accepted = _newest_versions(parsed, lake) if newest_wins else parsed
         matches = match_rows(accepted).withColumn("parsed_at", stamp(parsed_at))
         writes = {"matches": lambda: pending.upsert(MATCHES, matches, ["match_id"])}
         if with_deliveries:
+            size = (accepted.agg(F.sum("balls")).first()[0] or 0) * _BALL_BYTES
             writes["deliveries"] = lambda: pending.upsert(
-                DELIVERIES, delivery_rows(accepted), ["match_id"], replaces=matches
+                DELIVERIES, delivery_rows(accepted), ["match_id"], replaces=matches, size=size
             )
         report = count_written(lake.spark, writes) | {"errors": errors}
     log.info("loaded silver matches: %s", report)

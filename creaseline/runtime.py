@@ -21,6 +21,9 @@ MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_BYTES = 32 << 20
 BROADCAST_ROW_OVERHEAD = 24
 
+# About as much as a task can sort without spilling, given 1 GB of heap per core.
+TASK_BYTES = 256 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -160,6 +163,19 @@ def total_bytes() -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """About how much memory flat `rows` take in a sort. It can be fifty times their files' size."""
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    lengths = (F.coalesce(F.octet_length(name) + 4, F.lit(0)) for name in texts)
+    fixed = F.lit(8 * len(rows.columns) + 32).cast("bigint")
+    return rows.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
+
+
+def tasks_for(size: int) -> int:
+    """How many tasks it takes to hold `size` decoded bytes in memory."""
+    return size // TASK_BYTES + 1
+
+
 def hint_by_size(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 

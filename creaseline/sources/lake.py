@@ -11,7 +11,7 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,6 +171,7 @@ class Transaction(Lake):
         version: Sequence[str] = (),
         replaces: DataFrame | None = None,
         queue: str | None = None,
+        size: int | None = None,
     ) -> DataFrame:
         """Put `rows` in place of the stored rows with the same `keys`; other keys survive.
 
@@ -181,12 +182,15 @@ class Transaction(Lake):
 
         New and rewritten rows go into key ranges. The search for replaced keys skips whatever lies
         outside their ranges by the Parquet statistics, and only files that hold one are rewritten.
+
+        `rows` are read more than once, so they are cached. Bulky ones should come from files
+        instead, with their decoded `size`: they then get as many ranges as that takes and no cache.
         """
-        with cached(rows):
+        with cached(rows) if size is None else nullcontext():
             if version and self.has(name):
                 newer = without_stale(rows, self.read(name), keys, version)
-                return self.upsert(name, newer, keys, replaces=replaces, queue=queue)
-            added = self._write(name, rows, keys=keys)
+                return self.upsert(name, newer, keys, replaces=replaces, queue=queue, size=size)
+            added = self._write(name, rows, keys=keys, size=size or 0)
         written = layout.scan(self.spark, added)
         if self.has(name):
             cleared = KeySet.of(written if replaces is None else replaces, keys)

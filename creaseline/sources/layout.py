@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creaseline.runtime import tasks_for
 from creaseline.sources import catalog, filesystem
 
 # A change that touches more files than this rewrites its table rather than naming them one by one.
@@ -33,6 +34,7 @@ def write(
     keys: list[str] | None = None,
     buckets: catalog.Buckets | None = None,
     partition_by: str | None = None,
+    size: int = 0,
 ) -> dict:
     """Write `rows` to a new folder, and describe them as a table."""
     table = plain_files(rows.schema, [folder])
@@ -46,13 +48,25 @@ def write(
         rows.withColumn(_PARTITION, value).write.parquet(folder, partitionBy=_PARTITION)
         return table | {"paths": [], "partition_by": partition_by, "partitioned": [folder]}
     if keys:
-        ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        ranged = in_key_ranges(rows, keys, size)
         ranged.write.options(**_bloom_filter(keys[0])).parquet(folder)
         return table | {"keys": keys}
     rows.write.parquet(folder)
     return table
 
 
+def in_key_ranges(rows: DataFrame, keys: list[str], size: int = 0) -> DataFrame:
+    """Sort `rows` into ranges. Given their decoded `size`, each range fits in a task's memory.
+
+    Spark itself goes by compressed bytes, and never makes more ranges than the session sets.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(size)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks > min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def _bloom_filter(column: str) -> dict[str, object]:
     """Parquet options for a filter of up to 4 MB per row group, the smallest that holds its keys.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.ingest import bronze, fixtures, matches, responses, venues
-from creaseline.runtime import cached, concurrently
+from creaseline.runtime import concurrently, spread
 from creaseline.sources.lake import Lake
 from creaseline.streaming.sink import start_stream
 
@@ -26,8 +26,9 @@ def stream_match_files(lake: Lake, files: DataFrame, interval: str | None = None
 
 
 def _ingest_files(lake: Lake, files: DataFrame) -> None:
-    with cached(bronze.checked_files(files)) as checked:
-        versions = bronze.document_versions(checked).dropDuplicates(["match_id", "ingested_at"])
+    with bronze.staged_files(files) as checked:
+        versions = bronze.document_versions(bronze.without_copies(checked))
+        versions = spread(versions, "match_id", "ingested_at")
         concurrently(
             lake.spark,
             [

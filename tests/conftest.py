@@ -103,3 +103,18 @@ def splitting_hot_keys(configure, monkeypatch, many_partitions):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+
+
+@pytest.fixture
+def cached_columns(spark, monkeypatch) -> set[str]:
+    """The columns of everything that is cached during a test, apart from quarantined rows."""
+    frame, seen = type(spark.range(0)), set()
+    persist = frame.persist
+
+    def noting(rows, *level):
+        if not {"reason", "raw_content"} <= set(rows.columns):
+            seen.update(rows.columns)
+        return persist(rows, *level)
+
+    monkeypatch.setattr(frame, "persist", noting)
+    return seen
