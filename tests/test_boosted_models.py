@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column
@@ -243,3 +244,42 @@ def test_the_ablation_shows_when_indicators_matter(planted):
     rows = {row["variant"]: row for row in records(comparison.indicator_ablation(by_team, QUICK))}
     assert rows["all"]["n_inputs"] > rows["numeric_only"]["n_inputs"] == 10
     assert rows["all"]["roc_auc"] == 1 > rows["numeric_only"]["roc_auc"]
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Encoded rows in three folds, whose labels lean on numbers, missing values and grounds."""
+
+    def draw(name: str, steps: int) -> Column:
+        return F.nullif(F.pmod(F.xxhash64("id", F.lit(name)), F.lit(steps)), F.lit(3))
+
+    numbers = {name: draw(name, 5 + 2**i) / 7 for i, name in enumerate(FEATURE_NAMES)}
+    names = {name: draw(name, 9).cast("string") for name in ("venue", "team_home")}
+    rows = spark.range(6_000).selectExpr("id", "string(id) AS match_id", "id % 3 + 1 AS fold")
+    lean = "nvl(sin(team_home_h2h_wins), 1) + nvl(team_home_form_5, -1) + nvl(venue % 3, 0)"
+    label = (F.expr(lean) > F.pmod(F.xxhash64("id"), F.lit(600)) / 100 - 2).cast("int")
+    rows = rows.withColumns(numbers | names).withColumn("label", label)
+    return checkpoint(Encoder.fit(rows, list(names)).transform(rows))
+
+
+def scores_by_id(scorers, rows) -> np.ndarray:
+    scored = (scorer.with_score(rows, "score") for scorer in scorers)
+    return np.array([tuples(own, "id", "score") for own in scored])[:, :, 1]
+
+
+def test_a_large_search_shares_its_passes_and_grows_the_trees_of_mllib(noisy, monkeypatch):
+    def noting_pass(rows, function):
+        passes.append(rows.getNumPartitions())
+        return reduce(rows, function)
+
+    grid = [Boosted(3, 2, 0.3, 10), Boosted(5, 2, 0.3, 10), Boosted(4, 4, 0.1, 25)]
+    train, unseen = noisy.filter("fold < 3"), noisy.filter("fold = 3")
+    expected = scores_by_id(fit_boosted(train, grid).values(), unseen)
+
+    passes, reduce = [], RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", noting_pass)
+    monkeypatch.setattr(boosted, "ROWS_PER_TASK", 1_500)
+    monkeypatch.setattr(boosted, "MAX_ROWS_PER_TASK", 1_300)
+    found = scores_by_id(fit_boosted(train, grid).values(), unseen)
+    assert passes == [3] * (4 * 4 + 2)
+    assert expected.std() > 0.1 and np.abs(found - expected).max() < 1e-9
