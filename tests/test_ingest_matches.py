@@ -1,3 +1,7 @@
+import io
+import json
+import zipfile
+
 import pytest
 
 from creaseline.ingest import archives, bronze, matches, queries
@@ -187,3 +191,16 @@ def test_only_new_documents_are_parsed(spark, lake):
     land("2.json", 2, "New")
     assert matches.load_unparsed_matches(lake)["matches"] == 1
     assert silver(lake) == [("1", "X", 0, 0), ("2", "New", 0, 0)]
+
+
+def test_extracted_documents_are_not_cached(spark, lake, cached_columns):
+    def archive(number: int) -> dict:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as packed:
+            packed.writestr("1.json", json.dumps(make.match_document()))
+        download = {"archive_id": number, "downloaded_at": make.moment(number)}
+        return download | {"content": content.getvalue()}
+
+    archives.extract_archives(lake, make.table(spark, "match_archives", map(archive, (1, 3, 2))))
+    assert tuples(lake.read(archives.EXTRACTED_FILES), "file_name", "archive_id") == [("1.json", 3)]
+    assert "raw_content" not in cached_columns
