@@ -8,6 +8,7 @@ from creaseline.features.queries import match_set
 from creaseline.features.tables import MATCH_SET
 from creaseline.models.bundle import Bundle, production_bundle
 from creaseline.models.training import publish_model
+from creaseline.sources import layout
 from creaseline.sources.lake import Lake
 from tests.odd_tables import write_odd_tables
 
@@ -118,3 +119,19 @@ def cached_columns(spark, monkeypatch) -> set[str]:
 
     monkeypatch.setattr(frame, "persist", noting)
     return seen
+
+
+@pytest.fixture
+def sorted_balls(spark, monkeypatch) -> list[int]:
+    """Treat all stored files as large, and note how many balls each sort into ranges moves."""
+    frame, counts = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+
+    def noting(rows, *keys):
+        if "batter" in rows.columns:
+            counts.append(rows.count())
+        return by_range(rows, *keys)
+
+    monkeypatch.setattr(frame, "repartitionByRange", noting)
+    monkeypatch.setattr(layout, "MAX_RESORTED_BYTES", 0)
+    return counts

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from creaseline import runtime
 from creaseline.features import tables
 from creaseline.features.incremental import refresh_features
 from creaseline.ingest.matches import DELIVERIES, MATCHES
@@ -13,6 +14,7 @@ from creaseline.ingest.teams import TEAM_ALIASES
 from creaseline.operators.keyed import changed_keys
 from creaseline.plans.warehouse import load_into_star_schema
 from creaseline.runtime import local_table
+from creaseline.sources import portions
 from creaseline.sources.lake import Lake
 from creaseline.sources.layout import files_of
 from creaseline.warehouse import gold
@@ -123,3 +125,31 @@ def test_features_resume_from_the_first_changed_day(spark, lake, many_partitions
         assert tuples(lake.read(name)) == tuples(rows), name
         assert len(before[name] & files_of(lake.read(name))) >= 6
     assert refresh_features(lake) is None
+
+
+def store_a_season(lake: Lake, balls_by: str) -> None:
+    """Forty matches, one id repeated, and their balls in six files. Some balls have no match."""
+    played = season_of_matches(40)
+    balls = [make.stored_ball(str(100 + n // 12), over=n % 12) for n in range(500)]
+    balls = make.table(lake.spark, "silver_deliveries", [*balls, make.stored_ball(None)])
+    twice = [*played, played[5] | {"winner": "A"}, played[5] | {"winner": "A"}]
+    lake.replace_together(
+        {
+            MATCHES: make.table(lake.spark, "silver_matches", twice),
+            DELIVERIES: balls.repartition(6, balls_by),
+            TEAM_ALIASES: make.team_aliases(lake.spark),
+        }
+    )
+
+
+def test_a_large_refresh_sorts_only_the_new_balls(spark, lake, sorted_balls, monkeypatch):
+    # The few corrected ids can be broadcast, but not together with the new ones.
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 2_000)
+    monkeypatch.setattr(portions, "KEYS_PER_PORTION", 15)
+    store_a_season(lake, balls_by="match_id")
+    refresh_star_schema(lake)
+    document = make.match_document(make.innings("A", make.ball(6)))
+    files = [make.match_file(f"{number}.json", 1, document) for number in range(138, 200)]
+    load_into_star_schema(lake, make.table(spark, "match_files", files))
+    assert sorted_balls == [62]
+    assert_star_equals_a_rebuild(lake)
