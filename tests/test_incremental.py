@@ -153,3 +153,13 @@ def test_a_large_refresh_sorts_only_the_new_balls(spark, lake, sorted_balls, mon
     load_into_star_schema(lake, make.table(spark, "match_files", files))
     assert sorted_balls == [62]
     assert_star_equals_a_rebuild(lake)
+
+
+@pytest.mark.parametrize(("balls_by", "sorts"), [("match_id", []), ("over_number", [501])])
+def test_a_large_build_sorts_balls_only_if_they_are_scattered(lake, sorted_balls, balls_by, sorts):
+    store_a_season(lake, balls_by)
+    refresh_star_schema(lake)
+    assert sorted_balls == sorts
+    assert_star_equals_a_rebuild(lake)
+    places = lake.read(gold.FACT_BALLS).select("match_id", "_metadata.file_path").distinct()
+    assert places.groupBy("match_id").count().filter("count > 1").isEmpty()
