@@ -10,7 +10,7 @@ from creaseline.functions.text import shortest_key
 from creaseline.functions.times import iso_date, stamp
 from creaseline.ingest.bronze import UNPARSED_DOCUMENTS
 from creaseline.operators.documents import parse_documents
-from creaseline.operators.keyed import latest_per_key, with_keys_of, without_stale
+from creaseline.operators.keyed import KeySet, latest_per_key, with_keys_of, without_stale
 from creaseline.operators.ordered import with_position
 from creaseline.runtime import cached, checkpoint, count_written
 from creaseline.sources.lake import Lake, Transaction
@@ -254,10 +254,18 @@ def load_matches(
 
 def load_unparsed_matches(lake: Lake) -> dict[str, int]:
     """Parse only the documents that bronze has gained since this was last called."""
-    documents = latest_per_key(lake.read(UNPARSED_DOCUMENTS), ["match_id"], ["ingested_at"])
+    queued = lake.read(UNPARSED_DOCUMENTS)
     with lake.transaction() as pending:
-        pending.replace(UNPARSED_DOCUMENTS, documents.limit(0))
-        return load_matches(pending, documents)
+        pending.replace(UNPARSED_DOCUMENTS, queued.limit(0))
+        return load_matches(pending, _newest_queued(queued))
+
+
+def _newest_queued(queued: DataFrame) -> DataFrame:
+    """Each match's newest document. Only those that wait in several versions are shuffled."""
+    key = ["match_id"]
+    repeated = KeySet.of(queued.groupBy(key).count().filter("count > 1"), key)
+    newest = latest_per_key(repeated.matching(queued), key, ["ingested_at"])
+    return repeated.others(queued).union(newest)
 
 
 def _newest_versions(parsed: DataFrame, lake: Lake) -> DataFrame:

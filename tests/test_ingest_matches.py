@@ -4,7 +4,7 @@ import zipfile
 
 import pytest
 
-from creaseline.ingest import archives, bronze, matches, queries
+from creaseline.ingest import archives, bronze, folders, matches, queries
 from creaseline.sources.lake import Lake, Transaction
 from creaseline.statements import statement
 from tests import brute_force
@@ -204,3 +204,19 @@ def test_extracted_documents_are_not_cached(spark, lake, cached_columns):
     archives.extract_archives(lake, make.table(spark, "match_archives", map(archive, (1, 3, 2))))
     assert tuples(lake.read(archives.EXTRACTED_FILES), "file_name", "archive_id") == [("1.json", 3)]
     assert "raw_content" not in cached_columns
+
+
+def test_a_folder_is_parsed_without_a_cache_or_a_second_shuffle(
+    lake, tmp_path, cached_columns, monkeypatch
+):
+    def noting(rows, *arguments):
+        ranked.append(rows.count())
+        return latest_per_key(rows, *arguments)
+
+    ranked, latest_per_key = [], matches.latest_per_key
+    monkeypatch.setattr(matches, "latest_per_key", noting)
+    (tmp_path / "1.json").write_text(json.dumps(FULL_DOCUMENT))
+    (tmp_path / "2.json").touch()
+    report = folders.ingest_match_folder(lake, str(tmp_path))
+    assert tuples(report, "status", "deliveries") == [("malformed", 0), ("parsed", 4)]
+    assert ranked == [0] and not cached_columns & {"raw_content", "innings_list"}
