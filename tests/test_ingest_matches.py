@@ -4,6 +4,7 @@ import zipfile
 
 import pytest
 
+from creaseline import runtime
 from creaseline.ingest import archives, bronze, folders, matches, queries
 from creaseline.sources.lake import Lake, Transaction
 from creaseline.statements import statement
@@ -220,3 +221,12 @@ def test_a_folder_is_parsed_without_a_cache_or_a_second_shuffle(
     report = folders.ingest_match_folder(lake, str(tmp_path))
     assert tuples(report, "status", "deliveries") == [("malformed", 0), ("parsed", 4)]
     assert ranked == [0] and not cached_columns & {"raw_content", "innings_list"}
+
+
+def test_more_balls_are_loaded_by_more_tasks(spark, lake, cached_columns, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_BYTES", 10_000)
+    document = make.match_document(make.innings("A", *[make.ball()] * 6))
+    matches.load_matches(lake, documents(spark, dict.fromkeys(range(100), document)))
+    balls = lake.read(matches.DELIVERIES)
+    assert balls.count() == 600 and len(balls.inputFiles()) > 12
+    assert not cached_columns & {"innings_list", "batter"}
