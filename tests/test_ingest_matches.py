@@ -230,3 +230,12 @@ def test_more_balls_are_loaded_by_more_tasks(spark, lake, cached_columns, monkey
     balls = lake.read(matches.DELIVERIES)
     assert balls.count() == 600 and len(balls.inputFiles()) > 12
     assert not cached_columns & {"innings_list", "batter"}
+
+
+def test_more_text_is_landed_by_more_tasks(spark, lake, cached_columns, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_BYTES", 5_000)
+    files = [make.match_file(f"{n % 100}.json", n, {"notes": "x" * 1_000}) for n in range(150)]
+    assert bronze.load_bronze(lake, make.table(spark, "match_files", files))["loaded"] == 100
+    landed = lake.read(bronze.BRONZE_MATCHES)
+    assert tuples(landed, "ingested_at") == [(make.moment(n),) for n in range(50, 150)]
+    assert len(landed.inputFiles()) >= 20 and "raw_content" not in cached_columns
