@@ -13,6 +13,7 @@ from creaseline.quality.suites import SUITES
 from creaseline.runtime import checkpoint, concurrently
 from creaseline.sources.lake import Lake
 from creaseline.sources.tables import read_table
+from creaseline.warehouse import gold
 from creaseline.warehouse import queries as warehouse
 
 
@@ -30,7 +31,7 @@ def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The star schema. Checks read the match facts twice, so those are computed beforehand."""
     builders = {
         "gold.fact_matches": lambda *source: checkpoint(warehouse.fact_matches(*source)),
-        "gold.fact_ball_by_ball": warehouse.fact_ball_by_ball,
+        "gold.fact_ball_by_ball": _unsorted_ball_facts,
         "gold.dim_teams": warehouse.dim_teams,
         "gold.dim_players": warehouse.dim_players,
         "gold.dim_venues": warehouse.dim_venues,
@@ -40,6 +41,12 @@ def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(builders, tables, strict=True))
 
 
+def _unsorted_ball_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash join holds a task's matches in memory, where a merge join sorts all of its balls."""
+    matches = read_table(spark, data_dir, "silver_matches").hint("shuffle_hash")
+    return gold.fact_ball_by_ball(read_table(spark, data_dir, "silver_deliveries"), matches)
+
+
 def _feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     facts = warehouse.fact_matches(spark, data_dir)
     return {"gold.fact_matches": facts, **feature_layer(facts)}

@@ -10,7 +10,7 @@ from creaseline.runtime import local_table
 from creaseline.statements import statement
 from creaseline.warehouse import gold
 from tests import builders as make
-from tests.support import records, run_sql, tuples
+from tests.support import physical_plan, records, run_sql, tuples
 
 CHECKS = [
     *checks.not_null("gold.child", "parent"),
@@ -106,3 +106,23 @@ def test_the_leakage_check_catches_features_that_see_their_own_day(spark, lake,
         ("head_to_head", "2"),
         ("venue_effects", "1"),
     }
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
+    def noting(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    stored, checkpoint = [], checks.checkpoint
+    monkeypatch.setattr(checks, "checkpoint", noting)
+    monkeypatch.setattr(checks, "KEYS_PER_TASK", 100)
+    rows = spark.range(2_050).selectExpr("id % 2048 AS id")
+    found = checks.offending_values({"gold.child": rows}, {7: checks.unique("gold.child", "id")})
+    assert tuples(found) == [(7, "0", 1), (7, "1", 1)]
+    assert [suspects.rdd.getNumPartitions() for suspects in stored] == [21]
+
+
+def test_checked_balls_are_not_sorted(spark, odd_data_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    balls = queries._gold_tables(spark, odd_data_dir)[gold.FACT_BALLS]
+    assert "Sort" not in physical_plan(balls)
