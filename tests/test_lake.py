@@ -234,3 +234,15 @@ def test_too_many_touched_files_are_not_listed(lake, ranged, monkeypatch):
     with lake.transaction() as pending:
         pending.remove("silver.one", F.nullif("version", F.lit(1)) == 0)
     assert tuples(lake.read("silver.one")) == [("10001", 1), ("15001", 1), ("25001", 1)]
+
+
+def test_scattered_corrections_shuffle_none_of_the_other_balls(spark, lake, sorted_balls):
+    balls = [make.stored_ball(str(number // 2), number=number % 2) for number in range(200)]
+    lake.replace_together({matches.DELIVERIES: make.table(spark, "silver_deliveries", balls)})
+    document = make.match_document(make.innings("A", make.ball(6)))
+    files = [make.match_file(f"{number}.json", 1, document) for number in range(0, 100, 5)]
+    bronze.load_bronze(lake, make.table(spark, "match_files", files))
+    matches.load_unparsed_matches(lake)
+    assert sorted_balls == [20]
+    stored = lake.read(matches.DELIVERIES)
+    assert tuples(stored.groupBy("runs_total").count()) == [(1, 160), (6, 20)]
