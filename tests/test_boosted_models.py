@@ -283,3 +283,15 @@ def test_a_large_search_shares_its_passes_and_grows_the_trees_of_mllib(noisy, mo
     found = scores_by_id(fit_boosted(train, grid).values(), unseen)
     assert passes == [3] * (4 * 4 + 2)
     assert expected.std() > 0.1 and np.abs(found - expected).max() < 1e-9
+
+
+def test_large_folds_share_their_passes_and_reload_as_mllib_models(noisy, monkeypatch, tmp_path):
+    settings = Boosted(n_trees=3, max_depth=3, learning_rate=0.2, min_child_weight=20)
+    expected = scores_by_id(settings.fit_without(noisy, (1, 2, 3)), noisy)
+
+    monkeypatch.setattr(boosted, "ROWS_PER_TASK", 2_500)
+    monkeypatch.setattr(boosted, "GBTClassifier", None)
+    first, *others = settings.fit_without(noisy, (1, 2, 3))
+    first.save(str(tmp_path / "member"))
+    reloaded = boosted.TreeScorer.load(str(tmp_path / "member"))
+    assert np.abs(scores_by_id([reloaded, *others], noisy) - expected).max() < 1e-9
