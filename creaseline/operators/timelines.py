@@ -13,11 +13,13 @@ events from that day on. The result is right from each key's closing state onwar
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.operators.keyed import latest_per_key
+from creaseline.runtime import concurrently, lookup
 
 # A timeline, and the keys to look up in it under the names that their states will have.
 Lookup = tuple[DataFrame, dict[str, Column]]
@@ -95,16 +97,19 @@ def with_prior_states(
     Pass `own_events` if the timelines were made from these very rows. Every day asked for is then
     in its timeline already, which saves a pass over the rows.
 
-    The day is part of each join key, so a hot key is spread over the calendar.
+    The states are measured, and the rows are only shuffled for those too large to broadcast. The
+    day is part of each join key, so a hot key is then spread over the calendar.
     """
-    found = rows
-    for timeline, keys in lookups:
+
+    def with_states(timeline: DataFrame, keys: dict[str, Column]) -> Lookup:
         timeline = timeline.select("key", "day", "state")
         if own_events:
-            states = _opening_states(timeline)
-        else:
-            probes = rows.select(F.explode(F.array(*keys.values())).alias("key"), day.alias("day"))
-            states = _states_before(timeline, probes.distinct())
+            return lookup(_opening_states(timeline)), keys
+        probes = rows.select(F.explode(F.array(*keys.values())).alias("key"), day.alias("day"))
+        return lookup(_states_before(timeline, probes.distinct())), keys
+
+    found, jobs = rows, (partial(with_states, *wanted) for wanted in lookups)
+    for states, keys in concurrently(rows.sparkSession, jobs):
         for name, key in keys.items():
             same_day = [key == F.col("_key"), day == F.col("_day")]
             found = found.join(states.toDF("_key", "_day", name), same_day, "left")
