@@ -11,7 +11,7 @@ from creaseline.functions.json_text import is_well_formed
 from creaseline.operators.keyed import latest_per_key, without_stale
 from creaseline.runtime import count_written
 from creaseline.sources.lake import Lake
-from creaseline.sources.staging import ROW_NUMBER, fetch, numbered, staged
+from creaseline.sources.staging import ROW_NUMBER, fetch, numbered, set_aside, staged
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +54,13 @@ def without_copies(files: DataFrame) -> DataFrame:
 
 
 def newest_documents(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFrame:
-    """The newest well-formed version of each match. On equal times the earlier set wins."""
-    version = ["ingested_at", "precedence"]
-    newest = latest_per_key(checked.filter("well_formed"), ["file_name"], version)
-    return _as_documents(newest, source_url)
+    """The newest well-formed version of each match. On equal times the earlier set wins.
+
+    Versions are chosen by their keys. No text is shuffled, so a task reads one split of files.
+    """
+    files = set_aside(numbered(checked.filter("well_formed")))
+    newest = _first_of_latest(files, ["file_name"], ["ingested_at", "precedence"])
+    return _as_documents(fetch(files, newest), source_url)
 
 
 def malformed_files(checked: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from creaseline.ingest.bronze import UNPARSED_DOCUMENTS
 from creaseline.operators.documents import parse_documents
 from creaseline.operators.keyed import KeySet, latest_per_key, with_keys_of, without_stale
 from creaseline.operators.ordered import with_position
-from creaseline.runtime import cached, checkpoint, count_written
+from creaseline.runtime import cached, checkpoint, count_written, decoded_bytes
 from creaseline.sources.lake import Lake, Transaction
 from creaseline.sources.staging import staged
 
@@ -278,5 +278,5 @@ def _newest_versions(parsed: DataFrame, lake: Lake) -> DataFrame:
 
 
 def _quarantine(pending: Transaction, parsed: DataFrame) -> DataFrame:
-    rejected = rejected_documents(parsed)
-    return pending.upsert(REJECTED_DOCUMENTS, rejected, ["match_id", "raw_ingested_at"])
+    rejected, keys = rejected_documents(parsed), ["match_id", "raw_ingested_at"]
+    return pending.upsert(REJECTED_DOCUMENTS, rejected, keys, size=decoded_bytes(rejected))

@@ -23,15 +23,26 @@ def staged(rows: DataFrame, rows_per_group: int = DOCUMENTS_PER_GROUP) -> Iterat
     """Compute `rows` once into a new scratch folder, which is removed when the block ends."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
-    writer = rows.write.option("parquet.block.row.count.limit", rows_per_group)
-    writer.parquet(folder, mode="errorifexists", compression="zstd")
+    stored = _store(rows, folder, rows_per_group)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield stored
     finally:
         written = spark._jvm.org.apache.hadoop.fs.Path(folder)
         written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
 
 
+def set_aside(documents: DataFrame) -> DataFrame:
+    """Like `staged`, for a result that is read later. The files stay, as a checkpoint's do."""
+    folder = scratch_folder(documents.sparkSession, "documents")
+    return _store(documents, folder, DOCUMENTS_PER_GROUP)
+
+
+def _store(rows: DataFrame, folder: str, rows_per_group: int) -> DataFrame:
+    writer = rows.write.option("parquet.block.row.count.limit", rows_per_group)
+    writer.parquet(folder, mode="errorifexists", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Add a `ROW_NUMBER`, which tells even copies apart once the rows are `staged`."""
     return rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())

@@ -232,6 +232,25 @@ def test_more_balls_are_loaded_by_more_tasks(spark, lake, cached_columns, monkey
     assert not cached_columns & {"innings_list", "batter"}
 
 
+def test_the_newest_documents_are_chosen_without_shuffling_their_text(spark):
+    def files(*versions: tuple):
+        return make.table(spark, "match_files", [make.match_file(*one) for one in versions])
+
+    # The cut-off text is made up for the test.
+    first = files(("1.json", 1, [1]), *[("1.json", 2, [2])] * 2, ("1.json", 3, "[3"))
+    second = files(("1.json", 2, [4]), ("2.json", 1, [5]))
+    newest = bronze.newest_documents(bronze.checked_files(first, second))
+    assert "hashpartitioning" not in physical_plan(newest)
+    assert tuples(newest, "match_id", "raw_content") == [("1", "[2]"), ("2", "[5]")]
+
+
+def test_more_rejected_text_is_quarantined_by_more_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_BYTES", 5_000)
+    invalid = documents(spark, dict.fromkeys(range(100), {"notes": "x" * 1_000}))
+    assert matches.load_matches(lake, invalid)["errors"] == 100
+    assert len(lake.read(matches.REJECTED_DOCUMENTS).inputFiles()) >= 20
+
+
 def test_more_text_is_landed_by_more_tasks(spark, lake, cached_columns, monkeypatch):
     monkeypatch.setattr(runtime, "TASK_BYTES", 5_000)
     files = [make.match_file(f"{n % 100}.json", n, {"notes": "x" * 1_000}) for n in range(150)]
