@@ -64,8 +64,7 @@ def newest_documents(checked: DataFrame, source_url: str = SOURCE_URL) -> DataFr
 
 
 def malformed_files(checked: DataFrame) -> DataFrame:
-    malformed = checked.filter("NOT well_formed").select("file_name", "ingested_at", "raw_content")
-    return malformed.distinct().withColumn("reason", malformation())
+    return _as_malformed(checked.filter("NOT well_formed")).distinct()
 
 
 def malformation() -> Column:
@@ -73,6 +72,10 @@ def malformation() -> Column:
     return F.when(F.col("raw_content") == "", "empty file").otherwise("malformed JSON")
 
 
+def _as_malformed(files: DataFrame) -> DataFrame:
+    return files.select("file_name", "ingested_at", "raw_content", malformation().alias("reason"))
+
+
 def _as_documents(files: DataFrame, source_url: str) -> DataFrame:
     match_id = match_id_of(F.col("file_name"))
     return files.select(
@@ -102,19 +105,18 @@ def load_checked_files(
     lake: Lake, checked: DataFrame, source_url: str = SOURCE_URL, queue: str | None = None
 ) -> dict[str, int]:
     """`load_bronze` for a caller that has a use of its own for the `staged_files`."""
-    news, malformed = _news(lake, checked), malformed_files(checked)
-    documents = _as_documents(news, source_url)
-    size = news.agg(F.sum("size_bytes")).first()[0] or 0
+
+    def land() -> DataFrame:
+        news = _news(lake, checked)
+        documents, size = _as_documents(news, source_url), _total_size(news)
+        return pending.upsert(BRONZE_MATCHES, documents, ["match_id"], queue=queue, size=size)
+
+    def quarantine() -> DataFrame:
+        files, keys = _distinct_malformed(checked), ["file_name", "ingested_at"]
+        return pending.upsert(MALFORMED_FILES, _as_malformed(files), keys, size=_total_size(files))
+
     with lake.transaction() as pending:
-        writes = {
-            "loaded": lambda: pending.upsert(
-                BRONZE_MATCHES, documents, ["match_id"], queue=queue, size=size
-            ),
-            "malformed": lambda: pending.upsert(
-                MALFORMED_FILES, malformed, ["file_name", "ingested_at"]
-            ),
-        }
-        report = count_written(lake.spark, writes)
+        report = count_written(lake.spark, {"loaded": land, "malformed": quarantine})
     log.info("loaded bronze: %s", report)
     return report
 
@@ -128,6 +130,17 @@ def _news(lake: Lake, files: DataFrame) -> DataFrame:
     return fetch(files, newest)
 
 
+def _distinct_malformed(files: DataFrame) -> DataFrame:
+    """One of the malformed `staged_files` per name, time and content. Only digests are shuffled."""
+    malformed = files.filter("NOT well_formed")
+    digested = malformed.withColumn("_digest", F.sha2("raw_content", 256))
+    return fetch(malformed, _first_of_latest(digested, ["file_name", "ingested_at", "_digest"], []))
+
+
+def _total_size(files: DataFrame) -> int:
+    return files.agg(F.sum("size_bytes")).first()[0] or 0
+
+
 def _first_of_latest(files: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
     """Among files of the same version, the one that was read first wins."""
     return latest_per_key(files.withColumn("_lead", -F.col(ROW_NUMBER)), keys, [*version, "_lead"])

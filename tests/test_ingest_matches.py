@@ -258,3 +258,15 @@ def test_more_text_is_landed_by_more_tasks(spark, lake, cached_columns, monkeypa
     landed = lake.read(bronze.BRONZE_MATCHES)
     assert tuples(landed, "ingested_at") == [(make.moment(n),) for n in range(50, 150)]
     assert len(landed.inputFiles()) >= 20 and "raw_content" not in cached_columns
+
+
+def test_more_malformed_text_is_quarantined_by_more_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_BYTES", 5_000)
+    # The cut-off texts are made up for the test.
+    texts = [(f"{n}.json", '{"notes": "' + "x" * 1_000) for n in range(100)] + [("0.json", "")]
+    files = [make.match_file(name, 1, text) for name, text in texts * 2]
+    report = bronze.load_bronze(lake, make.table(spark, "match_files", files))
+    assert report == {"loaded": 0, "malformed": 101}
+    quarantined = lake.read(bronze.MALFORMED_FILES)
+    assert tuples(quarantined, "file_name", "raw_content") == sorted(texts)
+    assert len(quarantined.inputFiles()) >= 20
