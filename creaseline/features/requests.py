@@ -7,6 +7,7 @@ from creaseline.features import definitions
 from creaseline.features.history import ScoringHistory, pair_key
 from creaseline.functions.percentages import label, percent_label
 from creaseline.operators.timelines import with_prior_states
+from creaseline.runtime import checkpoint
 
 REQUEST_COLUMNS = ("request_id", "target_date", "team_home", "team_away", "venue")
 
@@ -26,6 +27,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 
 def _with_states(requests: DataFrame, history: ScoringHistory) -> DataFrame:
+    """Every timeline asks for the requests' keys, so the requests are worked out once for all."""
     day = F.col("target_date")
     lookups = [
         (history.pairs, {"pair": pair_key()}),
@@ -33,7 +35,7 @@ def _with_states(requests: DataFrame, history: ScoringHistory) -> DataFrame:
         (history.venues, {"ground": F.col("venue")}),
         (history.years, {"period": F.year(day)}),
     ]
-    return with_prior_states(requests, day, lookups)
+    return with_prior_states(checkpoint(requests), day, lookups)
 
 
 def with_features(requests: DataFrame, history: ScoringHistory) -> DataFrame:
